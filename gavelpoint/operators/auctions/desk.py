@@ -19,9 +19,9 @@ ABSENT = -(2**63)
 NEVER = 2**63 - 1
 
 # What an entry is. CAP and RUNNING entries carry state and sort before a product's calls.
-CAP, RUNNING, LIST, RESCHEDULE, CANCEL, BID, STRANGER_BID = range(7)
-# Entries that report an auction ended by a call. A RUNNING one that has a closing time is settled.
-BOUGHT, BOUGHT_ABOVE_ANOTHER, WITHDRAWN = range(7, 10)
+CAP, RUNNING, LIST, RESCHEDULE, CANCEL, BID = range(6)
+# Reports of an auction that a call has ended. A RUNNING one with a closing time is settled then.
+BOUGHT, BOUGHT_ABOVE_ANOTHER, WITHDRAWN = range(6, 9)
 
 OUTCOMES = (
     "ACCEPTED",
@@ -33,11 +33,14 @@ OUTCOMES = (
     "UNKNOWN_CUSTOMER",
     "ALREADY_ACTIVE",
 )
-ACCEPTED = 0
-REJECTED = {name: (code, ABSENT, ABSENT) for code, name in enumerate(OUTCOMES)}
+ACCEPTED = OUTCOMES.index("ACCEPTED")
 
-# An increment (None without a threshold) and whether the cap sells, for each set of rules.
+# A call's outcome, the auction that it acted on and the amount that it stored.
+Result = tuple[int, int, int]
+REFUSED = {name: (code, ABSENT, ABSENT) for code, name in enumerate(OUTCOMES)}
+# For each set of rules, the increment (None without a threshold) and whether the cap sells.
 RuleSets = Sequence[tuple[int | None, bool]]
+Batches = Iterable[pa.RecordBatch]
 
 
 class Entry(NamedTuple):
@@ -45,12 +48,10 @@ class Entry(NamedTuple):
 
     product_id: int = ABSENT
     slice: int = 0
-    time: int = ABSENT
-    request_id: int = ABSENT
     step: int = ABSENT
+    # The set of rules that a state entry is for; ABSENT for all.
     rule_set: int = ABSENT
     auction_id: int = ABSENT
-    customer_id: int = ABSENT
     # The cap, an opening price, or what a bid offers (ABSENT: the minimum) and then stores.
     amount: int = ABSENT
     highest: int = ABSENT
@@ -58,12 +59,16 @@ class Entry(NamedTuple):
     # The place in the order of calls at which the auction is settled, unless it ends before.
     closes_time: int = NEVER
     closes_id: int = NEVER
-    # How many bids of the minimum were left out just before this entry.
+    # The bidder or buyer; ABSENT for one who is not a customer.
+    customer_id: int = ABSENT
+    time: int = ABSENT
+    request_id: int = ABSENT
+    # How many bids of the minimum a digest leaves out just before this entry.
     omitted_bids: int = 0
     outcome: int = ABSENT
 
 
-@dataclass(slots=True)
+@dataclass
 class _Auction:
     auction_id: int
     opening: int
@@ -83,162 +88,181 @@ class _Desk:
 
     def start(self, entry: Entry) -> None:
         """Forget all state and turn to the slice of ``entry``."""
-        self.product_id, self.slice, self.cap, self.running = entry.product_id, entry.slice, None, []
+        self.product_id, self.slice = entry.product_id, entry.slice
+        self.cap, self.running = None, []
 
     def running_entries(self) -> list[Entry]:
         """The auctions that have not ended yet."""
-        return [self._describe(auction, RUNNING) for auction in self.running]
+        return [self._report(auction, RUNNING) for auction in self.running]
 
     def state_entries(self) -> list[Entry]:
         """The entries that bring a fresh desk into this one's state."""
         if self.cap is None:
             return self.running_entries()
-        cap = Entry(self.product_id, self.slice, step=CAP, rule_set=self.rule_set, amount=self.cap)
+        cap = Entry(self.product_id, self.slice, CAP, self.rule_set, amount=self.cap)
         return [cap, *self.running_entries()]
 
-    def take(self, entry: Entry) -> tuple[int, int, int]:
-        """Apply one entry, giving its outcome, the auction it concerns and the amount stored."""
-        step, running = entry.step, self.running
-        if step <= RUNNING:
-            if entry.rule_set in (ABSENT, self.rule_set):
-                if step == CAP:
-                    self.cap = entry.amount
-                else:
-                    self._open(entry)
-            return ABSENT, ABSENT, ABSENT
-        while running and running[-1].closes <= (entry.time, entry.request_id):
-            self.ended.append(self._describe(running.pop(), RUNNING))
-        if step >= BID:
+    def take(self, entry: Entry) -> Result:
+        """Apply an entry of any kind."""
+        if entry.step == BID:
+            time, request_id, bidder = entry.time, entry.request_id, entry.customer_id
             if entry.omitted_bids:
-                self._bid(entry, ABSENT, raises=entry.omitted_bids)
-            return self._bid(entry, entry.amount, raises=1)
-        return self._list(entry) if step == LIST else self._amend(entry)
-
-    def _bid(self, entry: Entry, offer: int, raises: int) -> tuple[int, int, int]:
+                self.bid(time, request_id, bidder, ABSENT, raises=entry.omitted_bids)
+            return self.bid(time, request_id, bidder, entry.amount)
+        if entry.step >= LIST:
+            self._settle_by((entry.time, entry.request_id))
+            return self._list(entry) if entry.step == LIST else self._amend(entry)
+        if entry.step == CAP:
+            self.cap = entry.amount
+        else:
+            self._open(entry)
+        return ABSENT, ABSENT, ABSENT
+
+    def bid(self, time: int, request_id: int, bidder: int, offer: int, raises: int = 1) -> Result:
+        """Place a bid on the newest running auction."""
+        running = self.running
+        if running and running[-1].closes[0] <= time:
+            self._settle_by((time, request_id))
         if self.increment is None:
-            return REJECTED["THRESHOLD_MISSING"]
+            return REFUSED["THRESHOLD_MISSING"]
         if self.cap is None:
-            return REJECTED["INVALID_PRODUCT"]
-        if not self.running:
-            return REJECTED["NO_ACTIVE_AUCTION"]
-        auction = self.running[-1]
-        if auction.expires <= entry.time:
-            return REJECTED["EXPIRED"]
-        price = auction.opening if auction.highest == ABSENT else auction.highest
-        minimum = price + raises * self.increment
-        if ABSENT < offer < minimum:
-            return REJECTED["TOO_LOW"]
-        if entry.step == STRANGER_BID:
-            return REJECTED["UNKNOWN_CUSTOMER"]
-        stored = min(max(offer, minimum), self.cap)
-        auction.highest = max(auction.highest, stored)
-        if self.close_at_cap and stored == self.cap:
-            self.running.pop()
-            auction.closes = entry.time, entry.request_id
-            ending = BOUGHT_ABOVE_ANOTHER if self.running else BOUGHT
-            self.ended.append(self._describe(auction, ending, buyer=entry.customer_id))
+            return REFUSED["INVALID_PRODUCT"]
+        if not running:
+            return REFUSED["NO_ACTIVE_AUCTION"]
+        auction = running[-1]
+        if auction.expires <= time:
+            return REFUSED["EXPIRED"]
+        highest = auction.highest
+        minimum = (auction.opening if highest == ABSENT else highest) + raises * self.increment
+        if offer == ABSENT:
+            offer = minimum
+        elif offer < minimum:
+            return REFUSED["TOO_LOW"]
+        if bidder == ABSENT:
+            return REFUSED["UNKNOWN_CUSTOMER"]
+        stored = offer if offer < self.cap else self.cap
+        if stored > highest:
+            auction.highest = stored
+        if stored == self.cap and self.close_at_cap:
+            running.pop()
+            auction.closes = time, request_id
+            ending = BOUGHT_ABOVE_ANOTHER if running else BOUGHT
+            self.ended.append(self._report(auction, ending, bidder))
         return ACCEPTED, auction.auction_id, stored
 
-    def _list(self, entry: Entry) -> tuple[int, int, int]:
+    def _list(self, entry: Entry) -> Result:
         if self.cap is None:
-            return REJECTED["INVALID_PRODUCT"]
+            return REFUSED["INVALID_PRODUCT"]
         if self.running:
-            return REJECTED["ALREADY_ACTIVE"]
+            return REFUSED["ALREADY_ACTIVE"]
         self._open(entry)
         return ACCEPTED, entry.auction_id, entry.amount
 
-    def _amend(self, entry: Entry) -> tuple[int, int, int]:
+    def _amend(self, entry: Entry) -> Result:
         """Reschedule or cancel every auction that has not been settled by now."""
         if not self.running:
-            return REJECTED["NO_ACTIVE_AUCTION"]
+            return REFUSED["NO_ACTIVE_AUCTION"]
         now = entry.time, entry.request_id
         auctions, self.running = self.running, []
         for auction in auctions:
             if auction.closes <= now:
-                self.ended.append(self._describe(auction, RUNNING))
+                self.ended.append(self._report(auction, RUNNING))
             elif entry.step == CANCEL:
                 auction.closes = now
-                self.ended.append(self._describe(auction, WITHDRAWN))
+                self.ended.append(self._report(auction, WITHDRAWN))
             else:
                 auction.expires = entry.expires
                 auction.closes = entry.closes_time, entry.closes_id
                 self.running.append(auction)
         return ACCEPTED, auctions[-1].auction_id, ABSENT
 
+    def _settle_by(self, now: tuple[int, int]) -> None:
+        while self.running and self.running[-1].closes <= now:
+            self.ended.append(self._report(self.running.pop(), RUNNING))
+
     def _open(self, entry: Entry) -> None:
         closes = entry.closes_time, entry.closes_id
         self.running.append(
             _Auction(entry.auction_id, entry.amount, entry.highest, entry.expires, closes)
         )
 
-    def _describe(self, auction: _Auction, step: int, buyer: int = ABSENT) -> Entry:
-        return Entry(
-            product_id=self.product_id,
-            slice=self.slice,
-            step=step,
-            rule_set=self.rule_set,
-            auction_id=auction.auction_id,
-            customer_id=buyer,
-            amount=auction.opening,
-            highest=auction.highest,
-            expires=auction.expires,
-            closes_time=auction.closes[0],
-            closes_id=auction.closes[1],
-        )
+    def _report(self, auction: _Auction, step: int, buyer: int = ABSENT) -> Entry:
+        terms = auction.auction_id, auction.opening, auction.highest, auction.expires
+        return Entry(self.product_id, self.slice, step, self.rule_set, *terms, *auction.closes, buyer)
 
 
-def decide_slices(batches: Iterable[pa.RecordBatch], rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
+def decide_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
     """Give every call its outcome, and report every auction as its slice leaves it."""
     desks = [_Desk(number, *rules) for number, rules in enumerate(rule_sets)]
     for batch in batches:
-        entries = _entries_of(batch)
         for desk in desks:
+            columns = _columns_for(desk, batch)
+            # Most rows are further bids in the same slice; only the others become whole entries.
+            is_plain_bid = columns.step == BID
+            for key in (columns.product_id, columns.slice):
+                is_plain_bid[1:] &= key[1:] == key[:-1]
+            is_plain_bid[:1] = False
+            others = _entries(column[~is_plain_bid] for column in columns)
+            bids = columns.time, columns.request_id, columns.customer_id, columns.amount
             results: list[int] = []
-            for entry in entries:
+            for plain, time, request_id, bidder, offer in _rows([is_plain_bid, *bids]):
+                if plain:
+                    results += desk.bid(time, request_id, bidder, offer)
+                    continue
+                entry = next(others)
                 if entry.product_id != desk.product_id or entry.slice != desk.slice:
                     desk.ended += desk.running_entries()
                     desk.start(entry)
                 results += desk.take(entry)
-            yield _decided_calls(batch, results, desk.rule_set)
+            yield _decided_calls(columns, results, desk.rule_set)
             yield _batch_of(desk.ended)
             desk.ended.clear()
     yield _batch_of([entry for desk in desks for entry in desk.running_entries()])
 
 
-def chain_slices(batches: Iterable[pa.RecordBatch], rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
+def chain_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
     """Carry each product's state from slice to slice, reporting what each later slice inherits.
 
     Sales that leave another auction of the product running are reported too.
     """
     desks = [_Desk(number, *rules) for number, rules in enumerate(rule_sets)]
     for batch in batches:
-        entries, reports = _entries_of(batch), []
         for desk in desks:
-            for entry in entries:
+            reports = []
+            for entry in _entries(_columns_for(desk, batch)):
                 if entry.product_id != desk.product_id:
                     desk.start(entry)
                 elif entry.slice != desk.slice:
                     desk.slice = entry.slice
                     reports += desk.state_entries()
                 desk.take(entry)
-            reports += [ended for ended in desk.ended if ended.step == BOUGHT_ABOVE_ANOTHER]
+            yield _batch_of(reports + [e for e in desk.ended if e.step == BOUGHT_ABOVE_ANOTHER])
             desk.ended.clear()
-        yield _batch_of(reports)
 
 
-def _entries_of(batch: pa.RecordBatch) -> list[Entry]:
-    return list(map(Entry._make, zip(*(column.to_numpy().tolist() for column in batch.columns))))
+def _columns_for(desk: _Desk, batch: pa.RecordBatch) -> Entry:
+    """The entries that concern ``desk``, as one array per field."""
+    concerns = np.isin(batch["rule_set"].to_numpy(), [ABSENT, desk.rule_set])
+    return Entry(*(column.to_numpy()[concerns] for column in batch.columns))
+
+
+def _rows(columns: Iterable[np.ndarray]) -> Iterator[tuple]:
+    return zip(*(column.tolist() for column in columns))
+
+
+def _entries(columns: Iterable[np.ndarray]) -> Iterator[Entry]:
+    return map(Entry._make, _rows(columns))
 
 
 def _batch_of(entries: list[Entry]) -> pa.RecordBatch:
-    table = np.array(entries, np.int64).reshape(-1, len(Entry._fields))
-    return pa.record_batch(dict(zip(Entry._fields, table.T)))
+    table = np.array(list(map(tuple, entries)), np.int64).reshape(-1, len(Entry._fields))
+    return pa.record_batch(list(table.T), Entry._fields)
 
 
-def _decided_calls(batch: pa.RecordBatch, results: list[int], rule_set: int) -> pa.RecordBatch:
-    columns = {name: batch[name].to_numpy() for name in Entry._fields}
-    decided = np.array(results, np.int64).reshape(-1, 3).T
-    columns.update(zip(("outcome", "auction_id", "amount"), decided))
-    columns["rule_set"] = np.full(batch.num_rows, rule_set, np.int64)
-    is_call = columns["step"] > RUNNING
-    return pa.record_batch({name: values[is_call] for name, values in columns.items()})
+def _decided_calls(columns: Entry, results: list[int], rule_set: int) -> pa.RecordBatch:
+    outcome, auction_id, amount = np.array(results, np.int64).reshape(-1, 3).T
+    decided = columns._replace(
+        rule_set=np.full_like(outcome, rule_set), outcome=outcome, auction_id=auction_id, amount=amount
+    )
+    is_call = columns.step >= LIST
+    return pa.record_batch([column[is_call] for column in decided], Entry._fields)

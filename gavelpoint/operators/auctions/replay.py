@@ -6,25 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import LARGEST_IN_TICKS, from_ticks, to_ticks
-from gavelpoint.functions.times import MICROS_PER_SECOND, nearest_second
-from gavelpoint.operators.auctions import desk
+from gavelpoint.functions.money import from_ticks
+from gavelpoint.functions.times import nearest_second
+from gavelpoint.operators.auctions import desk, entries
 from gavelpoint.operators.auctions.listing import listing_calls, with_defaults
 from gavelpoint.operators.auctions.lookups import top_bids
 from gavelpoint.operators.auctions.requests import of_kind, request_order
 from gavelpoint.operators.auctions.rules import (
     ACTIVE,
     CANCELLED,
-    DEFAULT_THRESHOLD,
     EXPIRED,
     SOLD,
     BidRules,
     has_status,
 )
 from gavelpoint.operators.auctions.sequencing import decide_in_order
-from gavelpoint.operators.ordered import Slicing, highest_id, with_earlier_max, with_ids
+from gavelpoint.operators.ordered import Slicing, with_ids
 from gavelpoint.operators.relational import union_all
-from gavelpoint.session import checkpoint
+from gavelpoint.session import checkpoint, side_by_side
 from gavelpoint.sources.schemas import AUCTION_COLUMNS
 
 # The calls that change auctions: those on one product, and settle, which concerns them all.
@@ -45,12 +44,16 @@ class Book:
 
     @classmethod
     def of(cls, auctions: DataFrame, bids: DataFrame) -> "Book":
-        """Summarise the stored tables."""
-        return cls(
-            checkpoint(open_auctions(auctions, bids)),
-            highest_id(auctions, "auction_id"),
-            highest_id(bids, "bid_id"),
+        """Summarise the stored tables.
+
+        An auction id that only stray bids name counts as used, so no new auction inherits them.
+        """
+        ids = union_all([auctions.select("auction_id"), bids.select("auction_id", "bid_id")])
+        last_ids = ids.agg(*(F.zeroifnull(F.max(column)) for column in ids.columns))
+        running, last = side_by_side(
+            auctions.sparkSession, lambda: checkpoint(open_auctions(auctions, bids)), last_ids.first
         )
+        return cls(running, *last)
 
 
 @dataclass(frozen=True)
@@ -58,13 +61,15 @@ class Replay:
     """What a log of calls did.
 
     ``outcomes`` has a row for every call. ``changed_auctions`` are those opened, rescheduled or
-    closed, with their highest bid, its bidder and the id of their listing call.
+    closed, with their highest bid, its bidder and the id of their listing call. ``open_auctions``
+    and the single row of ``last_ids`` make up the next ``Book``.
     """
 
     outcomes: DataFrame
     new_bids: DataFrame
     changed_auctions: DataFrame
-    book: Book
+    open_auctions: DataFrame
+    last_ids: DataFrame
 
 
 def open_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
@@ -96,35 +101,36 @@ def replay(
 
     Ids rise in the order of the calls. A rejected listing uses one up; a rejected bid does not.
     """
-    requests = of_kind(requests, *kinds)
-    auctions, lifecycle = book.open_auctions, _stored_entries(book.open_auctions)
-    outcomes = []
+    requests, order = of_kind(requests, *kinds), request_order()
+    size = requests.count()
+    by_product, by_time = side_by_side(
+        requests.sparkSession,
+        lambda: Slicing.plan(requests, entries.product_key(), order, size),
+        lambda: Slicing.plan_whole(requests, order, size),
+    )
+    auctions, lifecycle, outcomes = book.open_auctions, entries.of_auctions(book.open_auctions), []
     if set(kinds) != {"bid"}:
-        commands = checkpoint(_lifecycle_calls(requests, products))
-        listings = with_ids(
-            of_kind(commands, "list"), "auction_id", request_order(), book.last_auction_id
-        )
-        amendments = of_kind(commands, "reschedule", "cancel")
-        auctions = union_all([auctions, _proposed_auctions(listings)])
-        lifecycle = union_all([lifecycle, _command_entries(union_all([listings, amendments]))])
+        commands = checkpoint(_lifecycle_calls(requests, products, book.last_auction_id, by_time))
+        auctions = union_all([auctions, _proposed_auctions(of_kind(commands, "list"))])
+        lifecycle = union_all([lifecycle, entries.of_commands(commands)])
         if "settle" in kinds:
             settlements = of_kind(commands, "settle").select("request_id", "kind", "request_ts")
-            lifecycle = _closing_at_settlement(lifecycle, settlements)
+            lifecycle = entries.closing_at_settlement(lifecycle, settlements)
             outcomes.append(settlements.withColumn("outcome", F.lit("ACCEPTED")))
     if expire_until is not None:
-        lifecycle = _closing_at_expiry(lifecycle, expire_until)
+        lifecycle = entries.closing_at_expiry(lifecycle, expire_until)
 
-    decided = checkpoint(_decide(requests, lifecycle, products, customers, [rules]))
-    listed, stored = decided.agg(F.count_if(_step(desk.LIST)), F.count_if(_stores_bid())).first()
+    parts = [entries.of_bids(requests, customers), entries.of_caps(products, [rules]), lifecycle]
+    decided = checkpoint(decide_in_order(parts, by_product, [rules]))
     after = _auctions_after(auctions, decided)
     return Replay(
         outcomes=union_all([_outcomes(decided), *outcomes]),
-        new_bids=_new_bids(decided, book.last_bid_id),
+        new_bids=_new_bids(decided, book.last_bid_id, by_time),
         changed_auctions=after.where("is_changed").select(_BOOK_COLUMNS),
-        book=Book(
-            after.where(has_status(ACTIVE)).select(_BOOK_COLUMNS),
-            book.last_auction_id + listed,
-            book.last_bid_id + stored,
+        open_auctions=after.where(has_status(ACTIVE)).select(_BOOK_COLUMNS),
+        last_ids=decided.agg(
+            (F.count_if(_step(desk.LIST)) + book.last_auction_id).alias("auction_id"),
+            (F.count_if(_stores_bid()) + book.last_bid_id).alias("bid_id"),
         ),
     )
 
@@ -137,35 +143,27 @@ def stored_under(
     customers: DataFrame,
 ) -> DataFrame:
     """The bids that each of ``rules`` would store, numbered by ``rule_set``, from one shuffle."""
-    decided = _decide(requests, _stored_entries(running), products, customers, rules)
+    state = [entries.of_caps(products, rules), entries.of_auctions(running)]
+    slicing = Slicing.plan(requests, entries.product_key(), request_order())
+    decided = decide_in_order([entries.of_bids(requests, customers), *state], slicing, rules)
     return decided.where(_stores_bid()).select(
         "rule_set", "product_id", "auction_id", F.col("amount").alias("stored_ticks")
     )
 
 
-def _decide(
-    requests: DataFrame,
-    lifecycle: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    rules: Sequence[BidRules],
+def _lifecycle_calls(
+    requests: DataFrame, products: DataFrame, last_auction_id: int, by_time: Slicing
 ) -> DataFrame:
-    """Caps and auctions travel in the bids' own shuffle, which saves joining them to the bids."""
-    slicing = Slicing.plan(requests, _product(), request_order())
-    entries = [_bid_entries(requests, customers), _cap_entries(products, rules), lifecycle]
-    return decide_in_order(union_all(entries), slicing, rules)
-
-
-def _lifecycle_calls(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Each call but the bids once; a listing with its defaults and the id that it would open."""
+    listings = with_ids(
+        listing_calls(requests), "auction_id", request_order(), last_auction_id, by_time
+    )
+    expiry = nearest_second("expire_date").alias("expire_date")
     others = of_kind(requests, "reschedule", "cancel", "settle").select(
-        "request_id",
-        "kind",
-        "request_ts",
-        "product_id",
-        nearest_second("expire_date").alias("expire_date"),
+        "request_id", "kind", "request_ts", "product_id", expiry
     )
-    listings = with_defaults(listing_calls(requests), products).withColumn("kind", F.lit("list"))
-    return union_all([listings.drop("is_eligible"), others.distinct()])
+    completed = with_defaults(listings, products).withColumn("kind", F.lit("list"))
+    return union_all([completed.drop("is_eligible"), others.distinct()])
 
 
 def _proposed_auctions(listings: DataFrame) -> DataFrame:
@@ -174,83 +172,6 @@ def _proposed_auctions(listings: DataFrame) -> DataFrame:
     )
 
 
-def _bid_entries(requests: DataFrame, customers: DataFrame) -> DataFrame:
-    known = customers.select("customer_id", F.lit(desk.BID).alias("step"))
-    return (
-        of_kind(requests, "bid")
-        .select(*_call_fields(), "customer_id", to_ticks(F.col("bid_amount")).alias("amount"))
-        .distinct()
-        .join(known, "customer_id", "left")
-        .fillna({"step": desk.STRANGER_BID})
-    )
-
-
-def _command_entries(commands: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    step = F.when(kind == "list", desk.LIST).when(kind == "cancel", desk.CANCEL)
-    return commands.select(
-        *_call_fields(), step.otherwise(desk.RESCHEDULE).alias("step"), *_auction_fields()
-    )
-
-
-def _stored_entries(running: DataFrame) -> DataFrame:
-    return running.select(
-        *_state_fields(desk.RUNNING),
-        *_auction_fields(),
-        to_ticks(F.col("highest_bid")).alias("highest"),
-        F.lit(None).cast("long").alias("closes_time"),
-        F.lit(None).cast("long").alias("closes_id"),
-    )
-
-
-def _cap_entries(products: DataFrame, rules: Sequence[BidRules]) -> DataFrame:
-    caps = [(each.threshold or DEFAULT_THRESHOLD).cap(F.col("list_price")) for each in rules]
-    too_large = F.raise_error(F.format_string("the cap of product %d is too large", "product_id"))
-    amount = F.when(F.col("cap") >= LARGEST_IN_TICKS, too_large).otherwise(to_ticks(F.col("cap")))
-    return products.select(
-        "product_id", F.posexplode(F.array(*caps)).alias("rule_set", "cap")
-    ).select(*_state_fields(desk.CAP), "rule_set", amount.alias("amount"))
-
-
-def _closing_at_settlement(entries: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Close each expiry at the first later settle call whose time, rounded, has reached it.
-
-    This as-of join walks expiries and settle calls backwards in time as one sequence.
-    """
-    expires = F.col("expires")
-    reached = expires + F.pmod(-expires, F.lit(MICROS_PER_SECOND)) - MICROS_PER_SECOND // 2
-    due = F.greatest(
-        F.struct("time", "request_id"),
-        F.struct(
-            F.coalesce(reached, F.lit(desk.NEVER)).alias("time"),
-            F.lit(desk.ABSENT).alias("request_id"),
-        ),
-    )
-    settle_at = F.struct(F.unix_micros("request_ts").alias("time"), "request_id")
-    timeline = union_all([entries.withColumn("due", due), settlements.select(settle_at.alias("due"))])
-    backwards = [F.bitwise_not("due.time"), F.bitwise_not("due.request_id")]
-    is_settlement = F.col("step").isNull()
-    order = [*backwards, F.coalesce("auction_id", "request_id", F.lit(0))]
-    return (
-        with_earlier_max(timeline, "next", F.when(is_settlement, F.array(*backwards)), None, order)
-        .withColumns(
-            {
-                "closes_time": F.bitwise_not(F.col("next")[0]),
-                "closes_id": F.bitwise_not(F.col("next")[1]),
-            }
-        )
-        .where(~is_settlement)
-        .drop("due", "next")
-    )
-
-
-def _closing_at_expiry(entries: DataFrame, until: int) -> DataFrame:
-    due = F.col("expires") <= until
-    return entries.withColumns(
-        {"closes_time": F.when(due, F.col("expires")), "closes_id": F.when(due, desk.ABSENT)}
-    )
-
-
 def _outcomes(decided: DataFrame) -> DataFrame:
     def if_accepted(value: Column, *steps: int) -> Column:
         return F.when(_step(*steps) & (F.col("outcome") == desk.ACCEPTED), value)
@@ -275,9 +196,9 @@ def _outcomes(decided: DataFrame) -> DataFrame:
     )
 
 
-def _new_bids(decided: DataFrame, last_bid_id: int) -> DataFrame:
+def _new_bids(decided: DataFrame, last_bid_id: int, by_time: Slicing) -> DataFrame:
     order = [F.col("time"), F.col("request_id")]
-    return with_ids(decided.where(_stores_bid()), "bid_id", order, last_bid_id).select(
+    return with_ids(decided.where(_stores_bid()), "bid_id", order, last_bid_id, by_time).select(
         "bid_id",
         "auction_id",
         "customer_id",
@@ -315,13 +236,14 @@ def _auctions_after(before: DataFrame, decided: DataFrame) -> DataFrame:
         .when(status == SOLD, leader)
         .when(status != CANCELLED, F.col("winning_customer_id"))
     )
-    expiry = _timestamp("expires")
+    expiry, closed = _timestamp("expires"), _timestamp("closes_time")
+    closed = F.when(_step(desk.RUNNING), nearest_second(closed)).otherwise(closed)
     is_same = status.eqNullSafe(F.col("auction_status")) & expiry.eqNullSafe(F.col("expire_date"))
     return before.join(latest, "auction_id").withColumns(
         {
             "expire_date": expiry,
             "auction_status": status,
-            "updated_date": F.coalesce(_timestamp("closes_time"), "updated_date"),
+            "updated_date": F.coalesce(closed, "updated_date"),
             "winning_customer_id": winner,
             "highest_bid": F.greatest("highest_bid", best_offer),
             "leader_id": leader,
@@ -330,33 +252,6 @@ def _auctions_after(before: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
-def _product() -> Column:
-    return F.coalesce("product_id", F.lit(desk.ABSENT))
-
-
-def _call_fields() -> list[Column]:
-    time, request_id = request_order()
-    return [_product().alias("product_id"), time.alias("time"), request_id]
-
-
-def _state_fields(step: int) -> list[Column]:
-    first = F.lit(desk.ABSENT)
-    return [
-        F.col("product_id"),
-        first.alias("time"),
-        first.alias("request_id"),
-        F.lit(step).alias("step"),
-    ]
-
-
-def _auction_fields() -> list[Column]:
-    return [
-        F.col("auction_id"),
-        to_ticks(F.col("initial_bid_price")).alias("amount"),
-        F.unix_micros("expire_date").alias("expires"),
-    ]
-
-
 def _step(*steps: int) -> Column:
     return F.col("step").isin(*steps)
 

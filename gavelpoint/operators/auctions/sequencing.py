@@ -11,7 +11,8 @@ The digest rests on three facts about a stretch of bids with no other event in i
 minimum adds one increment, so with those increments subtracted from later offers (the *net* offer)
 it need only be counted. The price is always less than an increment below the best net offer so
 far, so only a new best can be accepted. And a net offer that beats all before it by a whole
-increment makes those irrelevant: either it is accepted, or none of them was.
+increment makes those irrelevant: either it is accepted, or none of them was. Besides, a cancel call
+leaves nothing running, which voids all that came before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,9 +35,11 @@ _SLICE = ["product_id", "slice"]
 _ORDER = ["time", "request_id", "auction_id"]
 
 
-def decide_in_order(entries: DataFrame, slicing: Slicing, rules: Sequence[BidRules]) -> DataFrame:
+def decide_in_order(
+    entries: Sequence[DataFrame], slicing: Slicing, rules: Sequence[BidRules]
+) -> DataFrame:
     """Walk ``entries``, whose columns are fields of ``desk.Entry``, under each of ``rules``."""
-    sliced = _with_slice(entries, slicing)
+    sliced = _with_slice(union_all(entries), slicing)
     if slicing.cuts:
         hot = sliced.where(slicing.is_hot(F.col("product_id")))
         sliced = union_all([sliced, _starting_states(hot, slicing, rules)])
@@ -64,38 +67,35 @@ def _starting_states(hot: DataFrame, slicing: Slicing, rules: Sequence[BidRules]
 
 def _mark_digest(hot: DataFrame, slicing: Slicing, increments: set[int]) -> DataFrame:
     """Add ``in_digest``, and the running count of ``automatic_bids``, those of the minimum."""
-    step = F.col("step")
-    is_bid = step.isin(desk.BID, desk.STRANGER_BID)
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*_ORDER)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = union_all([hot, _with_slice(_deadlines(hot.where(~is_bid)), slicing)]).withColumns(
+    step, place = F.col("step"), F.col("place")
+    is_bid, is_entry = step.eqNullSafe(desk.BID), step.isNotNull()
+    whole_slice, whole_stretch = Window.partitionBy(*_SLICE), Window.partitionBy(*_SLICE, "stretch")
+    so_far = whole_slice.orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = whole_stretch.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+
+    rows = union_all([hot, _with_slice(_deadlines(hot.where(~is_bid)), slicing)]).withColumns(
         {
-            "place": F.row_number().over(in_slice),
-            "stretch": F.count_if(step.isNull() | ~is_bid).over(so_far),
+            "place": F.count("*").over(so_far),
+            "stretch": F.count_if(~is_bid).over(so_far),
             "automatic_bids": F.count_if(_is_automatic()).over(so_far),
         }
     )
+    first_entry = F.min(F.when(is_entry, place)).over(whole_slice)
+    last_cancel = F.max(F.when(step == desk.CANCEL, place)).over(whole_slice)
+    rows = rows.withColumns(
+        {"opens_slice": place == first_entry, "is_void": place < F.zeroifnull(last_cancel)}
+    )
 
-    whole_stretch = Window.partitionBy(*_SLICE, "stretch")
-    earlier = whole_stretch.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.col("place")
     matters = ~is_bid | (place == F.max(F.when(_is_automatic(), place)).over(whole_stretch))
     for increment in increments:
-        net = F.when(step == desk.BID, F.col("amount") - F.col("automatic_bids") * increment)
-        best_before = F.coalesce(F.max(net).over(earlier), F.lit(desk.ABSENT))
-        counted = counted.withColumn(f"best_before_{increment}", best_before)
-        best = F.col(f"best_before_{increment}")
-        last_clear_lead = F.max(F.when(net >= best + increment, net)).over(whole_stretch)
-        matters |= (net > best) & (net >= last_clear_lead)
-
-    last_cancel = F.max(F.when(step == desk.CANCEL, place)).over(Window.partitionBy(*_SLICE))
-    first_entry = F.min(F.when(step.isNotNull(), place)).over(Window.partitionBy(*_SLICE))
-    in_digest = (
-        (matters & (place >= F.zeroifnull(last_cancel))) | (step == desk.CAP) | (place == first_entry)
-    )
-    return counted.select(*hot.columns, "automatic_bids", in_digest.alias("in_digest")).where(
-        step.isNotNull()
-    )
+        net = F.when(_is_customers_bid(), F.col("amount") - F.col("automatic_bids") * increment)
+        best = f"best_before_{increment}"
+        rows = rows.withColumn(best, F.coalesce(F.max(net).over(earlier), F.lit(desk.ABSENT)))
+        last_clear_lead = F.max(F.when(net >= F.col(best) + increment, net)).over(whole_stretch)
+        matters |= (net > F.col(best)) & (net >= last_clear_lead)
+
+    in_digest = (matters & ~F.col("is_void")) | (step == desk.CAP) | F.col("opens_slice")
+    return rows.select(*hot.columns, "automatic_bids", in_digest.alias("in_digest")).where(is_entry)
 
 
 def _deadlines(entries: DataFrame) -> DataFrame:
@@ -134,8 +134,12 @@ def _with_slice(entries: DataFrame, slicing: Slicing) -> DataFrame:
     return entries.withColumn("slice", slicing.number(F.col("product_id"), order))
 
 
+def _is_customers_bid() -> Column:
+    return (F.col("step") == desk.BID) & F.col("customer_id").isNotNull()
+
+
 def _is_automatic() -> Column:
-    return (F.col("step") == desk.BID) & F.col("amount").isNull()
+    return _is_customers_bid() & F.col("amount").isNull()
 
 
 def _increment(rules: BidRules) -> int | None:

@@ -4,20 +4,20 @@ A window sends a whole key through one task. Here a key that is too large for th
 consecutive slices, which run side by side; each slice is then told what came before it.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavelpoint.functions.arrays import constant_array
 from gavelpoint.session import parallelism
 
 # A key with fewer rows than this setting is not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.gavelpoint.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
-MAX_CUTS = 200_000
+MAX_CUTS = 100_000
 PROBES_PER_SLICE = 50
 
 
@@ -31,29 +31,39 @@ class Slicing:
     cuts: Sequence[tuple[int, ...]]
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: Column, order: Sequence[Column]) -> "Slicing":
+    def plan(
+        cls, rows: DataFrame, key: Column, order: Sequence[Column], size: int | None = None
+    ) -> "Slicing":
         """Choose about ``MAX_CUTS`` cuts at most from a sample, as a range partitioner does.
 
-        The sample decides only how evenly the work is spread, never a result.
+        The sample decides only how evenly the work is spread, never a result. ``size`` is the
+        number of rows, if it is known.
         """
         spark = rows.sparkSession
-        size = rows.count()
+        size = rows.count() if size is None else size
         slices = min(SLICES_PER_TASK * parallelism(spark), MAX_CUTS)
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         slice_rows = max(smallest, size // slices)
         if size <= slice_rows:
             return cls(())
         probes = min(PROBES_PER_SLICE, slice_rows)
-        place = F.row_number().over(Window.partitionBy("position.c0").orderBy("position"))
+        place = F.row_number().over(Window.partitionBy(F.col("position")[0]).orderBy("position"))
         cuts = (
             rows.where(key.isNotNull())
-            .select(_position([key, *order]).alias("position"))
             .sample(probes / slice_rows, seed=0)
+            .select(F.array(*(column.cast("long") for column in (key, *order))).alias("position"))
             .withColumn("place", place)
             .where(F.col("place") % probes == 0)
         )
         return cls(sorted({tuple(cut.position) for cut in cuts.collect()}))
 
+    @classmethod
+    def plan_whole(
+        cls, rows: DataFrame, order: Sequence[Column], size: int | None = None
+    ) -> "Slicing":
+        """Choose cuts for taking the whole table as one sequence."""
+        return cls.plan(rows, _group(None), order, size)
+
     def is_hot(self, key: Column) -> Column:
         """Whether ``key`` is cut into slices."""
         return key.isin(sorted({cut[0] for cut in self.cuts}))
@@ -62,20 +72,22 @@ class Slicing:
         """A row's slice, rising along ``order`` within a hot key and 0 for other keys."""
         if not self.cuts:
             return F.lit(0)
-        fields = [f"c{index}" for index in range(1 + len(order))]
-        cuts = F.from_json(
-            F.lit(json.dumps([dict(zip(fields, cut)) for cut in self.cuts])),
-            f"array<struct<{', '.join(f'{field}: long' for field in fields)}>>",
-        )
-        position = _position([key, *order])
+        return F.when(self.is_hot(key), count_not_after(self.cuts, [key, *order])).otherwise(0)
+
 
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
+def count_not_after(marks: Sequence[tuple[int, ...]], position: Sequence[Column]) -> Column:
+    """How many of the sorted ``marks`` are at or before a row's ``position``, by binary search."""
+    parts = [constant_array(part) for part in zip(*marks)]
 
-        halving_strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        cuts_passed = F.aggregate(F.lit(halving_strides), F.lit(0), advance)
-        return F.when(self.is_hot(key), cuts_passed).otherwise(0)
+    def advance(index: Column, stride: Column) -> Column:
+        further, not_after = index + stride, F.lit(True)
+        for part, own in reversed(list(zip(parts, position))):
+            mark = F.get(part, further)
+            not_after = (mark < own) | ((mark == own) & not_after)
+        return F.when(not_after, further).otherwise(index)
+
+    strides = constant_array([1 << bit for bit in reversed(range(len(marks).bit_length()))])
+    return F.aggregate(strides.cast("array<int>"), F.lit(-1), advance) + 1
 
 
 def with_earlier_max(
@@ -85,24 +97,38 @@ def with_earlier_max(
 
     ``key`` and ``order`` are integers. Without a key the whole table is one sequence.
     """
-    return _with_earlier(rows, name, value, key, order, F.max, F.greatest)
+    group = _group(key)
+    slicing = Slicing.plan(rows, group, order)
+    return _with_earlier(rows, name, value, group, order, slicing, F.max, F.greatest)
 
 
 def with_earlier_count(
-    rows: DataFrame, name: str, counted: Column, key: str | None, order: Sequence[Column]
+    rows: DataFrame,
+    name: str,
+    counted: Column,
+    key: str | None,
+    order: Sequence[Column],
+    slicing: Slicing | None = None,
 ) -> DataFrame:
-    """Add ``name``: the number of the key's earlier rows for which ``counted`` is true."""
+    """Add ``name``: the number of the key's earlier rows for which ``counted`` is true.
+
+    A ``slicing`` planned for a table that includes these rows saves planning one.
+    """
 
     def add(left: Column, right: Column) -> Column:
         return F.zeroifnull(left) + F.zeroifnull(right)
 
-    counts = _with_earlier(rows, name, counted.cast("long"), key, order, F.sum, add)
+    group = _group(key)
+    slicing = slicing or Slicing.plan(rows, group, order)
+    counts = _with_earlier(rows, name, counted.cast("long"), group, order, slicing, F.sum, add)
     return counts.withColumn(name, F.zeroifnull(name))
 
 
-def with_ids(rows: DataFrame, name: str, order: Sequence[Column], after: int) -> DataFrame:
+def with_ids(
+    rows: DataFrame, name: str, order: Sequence[Column], after: int, slicing: Slicing | None = None
+) -> DataFrame:
     """Add ``name``: consecutive ids from ``after + 1`` along ``order``, which must be unique."""
-    counts = with_earlier_count(rows, name, F.lit(True), None, order)
+    counts = with_earlier_count(rows, name, F.lit(True), None, order, slicing)
     return counts.withColumn(name, F.col(name) + (after + 1))
 
 
@@ -115,15 +141,14 @@ def _with_earlier(
     rows: DataFrame,
     name: str,
     value: Column,
-    key: str | None,
+    group: Column,
     order: Sequence[Column],
+    slicing: Slicing,
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate within each slice by a window, and merge in the totals of the slices before."""
-    group = F.col(key) if key else F.lit(0)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    slicing = Slicing.plan(rows, group, order)
     if not slicing.cuts:
         window = earlier.partitionBy(group).orderBy(*order)
         return rows.withColumn(name, aggregate(value).over(window))
@@ -143,5 +168,5 @@ def _with_earlier(
     )
 
 
-def _position(columns: Sequence[Column]) -> Column:
-    return F.struct(*(column.cast("long").alias(f"c{i}") for i, column in enumerate(columns)))
+def _group(key: str | None) -> Column:
+    return F.col(key) if key else F.lit(0)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelpoint.functions import geo
+from gavelpoint.functions.arrays import constant_array
 from gavelpoint.operators.components import connected_components
 from gavelpoint.operators.relational import join_summary
 from gavelpoint.session import checkpoint
@@ -84,7 +85,7 @@ def chained_groups(points: DataFrame, radius_km: float) -> DataFrame:
 
 def around(rows: DataFrame, own_cell: Column, offsets: Sequence[int]) -> DataFrame:
     """One copy of each row for every ``cell`` at these offsets from its own."""
-    offset = F.expr(f"explode(array({', '.join(f'{offset}L' for offset in offsets)}))")
+    offset = F.explode(constant_array(offsets))
     return rows.withColumn("cell", offset).withColumn("cell", F.col("cell") + own_cell)
 
 

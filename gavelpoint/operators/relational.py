@@ -29,14 +29,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def last_per_key(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """Each key's last row in ``order``. Tasks reduce their own rows before the shuffle."""
-    last = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(key).agg(last.alias("row")).select("row.*")
+    return rows.groupBy(key).agg(F.max(_ranked(rows, order)).alias("last")).select("last.row.*")
 
 
 def first_per_key(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """Each key's first row in ``order``. Tasks reduce their own rows before the shuffle."""
-    first = F.min_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(key).agg(first.alias("row")).select("row.*")
+    return rows.groupBy(key).agg(F.min(_ranked(rows, order)).alias("first")).select("first.row.*")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -53,3 +51,7 @@ def label_matches(rows: DataFrame, label: str, conditions: Mapping[str, Column])
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
     matching = rows.where(reduce(lambda left, right: left | right, conditions.values()))
     return matching.withColumn(label, F.explode(names)).where(F.col(label).isNotNull())
+
+
+def _ranked(rows: DataFrame, order: Sequence[Column | str]) -> Column:
+    return F.struct(*order, F.struct(*rows.columns).alias("row"))

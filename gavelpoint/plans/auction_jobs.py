@@ -319,7 +319,7 @@ def apply_request_batches(
     calls = ledger.undecided(ledger.log(requests), *COMMAND_KINDS)
     for batch, until in consecutive_batches(calls, "request_ts", batches):
         result = ledger.replay(batch, COMMAND_KINDS, BidRules(threshold))
-        ledger.commit_batch(result.book, changes_of(result), {"applied_until": until})
+        ledger.commit_batch(result, changes_of(result), {"applied_until": until})
     return with_highest_bid(ledger["auction"], ledger["bid"]).select(
         "product_id",
         "listed_date",

@@ -59,23 +59,16 @@ class Ledger(OutputFolder):
         return replay(requests, kinds, self._book(), products, customers, rules, expire_until)
 
     def commit_batch(
-        self, book: Book, changes: Mapping[str, Change], progress: Mapping[str, object]
+        self, result: Replay, changes: Mapping[str, Change], progress: Mapping[str, object]
     ) -> None:
-        """Commit along with ``book``, so that the next batch need not read any history."""
-        saved = {
-            "version": self.version + 1,
-            "last_auction_id": book.last_auction_id,
-            "last_bid_id": book.last_bid_id,
-        }
-        self.commit(
-            {**changes, "open_auction": Replace(book.open_auctions)}, {**progress, "book": saved}
-        )
+        """Commit along with the book after ``result``, so the next batch need not read history."""
+        book = {"open_auction": Replace(result.open_auctions), "last_id": Replace(result.last_ids)}
+        self.commit({**changes, **book}, {**progress, "book_version": self.version + 1})
 
     def _book(self) -> Book:
         """The saved book, unless another job has committed since it was saved."""
-        saved = self.progress.get("book")
-        if saved and saved["version"] == self.version:
-            return Book(self["open_auction"], saved["last_auction_id"], saved["last_bid_id"])
+        if self.progress.get("book_version") == self.version:
+            return Book(self["open_auction"], *self["last_id"].first())
         return Book.of(self["auction"], self["bid"])
 
 

@@ -14,16 +14,14 @@ ever overwritten or deleted. A folder has one writer at a time.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gavelpoint.session import new_folder
+from gavelpoint.session import new_folder, side_by_side
 from gavelpoint.sources import files
 from gavelpoint.sources.tables import InputTables, Tables
 
@@ -121,19 +119,14 @@ class OutputFolder:
         version = self.version + 1
         subfolder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         tables = {} if reset else self._manifest["tables"]
-
-        def write(name: str) -> dict:
-            return self._write(name, changes[name], tables.get(name), f"{subfolder}/{name}")
-
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name)
-                for name in changes
-            }
+        writes = [
+            partial(self._write, name, change, tables.get(name), f"{subfolder}/{name}")
+            for name, change in changes.items()
+        ]
         manifest = {
             "version": version,
             "base": self._base,
-            "tables": tables | {name: written.result() for name, written in writes.items()},
+            "tables": tables | dict(zip(changes, side_by_side(self.spark, *writes))),
             "progress": {**({} if reset else self.progress), **(progress or {})},
         }
         path = self._path(f"{COMMITS}/{version:08d}.json")

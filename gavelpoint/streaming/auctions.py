@@ -107,7 +107,7 @@ class CommandStream(StreamJob):
             "late_request": Append(late),
         }
         progress = {self.name: {**record, "decided_until": horizon}}
-        self.tables.commit_batch(result.book, changes | self.further_changes(result), progress)
+        self.tables.commit_batch(result, changes | self.further_changes(result), progress)
 
     def _waiting(self) -> DataFrame:
         if "waiting_request" in self.tables:
