@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gavelpoint.functions.money import from_ticks
 from gavelpoint.functions.times import nearest_second
 from gavelpoint.operators.auctions import desk, entries
-from gavelpoint.operators.auctions.listing import listing_calls, with_defaults
+from gavelpoint.operators.auctions.listing import with_defaults
 from gavelpoint.operators.auctions.lookups import top_bids
 from gavelpoint.operators.auctions.requests import of_kind, request_order
 from gavelpoint.operators.auctions.rules import (
@@ -21,7 +21,7 @@ from gavelpoint.operators.auctions.rules import (
     has_status,
 )
 from gavelpoint.operators.auctions.sequencing import decide_in_order
-from gavelpoint.operators.ordered import Slicing, with_ids
+from gavelpoint.operators.ordered import Slicing, plan_slices, with_earlier_count, with_ids
 from gavelpoint.operators.relational import union_all
 from gavelpoint.session import checkpoint, side_by_side
 from gavelpoint.sources.schemas import AUCTION_COLUMNS
@@ -101,13 +101,8 @@ def replay(
 
     Ids rise in the order of the calls. A rejected listing uses one up; a rejected bid does not.
     """
-    requests, order = of_kind(requests, *kinds), request_order()
-    size = requests.count()
-    by_product, by_time = side_by_side(
-        requests.sparkSession,
-        lambda: Slicing.plan(requests, entries.product_key(), order, size),
-        lambda: Slicing.plan_whole(requests, order, size),
-    )
+    requests = of_kind(requests, *kinds)
+    by_product, by_time = plan_slices(requests, [entries.product_key(), None], request_order())
     auctions, lifecycle, outcomes = book.open_auctions, entries.of_auctions(book.open_auctions), []
     if set(kinds) != {"bid"}:
         commands = checkpoint(_lifecycle_calls(requests, products, book.last_auction_id, by_time))
@@ -144,7 +139,7 @@ def stored_under(
 ) -> DataFrame:
     """The bids that each of ``rules`` would store, numbered by ``rule_set``, from one shuffle."""
     state = [entries.of_caps(products, rules), entries.of_auctions(running)]
-    slicing = Slicing.plan(requests, entries.product_key(), request_order())
+    (slicing,) = plan_slices(requests, [entries.product_key()], request_order())
     decided = decide_in_order([entries.of_bids(requests, customers), *state], slicing, rules)
     return decided.where(_stores_bid()).select(
         "rule_set", "product_id", "auction_id", F.col("amount").alias("stored_ticks")
@@ -155,15 +150,20 @@ def _lifecycle_calls(
     requests: DataFrame, products: DataFrame, last_auction_id: int, by_time: Slicing
 ) -> DataFrame:
     """Each call but the bids once; a listing with its defaults and the id that it would open."""
-    listings = with_ids(
-        listing_calls(requests), "auction_id", request_order(), last_auction_id, by_time
-    )
-    expiry = nearest_second("expire_date").alias("expire_date")
-    others = of_kind(requests, "reschedule", "cancel", "settle").select(
-        "request_id", "kind", "request_ts", "product_id", expiry
+    is_listing = F.col("kind") == "list"
+    commands = (
+        requests.where(F.col("kind") != "bid")
+        .select("request_id", "kind", "request_ts", "product_id", "initial_bid_price", "expire_date")
+        .distinct()
+        .withColumn("asked_expiry", nearest_second("expire_date"))
     )
-    completed = with_defaults(listings, products).withColumn("kind", F.lit("list"))
-    return union_all([completed.drop("is_eligible"), others.distinct()])
+    counted = with_earlier_count(commands, "listed", is_listing, None, request_order(), by_time)
+    final_values = {
+        "auction_id": F.when(is_listing, F.col("listed") + (last_auction_id + 1)),
+        "expire_date": F.when(is_listing, F.col("expire_date")).otherwise(F.col("asked_expiry")),
+    }
+    completed = with_defaults(counted, products).withColumns(final_values)
+    return completed.drop("asked_expiry", "listed", "is_eligible")
 
 
 def _proposed_auctions(listings: DataFrame) -> DataFrame:

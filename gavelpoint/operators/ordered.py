@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from gavelpoint.functions.arrays import constant_array
 from gavelpoint.session import parallelism
 
-# A key with fewer rows than this setting is not worth cutting.
+# The smallest slice worth a task of its own; a session may set another.
 MIN_SLICE_ROWS_SETTING = "spark.gavelpoint.minSliceRows"
 MIN_SLICE_ROWS = 50_000
+# A table that would not fill this many slices is left whole.
+MIN_SLICES = 4
+MAX_SLICES = 100_000
 SLICES_PER_TASK = 4
-MAX_CUTS = 100_000
 PROBES_PER_SLICE = 50
 
 
@@ -30,40 +32,6 @@ class Slicing:
 
     cuts: Sequence[tuple[int, ...]]
 
-    @classmethod
-    def plan(
-        cls, rows: DataFrame, key: Column, order: Sequence[Column], size: int | None = None
-    ) -> "Slicing":
-        """Choose about ``MAX_CUTS`` cuts at most from a sample, as a range partitioner does.
-
-        The sample decides only how evenly the work is spread, never a result. ``size`` is the
-        number of rows, if it is known.
-        """
-        spark = rows.sparkSession
-        size = rows.count() if size is None else size
-        slices = min(SLICES_PER_TASK * parallelism(spark), MAX_CUTS)
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, size // slices)
-        if size <= slice_rows:
-            return cls(())
-        probes = min(PROBES_PER_SLICE, slice_rows)
-        place = F.row_number().over(Window.partitionBy(F.col("position")[0]).orderBy("position"))
-        cuts = (
-            rows.where(key.isNotNull())
-            .sample(probes / slice_rows, seed=0)
-            .select(F.array(*(column.cast("long") for column in (key, *order))).alias("position"))
-            .withColumn("place", place)
-            .where(F.col("place") % probes == 0)
-        )
-        return cls(sorted({tuple(cut.position) for cut in cuts.collect()}))
-
-    @classmethod
-    def plan_whole(
-        cls, rows: DataFrame, order: Sequence[Column], size: int | None = None
-    ) -> "Slicing":
-        """Choose cuts for taking the whole table as one sequence."""
-        return cls.plan(rows, _group(None), order, size)
-
     def is_hot(self, key: Column) -> Column:
         """Whether ``key`` is cut into slices."""
         return key.isin(sorted({cut[0] for cut in self.cuts}))
@@ -75,6 +43,35 @@ class Slicing:
         return F.when(self.is_hot(key), count_not_after(self.cuts, [key, *order])).otherwise(0)
 
 
+def plan_slices(
+    rows: DataFrame, keys: Sequence[Column | str | None], order: Sequence[Column]
+) -> list[Slicing]:
+    """A slicing for each of ``keys``, where ``None`` takes the whole table as one sequence.
+
+    As in a range partitioner, the cuts come from a sample. It decides only how evenly the work is
+    spread, never a result, and gives about ``MAX_SLICES`` cuts at most however large the table is.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    if size < MIN_SLICES * smallest:
+        return [Slicing(()) for _ in keys]
+    slice_rows = max(smallest, size // min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES))
+    probes = min(PROBES_PER_SLICE, slice_rows)
+    each_key = F.posexplode(F.array(*map(_group, keys))).alias("slicing", "key")
+    place = F.row_number().over(Window.partitionBy("slicing", "key").orderBy("position"))
+    cuts = (
+        rows.sample(probes / slice_rows, seed=0)
+        .select(each_key, F.array(*order).alias("position"))
+        .withColumn("place", place)
+        .where(F.col("key").isNotNull() & (F.col("place") % probes == 0))
+        .collect()
+    )
+    return [
+        Slicing(sorted({(cut.key, *cut.position) for cut in cuts if cut.slicing == number}))
+        for number in range(len(keys))
+    ]
+
+
 def count_not_after(marks: Sequence[tuple[int, ...]], position: Sequence[Column]) -> Column:
     """How many of the sorted ``marks`` are at or before a row's ``position``, by binary search."""
     parts = [constant_array(part) for part in zip(*marks)]
@@ -97,9 +94,8 @@ def with_earlier_max(
 
     ``key`` and ``order`` are integers. Without a key the whole table is one sequence.
     """
-    group = _group(key)
-    slicing = Slicing.plan(rows, group, order)
-    return _with_earlier(rows, name, value, group, order, slicing, F.max, F.greatest)
+    (slicing,) = plan_slices(rows, [key], order)
+    return _with_earlier(rows, name, value, key, order, slicing, F.max, F.greatest)
 
 
 def with_earlier_count(
@@ -118,9 +114,8 @@ def with_earlier_count(
     def add(left: Column, right: Column) -> Column:
         return F.zeroifnull(left) + F.zeroifnull(right)
 
-    group = _group(key)
-    slicing = slicing or Slicing.plan(rows, group, order)
-    counts = _with_earlier(rows, name, counted.cast("long"), group, order, slicing, F.sum, add)
+    slicing = slicing or plan_slices(rows, [key], order)[0]
+    counts = _with_earlier(rows, name, counted.cast("long"), key, order, slicing, F.sum, add)
     return counts.withColumn(name, F.zeroifnull(name))
 
 
@@ -141,14 +136,14 @@ def _with_earlier(
     rows: DataFrame,
     name: str,
     value: Column,
-    group: Column,
+    key: str | None,
     order: Sequence[Column],
     slicing: Slicing,
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate within each slice by a window, and merge in the totals of the slices before."""
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    group, earlier = _group(key), Window.rowsBetween(Window.unboundedPreceding, -1)
     if not slicing.cuts:
         window = earlier.partitionBy(group).orderBy(*order)
         return rows.withColumn(name, aggregate(value).over(window))
@@ -156,7 +151,7 @@ def _with_earlier(
     slice_key = ["_key", "_slice"]
     sliced = rows.withColumns({"_key": group, "_slice": slicing.number(group, order)})
     before = aggregate(aggregate(value)).over(earlier.partitionBy("_key").orderBy("_slice"))
-    # One row per slice, so MAX_CUTS bounds its size.
+    # One row per slice, so MAX_SLICES bounds its size.
     carried = sliced.where(slicing.is_hot(group)).groupBy(*slice_key).agg(before.alias("_before"))
     within = aggregate(value).over(earlier.partitionBy(*slice_key).orderBy(*order))
     return (
@@ -168,5 +163,5 @@ def _with_earlier(
     )
 
 
-def _group(key: str | None) -> Column:
-    return F.col(key) if key else F.lit(0)
+def _group(key: Column | str | None) -> Column:
+    return F.col(key) if isinstance(key, str) else F.lit(0 if key is None else key)

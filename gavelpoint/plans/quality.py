@@ -1,7 +1,6 @@
 """Checks of the tables against their schemas, their constraints and the auction rules."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gavelpoint.operators import constraints
 from gavelpoint.operators.auctions import audits
@@ -31,8 +30,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     Raises ``SchemaError``, naming table and column, if one is missing or has the wrong type.
     """
     tables = InputTables(spark, folder)
-    for name in RETAIL_TABLES:
-        tables.verify(name)
+    tables.verify(*RETAIL_TABLES)
     profiles = {name: constraints.column_profile(tables[name]) for name in RETAIL_TABLES}
     return labelled_union("table_name", profiles)
 

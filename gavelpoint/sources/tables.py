@@ -1,10 +1,12 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` each."""
 
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpoint.session import side_by_side
 from gavelpoint.sources import files
 from gavelpoint.sources.schemas import SCHEMAS
 
@@ -45,11 +47,14 @@ class InputTables:
     def __contains__(self, name: str) -> bool:
         return name in SCHEMAS and files.exists(self.spark, self._path(name))
 
-    def verify(self, name: str) -> None:
-        """Raise ``SchemaError`` unless the table has every declared column in its declared type.
+    def verify(self, *names: str) -> None:
+        """Raise ``SchemaError`` unless these tables have all declared columns in their types.
 
         Reading alone would not tell: Spark fills a column that the files lack with nulls.
         """
+        side_by_side(self.spark, *(partial(self._verify, name) for name in names))
+
+    def _verify(self, name: str) -> None:
         if name not in self:
             raise SchemaError(f"table {name} is missing: nothing lies at {self._path(name)}")
         stored = dict(self.spark.read.parquet(self._path(name)).dtypes)

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from gavelpoint.operators.auctions import entries
 from gavelpoint.operators.auctions.rules import Threshold
 from gavelpoint.plans import auction_jobs
 from gavelpoint.sources.output import OutputFolder
@@ -73,6 +74,12 @@ def test_slicing_busy_products_changes_nothing(
     assert_holds(spark, tmp_path / "out", model.run(tables["auction_request"]))
 
 
+def test_more_settle_calls_than_can_be_shared(spark, odd_tables, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(entries, "MAX_SHARED_SETTLEMENTS", 2)
+    auction_jobs.replay_commands(spark, odd_folder, tmp_path)
+    assert_holds(spark, tmp_path, AuctionModel(odd_tables).run(odd_tables["auction_request"]))
+
+
 def test_batches_resume_after_a_stop_and_equal_one_replay(spark, odd_tables, odd_folder, tmp_path):
     with stopped_at_commit(2):
         auction_jobs.apply_request_batches(spark, odd_folder, tmp_path, batches=4)
