@@ -57,6 +57,11 @@ def chord_of(distance: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
+def enclosing_side(radius_km: float) -> float:
+    """The side of cells such that all within the radius of a point is in adjoining ones."""
+    return max(chord_of(radius_km) + SLACK_KM, SMALLEST_CELL_KM)
+
+
 def chord_km(one: str, other: str) -> Column:
     """The chord between two point columns."""
     return _length(f"{one}.{{axis}} - {other}.{{axis}}")
@@ -64,10 +69,11 @@ def chord_km(one: str, other: str) -> Column:
 
 def bounding_box(points: str) -> list[Column]:
     """Aggregates: the ``low`` and ``high`` corner of the smallest box around a point column."""
-    return [
-        F.expr(f"struct({', '.join(f'{extreme}({points}.{a}) as {a}' for a in AXES)})").alias(corner)
-        for corner, extreme in (("low", "min"), ("high", "max"))
-    ]
+
+    def corner(extreme: str) -> Column:
+        return F.struct(*(F.expr(f"{extreme}({points}.{axis}) as {axis}") for axis in AXES))
+
+    return [corner("min").alias("low"), corner("max").alias("high")]
 
 
 def box_of(single_point: str) -> list[Column]:

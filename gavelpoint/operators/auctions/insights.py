@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gavelpoint.functions.money import money, or_zero, total
 from gavelpoint.functions.times import utc_date, utc_month
+from gavelpoint.operators.auctions.catalogue import product_line
 from gavelpoint.operators.auctions.lookups import bid_order, top_bids, with_highest_bid
 from gavelpoint.operators.auctions.rules import ACTIVE, EXPIRED, SOLD, has_status
 from gavelpoint.operators.components import connected_components
@@ -12,13 +13,6 @@ from gavelpoint.operators.ordered import with_earlier_count, with_earlier_max
 from gavelpoint.operators.relational import join_summary, union_all
 from gavelpoint.session import checkpoint
 
-NO_PRODUCT_LINE = "(none)"
-
-
-def product_line() -> Column:
-    """A product's line, with a label for products that have none."""
-    return F.coalesce("product_line", F.lit(NO_PRODUCT_LINE)).alias("product_line")
-
 
 def monthly_results(auctions: DataFrame, bids: DataFrame, products: DataFrame) -> DataFrame:
     """Sell-through and revenue by month of listing, product line and make flag."""

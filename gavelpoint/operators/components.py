@@ -2,9 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Even a
 long chain needs only about as many passes as the logarithm of its length, and the number of edges
-never grows. A node's neighbours are only ever reduced to their minimum, never gathered.
+never grows. A node's neighbours are only ever reduced to their minimum, never gathered. Between
+passes, tasks shorten the paths that lie within one batch of their rows, which costs no shuffle.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
-    while True:
-        edges = checkpoint(_small_star(_large_star(edges)))
-        if _are_stars(edges):
-            break
+    edges = checkpoint(_shortened(edges))
+    while not _are_stars(edges):
+        edges = checkpoint(_shortened(_small_star(_large_star(edges))))
     roots = edges.select("low", "low").toDF("node", "component").distinct()
     return roots.union(edges)
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest one."""
     return join_summary(edges, _lowest_neighbours(edges, "low"), "low", "left").select(
@@ -41,14 +40,35 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    low, lowest = F.col("low"), F.col("lowest")
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
         join_summary(edges, _lowest_neighbours(edges, "high"), "high")
-        .select(F.when(low == lowest, F.col("high")).otherwise(low).alias("high"), lowest.alias("low"))
+        .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
 
 
+def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Within each batch of edges, link every node straight to the lowest that it reaches."""
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            is_leaf = nodes[root] != nodes
+            yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+
+    return edges.mapInArrow(shorten, "high long, low long")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

@@ -16,7 +16,8 @@ from gavelpoint.operators.proximity import around
 from gavelpoint.operators.relational import join_summary
 from gavelpoint.session import checkpoint
 
-PATCHES_PER_RADIUS = 16
+# A power of two, so that each patch lies in exactly one cell.
+PATCHES_PER_CELL = 16
 
 
 def totals_in_reach(
@@ -70,22 +71,25 @@ def greedy_cover(
 
 def _zones(sites: DataFrame, points: DataFrame, amount: str, radius_km: float) -> DataFrame:
     """The sum of ``amount`` for each set of ``site_ids`` that reaches some point."""
-    is_inside = F.col("is_inside")
+
+    def sites_where(condition: Column, site: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, site)))
+
+    def reaches_point(site: Column) -> Column:
+        return geo.distance_km(site["centre"], "point") <= radius_km
+
     patch_sites = (
         _touched_patches(sites, points, radius_km, [])
         .groupBy("patch")
         .agg(
-            F.sort_array(F.collect_list(F.when(is_inside, F.col("site_id")))).alias("inside"),
-            F.sort_array(F.collect_list(F.when(~is_inside, F.struct("site_id", "centre")))).alias(
-                "crossing"
-            ),
+            sites_where(F.col("is_inside"), F.col("site_id")).alias("inside"),
+            sites_where(~F.col("is_inside"), F.struct("site_id", "centre")).alias("crossing"),
         )
     )
-    reaching = F.filter("crossing", lambda site: geo.distance_km(site["centre"], "point") <= radius_km)
+    site_ids = F.concat("inside", F.filter("crossing", reaches_point)["site_id"])
     return (
         join_summary(points.withColumn("patch", _patch(radius_km)), patch_sites, "patch")
-        .select(F.concat("inside", reaching["site_id"]).alias("site_ids"), amount)
-        .groupBy("site_ids")
+        .groupBy(site_ids.alias("site_ids"))
         .agg(F.sum(amount).alias(amount))
     )
 
@@ -94,13 +98,12 @@ def _touched_patches(
     sites: DataFrame, points: DataFrame, radius_km: float, sums: Sequence[Column]
 ) -> DataFrame:
     """Each site with the patches that its circle touches, and whether the patch ``is_inside``."""
-    limit = geo.chord_of(radius_km)
-    patches = points.groupBy(
-        geo.grid_cell("point", _cell_side(radius_km)).alias("cell"), _patch(radius_km).alias("patch")
-    ).agg(F.struct(*geo.bounding_box("point")).alias("box"), *sums)
+    limit, side = geo.chord_of(radius_km), geo.enclosing_side(radius_km)
+    cells = [geo.grid_cell("point", side).alias("cell"), _patch(radius_km).alias("patch")]
+    patches = points.groupBy(cells).agg(F.struct(*geo.bounding_box("point")).alias("box"), *sums)
     circles = around(
         sites.select("site_id", "centre", F.struct(*geo.box_of("centre")).alias("site_box")),
-        geo.grid_cell("centre", _cell_side(radius_km)),
+        geo.grid_cell("centre", side),
         geo.cell_offsets(1),
     )
     return (
@@ -110,10 +113,5 @@ def _touched_patches(
     )
 
 
-def _cell_side(radius_km: float) -> float:
-    return geo.chord_of(radius_km) + geo.SLACK_KM
-
-
 def _patch(radius_km: float) -> Column:
-    side = max(_cell_side(radius_km) / PATCHES_PER_RADIUS, geo.SMALLEST_CELL_KM)
-    return geo.grid_cell("point", side)
+    return geo.grid_cell("point", geo.enclosing_side(radius_km) / PATCHES_PER_CELL)

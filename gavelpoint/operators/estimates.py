@@ -50,13 +50,11 @@ def heavy_hitters(rows: DataFrame, roles: dict[str, str], share: float) -> DataF
     those. Neither shuffles a row per id.
     """
     candidates = rows.freqItems(list(roles.values()), share / 2).first()
-    subjects = [
-        F.struct(
-            F.lit(role).alias("role"),
-            F.when(F.col(column).isin(frequent), F.col(column)).alias("subject_id"),
-        )
-        for (role, column), frequent in zip(roles.items(), candidates)
-    ]
+    subjects = []
+    for (role, column), frequent in zip(roles.items(), candidates):
+        ids = ", ".join(["null", *(f"{each}L" for each in frequent if each is not None)])
+        subject = F.expr(f"if({column} in ({ids}), {column}, null)")
+        subjects.append(F.struct(F.lit(role).alias("role"), subject.alias("subject_id")))
     all_rows = F.sum("request_count").over(Window.partitionBy("role"))
     return (
         rows.select(F.inline(F.array(*subjects)))

@@ -3,7 +3,7 @@
 Every ranking breaks ties by ascending id, state and city, so a cut never depends on chance.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelpoint.functions.money import TOTAL, or_zero, total
@@ -14,7 +14,7 @@ from gavelpoint.operators.markets.sales import (
     merged_totals,
     registrations,
 )
-from gavelpoint.operators.relational import first_per_key, join_summary
+from gavelpoint.operators.relational import join_summary
 from gavelpoint.sources.tables import Tables
 
 # How many reseller locations count as the top ones, and how many cities are proposed.
@@ -71,30 +71,39 @@ def ranked_states(totals: DataFrame, missing_as_zero: bool) -> DataFrame:
     """The states with online orders, ranked by each channel, largest online sales first.
 
     Unless ``missing_as_zero``, states without reseller orders keep a null and share the last rank.
-    The ranks are taken over one row per state of a single country.
     """
     states = merged_totals(totals, "state").where(F.col("online_sales").isNotNull())
     if missing_as_zero:
         states = states.withColumn("reseller_sales", or_zero("reseller_sales"))
-    return states.withColumns(
-        {
-            "online_rank": F.rank().over(Window.orderBy(F.desc("online_sales"))),
-            "reseller_rank": F.rank().over(Window.orderBy(F.desc_nulls_last("reseller_sales"))),
-        }
-    ).orderBy(F.desc("online_sales"), "state")
+    ranks = {
+        "online_rank": _state_rank(F.col("online_sales")),
+        "reseller_rank": _state_rank(F.col("reseller_sales")),
+    }
+    return states.withColumns(ranks).orderBy(F.desc("online_sales"), "state")
 
 
 def shortlist(city_totals: DataFrame) -> DataFrame:
     """Each state's best online city, the state's ranks, and whether resellers sell there."""
-    online = city_totals.where(F.col("online_sales").isNotNull())
-    best = first_per_key(online, "state", -F.col("online_sales"), "city").select(
-        "state", "city", F.col("online_sales").alias("city_online_sales")
-    )
-    ranks = ranked_states(city_totals, missing_as_zero=True).drop("online_sales", "reseller_sales")
-    served = city_totals.groupBy("state").agg(
-        (F.count("reseller_sales") > 0).alias("has_resellers")
+    online = F.col("online_sales")
+    return (
+        city_totals.groupBy("state")
+        .agg(
+            F.min_by("city", F.when(online.isNotNull(), F.struct(-online, "city"))).alias("city"),
+            F.max(online).alias("city_online_sales"),
+            F.sum(online).alias("statewide_online"),
+            F.sum("reseller_sales").alias("statewide_reseller"),
+        )
+        .where(F.col("statewide_online").isNotNull())
+        .select(
+            "state",
+            "city",
+            "city_online_sales",
+            _state_rank(F.col("statewide_online")).alias("online_rank"),
+            _state_rank(or_zero("statewide_reseller")).alias("reseller_rank"),
+            F.col("statewide_reseller").isNotNull().alias("has_resellers"),
+        )
+        .orderBy("online_rank", "state")
     )
-    return best.join(ranks, "state").join(served, "state").orderBy("online_rank", "state")
 
 
 def gap_trend(yearly_totals: DataFrame) -> DataFrame:
@@ -130,3 +139,8 @@ def salesperson_credit_by_city(tables: Tables, country_code: str, limit: int) ->
         .limit(limit)
         .drop("state_province_id")
     )
+
+
+def _state_rank(sales: Column) -> Column:
+    """The rank among all rows, of which there is one per state of a single country."""
+    return F.rank().over(Window.orderBy(sales.desc_nulls_last()))

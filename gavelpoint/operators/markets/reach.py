@@ -11,7 +11,7 @@ from gavelpoint.operators import coverage, proximity
 from gavelpoint.operators.markets.rankings import ranked_states
 from gavelpoint.operators.markets.sales import ONLINE, PLACE, market_gaps, shipped_sales
 from gavelpoint.operators.relational import first_per_key, join_summary, small_table, union_all
-from gavelpoint.session import checkpoint
+from gavelpoint.session import checkpoint, checkpoints
 from gavelpoint.sources.tables import Tables
 
 
@@ -83,7 +83,7 @@ def with_nearest_store(cities: DataFrame, centres: DataFrame, stores: DataFrame)
 
 def clear_of(centres: DataFrame, hubs: DataFrame, distance_km: float) -> DataFrame:
     """The places whose centre is over ``distance_km`` from the centres of the few ``hubs``."""
-    side = max(geo.chord_of(distance_km) + geo.SLACK_KM, geo.SMALLEST_CELL_KM)
+    side = geo.enclosing_side(distance_km)
     hub_centres = centres.join(hubs, PLACE, "left_semi").select(F.col("centre").alias("hub"))
     surroundings = proximity.around(hub_centres, geo.grid_cell("hub", side), geo.cell_offsets(1))
     is_close = (geo.grid_cell("centre", side) == F.col("cell")) & (
@@ -94,8 +94,8 @@ def clear_of(centres: DataFrame, hubs: DataFrame, distance_km: float) -> DataFra
 
 def catchments(centres: DataFrame, demand: DataFrame, radius_km: float) -> DataFrame:
     """The online orders and sales within ``radius_km`` of each place's centre."""
-    centres = checkpoint(centres)
-    reached = coverage.totals_in_reach(centres, checkpoint(demand), ["orders", "sales"], radius_km)
+    centres, demand = checkpoints(centres, demand)
+    reached = coverage.totals_in_reach(centres, demand, ["orders", "sales"], radius_km)
     return centres.join(reached, "site_id", "left").select(
         *PLACE,
         F.zeroifnull("orders").alias("catchment_orders"),
@@ -145,9 +145,8 @@ def store_free(centres: DataFrame, addresses: DataFrame, links: DataFrame) -> Da
 
 def best_sites(candidates: DataFrame, demand: DataFrame, radius_km: float, picks: int) -> DataFrame:
     """Candidates in the order in which each adds the most sales not reached by an earlier one."""
-    chosen = coverage.greedy_cover(
-        checkpoint(candidates), checkpoint(demand), "sales", radius_km, picks, ["state", "city"]
-    )
+    candidates, demand = checkpoints(candidates, demand)
+    chosen = coverage.greedy_cover(candidates, demand, "sales", radius_km, picks, ["state", "city"])
     rows = [(number, site.city, site.state, site.sales) for number, site in enumerate(chosen, 1)]
     schema = "pick_number int, city string, state string, added_sales decimal(38,4)"
     return small_table(candidates.sparkSession, rows, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelpoint.functions.times import SECONDS_PER_DAY, instant
+from gavelpoint.operators.auctions.catalogue import product_line
 from gavelpoint.operators.auctions.lookups import with_highest_bid
 from gavelpoint.operators.auctions.rules import EXPIRED, SOLD, has_status
 from gavelpoint.operators.relational import join_summary
@@ -50,7 +51,7 @@ def listing_facts(auctions: DataFrame, products: DataFrame, cut: datetime) -> Da
             "auction_id",
             "auction_status",
             is_scored.alias("is_scored"),
-            F.xxhash64("product_line").alias("line_id"),
+            product_line(),
             price.alias("price"),
             F.col("make_flag").cast("double").alias("made_in_house"),
             _clipped(F.col("initial_bid_price") / price, MAX_OPENING_SHARE).alias("opening_share"),
@@ -132,8 +133,8 @@ def _with_line_average(
 ) -> DataFrame:
     """Add ``line_average``: the line's ``value`` per ``weight`` in training, or else ``overall``."""
     average = (F.sum(value) + PRIOR_AUCTIONS * overall) / (F.sum(weight) + PRIOR_AUCTIONS)
-    lines = facts.where(is_training).groupBy("line_id").agg(average.alias("line_average"))
-    return join_summary(facts, lines, "line_id", "left").fillna({"line_average": float(overall)})
+    lines = facts.where(is_training).groupBy("product_line").agg(average.alias("line_average"))
+    return join_summary(facts, lines, "product_line", "left").fillna({"line_average": float(overall)})
 
 
 def _features(*specific: Column | str) -> Column:

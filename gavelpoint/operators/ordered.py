@@ -15,11 +15,12 @@ from gavelpoint.session import parallelism
 
 # The smallest slice worth a task of its own; a session may set another.
 MIN_SLICE_ROWS_SETTING = "spark.gavelpoint.minSliceRows"
-MIN_SLICE_ROWS = 50_000
-# A table that would not fill this many slices is left whole.
-MIN_SLICES = 4
+MIN_SLICE_ROWS = 10_000
+# A table or a key that would not fill this many slices is left whole.
+MIN_TABLE_SLICES = 20
+MIN_KEY_SLICES = 5
 MAX_SLICES = 100_000
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 10
 PROBES_PER_SLICE = 50
 
 
@@ -53,17 +54,19 @@ def plan_slices(
     """
     spark, size = rows.sparkSession, rows.count()
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if size < MIN_SLICES * smallest:
+    if size < MIN_TABLE_SLICES * smallest:
         return [Slicing(()) for _ in keys]
     slice_rows = max(smallest, size // min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES))
     probes = min(PROBES_PER_SLICE, slice_rows)
     each_key = F.posexplode(F.array(*map(_group, keys))).alias("slicing", "key")
-    place = F.row_number().over(Window.partitionBy("slicing", "key").orderBy("position"))
+    same_key = Window.partitionBy("slicing", "key")
+    is_hot = F.count("key").over(same_key) >= MIN_KEY_SLICES * probes
+    ends_slice = F.row_number().over(same_key.orderBy("position")) % probes == 0
     cuts = (
         rows.sample(probes / slice_rows, seed=0)
         .select(each_key, F.array(*order).alias("position"))
-        .withColumn("place", place)
-        .where(F.col("key").isNotNull() & (F.col("place") % probes == 0))
+        .withColumn("is_cut", is_hot & ends_slice)
+        .where("is_cut")
         .collect()
     )
     return [

@@ -11,6 +11,7 @@ and the ``id`` and ``point`` of the one with the lowest id.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from gavelpoint.functions import geo
 from gavelpoint.functions.arrays import constant_array
 from gavelpoint.operators.components import connected_components
-from gavelpoint.operators.relational import join_summary
+from gavelpoint.operators.relational import broadcast_if_small, join_summary
 from gavelpoint.session import checkpoint
 
 # Cells are split in four along each axis until none holds more locations than this.
@@ -28,33 +29,46 @@ LEAF_POINTS = 128
 WHOLE_EARTH_KM = 8192.0
 
 
+@dataclass(frozen=True)
+class _Level:
+    """``size`` rows, each with a ``node`` and the ``parent`` cell that it lies in."""
+
+    nodes: DataFrame
+    size: int
+
+
 def nearest(probes: DataFrame, key: Sequence[str], targets: DataFrame) -> DataFrame:
     """Each probe's ``key`` with the ``id`` and ``distance_km`` of its nearest target, however far.
 
     Among equally distant targets the lowest id wins. Without targets there are no rows.
     """
-    levels = _levels(_locations(targets), WHOLE_EARTH_KM)
-    pairs = _with_neighbouring(probes.select(*key, "point"), levels[0], WHOLE_EARTH_KM)
-    return _closest(pairs, key, levels[1:], ["other"])
+    top, *below = _levels(_locations(targets), WHOLE_EARTH_KM)
+    pairs = _with_neighbouring(probes.select(*key, "point"), top, WHOLE_EARTH_KM)
+    return _closest(pairs, key, below, ["other"])
 
 
 def with_target_near(
     probes: DataFrame, name: str, targets: DataFrame, radius_km: float
 ) -> DataFrame:
-    """Add ``name``: whether some target lies at most ``radius_km`` from the probe."""
-    locations, side = _locations(targets), geo.chord_of(radius_km) + geo.SLACK_KM
+    """Add ``name``: whether some target lies at most ``radius_km`` from the probe.
+
+    Where targets are dense, most probes share a small cell with one and need no search.
+    """
+    locations, side = _locations(targets), geo.enclosing_side(radius_km)
     clique = geo.grid_cell("point", _clique_side(radius_km))
-    occupied = locations.select(clique.alias("clique"), F.lit(True).alias("shares_cell")).distinct()
-    marked = join_summary(probes.withColumn("clique", clique), occupied, "clique", "left")
+    occupied = locations.select(clique.alias("_clique"), F.lit(True).alias("_shared")).distinct()
+    placed = probes.withColumns(
+        {"_clique": clique, "_location": F.struct("point.latitude", "point.longitude")}
+    )
+    marked = join_summary(placed, occupied, "_clique", "left")
 
-    key = ["_latitude", "_longitude"]
-    marked = marked.withColumns(dict(zip(key, map(F.col, ["point.latitude", "point.longitude"]))))
-    levels = _levels(locations, side)
-    unsure = marked.where(F.col("shares_cell").isNull()).select(*key, "point")
-    pairs = _with_neighbouring(unsure, levels[0], side)
-    found = _closest(pairs, key, levels[1:], ["other"], radius_km).drop("id")
-    is_near = F.coalesce("shares_cell", F.col("distance_km") <= radius_km, F.lit(False))
-    return marked.join(found, key, "left").select(*probes.columns, is_near.alias(name))
+    top, *below = _levels(locations, side)
+    unsure = marked.where(F.col("_shared").isNull()).select("_location", "point").distinct()
+    pairs = _with_neighbouring(unsure, top, side)
+    found = _closest(pairs, ["_location"], below, ["other"], radius_km).drop("id")
+    is_near = F.coalesce("_shared", F.col("distance_km") <= radius_km, F.lit(False))
+    answered = join_summary(marked, found, "_location", "left")
+    return answered.select(*probes.columns, is_near.alias(name))
 
 
 def chained_groups(points: DataFrame, radius_km: float) -> DataFrame:
@@ -63,18 +77,18 @@ def chained_groups(points: DataFrame, radius_km: float) -> DataFrame:
     Cells are so small that all points of one are neighbours, so only cells need to be linked, and
     the size of the Earth bounds their number.
     """
-    side = _clique_side(radius_km)
-    levels = _levels(_locations(points), side)
-    cells = checkpoint(levels[0].select("node"))
+    side, key = _clique_side(radius_km), ["one_id", "other_id"]
+    top, *below = _levels(_locations(points), side)
+    cells = checkpoint(top.nodes.select("node"))
     later_cells = [offset for offset in geo.cell_offsets(2) if offset > 0]
     pairs = (
-        around(cells.select(F.col("node").alias("one")), F.col("one.cell"), later_cells)
-        .join(cells.select(F.col("node").alias("other"), "node.cell"), "cell")
-        .select(F.col("one.id").alias("one_id"), F.col("other.id").alias("other_id"), "one", "other")
+        around(cells.toDF("one"), F.col("one.cell"), later_cells)
+        .join(cells.toDF("other"), F.col("cell") == F.col("other.cell"))
+        .select("one.id", "other.id", "one", "other")
+        .toDF(*key, "one", "other")
     )
-    key = ["one_id", "other_id"]
-    closest = _closest(pairs, key, levels[1:], ["one", "other"], radius_km)
-    links = checkpoint(closest.where(F.col("distance_km") <= radius_km).select(key))
+    closest = _closest(pairs, key, below, ["one", "other"], radius_km)
+    links = closest.where(F.col("distance_km") <= radius_km).select(key)
     groups = (
         cells.select("node.cell", F.col("node.id").alias("node"))
         .join(connected_components(links), "node", "left")
@@ -100,44 +114,47 @@ def _locations(points: DataFrame) -> DataFrame:
     return checkpoint(distinct.select("id", geo.point().alias("point")))
 
 
-def _levels(locations: DataFrame, side: float) -> list[DataFrame]:
-    """Each level's ``node`` and ``parent`` cell, from cells of ``side`` down to single points."""
+def _levels(locations: DataFrame, side: float) -> list[_Level]:
+    """From cells of ``side``, through the first level without a crowded cell, to single points."""
+    cells = [geo.grid_cell("point", side)]
+    while (side := side / SPLIT) >= geo.SMALLEST_CELL_KM:
+        cells.append(geo.grid_cell("point", side))
+    census = (
+        locations.select(F.posexplode(F.array(*cells)).alias("depth", "cell"))
+        .groupBy("depth", "cell")
+        .count()
+        .groupBy("depth")
+        .agg(F.count("*"), F.max("count"), F.sum("count"))
+        .collect()
+    )
+    lowest = [F.min("id").alias("id"), F.min_by("point", "id").alias("point")]
+    node = F.struct("cell", *geo.bounding_box("point"), *lowest).alias("node")
+    levels, parent = [], F.lit(0)
+    for depth, occupied, fullest, size in sorted(census) or [(0, 0, 0, 0)]:
+        placed = locations.withColumns({"parent": parent, "cell": cells[depth]})
+        levels.append(_Level(placed.groupBy("parent", "cell").agg(node).drop("cell"), occupied))
+        parent = cells[depth]
+        if fullest <= LEAF_POINTS:
+            break
+    single = F.struct(*geo.box_of("point"), "id", "point").alias("node")
+    return [*levels, _Level(locations.select(parent.alias("parent"), single), size)]
 
-    def is_crowded(cell: Column) -> bool:
-        return not locations.groupBy(cell).count().where(F.col("count") > LEAF_POINTS).isEmpty()
 
-    levels, parent = [], F.lit(0)
-    while True:
-        cell = geo.grid_cell("point", side)
-        node = F.struct(
-            "cell",
-            *geo.bounding_box("point"),
-            F.min("id").alias("id"),
-            F.min_by("point", "id").alias("point"),
-        )
-        placed = locations.withColumns({"parent": parent, "cell": cell})
-        levels.append(placed.groupBy("parent", "cell").agg(node.alias("node")).drop("cell"))
-        parent, side = cell, side / SPLIT
-        if side < geo.SMALLEST_CELL_KM or not is_crowded(cell):
-            single = F.struct(*geo.box_of("point"), "id", "point")
-            return [*levels, locations.select(parent.alias("parent"), single.alias("node"))]
-
-
-def _with_neighbouring(probes: DataFrame, cells: DataFrame, side: float) -> DataFrame:
+def _with_neighbouring(probes: DataFrame, level: _Level, side: float) -> DataFrame:
     """Pair each probe, as ``one``, with the nodes of its own and adjoining cells, as ``other``."""
-    nodes = around(
-        cells.select(F.col("node").alias("other")), F.col("other.cell"), geo.cell_offsets(1)
-    )
+    offsets = geo.cell_offsets(1)
+    nodes = around(level.nodes.select(F.col("node").alias("other")), F.col("other.cell"), offsets)
     placed = probes.withColumns(
         {"cell": geo.grid_cell("point", side), "one": F.struct(*geo.box_of("point"), "point")}
     )
-    return placed.join(nodes, "cell").drop("cell", "point")
+    paired = placed.join(broadcast_if_small(nodes, level.size * len(offsets)), "cell")
+    return paired.drop("cell", "point")
 
 
 def _closest(
     pairs: DataFrame,
     key: Sequence[str],
-    levels: Sequence[DataFrame],
+    levels: Sequence[_Level],
     sides: Sequence[str],
     radius_km: float | None = None,
 ) -> DataFrame:
@@ -158,12 +175,13 @@ def _closest(
     for level in levels:
         for side in sides:
             kept = pairs.where(may_matter).withColumn("best", best).where(may_be_closest)
+            parts = broadcast_if_small(level.nodes.withColumnRenamed("node", side), level.size)
             pairs = (
                 kept.withColumn("parent", F.col(f"{side}.cell"))
                 .drop(side, "best")
-                .join(level.withColumnRenamed("node", side), "parent")
+                .join(parts, "parent")
                 .drop("parent")
             )
-    candidate = F.struct(geo.distance_km("one.point", "other.point").alias("distance_km"), "other.id")
-    closest = pairs.where(may_matter).groupBy(*key).agg(F.min(candidate).alias("closest"))
-    return closest.select(*key, "closest.*")
+    distance = geo.distance_km("one.point", "other.point").alias("distance_km")
+    closest = F.min(F.struct(distance, "other.id")).alias("closest")
+    return pairs.where(may_matter).groupBy(*key).agg(closest).select(*key, "closest.*")

@@ -1,6 +1,6 @@
 """Small relational steps that stay spread out when one key holds much of a table."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The most rows of fixed width that are sent to every executor.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -38,12 +41,28 @@ def first_per_key(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have a hot id, to an aggregate that was grouped by that id.
+    """Join ``rows``, which may have a hot key, to an aggregate that was grouped by that key.
 
     Adaptive execution splits a skewed partition only when both sides of the join come straight
-    from a shuffle. Joining on a recomputed id gives the aggregate a shuffle of its own.
+    from a shuffle. Joining on a recomputed key gives the aggregate a shuffle of its own.
     """
-    return rows.join(summary.withColumn(key, F.col(key) + 0), key, how)
+    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Have ``rows`` broadcast in a join if their counted ``size`` allows; else they are shuffled."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch of a task's rows. Needs no shuffle and works on streams."""
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def label_matches(rows: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelpoint.operators import estimates
-from gavelpoint.operators.auctions.insights import product_line
+from gavelpoint.operators.auctions.catalogue import product_line
 from gavelpoint.operators.auctions.requests import of_kind
 from gavelpoint.operators.markets.sales import HOME_COUNTRY, ONLINE, places, shipped_sales
 from gavelpoint.sources.output import open_tables

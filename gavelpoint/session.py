@@ -81,3 +81,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoints(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint several DataFrames side by side."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, *(rows.checkpoint for rows in frames))

@@ -18,6 +18,8 @@ STREAM_SETTINGS = {
     # Each task merges a busy customer's calls into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# While history is fed in, whatever a batch completes can wait for the next one.
+BACKFILL_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamJob(ABC):
@@ -77,12 +79,7 @@ class StreamJob(ABC):
         if source:
             self.catch_up(source)
         else:
-            inbox = f"{self._workspace}/inbox"
-            if files.names_in(self.spark, inbox):
-                self.catch_up(f"{inbox}/*")
-            history = self.tables.inputs[self.table].select(*self.columns)
-            for _ in deliver(history, self.arrival, batches, inbox):
-                self.catch_up(f"{inbox}/*")
+            self._backfill(batches)
         if self.holds_back and (end_of_input or not source) and not self.saved.get("finished"):
             self.finish({**self.saved, "finished": True})
 
@@ -98,6 +95,14 @@ class StreamJob(ABC):
         """Commit whatever has been held back, with ``record`` as this job's progress."""
         raise NotImplementedError
 
+    def _backfill(self, batches: int) -> None:
+        inbox, history = f"{self._workspace}/inbox", self.tables.inputs[self.table]
+        with defaults(self.spark, BACKFILL_SETTINGS):
+            if files.names_in(self.spark, inbox):
+                self.catch_up(f"{inbox}/*")
+            for _ in deliver(history.select(*self.columns), self.arrival, batches, inbox):
+                self.catch_up(f"{inbox}/*")
+
     def _publish_once(self, batch: DataFrame, number: int) -> None:
         if number <= self.saved.get("batch", -1):
             # Spark still has to compute a repeated batch in order to save its own state.

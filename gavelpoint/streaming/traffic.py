@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gavelpoint.functions.times import micros, shifted
 from gavelpoint.operators.auctions.requests import MAX_DELAY, is_late, of_kind
-from gavelpoint.operators.relational import union_all
+from gavelpoint.operators.relational import union_all, without_nearby_copies
 from gavelpoint.sources.output import Append, OutputFolder
 from gavelpoint.streaming.job import StreamJob
 
@@ -55,7 +55,9 @@ class _TrafficStream(StreamJob):
             .withWatermark("request_ts", delay)
             .where(F.col("request_ts").isNull())
         )
-        timed = union_all([bids.withWatermark("request_ts", delay), receipts])
+        # Streaming deduplication shuffles every copy of a call to one task, so thin them first.
+        thinned = without_nearby_copies(bids.drop("kind", "received_ts"))
+        timed = union_all([thinned.withWatermark("request_ts", delay), receipts])
         return self.aggregate(timed.dropDuplicates(["request_id", "request_ts"]))
 
     def publish(self, batch: DataFrame, record: Mapping[str, object]) -> None:
@@ -82,7 +84,8 @@ class ActivityStream(_TrafficStream):
         )
 
     def from_state(self, state: DataFrame) -> DataFrame:
-        return state.select("key.product_id", "key.window.start", "value.count", "value.sum", "value.max")
+        saved = state.select("key.*", "value.*")
+        return saved.select("product_id", "window.start", "count", "sum", "max")
 
 
 class SessionStream(_TrafficStream):

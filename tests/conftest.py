@@ -48,6 +48,8 @@ def empty_folder(tmp_path_factory) -> str:
 def fine_slices(spark, monkeypatch):
     """Treat every key with more than a few rows as hot."""
     monkeypatch.setattr(ordered, "SLICES_PER_TASK", 10_000)
+    monkeypatch.setattr(ordered, "MIN_TABLE_SLICES", 1)
+    monkeypatch.setattr(ordered, "MIN_KEY_SLICES", 1)
     spark.conf.set(ordered.MIN_SLICE_ROWS_SETTING, "12")
     yield
     spark.conf.unset(ordered.MIN_SLICE_ROWS_SETTING)
