@@ -1,4 +1,4 @@
-"""Changes to stored auctions. Each gives the new table, and making it twice equals making it once."""
+"""Changes to stored auctions. Each gives the new table; making it twice equals making it once."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -106,7 +106,9 @@ def rescheduled(auctions: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def purged(auctions: DataFrame, bids: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def purged(
+    auctions: DataFrame, bids: DataFrame, products: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The auctions and bids that remain without those of ``products``."""
     remaining_auctions = join_summary(auctions, products, "product_id", "left_anti")
     remaining_bids = bids.join(auctions_of(auctions, products), "auction_id", "left_anti")

@@ -188,7 +188,8 @@ class _Desk:
 
     def _report(self, auction: _Auction, step: int, buyer: int = ABSENT) -> Entry:
         terms = auction.auction_id, auction.opening, auction.highest, auction.expires
-        return Entry(self.product_id, self.slice, step, self.rule_set, *terms, *auction.closes, buyer)
+        origin = self.product_id, self.slice, step, self.rule_set
+        return Entry(*origin, *terms, *auction.closes, customer_id=buyer)
 
 
 def decide_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
@@ -262,7 +263,10 @@ def _batch_of(entries: list[Entry]) -> pa.RecordBatch:
 def _decided_calls(columns: Entry, results: list[int], rule_set: int) -> pa.RecordBatch:
     outcome, auction_id, amount = np.array(results, np.int64).reshape(-1, 3).T
     decided = columns._replace(
-        rule_set=np.full_like(outcome, rule_set), outcome=outcome, auction_id=auction_id, amount=amount
+        rule_set=np.full_like(outcome, rule_set),
+        outcome=outcome,
+        auction_id=auction_id,
+        amount=amount,
     )
     is_call = columns.step >= LIST
     return pa.record_batch([column[is_call] for column in decided], Entry._fields)

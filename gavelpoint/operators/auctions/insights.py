@@ -89,6 +89,7 @@ def daily_book(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
     earlier_days = Window.partitionBy("auction_id").orderBy("day")
     before = F.max("top").over(earlier_days.rowsBetween(Window.unboundedPreceding, -1))
+    rise = F.greatest("top", "before") - F.coalesce("before", "initial_bid_price")
     raises = (
         bids.groupBy("auction_id", utc_date("bid_date").alias("day"))
         .agg(F.max("bid_amount").alias("top"))
@@ -99,7 +100,7 @@ def daily_book(auctions: DataFrame, bids: DataFrame) -> DataFrame:
             F.greatest("day", "opens").alias("starts"),
             "closes",
             F.col("before").isNull().cast("int").alias("with_bids"),
-            (F.greatest("top", "before") - F.coalesce("before", "initial_bid_price")).alias("value"),
+            rise.alias("value"),
         )
     )
 

@@ -18,7 +18,8 @@ def takeovers(bids: DataFrame, leaders: DataFrame) -> DataFrame:
     lead = F.struct("customer_id", "bid_amount")
     claim = F.struct("bid_amount", *map(F.bitwise_not, bid_order()), lead.alias("lead"))
     stored, recent = F.col("stored"), F.col("best.lead")
-    former = F.when(stored.isNull() | (recent.bid_amount > stored.bid_amount), recent).otherwise(stored)
+    has_changed = stored.isNull() | (recent.bid_amount > stored.bid_amount)
+    former = F.when(has_changed, recent).otherwise(stored)
     return (
         with_earlier_max(bids, "best", claim, "auction_id", bid_order())
         .join(leaders.select("auction_id", lead.alias("stored")), "auction_id", "left")

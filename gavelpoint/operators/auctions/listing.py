@@ -17,7 +17,8 @@ from gavelpoint.operators.relational import first_per_key
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.schemas import SCHEMAS
 
-# Without arguments an auction runs a week and opens at this share of the list price.
+LISTING_ARGUMENTS = ("product_id", "initial_bid_price", "expire_date")
+# Without a price and an expiry, an auction runs a week and opens at this share of the list price.
 DEFAULT_RUNNING_TIME = timedelta(days=7)
 OPENING_SHARE_BOUGHT_IN = Decimal("0.75")
 OPENING_SHARE_MADE_IN_HOUSE = Decimal("0.5")
@@ -25,7 +26,7 @@ OPENING_SHARE_MADE_IN_HOUSE = Decimal("0.5")
 
 def listing_calls(requests: DataFrame) -> DataFrame:
     """Each call to list a product, once."""
-    return calls(requests, "list", "product_id", "initial_bid_price", "expire_date")
+    return calls(requests, "list", *LISTING_ARGUMENTS)
 
 
 def with_defaults(listings: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_defaults(listings: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def decide_listings(listings: DataFrame, products: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Give each listing its ``outcome`` and, if accepted, the id, price and dates of its auction."""
+    """Give each listing its ``outcome`` and, if accepted, its auction's id, price and dates."""
     completed = with_defaults(listings, products)
     admitted = _admit(completed.where("is_eligible"), auctions, request_order())
     accepted = F.col("auction_id").isNotNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gavelpoint.functions.money import from_ticks
 from gavelpoint.functions.times import nearest_second
 from gavelpoint.operators.auctions import desk, entries
-from gavelpoint.operators.auctions.listing import with_defaults
+from gavelpoint.operators.auctions.listing import LISTING_ARGUMENTS, with_defaults
 from gavelpoint.operators.auctions.lookups import top_bids
 from gavelpoint.operators.auctions.requests import of_kind, request_order
 from gavelpoint.operators.auctions.rules import (
@@ -153,7 +153,7 @@ def _lifecycle_calls(
     is_listing = F.col("kind") == "list"
     commands = (
         requests.where(F.col("kind") != "bid")
-        .select("request_id", "kind", "request_ts", "product_id", "initial_bid_price", "expire_date")
+        .select("request_id", "kind", "request_ts", *LISTING_ARGUMENTS)
         .distinct()
         .withColumn("asked_expiry", nearest_second("expire_date"))
     )

@@ -26,7 +26,7 @@ ERROR_CODES = {
 
 @dataclass(frozen=True)
 class Threshold:
-    """A bid must beat the price by ``increment`` and is capped at ``multiplier`` times list price."""
+    """Bids must beat the price by ``increment``; their cap is ``multiplier`` times list price."""
 
     increment: Decimal
     multiplier: Decimal
@@ -55,7 +55,7 @@ class Threshold:
         return money(F.lit(self.multiplier).cast(MULTIPLIER) * list_price)
 
     def next_bid(self, price: Column) -> Column:
-        """The smallest bid that beats ``price``, one digit wider than money so it cannot overflow."""
+        """The smallest bid that beats ``price``; a digit wider than money, so it always fits."""
         return price + money(self.increment)
 
 

@@ -19,8 +19,8 @@ def weighted_centres(points: DataFrame, centres: int, passes: int) -> DataFrame:
     result are those of the last assignment.
     """
     located = checkpoint(points.select("id", "weight", geo.point().alias("point")))
-    heaviest = located.orderBy(F.desc("weight"), "id").limit(centres)
-    positions = [tuple(row) for row in heaviest.select("point.latitude", "point.longitude").collect()]
+    heaviest = located.orderBy(F.desc("weight"), "id").take(centres)
+    positions = [(row.point.latitude, row.point.longitude) for row in heaviest]
     weight = F.col("weight").cast("double")
     means = [
         (F.sum(weight * F.col(f"point.{degrees}")) / F.sum(weight)).alias(degrees)

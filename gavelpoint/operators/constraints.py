@@ -30,7 +30,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def orphans(rows: DataFrame, row_id: str, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """``row_id`` and ``missing_id`` where ``column`` is not null and no parent has it as ``key``."""
+    """``row_id`` and ``missing_id`` where ``column`` holds a value that is no parent's ``key``."""
     return (
         rows.where(F.col(column).isNotNull())
         .select(F.col(row_id).alias("row_id"), F.col(column).alias("missing_id"))

@@ -159,7 +159,7 @@ def recommendation(
     store_states: DataFrame,
     policy: SitingPolicy,
 ) -> DataFrame:
-    """The best city of a ``strong`` market and of an ``unserved`` one, where there is such a market.
+    """The best city of a ``strong`` market and of an ``unserved`` one, as far as there are such.
 
     A state is unserved if no store is registered in it, and strong if it has stores and ranks
     among the first by online sales. The best city has the largest market gap among those far

@@ -73,7 +73,8 @@ def sale_probabilities(facts: DataFrame) -> DataFrame:
     if overall not in (None, 0.0, 1.0):
         line = F.col("line_average")
         features = _features("opening_share", "log_days", F.log(line / (1 - line)))
-        rows = _with_line_average(facts, is_training, "sold", F.lit(1), overall).select("*", features)
+        rows = _with_line_average(facts, is_training, "sold", F.lit(1), overall)
+        rows = rows.withColumn("features", features)
         learner = LogisticRegression(labelCol="sold", regParam=RIDGE, tol=1e-4)
         scored = learner.fit(rows.where(is_training)).transform(rows.where("is_scored"))
         probability = vector_to_array("probability")[1]
@@ -104,13 +105,13 @@ def closing_ratios(facts: DataFrame, bids: DataFrame) -> DataFrame:
         .withColumn("rise", F.col("target") - (1 - room))
     )
     is_training = ~F.col("is_scored") & F.col("ratio").isNotNull()
-    baseline, overall = (
-        facts.where(is_training).agg(F.avg("ratio"), F.try_divide(F.sum("rise"), F.sum(room))).first()
-    )
+    share_closed = F.try_divide(F.sum("rise"), F.sum(room))
+    baseline, overall = facts.where(is_training).agg(F.avg("ratio"), share_closed).first()
     scored, prediction = facts.where("is_scored"), F.lit(1.0)
     if baseline is not None:
         features = _features(room, room * F.col("log_days"), room * F.col("line_average"))
-        rows = _with_line_average(facts, is_training, "rise", room, overall or 0).select("*", features)
+        rows = _with_line_average(facts, is_training, "rise", room, overall or 0.0)
+        rows = rows.withColumn("features", features)
         learner = LinearRegression(labelCol="target", regParam=RIDGE, solver="normal")
         scored = learner.fit(rows.where(is_training)).transform(rows.where("is_scored"))
         prediction = _clipped(F.col("prediction"), 1.0)
@@ -124,21 +125,22 @@ def closing_ratios(facts: DataFrame, bids: DataFrame) -> DataFrame:
 
 def price_error(ratios: DataFrame) -> PriceError:
     """How far the predictions and the baseline are from the scored auctions that sold."""
-    errors = [F.avg(F.abs(F.col("ratio") - F.col(guess))) for guess in ("predicted_ratio", "baseline")]
+    guesses = F.col("predicted_ratio"), F.col("baseline")
+    errors = [F.avg(F.abs(F.col("ratio") - guess)) for guess in guesses]
     return PriceError(*ratios.agg(F.count("ratio"), *errors).first())
 
 
 def _with_line_average(
     facts: DataFrame, is_training: Column, value: str, weight: Column, overall: float
 ) -> DataFrame:
-    """Add ``line_average``: the line's ``value`` per ``weight`` in training, or else ``overall``."""
+    """Add ``line_average``: the line's ``value`` per ``weight`` in training, else ``overall``."""
     average = (F.sum(value) + PRIOR_AUCTIONS * overall) / (F.sum(weight) + PRIOR_AUCTIONS)
     lines = facts.where(is_training).groupBy("product_line").agg(average.alias("line_average"))
-    return join_summary(facts, lines, "product_line", "left").fillna({"line_average": float(overall)})
+    return join_summary(facts, lines, "product_line", "left").fillna({"line_average": overall})
 
 
 def _features(*specific: Column | str) -> Column:
-    return array_to_vector(F.array(*specific, "made_in_house", F.log("price"))).alias("features")
+    return array_to_vector(F.array(*specific, "made_in_house", F.log("price")))
 
 
 def _clipped(value: Column, highest: float) -> Column:

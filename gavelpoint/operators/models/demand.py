@@ -45,10 +45,11 @@ def forecast(monthly: DataFrame, start: date, months: int) -> DataFrame:
     def orders_where(condition: Column, scope: Window) -> Column:
         return F.sum(F.when(condition, orders).otherwise(0)).over(scope)
 
-    has_year_before, has_year_after = age >= F.col("first") + 12, age < -12
-    common = (orders_where(has_year_before, country) + 1) / (orders_where(has_year_after, country) + 1)
-    own = (orders_where(has_year_before, state) + PRIOR_ORDERS * common) / (
-        orders_where(has_year_after, state) + PRIOR_ORDERS
+    # The months that have one a year before them, and those that have one a year after.
+    later, earlier = age >= F.col("first") + 12, age < -12
+    common = (orders_where(later, country) + 1) / (orders_where(earlier, country) + 1)
+    own = (orders_where(later, state) + PRIOR_ORDERS * common) / (
+        orders_where(earlier, state) + PRIOR_ORDERS
     )
     untrended = F.when(age < 0, orders / F.pow("common_growth", age / 12))
     season = F.coalesce(

@@ -55,7 +55,7 @@ class Recommender:
         return self._best_unseen(self._related_candidates(), self._popular_candidates())
 
     def most_popular(self) -> DataFrame:
-        """The baseline: the products with the most bidders, among those a customer has not bid on."""
+        """The baseline: the products with the most bidders that a customer has not bid on."""
         return self._best_unseen(self._popular_candidates())
 
     def _related_products(self) -> DataFrame:
@@ -125,7 +125,8 @@ def count_hits(personal: DataFrame, baseline: DataFrame, later_bids: DataFrame)
             F.bool_or(F.col("is_hit") & F.col("is_model").isNull()).alias("baseline"),
         )
     )
-    return Hits(*per_customer.agg(F.count("*"), F.count_if("model"), F.count_if("baseline")).first())
+    counts = per_customer.agg(F.count("*"), F.count_if("model"), F.count_if("baseline"))
+    return Hits(*counts.first())
 
 
 def _numbered(rows: DataFrame, key: str | None, *order: Column) -> DataFrame:

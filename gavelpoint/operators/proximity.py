@@ -9,6 +9,7 @@ Inputs have a ``point`` column. A *node* stands for a cell: its number, the box
 and the ``id`` and ``point`` of the one with the lowest id.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -160,28 +161,31 @@ def _closest(
 ) -> DataFrame:
     """Per ``key``, the ``distance_km`` and other ``id`` of the closest points within its pairs.
 
-    ``sides`` names the nodes that are cells rather than points. With a radius, the search ends at
-    any two points within it, and gives no row if it can rule out that there are such points.
+    ``sides`` names the nodes that are cells rather than points. With a radius, only whether the
+    distance is within it is exact: the search settles for any two points that close, and a key that
+    has none may get no row.
     """
-    shortest = geo.shortest_chord_km("one", "other")
-    seen = geo.chord_km("one.point", "other.point")
-    best = F.min(seen).over(Window.partitionBy(*key))
-    may_matter, may_be_closest = F.lit(True), shortest <= F.col("best") + geo.SLACK_KM
+    chords = {
+        "shortest": geo.shortest_chord_km("one", "other"),
+        "seen": geo.chord_km("one.point", "other.point"),
+    }
+    shortest, seen, best = F.col("shortest"), F.col("seen"), F.col("best")
+    best_seen = F.min(seen).over(Window.partitionBy(*key))
+    is_worth_splitting = shortest <= best + geo.SLACK_KM
     if radius_km is not None:
         limit = geo.chord_of(radius_km)
-        may_matter = shortest <= limit + geo.SLACK_KM
-        is_proven = F.col("best") < limit - geo.SLACK_KM
-        may_be_closest = F.when(is_proven, seen == F.col("best")).otherwise(may_be_closest)
-    for level in levels:
-        for side in sides:
-            kept = pairs.where(may_matter).withColumn("best", best).where(may_be_closest)
-            parts = broadcast_if_small(level.nodes.withColumnRenamed("node", side), level.size)
-            pairs = (
-                kept.withColumn("parent", F.col(f"{side}.cell"))
-                .drop(side, "best")
-                .join(parts, "parent")
-                .drop("parent")
-            )
+        is_worth_splitting = F.when(best < limit - geo.SLACK_KM, seen == best).otherwise(
+            shortest <= limit + geo.SLACK_KM
+        )
+    for level, side in itertools.product(levels, sides):
+        parts = broadcast_if_small(level.nodes.withColumnRenamed("node", side), level.size)
+        pairs = (
+            pairs.withColumns(chords)
+            .withColumns({"best": best_seen, "parent": F.col(f"{side}.cell")})
+            .where(is_worth_splitting)
+            .drop(side, "best", *chords)
+            .join(parts, "parent")
+        )
     distance = geo.distance_km("one.point", "other.point").alias("distance_km")
     closest = F.min(F.struct(distance, "other.id")).alias("closest")
-    return pairs.where(may_matter).groupBy(*key).agg(closest).select(*key, "closest.*")
+    return pairs.groupBy(*key).agg(closest).select(*key, "closest.*")

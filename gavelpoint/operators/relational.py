@@ -50,12 +50,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
 
 
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Have ``rows`` broadcast in a join if their counted ``size`` allows; else they are shuffled."""
+    """Have ``rows`` broadcast in a join if their counted ``size`` allows it, else shuffled."""
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
 def without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each batch of a task's rows. Needs no shuffle and works on streams."""
+    """Drop the repeats within each batch of a task's rows, with no shuffle; streams too."""
 
     def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

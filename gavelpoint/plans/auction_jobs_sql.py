@@ -124,13 +124,15 @@ SELECT a.* REPLACE (
     coalesce(moment, updated_date) AS updated_date,
     if(moment IS NULL, winning_customer_id, NULL) AS winning_customer_id
 )
-FROM auction a LEFT JOIN first_call c ON c.product_id = a.product_id AND auction_status = 'Active'"""
+FROM auction a
+LEFT JOIN first_call c ON c.product_id = a.product_id AND auction_status = 'Active'"""
 
 RESCHEDULE_AUCTIONS = f"""
 WITH last_call AS (
     SELECT product_id, {whole_second("expire_date")} AS expiry FROM auction_request
     WHERE kind = 'reschedule'
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY request_ts DESC, request_id DESC) = 1
+    WINDOW latest_first AS (PARTITION BY product_id ORDER BY request_ts DESC, request_id DESC)
+    QUALIFY row_number() OVER latest_first = 1
 )
 SELECT a.* REPLACE (if(c.product_id IS NULL, expire_date, expiry) AS expire_date)
 FROM auction a LEFT JOIN last_call c ON c.product_id = a.product_id AND auction_status = 'Active'"""

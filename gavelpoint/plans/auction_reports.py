@@ -70,7 +70,7 @@ def compare_bid_rules(
     increments: Sequence[Decimal] = TRIAL_INCREMENTS,
     multipliers: Sequence[Decimal] = TRIAL_MULTIPLIERS,
 ) -> DataFrame:
-    """What the logged bids would come to under each threshold, with and without selling at the cap."""
+    """What the logged bids come to under each threshold, with and without selling at the cap."""
     rules = [
         BidRules(Threshold(increment, multiplier), close_at_cap)
         for increment, multiplier in itertools.product(increments, multipliers)
@@ -133,7 +133,7 @@ def latest_active_bid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bid_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer customers' calls for their own bids in a time window, optionally on active auctions."""
+    """Answer customers' calls for their bids in a time window, on all or on active auctions."""
     tables = open_tables(spark, folder)
     return lookups.requested_history(tables["auction_request"], tables["auction"], tables["bid"])
 
@@ -162,5 +162,5 @@ def relisting_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bidder_rings(spark: SparkSession, folder: str, min_auctions: int = RING_AUCTIONS) -> DataFrame:
-    """Groups of customers who keep bidding directly against each other, as leads on price driving."""
+    """Groups of customers who keep bidding against each other, as leads on price driving."""
     return insights.rival_rings(open_tables(spark, folder)["bid"], min_auctions)

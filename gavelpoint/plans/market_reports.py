@@ -59,7 +59,9 @@ def top_reseller_cities(
     return rankings.cities_of(rankings.top_reseller_locations(sales, limit))
 
 
-def online_sales_by_city(spark: SparkSession, folder: str, country: str = HOME_COUNTRY) -> DataFrame:
+def online_sales_by_city(
+    spark: SparkSession, folder: str, country: str = HOME_COUNTRY
+) -> DataFrame:
     """Individuals' sales per city at their registered addresses, largest first."""
     tables = open_tables(spark, folder)
     sales = registered_sales(tables, places(tables, country), [INDIVIDUAL])

@@ -63,7 +63,7 @@ def forecast_state_demand(
     start: date = FORECAST_START,
     months: int = 6,
 ) -> DataFrame:
-    """Monthly online sales per state from the month of ``start`` on, learned from earlier orders."""
+    """Monthly online sales per state from ``start`` on, learned from earlier months."""
     tables, start = OutputFolder(spark, output, folder), start.replace(day=1)
     orders = order_totals(tables["sales_order_header"], utc_month("order_date").alias("month"))
     monthly = checkpoint(
@@ -83,7 +83,7 @@ def recommend_products(
     cut: datetime = BID_CUT,
     suggestions: int = 10,
 ) -> DataFrame:
-    """For each bidder, the best products that they have not bid on, learned from bids before ``cut``."""
+    """Each bidder's best products that they have not bid on, learned from bids before ``cut``."""
     tables = OutputFolder(spark, output, folder)
     bids = tables["bid"].join(tables["auction"].select("auction_id", "product_id"), "auction_id")
     is_training = F.col("bid_date") < instant(cut)

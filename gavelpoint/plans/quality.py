@@ -36,7 +36,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every null in a required column of auctions and bids, and every missing argument of a call."""
+    """Every null in a required column of auctions and bids, and every argument a call lacks."""
     tables = open_tables(spark, folder)
     findings = {
         name: constraints.nulls_in(tables[name], PRIMARY_KEYS[name], required)

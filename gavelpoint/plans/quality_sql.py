@@ -14,7 +14,8 @@ NULL_VIOLATIONS = "\nUNION ".join(
     f"""SELECT '{table}' AS table_name, {row_id} AS row_id, '{column}' AS column_name
         FROM {table} WHERE {column} IS NULL AND {applies}"""
     for table, row_id, columns, applies in [
-        ("auction", "auction_id", "product_id initial_bid_price auction_status listed_date", "true"),
+        ("auction", "auction_id", "product_id initial_bid_price", "true"),
+        ("auction", "auction_id", "auction_status listed_date", "true"),
         ("bid", "bid_id", "auction_id customer_id bid_amount bid_date", "true"),
         (
             "auction_request",

@@ -74,7 +74,7 @@ def unserved_demand(
 
 
 def reseller_hubs(spark: SparkSession, folder: str, radius_km: float = HUB_HOP_KM) -> DataFrame:
-    """Store addresses grouped into hubs of neighbours, where a new store would compete with them."""
+    """Store addresses grouped into hubs of neighbours, where a new store would compete."""
     return reach.hubs(reach.store_points(open_tables(spark, folder)), radius_km)
 
 
@@ -94,7 +94,11 @@ def choose_store_sites(
 
 
 def demand_centres(
-    spark: SparkSession, folder: str, country: str = HOME_COUNTRY, centres: int = 10, passes: int = 10
+    spark: SparkSession,
+    folder: str,
+    country: str = HOME_COUNTRY,
+    centres: int = 10,
+    passes: int = 10,
 ) -> DataFrame:
     """Geographic centres of online demand, by k-means over addresses weighted with their sales."""
     tables = open_tables(spark, folder)

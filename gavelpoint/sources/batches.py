@@ -27,7 +27,8 @@ def consecutive_batches(
 
     moment = F.unix_micros(time)
     shares = [number / batches for number in range(1, batches + 1)]
-    cuts, last = later_than(after).agg(F.percentile_approx(moment, shares, 100), F.max(moment)).first()
+    quantiles = F.percentile_approx(moment, shares, accuracy=100 * batches)
+    cuts, last = later_than(after).agg(quantiles, F.max(moment)).first()
     if last is None:
         if after is None:
             yield rows, None

@@ -56,7 +56,7 @@ class AuctionModel:
                 if self.close_at_expiry:
                     self._close_due(self._active(call), call["request_ts"])
                 result = getattr(self, f"_{call['kind']}")(call)
-                self.outcomes.append({"request_id": call["request_id"], "kind": call["kind"]} | result)
+                self.outcomes.append(dict(result, request_id=call["request_id"], kind=call["kind"]))
         if self.close_at_expiry:
             self._close_due(self.auctions, datetime.max.replace(tzinfo=UTC))
         return self
@@ -92,7 +92,8 @@ class AuctionModel:
         return {"outcome": "ACCEPTED", "auction_id": auction["auction_id"]}
 
     def _bid(self, call: dict) -> dict:
-        product, active, now = self.products.get(call["product_id"]), self._active(call), call["request_ts"]
+        product = self.products.get(call["product_id"])
+        active, now = self._active(call), call["request_ts"]
         if not product:
             return {"outcome": "INVALID_PRODUCT"}
         if not active:
@@ -131,8 +132,8 @@ class AuctionModel:
         return self._amend(call, expire_date=whole_second(call["expire_date"]))
 
     def _cancel(self, call: dict) -> dict:
-        now = call["request_ts"]
-        return self._amend(call, auction_status="Cancelled", updated_date=now, winning_customer_id=None)
+        closing = {"auction_status": "Cancelled", "updated_date": call["request_ts"]}
+        return self._amend(call, **closing, winning_customer_id=None)
 
     def _settle(self, call: dict) -> dict:
         self._close_due(self.auctions, whole_second(call["request_ts"]))

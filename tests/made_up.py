@@ -9,6 +9,8 @@ from tests.support import at
 
 CUSTOMERS = range(1, 121)
 STRANGER = 999
+OTHER_KINDS = ["list"] * 5 + ["reschedule"] * 3 + ["cancel", "status", "BID", ""]
+ODD_OFFERS = [Decimal(-5), Decimal("999999999999999.9999")]
 
 # How the products are bid on: the share of bids of the minimum, the range in cents by which offers
 # rise, and the share of calls that are no bids.
@@ -105,11 +107,11 @@ def _requests(rng: random.Random, products: int) -> list[dict]:
             offer += rng.randint(*rise)
             call = {"request_ts": now, "product_id": product_id}
             if rng.random() < commands:
-                kind = rng.choice(["list"] * 5 + ["reschedule"] * 3 + ["cancel", "status", "BID", ""])
+                kind = rng.choice(OTHER_KINDS)
                 price = rng.choice([None, None, cents(offer), cents(0), cents(-50), cents(5000)])
                 call |= {"kind": kind, "initial_bid_price": price, "expire_date": expiry(now)}
             else:
-                named = rng.choice([cents(offer)] * 150 + [cents(-500), Decimal("9" * 15 + ".9999")])
+                named = rng.choice([cents(offer)] * 150 + ODD_OFFERS)
                 call |= {
                     "kind": "bid",
                     "customer_id": rng.choice([None, STRANGER, *[1] * 10, *range(2, 22)]),

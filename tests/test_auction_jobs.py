@@ -41,7 +41,7 @@ def thresholds(spark, *rows):
         jobs.refresh_product_snapshot,
     ],
 )
-def test_a_stop_publishes_nothing_and_a_second_run_changes_nothing(spark, odd_folder, tmp_path, job):
+def test_a_stop_publishes_nothing_and_a_rerun_changes_nothing(spark, odd_folder, tmp_path, job):
     with stopped_at_commit(1):
         job(spark, odd_folder, tmp_path)
     assert contents(spark, tmp_path) == {}
@@ -82,10 +82,13 @@ def test_several_thresholds_stop_the_limits_and_show_in_the_audit(spark, odd_fol
     assert findings.count(("threshold_not_unique", None)) == 1
 
 
-@pytest.mark.parametrize("job, sells", [(jobs.place_bids, True), (jobs.place_bids_keep_open, False)])
+@pytest.mark.parametrize(
+    "job, sells", [(jobs.place_bids, True), (jobs.place_bids_keep_open, False)]
+)
 def test_bidding_stores_bids_and_sales(spark, odd_tables, odd_folder, tmp_path, job, sells):
     job(spark, odd_folder, tmp_path)
-    model = AuctionModel(odd_tables, close_at_cap=sells).run(odd_tables["auction_request"], ("bid",))
+    model = AuctionModel(odd_tables, close_at_cap=sells)
+    model.run(odd_tables["auction_request"], ("bid",))
     stored = OutputFolder(spark, tmp_path)
     assert_same_rows(stored["bid"], pick(model.bids, BID_COLUMNS))
     assert_same_rows(stored["auction"], pick(model.auctions, AUCTION_COLUMNS))
@@ -145,5 +148,6 @@ def test_jobs_build_on_each_other_in_one_folder(spark, data_dir, tmp_path):
     jobs.place_bids(spark, tmp_path, tmp_path)
     auctions = jobs.settle_auctions(spark, tmp_path, tmp_path)
     assert {"Active", "Sold"} <= {row.auction_status for row in auctions.collect()}
-    for audit in (quality.audit_settlements, quality.orphan_rows, quality.duplicate_active_auctions):
-        assert audit(spark, tmp_path).isEmpty()
+    assert quality.audit_settlements(spark, tmp_path).isEmpty()
+    assert quality.orphan_rows(spark, tmp_path).isEmpty()
+    assert quality.duplicate_active_auctions(spark, tmp_path).isEmpty()

@@ -137,7 +137,8 @@ def played(spark, tmp_path_factory):
         auctions = ledger["auction"].orderBy("auction_id").collect()
         for product_id, name in enumerate(cases):
             found[name] = [
-                [row for row in rows if row.product_id == product_id] for rows in (outcomes, auctions)
+                [row for row in rows if row.product_id == product_id]
+                for rows in (outcomes, auctions)
             ]
     return found
 
@@ -159,7 +160,8 @@ def test_without_a_threshold_every_bid_is_rejected(spark, odd_folder, query):
 
 def test_the_default_expiry_is_a_full_week_later_across_a_clock_change(spark, tmp_path):
     call = listing() | {"request_id": 1, "request_ts": at(days=64, milliseconds=500)}
-    defaults = auction_reports.listing_defaults(spark, write_tables(tmp_path, auction_request=[call]))
+    folder = write_tables(tmp_path, auction_request=[call])
+    defaults = auction_reports.listing_defaults(spark, folder)
     assert rows_of(defaults) == [(1, None, None, at(days=71, seconds=1))]
 
 

@@ -50,7 +50,8 @@ def folder(request, data_dir, odd_folder, empty_folder):
 
 def test_nearest_target(spark, small_leaves):
     probes, targets = scatter(1, 300), scatter(2, 500)
-    found = proximity.nearest(frame(spark, probes).toDF("probe", "point"), ["probe"], frame(spark, targets))
+    asking = frame(spark, probes).toDF("probe", "point")
+    found = proximity.nearest(asking, ["probe"], frame(spark, targets))
     expected = [
         (probe, *min((distance_km(here, there), target) for target, there in targets.items()))
         for probe, here in probes.items()
@@ -105,11 +106,12 @@ def test_each_chosen_site_adds_the_most(spark, folder):
     }
     expected, reached = [], set()
     while reach and len(expected) < 10:
-        loss, place = min((-sum(row[3] for row in rows - reached), at) for at, rows in reach.items())
-        if loss >= 0:
+        gains = {place: sum(row[3] for row in rows - reached) for place, rows in reach.items()}
+        place = max(sorted(gains), key=gains.get)
+        if gains[place] <= 0:
             break
         reached |= reach[place]
-        expected.append((len(expected) + 1, place[1], place[0], -loss))
+        expected.append((len(expected) + 1, place[1], place[0], gains[place]))
     assert rows_of(site_selection.choose_store_sites(spark, folder)) == expected
 
 
@@ -128,7 +130,9 @@ def test_demand_centres_follow_weighted_k_means(spark, folder):
         weights = [sum(point[2] for point in own) for own in members]
         for index, (own, weight) in enumerate(zip(members, weights)):
             if own:
-                centres[index] = [sum(p[axis] * float(p[2] / weight) for p in own) for axis in (0, 1)]
+                centres[index] = [
+                    sum(point[axis] * float(point[2] / weight) for point in own) for axis in (0, 1)
+                ]
     expected = [
         (index + 1, *centre, len(members[index]), weights[index])
         for index, centre in enumerate(centres)

@@ -24,7 +24,8 @@ def folder(request, data_dir, odd_folder, empty_folder):
     ids=["buyers", "weekly_bidders"],
 )
 def test_distinct_counts(spark, folder, query, statement):
-    found, exact = sorted(rows_of(query(spark, folder))), sorted(rows_of(run_sql(folder, statement)))
+    found = sorted(rows_of(query(spark, folder)))
+    exact = sorted(rows_of(run_sql(folder, statement)))
     assert [row[:-1] for row in found] == [row[:-1] for row in exact]
     for (*_, estimate), (*_, true) in zip(found, exact):
         assert abs(estimate - true) <= max(2, 0.05 * true)

@@ -81,7 +81,9 @@ def nine_orders(tmp_path_factory):
             {"business_entity_id": store, "store_name": name, "sales_person_id": 7}
             for store, name in STORES.items()
         ],
-        person=[{"business_entity_id": n, "person_type": "IN"} for n in REGISTERED_AT.keys() - STORES],
+        person=[
+            {"business_entity_id": n, "person_type": "IN"} for n in REGISTERED_AT.keys() - STORES
+        ],
         sales_customer=[
             {"customer_id": n, "store_id" if n in STORES else "person_id": n} for n in REGISTERED_AT
         ],

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gavelpoint.operators import ordered
 from gavelpoint.operators.components import connected_components
 from gavelpoint.operators.relational import small_table
+from gavelpoint.session import defaults
 from tests.brute_force import lowest_connected
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 ORDER = ("time", "id")
 
@@ -63,7 +64,13 @@ def test_binary_search_counts_equal_marks(spark):
     assert_same_rows(found, [(*at, sum(mark <= at for mark in marks)) for at in positions])
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.fixture(params=[7, 10_000])
+def batch_rows(request, spark):
+    with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(request.param)}):
+        yield
+
+
+def test_components_of_chains_stars_and_loops(spark, batch_rows):
     rng = random.Random(0)
     shuffled = rng.sample(range(1000, 1100), 100)
     links = [
@@ -74,5 +81,6 @@ def test_components_of_chains_stars_and_loops(spark):
         (-1, -2),
         (-2, -1),
     ]
-    found = rows_of(connected_components(small_table(spark, [*links, (9999, 9999)], "a long, b long")))
-    assert Counter(found) == Counter(lowest_connected(links).items())
+    rng.shuffle(links)
+    found = connected_components(small_table(spark, [*links, (9999, 9999)], "a long, b long"))
+    assert_same_rows(found, list(lowest_connected(links).items()))

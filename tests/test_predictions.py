@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, and never see what they are scored on."""
 
+import itertools
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
@@ -74,7 +75,7 @@ def test_forecasts_beat_last_years_mean(spark, sample, tmp_path):
         actual[state, month] += float(sales)
         last_year[state] += float(sales) / 12 * (date(2023, 7, 1) <= month < FORECAST_START)
     months = [date(2024, month, 1) for month in range(7, 13)]
-    assert sorted(row[:2] for row in forecasts) == [(s, m) for s in sorted(last_year) for m in months]
+    assert sorted(row[:2] for row in forecasts) == sorted(itertools.product(last_year, months))
     error = sum(abs(sales - actual[state, month]) for state, month, sales in forecasts)
     baseline = sum(abs(last_year[state] - actual[state, month]) for state, month, _ in forecasts)
     assert error <= 0.8 * baseline
@@ -110,7 +111,8 @@ def test_suggestions_get_twice_the_hits_of_popular_products(spark, data_dir, tmp
     folder = data_dir / "sf0.01"
     seen = products_by_customer(folder, f"bid_date < '{BID_CUT}'")
     later = products_by_customer(folder, f"bid_date >= '{BID_CUT}'")
-    suggested = checked_suggestions(predictions.recommend_products(spark, folder, tmp_path), seen, 10)
+    result = predictions.recommend_products(spark, folder, tmp_path)
+    suggested = checked_suggestions(result, seen, 10)
     bidders = Counter(product for products in seen.values() for product in products)
     popular = sorted(bidders, key=lambda product: (-bidders[product], product))
     baseline = {who: [p for p in popular if p not in own][:10] for who, own in seen.items()}
@@ -124,13 +126,12 @@ def test_suggestions_get_twice_the_hits_of_popular_products(spark, data_dir, tmp
 
 def test_a_short_list_of_suggestions_is_the_start_of_the_full_one(spark, odd_folder, fine_slices):
     seen = products_by_customer(odd_folder, f"bid_date < '{at()}'")
-    short, full = (
-        checked_suggestions(
-            predictions.recommend_products(spark, odd_folder, cut=at(), suggestions=count), seen, count
-        )
-        for count in (2, 1000)
-    )
-    assert short == {customer: products[:2] for customer, products in full.items()}
+
+    def suggest(count):
+        result = predictions.recommend_products(spark, odd_folder, cut=at(), suggestions=count)
+        return checked_suggestions(result, seen, count)
+
+    assert suggest(2) == {customer: products[:2] for customer, products in suggest(1000).items()}
 
 
 @pytest.fixture(scope="module")

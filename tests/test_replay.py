@@ -11,7 +11,7 @@ from gavelpoint.sources.output import OutputFolder
 from gavelpoint.sources.schemas import AUCTION_COLUMNS, BID_COLUMNS
 from gavelpoint.streaming import auctions as streams
 from tests import made_up
-from tests.auction_model import AuctionModel, came_in_time
+from tests.auction_model import ALL_KINDS, AuctionModel, came_in_time
 from tests.support import (
     assert_same_rows,
     at,
@@ -114,8 +114,8 @@ def test_the_command_stream_resumes_and_equals_a_replay(spark, odd_tables, odd_f
     assert_same_rows(result, [call[:2] for call in applied_calls(model)])
 
     stored = OutputFolder(spark, tmp_path)
-    everything = AuctionModel(odd_tables).run(log)
-    late = set(pick(everything.outcomes, ["request_id"])) - set(pick(model.outcomes, ["request_id"]))
+    commands = [call for call in log if call["kind"] in ALL_KINDS]
+    late = {(call["request_id"],) for call in commands if not came_in_time(call)}
     assert_same_rows(stored["late_request"].select("request_id"), list(late))
     assert stored.progress["CommandStream"]["late_requests"] == len(late)
     assert stored["waiting_request"].isEmpty()

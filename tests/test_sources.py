@@ -48,7 +48,11 @@ def test_nulls_and_repeats_in_stored_tables_are_reported(spark, tmp_path):
     folder = write_tables(tmp_path, auction=[auction], bid=[bid, bid | {"customer_id": 2}])
     assert_same_rows(
         quality.null_violations(spark, folder),
-        [("auction", 1, "product_id"), ("auction", 1, "initial_bid_price"), ("bid", 5, "customer_id")],
+        [
+            ("auction", 1, "product_id"),
+            ("auction", 1, "initial_bid_price"),
+            ("bid", 5, "customer_id"),
+        ],
     )
     assert rows_of(quality.duplicate_keys(spark, folder)) == [("bid", 5, 2)]
 
@@ -57,8 +61,9 @@ def test_a_failed_write_hides_the_other_tables_of_its_commit(spark, tmp_path):
     folder = OutputFolder(spark, tmp_path)
     folder.commit({"good": Replace(pairs(spark, (1, "old")))}, {"step": 1})
     failing = spark.range(1).selectExpr("cast(raise_error('broken') as int) as id")
+    changes = {"good": Append(pairs(spark, (2, "new"))), "bad": Replace(failing)}
     with pytest.raises(Exception, match="broken"):
-        folder.commit({"good": Append(pairs(spark, (2, "new"))), "bad": Replace(failing)}, {"step": 2})
+        folder.commit(changes, {"step": 2})
     reopened = OutputFolder(spark, tmp_path)
     assert (rows_of(reopened["good"]), reopened.progress) == ([(1, "old")], {"step": 1})
 

@@ -25,7 +25,7 @@ def call(request_id, made, received=None, **arguments):
 def feed(spark, tmp_path):
     """Deliver one more file of calls to a job, and give the job's result so far."""
     products = [{"product_id": n, "make_flag": False, "list_price": Decimal(40)} for n in (1, 2)]
-    auction = {"auction_id": 1, "product_id": 1, "initial_bid_price": 10, "auction_status": "Active"}
+    auction = dict(auction_id=1, product_id=1, initial_bid_price=10, auction_status="Active")
     folder = write_tables(
         tmp_path / "in", product=products, auction=[auction], sales_customer=[{"customer_id": 1}]
     )
@@ -33,7 +33,8 @@ def feed(spark, tmp_path):
     def deliver(job, *calls, **options):
         source = tmp_path / "source"
         if calls:
-            write_table(source / f"{len(list(source.glob('*')))}.parquet", "auction_request", [*calls])
+            number = len(list(source.glob("*")))
+            write_table(source / f"{number}.parquet", "auction_request", list(calls))
         return sorted(rows_of(job(spark, folder, tmp_path / "out", source, **options)))
 
     return deliver
@@ -85,7 +86,8 @@ def test_bids_wait_for_earlier_ones_and_redeliveries_are_ignored(feed):
 
 def test_an_auction_ends_when_the_clock_passes_although_its_product_is_quiet(feed):
     listing = call(1, made=0, kind="list", expire_date=at(minutes=20))
-    assert feed(auctions.stream_settlements, listing, call(2, made=1), call(3, 29, product_id=2)) == []
+    bids = call(2, made=1), call(3, made=29, product_id=2)
+    assert feed(auctions.stream_settlements, listing, *bids) == []
     endings = feed(auctions.stream_settlements, call(4, made=30, kind="status", product_id=2))
     assert endings == [(1, 1, at(minutes=20), "Sold", 1, Decimal("30.05"))]
 
