@@ -95,13 +95,6 @@ class _Desk:
         """The auctions that have not ended yet."""
         return [self._report(auction, RUNNING) for auction in self.running]
 
-    def state_entries(self) -> list[Entry]:
-        """The entries that bring a fresh desk into this one's state."""
-        if self.cap is None:
-            return self.running_entries()
-        cap = Entry(self.product_id, self.slice, CAP, self.rule_set, amount=self.cap)
-        return [cap, *self.running_entries()]
-
     def take(self, entry: Entry) -> Result:
         """Apply an entry of any kind."""
         if entry.step == BID:
@@ -144,8 +137,7 @@ class _Desk:
         if stored > highest:
             auction.highest = stored
         if stored == self.cap and self.close_at_cap:
-            running.pop()
-            auction.closes = time, request_id
+            self._pop().closes = time, request_id
             ending = BOUGHT_ABOVE_ANOTHER if running else BOUGHT
             self.ended.append(self._report(auction, ending, bidder))
         return ACCEPTED, auction.auction_id, stored
@@ -178,7 +170,10 @@ class _Desk:
 
     def _settle_by(self, now: tuple[int, int]) -> None:
         while self.running and self.running[-1].closes <= now:
-            self.ended.append(self._report(self.running.pop(), RUNNING))
+            self.ended.append(self._report(self._pop(), RUNNING))
+
+    def _pop(self) -> _Auction:
+        return self.running.pop()
 
     def _open(self, entry: Entry) -> None:
         closes = entry.closes_time, entry.closes_id
@@ -192,6 +187,52 @@ class _Desk:
         return Entry(*origin, *terms, *auction.closes, customer_id=buyer)
 
 
+class _ChainingDesk(_Desk):
+    """Carries a product's state on from slice to slice, and notes what each slice inherits.
+
+    Of a product's running auctions, a slice inherits only those that it can get down to.
+    """
+
+    def __init__(self, rule_set: int, increment: int | None, close_at_cap: bool):
+        super().__init__(rule_set, increment, close_at_cap)
+        self.covered: list[_Auction] = []
+        self.inherited: list[Entry] = []
+
+    def move_to(self, entry: Entry) -> None:
+        """Go on to the slice of ``entry``, of the same product or of another."""
+        if entry.product_id != self.product_id:
+            self.finish()
+            self.start(entry)
+            return
+        self._settle_by((entry.time, entry.request_id))
+        self.covered += self.running
+        self.slice, self.running = entry.slice, []
+        if self.cap is not None:
+            cap = Entry(self.product_id, self.slice, CAP, self.rule_set, amount=self.cap)
+            self.inherited.append(cap)
+        self._uncover(1)
+
+    def finish(self) -> None:
+        """End the product's last slice."""
+        self._settle_by((NEVER, ABSENT))
+        self.covered = []
+
+    def _amend(self, entry: Entry) -> Result:
+        self._uncover(len(self.covered))
+        return super()._amend(entry)
+
+    def _pop(self) -> _Auction:
+        if len(self.running) == 1:
+            self._uncover(1)
+        return super()._pop()
+
+    def _uncover(self, count: int) -> None:
+        uncovered = self.covered[-count:]
+        del self.covered[-count:]
+        self.inherited += [self._report(auction, RUNNING) for auction in uncovered]
+        self.running[:0] = uncovered
+
+
 def decide_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
     """Give every call its outcome, and report every auction as its slice leaves it."""
     desks = [_Desk(number, *rules) for number, rules in enumerate(rule_sets)]
@@ -222,23 +263,20 @@ def decide_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBa
 
 
 def chain_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
-    """Carry each product's state from slice to slice, reporting what each later slice inherits.
-
-    Sales that leave another auction of the product running are reported too.
-    """
-    desks = [_Desk(number, *rules) for number, rules in enumerate(rule_sets)]
+    """Report what each later slice of a product inherits, and sales that uncover an auction."""
+    desks = [_ChainingDesk(number, *rules) for number, rules in enumerate(rule_sets)]
     for batch in batches:
         for desk in desks:
-            reports = []
             for entry in _entries(_columns_for(desk, batch)):
-                if entry.product_id != desk.product_id:
-                    desk.start(entry)
-                elif entry.slice != desk.slice:
-                    desk.slice = entry.slice
-                    reports += desk.state_entries()
+                if entry.product_id != desk.product_id or entry.slice != desk.slice:
+                    desk.move_to(entry)
                 desk.take(entry)
-            yield _batch_of(reports + [e for e in desk.ended if e.step == BOUGHT_ABOVE_ANOTHER])
-            desk.ended.clear()
+            uncovering = [ended for ended in desk.ended if ended.step == BOUGHT_ABOVE_ANOTHER]
+            yield _batch_of(desk.inherited + uncovering)
+            desk.inherited, desk.ended = [], []
+    for desk in desks:
+        desk.finish()
+        yield _batch_of(desk.inherited)
 
 
 def _columns_for(desk: _Desk, batch: pa.RecordBatch) -> Entry:

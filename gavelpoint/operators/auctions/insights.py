@@ -33,6 +33,13 @@ def monthly_results(auctions: DataFrame, bids: DataFrame, products: DataFrame) -
     )
 
 
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """The number of calls per UTC day, kind and outcome."""
+    return outcomes.groupBy(utc_date("request_ts").alias("request_day"), "kind", "outcome").agg(
+        F.count("*").alias("request_count")
+    )
+
+
 def bidder_statements(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """Each bidder's activity, what they have won, and what they have committed where they lead."""
     pair = ["auction_id", "customer_id"]

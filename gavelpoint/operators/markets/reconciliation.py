@@ -10,6 +10,7 @@ from gavelpoint.operators.markets.sales import (
     PLACE,
     RESELLER,
     accounts,
+    merged_totals,
     order_totals,
 )
 from gavelpoint.operators.relational import join_summary, union_all
@@ -68,16 +69,28 @@ def spelling_variants(addresses: DataFrame, orders: DataFrame) -> DataFrame:
     shipped = orders.groupBy(F.col("ship_to_address_id").alias("address_id")).agg(
         F.sum("sub_total").alias("sub_total")
     )
-    variants = Window.partitionBy("state_province_id", "spelling_key")
-    most_used = F.min_by("city", F.struct(-F.col("address_count"), "city"))
-    return (
+    spellings = (
         addresses.join(shipped, "address_id", "left")
         .groupBy("state_province_id", "city")
         .agg(F.count("*").alias("address_count"), total("sub_total").alias("shipped_sales"))
-        .withColumn("spelling_key", spelling_key("city"))
-        .withColumns(
-            {"main_spelling": most_used.over(variants), "variants": F.count("*").over(variants)}
-        )
+    )
+    return (
+        _with_main_spelling(spellings, "state_province_id")
         .where(F.col("variants") > 1)
         .select("state_province_id", "city", "main_spelling", "address_count", "shipped_sales")
     )
+
+
+def under_main_spelling(city_totals: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Channel totals with all spellings of a city merged into the one most used in its state."""
+    spellings = addresses.groupBy(*PLACE).agg(F.count("*").alias("address_count"))
+    renamed = city_totals.join(_with_main_spelling(spellings, "state"), PLACE)
+    return merged_totals(renamed.withColumn("city", F.col("main_spelling")), *PLACE)
+
+
+def _with_main_spelling(spellings: DataFrame, state: str) -> DataFrame:
+    variants = Window.partitionBy(state, "spelling_key")
+    most_used = F.min_by("city", F.struct(-F.col("address_count"), "city"))
+    return spellings.withColumn("spelling_key", spelling_key("city")).withColumns(
+        {"main_spelling": most_used.over(variants), "variants": F.count("*").over(variants)}
+    )

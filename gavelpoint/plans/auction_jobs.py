@@ -22,7 +22,7 @@ from gavelpoint.operators.auctions.rules import (
     seed_threshold,
 )
 from gavelpoint.operators.constraints import require_primary_key
-from gavelpoint.operators.relational import union_all
+from gavelpoint.operators.relational import labelled_union
 from gavelpoint.plans.ledger import Ledger, changes_of, recorded
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.batches import DEFAULT_BATCHES, consecutive_batches
@@ -56,12 +56,10 @@ def setup_auction_tables(spark: SparkSession, folder: str, output: str | None =
     def summary(name: str) -> DataFrame:
         settings = ledger[name].columns if name == "threshold" else []
         return ledger[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            *(F.max(column).alias(column) for column in settings),
+            F.count("*").alias("row_count"), *(F.max(column).alias(column) for column in settings)
         )
 
-    return union_all(map(summary, tables))
+    return labelled_union("table_name", {name: summary(name) for name in tables})
 
 
 def eligible_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -329,3 +327,15 @@ def apply_request_batches(
         "bid_count",
         "highest_bid",
     )
+
+
+def compact_auction_tables(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Merge the many small parts that batches leave into one sorted folder per table.
+
+    No row changes. Returns each rewritten table's row count.
+    """
+    ledger = Ledger(spark, output, folder)
+    counts = {name: ledger[name].agg(F.count("*").alias("row_count")) for name in ledger.compact()}
+    return labelled_union("table_name", counts)

@@ -140,3 +140,7 @@ FROM auction a LEFT JOIN last_call c ON c.product_id = a.product_id AND auction_
 PURGE_PRODUCTS = f"""WITH {STATE}
 SELECT auction_id, product_id, auction_status, bid_count
 FROM priced ANTI JOIN (FROM call WHERE kind = 'purge') USING (product_id)"""
+
+COMPACT_AUCTION_TABLES = """
+SELECT 'auction' AS table_name, count(*) AS row_count FROM auction
+UNION ALL SELECT 'bid', count(*) FROM bid"""

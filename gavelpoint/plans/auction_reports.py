@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelpoint.operators.auctions import bidding, insights, listing, lookups
 from gavelpoint.operators.auctions.catalogue import auction_products, limits
+from gavelpoint.operators.auctions.replay import COMMAND_KINDS
 from gavelpoint.operators.auctions.requests import calls, request_order
 from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, BidRules, Threshold
 from gavelpoint.operators.ordered import highest_id, with_ids
+from gavelpoint.plans.ledger import Ledger
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.output import open_tables
 
@@ -79,6 +81,16 @@ def compare_bid_rules(
     return bidding.compare_rules(open_tables(spark, folder), rules)
 
 
+def preview_request_outcomes(
+    spark: SparkSession, folder: str, threshold: Threshold | None = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """A dry run of the pending calls: how many would succeed or fail, by day, kind and reason."""
+    ledger = Ledger(spark, folder)
+    pending = ledger.undecided(ledger.log(), *COMMAND_KINDS)
+    outcomes = ledger.replay(pending, COMMAND_KINDS, BidRules(threshold)).outcomes
+    return insights.outcome_counts(outcomes)
+
+
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive bid ids for all bid calls in time order, after the highest stored one."""
     tables = open_tables(spark, folder)

@@ -21,6 +21,12 @@ from gavelpoint.sources.schemas import AUCTION_COLUMNS, REQUEST_OUTCOME
 from gavelpoint.sources.tables import read_table
 
 OUTCOMES = "request_outcome"
+# Sorted like this, a lookup of one product, one customer or recent calls can skip most files.
+STORAGE_ORDER = {
+    "auction": ("auction_status", "product_id", "auction_id"),
+    "bid": ("customer_id", "bid_date", "bid_id"),
+    OUTCOMES: ("request_ts", "request_id"),
+}
 
 
 class Ledger(OutputFolder):
@@ -65,9 +71,22 @@ class Ledger(OutputFolder):
         book = {"open_auction": Replace(result.open_auctions), "last_id": Replace(result.last_ids)}
         self.commit({**changes, **book}, {**progress, "book_version": self.version + 1})
 
+    def compact(self) -> list[str]:
+        """Rewrite the tables that grow with every batch in ``STORAGE_ORDER``, and name them."""
+        changes = {
+            name: Replace(self[name].orderBy(*order))
+            for name, order in STORAGE_ORDER.items()
+            if name in self
+        }
+        self.commit(changes, {"book_version": self.version + 1} if self._has_book() else {})
+        return list(changes)
+
+    def _has_book(self) -> bool:
+        """Whether a book is saved, and no other job has committed since."""
+        return self.progress.get("book_version") == self.version
+
     def _book(self) -> Book:
-        """The saved book, unless another job has committed since it was saved."""
-        if self.progress.get("book_version") == self.version:
+        if self._has_book():
             return Book(self["open_auction"], *self["last_id"].first())
         return Book.of(self["auction"], self["bid"])
 

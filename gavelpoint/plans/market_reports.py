@@ -215,3 +215,16 @@ def city_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The spellings that split one city's sales over several rows of the other reports."""
     tables = open_tables(spark, folder)
     return reconciliation.spelling_variants(tables["address"], tables["sales_order_header"])
+
+
+def market_gap_merged_spellings(
+    spark: SparkSession, folder: str, country: str = HOME_COUNTRY
+) -> DataFrame:
+    """Every city's market gap, largest first, with the spellings of one city counted together.
+
+    In the other reports, a reseller filed under an odd spelling hides its competition from a city.
+    """
+    tables = open_tables(spark, folder)
+    addresses = places(tables, country)
+    totals = channel_totals(shipped_sales(tables, addresses), *PLACE)
+    return rankings.cities_by_gap(reconciliation.under_main_spelling(totals, addresses))

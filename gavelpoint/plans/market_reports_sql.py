@@ -179,10 +179,11 @@ SELECT city, state,
         AS gap_change
 FROM ({ATTRIBUTE_SALES}) GROUP BY city, state"""
 
-CITY_SPELLING_VARIANTS = """
+_NORMAL_SPELLING = "regexp_replace(trim(lower(nfc_normalize(city)), ' '), ' +', ' ', 'g')"
+
+CITY_SPELLING_VARIANTS = f"""
 WITH spelling AS (
-    SELECT state_province_id, city,
-        regexp_replace(trim(lower(nfc_normalize(city)), ' '), ' +', ' ', 'g') AS normal,
+    SELECT state_province_id, city, {_NORMAL_SPELLING} AS normal,
         count(DISTINCT address_id) AS address_count, coalesce(sum(sub_total), 0) AS shipped_sales
     FROM address LEFT JOIN sales_order_header ON ship_to_address_id = address_id GROUP BY ALL
 )
@@ -191,3 +192,15 @@ SELECT state_province_id, city,
     address_count, shipped_sales
 FROM spelling WINDOW variants AS (PARTITION BY state_province_id, normal)
 QUALIFY count(*) OVER variants > 1"""
+
+MARKET_GAP_MERGED_SPELLINGS = f"""WITH {SALES},
+spelling AS (
+    SELECT city, state,
+        first(city) OVER (PARTITION BY state, {_NORMAL_SPELLING} ORDER BY count(*) DESC, city)
+            AS main_spelling
+    FROM place GROUP BY city, state
+),
+respelled AS (
+    SELECT * REPLACE (main_spelling AS city) FROM shipped JOIN spelling USING (city, state)
+)
+{gaps("respelled")} ORDER BY market_gap DESC, state, city"""

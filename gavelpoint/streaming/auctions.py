@@ -17,6 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpoint import session
 from gavelpoint.functions.times import micros
 from gavelpoint.operators.auctions.replay import COMMAND_KINDS, END_OF_TIME, PRODUCT_KINDS, Replay
 from gavelpoint.operators.auctions.requests import MAX_DELAY, is_late, of_kind
@@ -79,13 +80,10 @@ class CommandStream(StreamJob):
             calls = self.tables.undecided(calls, *self.kinds, since=first_made)
 
         too_late = is_late(self.max_delay) | (made < horizon)
-        late = calls.where(too_late).distinct()
-        late_requests = record.get("late_requests", 0) + late.count()
-        logger.info("%s: %d late requests so far", self.name, late_requests)
         if last_received is not None:
             horizon = max(horizon, last_received - delay)
         pending = self._waiting().unionByName(calls.where(~too_late))
-        self._decide(pending, late, horizon, {**record, "late_requests": late_requests})
+        self._decide(pending, calls.where(too_late).distinct(), horizon, record)
 
     def finish(self, record: Mapping[str, object]) -> None:
         self._decide(self._waiting(), self._waiting().limit(0), END_OF_TIME, record)
@@ -100,14 +98,20 @@ class CommandStream(StreamJob):
         """Apply the pending calls made before ``horizon``, and keep the others waiting."""
         is_due = F.unix_micros("request_ts") < horizon
         expire_until = horizon if self.closes_at_expiry else None
-        result = self.tables.replay(pending.where(is_due), self.kinds, self.rules, expire_until)
+        result, (late, late_count) = session.side_by_side(
+            self.spark,
+            lambda: self.tables.replay(pending.where(is_due), self.kinds, self.rules, expire_until),
+            lambda: _counted(late),
+        )
         refusals = late.select("request_id", "kind", "request_ts", "product_id")
         changes = changes_of(result, refusals.withColumn("outcome", F.lit(LATE))) | {
             "waiting_request": Replace(pending.where(~is_due).distinct()),
             "late_request": Append(late),
         }
-        progress = {self.name: {**record, "decided_until": horizon}}
+        late_requests = record.get("late_requests", 0) + late_count
+        progress = {self.name: {**record, "decided_until": horizon, "late_requests": late_requests}}
         self.tables.commit_batch(result, changes | self.further_changes(result), progress)
+        logger.info("%s: %d late requests so far", self.name, late_requests)
 
     def _waiting(self) -> DataFrame:
         if "waiting_request" in self.tables:
@@ -191,3 +195,8 @@ def stream_commands(
     CommandStream(ledger, checkpoint, BidRules(threshold)).run(source, end_of_input)
     in_time = ledger.outcomes(*PRODUCT_KINDS).where(F.col("outcome") != LATE)
     return in_time.select("request_id", is_accepted().alias("applied"))
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    kept = session.checkpoint(rows)
+    return kept, kept.count()

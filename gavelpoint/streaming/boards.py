@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelpoint import session
 from gavelpoint.functions.money import money
 from gavelpoint.operators.auctions import leads
 from gavelpoint.operators.auctions.lookups import bid_strength
@@ -23,7 +24,6 @@ from gavelpoint.operators.markets.sales import (
     places,
     shipped_sales,
 )
-from gavelpoint.session import checkpoint as checkpointed
 from gavelpoint.sources.output import Append, OutputFolder, Upsert
 from gavelpoint.sources.schemas import BID_COLUMNS
 from gavelpoint.streaming.job import StreamJob
@@ -52,7 +52,7 @@ class QuoteStream(StreamJob):
         quotes = (
             self.tables["auction"]
             .select("auction_id", "product_id")
-            .join(checkpointed(batch), "auction_id")
+            .join(session.checkpoint(batch), "auction_id")
             .withColumn("min_next_bid", money(self.threshold.next_bid(F.col("current_price"))))
         )
         self.tables.commit({"quote_board": Upsert(quotes, ["auction_id"])}, {self.name: record})
@@ -67,7 +67,7 @@ class OutbidStream(StreamJob):
 
     def publish(self, batch: DataFrame, record: Mapping[str, object]) -> None:
         leaders = self.tables["leading_bid"] if "leading_bid" in self.tables else batch.limit(0)
-        takeovers = checkpointed(leads.takeovers(batch, leaders))
+        takeovers = session.checkpoint(leads.takeovers(batch, leaders))
         changes = {
             "outbid_notice": Append(leads.notices(takeovers)),
             "leading_bid": Upsert(leads.new_leaders(takeovers), ["auction_id"]),

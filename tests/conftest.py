@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from gavelpoint.operators import ordered
 from gavelpoint.session import get_session
 from tests import made_up
-from tests.support import write_tables
+from tests.support import finely_sliced, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,11 +44,6 @@ def empty_folder(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def fine_slices(spark, monkeypatch):
-    """Treat every key with more than a few rows as hot."""
-    monkeypatch.setattr(ordered, "SLICES_PER_TASK", 10_000)
-    monkeypatch.setattr(ordered, "MIN_TABLE_SLICES", 1)
-    monkeypatch.setattr(ordered, "MIN_KEY_SLICES", 1)
-    spark.conf.set(ordered.MIN_SLICE_ROWS_SETTING, "12")
-    yield
-    spark.conf.unset(ordered.MIN_SLICE_ROWS_SETTING)
+def fine_slices(spark):
+    with finely_sliced(spark):
+        yield

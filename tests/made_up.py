@@ -1,4 +1,4 @@
-"""Small random tables, made up for the tests and dense with ties, gaps and broken references."""
+"""Small random tables, made up for the tests and dense with ties, gaps and unknown ids."""
 
 import itertools
 import random

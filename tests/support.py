@@ -11,9 +11,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gavelpoint.operators import ordered
+from gavelpoint.session import defaults
 from gavelpoint.sources import files
 from gavelpoint.sources.schemas import SCHEMAS
 
@@ -78,6 +80,15 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 
 
+@contextmanager
+def finely_sliced(spark: SparkSession):
+    """Treat every key with more than a dozen rows as hot."""
+    limits = {"SLICES_PER_TASK": 10_000, "MIN_TABLE_SLICES": 1, "MIN_KEY_SLICES": 1}
+    with mock.patch.multiple(ordered, **limits):
+        with defaults(spark, {ordered.MIN_SLICE_ROWS_SETTING: "12"}):
+            yield
+
+
 @contextmanager
 def stopped_at_commit(number: int):
     """Make a job fail after writing the data of its ``number``-th commit, but before publishing."""

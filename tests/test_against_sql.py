@@ -1,6 +1,7 @@
 """Every report and job that SQL can state gives the same rows and types as that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,7 +22,7 @@ from gavelpoint.plans import (
     site_selection_sql,
 )
 from gavelpoint.streaming import auctions, boards, results_sql, traffic
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, finely_sliced, rows_of, run_sql
 
 MODULES = {
     auction_jobs: auction_jobs_sql,
@@ -50,6 +51,7 @@ RANKINGS = {
     "city_demand_registered",
     "conflict_free_candidates",
     "market_gap",
+    "market_gap_merged_spellings",
     "market_gap_registered",
     "online_sales_by_city",
     "reseller_sales_by_city",
@@ -62,31 +64,37 @@ RANKINGS = {
     "top_resellers",
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=STATEMENTS, ids=lambda query: query.__name__)
+def query(request):
+    return request.param
 
-def assert_matches_sql(spark, query, folder):
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, STATEMENTS[query])
 
-    def types(table):
-        return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_folder, empty_folder):
+    return {"sample": str(data_dir / "sf0.001"), "odd": odd_folder, "empty": empty_folder}
 
-    assert types(actual) == types(expected)
-    assert_same_rows(rows_of(actual), rows_of(expected))
-    if query.__name__ in RANKINGS:
-        assert rows_of(actual) == rows_of(expected)
 
+@pytest.fixture(scope="module")
+def results(spark, query, folders):
+    """The query on each folder at once. On the odd rows, every busy key is cut into slices."""
+
+    def run(session, folder):
+        return query(session, folder).toArrow()
 
-@every_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(spark, query, str(data_dir / "sf0.001"))
+    sessions = dict.fromkeys(folders, spark) | {"odd": spark.newSession()}
+    with finely_sliced(sessions["odd"]), ThreadPoolExecutor() as pool:
+        return {name: pool.submit(run, sessions[name], folders[name]) for name in folders}
 
 
-@every_query
-def test_on_odd_rows_with_every_busy_key_sliced(spark, odd_folder, fine_slices, query):
-    assert_matches_sql(spark, query, odd_folder)
+def types_of(table):
+    return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
 
 
-@every_query
-def test_on_empty_tables(spark, empty_folder, query):
-    assert_matches_sql(spark, query, empty_folder)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_matches_sql(query, folders, results, tables):
+    actual, expected = results[tables].result(), run_sql(folders[tables], STATEMENTS[query])
+    assert types_of(actual) == types_of(expected)
+    assert_same_rows(rows_of(actual), rows_of(expected))
+    if query.__name__ in RANKINGS:
+        assert rows_of(actual) == rows_of(expected)

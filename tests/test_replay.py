@@ -1,12 +1,14 @@
 """Mixed logs of calls give the same tables as taking the calls one at a time."""
 
+import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from gavelpoint.operators.auctions import entries
 from gavelpoint.operators.auctions.rules import Threshold
-from gavelpoint.plans import auction_jobs
+from gavelpoint.plans import auction_jobs, auction_reports
 from gavelpoint.sources.output import OutputFolder
 from gavelpoint.sources.schemas import AUCTION_COLUMNS, BID_COLUMNS
 from gavelpoint.streaming import auctions as streams
@@ -74,6 +76,16 @@ def test_slicing_busy_products_changes_nothing(
     assert_holds(spark, tmp_path / "out", model.run(tables["auction_request"]))
 
 
+def test_a_preview_counts_the_outcomes_and_writes_nothing(spark, odd_tables, odd_folder):
+    log, before = odd_tables["auction_request"], os.listdir(odd_folder)
+    day = {call["request_id"]: call["request_ts"].date() for call in log}
+    outcomes = AuctionModel(odd_tables).run(log).outcomes
+    counts = Counter((day[row["request_id"]], row["kind"], row["outcome"]) for row in outcomes)
+    preview = auction_reports.preview_request_outcomes(spark, odd_folder)
+    assert_same_rows(preview, [(*group, count) for group, count in counts.items()])
+    assert os.listdir(odd_folder) == before
+
+
 def test_more_settle_calls_than_can_be_shared(spark, odd_tables, odd_folder, tmp_path, monkeypatch):
     monkeypatch.setattr(entries, "MAX_SHARED_SETTLEMENTS", 2)
     auction_jobs.replay_commands(spark, odd_folder, tmp_path)
@@ -85,6 +97,7 @@ def test_batches_resume_after_a_stop_and_equal_one_replay(spark, odd_tables, odd
         auction_jobs.apply_request_batches(spark, odd_folder, tmp_path, batches=4)
     assert OutputFolder(spark, tmp_path).version == 1
 
+    auction_jobs.compact_auction_tables(spark, odd_folder, tmp_path)
     result = auction_jobs.apply_request_batches(spark, odd_folder, tmp_path, batches=2)
     model = AuctionModel(odd_tables).run(odd_tables["auction_request"])
     assert_holds(spark, tmp_path, model)
