@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelpoint.operators.auctions.rules import Threshold
+from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, Threshold
 from gavelpoint.plans import (
     auction_jobs,
     auction_reports,
@@ -24,9 +25,9 @@ from gavelpoint.plans import (
     site_selection,
 )
 from gavelpoint.session import get_session
-from gavelpoint.sources.output import open_tables
+from gavelpoint.sources.output import OutputFolder
 from gavelpoint.sources.schemas import SCHEMAS
-from gavelpoint.sources.tables import InputTables
+from gavelpoint.sources.tables import InputTables, Tables
 from gavelpoint.streaming import auctions, boards, traffic
 
 Command = Callable[..., DataFrame]
@@ -44,8 +45,15 @@ MODULES = (
     boards,
     traffic,
 )
-# The value of --threshold that takes it from the data set's threshold table.
 STORED = "stored"
+OPTION_HELP = {
+    "output": "the folder to publish into; a job goes on from what it finds there",
+    "requests": "a log of calls other than the table auction_request",
+    "source": "the folder into which files arrive; without it, the stored table is fed in",
+    "checkpoint": "the stream's checkpoint folder; without it, one inside the output",
+    "end_of_input": "no more will arrive, so release all that is waiting",
+    "threshold": "INCREMENT,MULTIPLIER or 'none'; without it, the stored one, or else 0.05,1.0",
+}
 
 
 def commands() -> dict[str, Command]:
@@ -69,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("gavelpoint").setLevel(logging.INFO)
     try:
         result = _run(command, get_session(), **options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"gavelpoint: {error}", file=sys.stderr)
         return 1
     if save:
@@ -85,39 +93,46 @@ def _run(command: Command, spark: SparkSession, folder: str, **options: object)
     if "threshold" in options:
         accepted = _alternatives(inspect.signature(command).parameters["threshold"].annotation)
         if options["threshold"] == STORED:
-            table = open_tables(spark, options.get("output") or folder)["threshold"]
-            options["threshold"] = table if DataFrame in accepted else Threshold.from_table(table)
+            tables = OutputFolder(spark, options.get("output") or folder, folder)
+            options["threshold"] = _stored_threshold(tables, as_table=DataFrame in accepted)
         if options["threshold"] is None and types.NoneType not in accepted:
             raise ValueError(f"{command.__name__} needs a threshold")
     return command(spark, folder, **options)
 
 
+def _stored_threshold(tables: Tables, as_table: bool) -> DataFrame | Threshold | None:
+    if "threshold" not in tables:
+        return DEFAULT_THRESHOLD
+    return tables["threshold"] if as_table else Threshold.from_table(tables["threshold"])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gavelpoint", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in commands().items():
-        about = inspect.getdoc(command)
-        options = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
+        purpose = inspect.getdoc(command).replace("``", "")
+        options = subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         options.add_argument("folder", help="the input tables, or the output folder of a job")
         for parameter in list(inspect.signature(command).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            options.add_argument(flag, default=parameter.default, **_option(parameter))
+            about = OPTION_HELP.get(parameter.name, "default: %(default)s")
+            settings = {"default": parameter.default, "help": about} | _parsing_of(parameter)
+            options.add_argument(flag, **settings)
         options.add_argument("--rows", type=int, default=20, help="how many rows to print")
         options.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         options.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     return parser
 
 
-def _option(parameter: inspect.Parameter) -> dict[str, object]:
+def _parsing_of(parameter: inspect.Parameter) -> dict[str, object]:
     kind = _alternatives(parameter.annotation)[0]
     if kind is bool:
         return {"action": "store_true"}
     if kind is Threshold:
-        return {"type": _threshold, "help": f"INCREMENT,MULTIPLIER, or '{STORED}', or 'none'"}
-    shown = {} if parameter.default is None else {"help": "default: %(default)s"}
+        return {"type": _threshold, "default": STORED}
     if kind == Sequence[Decimal]:
-        return {"type": _decimal, "nargs": "+"} | shown
-    return {"type": kind.fromisoformat if kind in (date, datetime) else kind} | shown
+        return {"type": _decimal, "nargs": "+"}
+    return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
 def _alternatives(annotation: object) -> tuple:

@@ -22,7 +22,7 @@ from gavelpoint.operators.auctions.rules import (
     seed_threshold,
 )
 from gavelpoint.operators.constraints import require_primary_key
-from gavelpoint.operators.relational import labelled_union
+from gavelpoint.operators.relational import labelled_union, union_all
 from gavelpoint.plans.ledger import Ledger, changes_of, recorded
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.batches import DEFAULT_BATCHES, consecutive_batches
@@ -97,24 +97,23 @@ def ingest_requests(
     """Load the raw log: each good call once into ``valid_request``, the rest into quarantine.
 
     Valid calls lie in folders by day. Calls loaded earlier are not stored again. Returns the
-    verdict on every call of this log.
+    verdict on every stored call.
     """
     ledger = Ledger(spark, output, folder)
-    calls = checkpoint(screened(ledger.log(requests)))
-    is_valid = F.col("verdict") == "VALID"
+    calls, is_valid = screened(ledger.log(requests)), F.col("verdict") == "VALID"
 
     def not_yet_in(table: str, rows: DataFrame) -> DataFrame:
         return rows.join(ledger[table], "request_id", "left_anti") if table in ledger else rows
 
-    valid = not_yet_in("valid_request", calls.where(is_valid).drop("verdict"))
+    valid = not_yet_in("valid_request", calls.where(is_valid))
     quarantined = not_yet_in("quarantined_request", calls.where(~is_valid))
-    ledger.commit(
-        {
-            "valid_request": Append(valid.hint("rebalance", "request_day"), ["request_day"]),
-            "quarantined_request": Append(quarantined.hint("rebalance")),
-        }
-    )
-    return calls.select("request_id", "kind", "request_day", "deliveries", "verdict")
+    changes = {
+        "valid_request": Append(valid.hint("rebalance", "request_day"), ["request_day"]),
+        "quarantined_request": Append(quarantined),
+    }
+    ledger.commit(changes)
+    stored = union_all(ledger[table] for table in changes)
+    return stored.select("request_id", "kind", "request_day", "deliveries", "verdict")
 
 
 def add_listings(

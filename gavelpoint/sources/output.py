@@ -12,6 +12,7 @@ ever overwritten or deleted. A folder has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from gavelpoint.session import new_folder, side_by_side
 from gavelpoint.sources import files
 from gavelpoint.sources.tables import InputTables, Tables
 
+logger = logging.getLogger(__name__)
+
 COMMITS = "_commits"
 # An upserted table is written out whole again once this many sets of changes have piled up.
 MAX_CHANGE_SETS = 16
@@ -132,6 +135,7 @@ class OutputFolder:
         path = self._path(f"{COMMITS}/{version:08d}.json")
         files.create_text(self.spark, path, json.dumps(manifest))
         self._manifest = manifest
+        logger.info("published %s in %s", ", ".join(changes), self._path(subfolder))
 
     def _write(self, name: str, change: Change, table: dict | None, part: str) -> dict:
         """Write one change into ``part`` and return the table's new manifest entry."""
@@ -161,7 +165,8 @@ class OutputFolder:
         if not table["partition_by"]:
             return reader.parquet(*paths)
         # Spark discovers partition folders below one root at a time.
-        return reduce(DataFrame.union, map(reader.parquet, paths)).select(schema.fieldNames())
+        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return rows.select(schema.fieldNames())
 
     def _newest_manifest(self) -> dict:
         names = files.names_in(self.spark, self._path(COMMITS))

@@ -80,6 +80,8 @@ class StreamJob(ABC):
             self.catch_up(source)
         else:
             self._backfill(batches)
+        if not self.saved:
+            raise ValueError(f"no file has arrived at {source} yet")
         if self.holds_back and (end_of_input or not source) and not self.saved.get("finished"):
             self.finish({**self.saved, "finished": True})
 

@@ -3,7 +3,8 @@
 import pytest
 
 from gavelpoint import cli
-from gavelpoint.sources.output import OutputFolder
+from gavelpoint.functions.money import money
+from gavelpoint.sources.output import OutputFolder, Replace
 from tests.support import at, rows_of
 
 
@@ -37,11 +38,18 @@ def test_a_job_takes_its_time_and_output_folder(spark, run, odd_folder, tmp_path
     assert rows_of(auctions.selectExpr("max(updated_date)")) == [(at(days=30),)]
 
 
-def test_the_threshold_is_given_stored_or_missing(run, odd_folder, tmp_path, capsys):
+def test_the_threshold_is_given_stored_or_missing(spark, run, odd_folder, tmp_path, capsys):
     run("setup_auction_tables", odd_folder, "--output", tmp_path)
-    for threshold, increment in (("stored", "|0.0500"), ("2.5,0.9", "|2.5000")):
+    stored = OutputFolder(spark, tmp_path)
+    stored.commit({"threshold": Replace(stored["threshold"].withColumn("increment", money(7)))})
+    for options, increment in (([], "|7.0000"), (["--threshold", "2.5,0.9"], "|2.5000")):
         capsys.readouterr()
-        assert run("bid_limits", tmp_path, "--threshold", threshold) == 0
+        assert run("bid_limits", tmp_path, *options) == 0
         assert increment in capsys.readouterr().out
     assert run("quote_auctions", tmp_path, "--threshold", "none") == 1
     assert "needs a threshold" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named_without_a_traceback(run, tmp_path, capsys):
+    assert run("winning_bids", tmp_path) == 1
+    assert "bid.parquet" in capsys.readouterr().err
