@@ -59,7 +59,7 @@ class Entry(NamedTuple):
     # The place in the order of calls at which the auction is settled, unless it ends before.
     closes_time: int = NEVER
     closes_id: int = NEVER
-    # The bidder or buyer; ABSENT for one who is not a customer.
+    # The bidder, if a customer. For an auction: who bought it, or took its lead in this slice.
     customer_id: int = ABSENT
     time: int = ABSENT
     request_id: int = ABSENT
@@ -75,6 +75,7 @@ class _Auction:
     highest: int
     expires: int
     closes: tuple[int, int]
+    leader: int = ABSENT
 
 
 class _Desk:
@@ -135,11 +136,11 @@ class _Desk:
             return REFUSED["UNKNOWN_CUSTOMER"]
         stored = offer if offer < self.cap else self.cap
         if stored > highest:
-            auction.highest = stored
+            auction.highest, auction.leader = stored, bidder
         if stored == self.cap and self.close_at_cap:
-            self._pop().closes = time, request_id
-            ending = BOUGHT_ABOVE_ANOTHER if running else BOUGHT
-            self.ended.append(self._report(auction, ending, bidder))
+            self._pop()
+            auction.closes, auction.leader = (time, request_id), bidder
+            self.ended.append(self._report(auction, BOUGHT_ABOVE_ANOTHER if running else BOUGHT))
         return ACCEPTED, auction.auction_id, stored
 
     def _list(self, entry: Entry) -> Result:
@@ -181,10 +182,10 @@ class _Desk:
             _Auction(entry.auction_id, entry.amount, entry.highest, entry.expires, closes)
         )
 
-    def _report(self, auction: _Auction, step: int, buyer: int = ABSENT) -> Entry:
+    def _report(self, auction: _Auction, step: int) -> Entry:
         terms = auction.auction_id, auction.opening, auction.highest, auction.expires
         origin = self.product_id, self.slice, step, self.rule_set
-        return Entry(*origin, *terms, *auction.closes, customer_id=buyer)
+        return Entry(*origin, *terms, *auction.closes, customer_id=auction.leader)
 
 
 class _ChainingDesk(_Desk):

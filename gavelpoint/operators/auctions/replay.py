@@ -183,7 +183,7 @@ def _outcomes(decided: DataFrame) -> DataFrame:
         .otherwise("bid")
     )
     amount = from_ticks(F.col("amount"))
-    return decided.where(F.col("outcome") != desk.ABSENT).select(
+    return decided.where(_is_given("outcome")).select(
         "request_id",
         kind.alias("kind"),
         F.timestamp_micros("time").alias("request_ts"),
@@ -209,33 +209,22 @@ def _new_bids(decided: DataFrame, last_bid_id: int, by_time: Slicing) -> DataFra
 
 def _auctions_after(before: DataFrame, decided: DataFrame) -> DataFrame:
     """Bring the open and the newly listed auctions up to date, and tell whether each changed."""
-    is_report = F.col("outcome") == desk.ABSENT
-    report = F.struct("slice", "step", "expires", "closes_time", "customer_id")
-    offer = F.struct("amount", F.bitwise_not("time"), F.bitwise_not("request_id"), "customer_id")
+    report = F.struct("slice", "step", "highest", "expires", "closes_time")
+    new_leader = F.max_by("customer_id", F.when(_is_given("customer_id"), F.col("slice")))
     latest = (
-        decided.where(is_report | _stores_bid())
+        decided.where(~_is_given("outcome"))
         .groupBy("auction_id")
-        .agg(
-            F.max(F.when(is_report, report)).alias("report"),
-            F.max(F.when(~is_report, offer)).alias("offer"),
-        )
-        .select("auction_id", "report.*", "offer")
+        .agg(F.max(report).alias("report"), new_leader.alias("new_leader"))
+        .select("auction_id", "report.*", "new_leader")
     )
-    best_offer = from_ticks(F.col("offer.amount"))
-    leads = F.col("highest_bid").isNull() | (best_offer > F.col("highest_bid"))
-    leader = F.when(leads, F.col("offer.customer_id")).otherwise(F.col("leader_id"))
-    is_open = F.col("closes_time") == desk.NEVER
+    leader = F.coalesce("new_leader", "leader_id")
     status = (
-        F.when(is_open, ACTIVE)
+        F.when(F.col("closes_time") == desk.NEVER, ACTIVE)
         .when(_step(desk.WITHDRAWN), CANCELLED)
         .when(leader.isNotNull(), SOLD)
         .otherwise(EXPIRED)
     )
-    winner = (
-        F.when(_step(desk.BOUGHT, desk.BOUGHT_ABOVE_ANOTHER), F.col("customer_id"))
-        .when(status == SOLD, leader)
-        .when(status != CANCELLED, F.col("winning_customer_id"))
-    )
+    winner = F.when(status == SOLD, leader).when(status != CANCELLED, F.col("winning_customer_id"))
     expiry, closed = _timestamp("expires"), _timestamp("closes_time")
     closed = F.when(_step(desk.RUNNING), nearest_second(closed)).otherwise(closed)
     is_same = status.eqNullSafe(F.col("auction_status")) & expiry.eqNullSafe(F.col("expire_date"))
@@ -245,7 +234,7 @@ def _auctions_after(before: DataFrame, decided: DataFrame) -> DataFrame:
             "auction_status": status,
             "updated_date": F.coalesce(closed, "updated_date"),
             "winning_customer_id": winner,
-            "highest_bid": F.greatest("highest_bid", best_offer),
+            "highest_bid": F.greatest("highest_bid", from_ticks(_unless_absent("highest"))),
             "leader_id": leader,
             "is_changed": ~is_same,
         }
@@ -260,8 +249,12 @@ def _stores_bid() -> Column:
     return _step(desk.BID) & (F.col("outcome") == desk.ACCEPTED)
 
 
+def _is_given(name: str) -> Column:
+    return F.col(name) != desk.ABSENT
+
+
 def _unless_absent(name: str) -> Column:
-    return F.when(F.col(name) != desk.ABSENT, F.col(name)).alias(name)
+    return F.when(_is_given(name), F.col(name)).alias(name)
 
 
 def _timestamp(name: str) -> Column:

@@ -43,7 +43,8 @@ def decide_in_order(
     if slicing.cuts:
         hot = sliced.where(slicing.is_hot(F.col("product_id")))
         sliced = union_all([sliced, _starting_states(hot, slicing, rules)])
-    return _walk(sliced.repartition(*_SLICE), desk.decide_slices, rules)
+    decided = _walk(sliced.repartition(*_SLICE), desk.decide_slices, rules)
+    return decided.drop("closes_id", "omitted_bids")
 
 
 def _starting_states(hot: DataFrame, slicing: Slicing, rules: Sequence[BidRules]) -> DataFrame:

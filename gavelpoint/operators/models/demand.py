@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # The country's trend counts as this many orders of every state.
 PRIOR_ORDERS = 20
+# A steady trend is assumed to hold for this long; older months carry no weight.
+HISTORY_MONTHS = 36
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ def forecast(monthly: DataFrame, start: date, months: int) -> DataFrame:
     country, state = Window.partitionBy(), Window.partitionBy("state")
     timeline = (
         past.groupBy("state")
-        .agg(F.min(F.min("age")).over(country).alias("first"))
+        .agg(F.greatest(F.min(F.min("age")).over(country), F.lit(-HISTORY_MONTHS)).alias("first"))
         .withColumn("age", F.explode(F.sequence("first", F.lit(months - 1))))
         .join(past, ["state", "age"], "left")
         .fillna(0, ["orders", "sales"])
@@ -56,7 +58,8 @@ def forecast(monthly: DataFrame, start: date, months: int) -> DataFrame:
         F.avg(untrended).over(Window.partitionBy(F.pmod(age, F.lit(12)))),
         F.avg(untrended).over(country),
     )
-    level = F.sum("sales").over(state) / F.sum(F.when(age < 0, F.col("shape"))).over(state)
+    past_shape = F.sum(F.when(age < 0, F.col("shape"))).over(state)
+    level = F.try_divide(F.sum("sales").over(state), past_shape)
     return (
         timeline.withColumns({"common_growth": common, "growth": own})
         .withColumn("shape", season * F.pow("growth", age / 12))

@@ -14,7 +14,7 @@ amounts = st.integers(0, 40)
 terms = {"expires": deadlines, "closes_time": deadlines, "closes_id": st.just(NEVER)}
 auctions = st.fixed_dictionaries({"amount": amounts, "highest": amounts | st.just(ABSENT)} | terms)
 calls = st.fixed_dictionaries(
-    {"step": st.just(desk.BID), "amount": amounts | st.just(ABSENT), "customer_id": st.just(1)}
+    {"step": st.just(desk.BID), "amount": amounts | st.just(ABSENT), "customer_id": st.integers(1, 3)}
 ) | st.fixed_dictionaries(
     {"step": st.sampled_from([desk.LIST, desk.RESCHEDULE, desk.CANCEL]), "amount": amounts} | terms
 )
@@ -27,10 +27,13 @@ def walk(function, entries, rules, batch_rows):
 
 
 def final_state(decided):
-    """Each call's outcome, and each auction's last report."""
+    """Each call's outcome, and each auction's last report with the last leader reported."""
     latest = {}
     for entry in sorted(decided, key=lambda entry: entry.slice):
-        latest[entry.request_id, entry.auction_id] = entry._replace(slice=0)
+        key = entry.request_id, entry.auction_id
+        if entry.customer_id == ABSENT and key in latest:
+            entry = entry._replace(customer_id=latest[key].customer_id)
+        latest[key] = entry._replace(slice=0)
     return latest
 
 

@@ -26,9 +26,9 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def sample(data_dir):
-    return data_dir / "sf0.1"
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample(request, data_dir):
+    return data_dir / request.param
 
 
 def reported(spark, output, name):
@@ -68,7 +68,8 @@ def test_closing_prices_beat_the_training_mean(spark, sample, tmp_path):
     assert tuple(score) == pytest.approx((len(held_out), error, baseline))
 
 
-def test_forecasts_beat_last_years_mean(spark, sample, tmp_path):
+def test_forecasts_beat_last_years_mean(spark, data_dir, tmp_path):
+    sample = data_dir / "sf0.1"
     forecasts = rows_of(predictions.forecast_state_demand(spark, sample, tmp_path))
     actual, last_year = Counter(), Counter()
     for _, state, month, sales, _ in rows_of(run_sql(sample, REFRESH_CITY_SALES)):
@@ -89,6 +90,12 @@ def test_a_forecast_copes_with_a_short_or_negative_history(spark):
     assert_same_rows(forecasts, [("Flat", FORECAST_START, 90.0), ("Refunds", FORECAST_START, 0.0)])
 
 
+def test_a_state_with_only_ancient_orders_is_forecast_as_zero(spark):
+    history = [("Old", date(1900, 1, 1), 3, 90)]
+    monthly = small_table(spark, history, "state string, month date, orders long, sales long")
+    assert_same_rows(demand.forecast(monthly, FORECAST_START, 1), [("Old", FORECAST_START, 0.0)])
+
+
 def products_by_customer(folder, condition):
     statement = f"""SELECT customer_id, list(DISTINCT product_id)
         FROM bid JOIN auction USING (auction_id) WHERE {condition} GROUP BY ALL"""
