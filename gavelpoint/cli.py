@@ -27,7 +27,7 @@ from gavelpoint.plans import (
 from gavelpoint.session import get_session
 from gavelpoint.sources.output import OutputFolder
 from gavelpoint.sources.schemas import SCHEMAS
-from gavelpoint.sources.tables import InputTables, Tables
+from gavelpoint.sources.tables import Tables
 from gavelpoint.streaming import auctions, boards, traffic
 
 Command = Callable[..., DataFrame]
@@ -88,12 +88,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(command: Command, spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    inputs = InputTables(spark, folder)
-    inputs.verify(*(name for name in SCHEMAS if name in inputs))
+    tables = OutputFolder(spark, options.get("output") or folder, folder)
+    tables.inputs.verify(*(name for name in SCHEMAS if name in tables.inputs))
     if "threshold" in options:
         accepted = _alternatives(inspect.signature(command).parameters["threshold"].annotation)
         if options["threshold"] == STORED:
-            tables = OutputFolder(spark, options.get("output") or folder, folder)
             options["threshold"] = _stored_threshold(tables, as_table=DataFrame in accepted)
         if options["threshold"] is None and types.NoneType not in accepted:
             raise ValueError(f"{command.__name__} needs a threshold")

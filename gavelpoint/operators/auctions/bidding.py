@@ -22,7 +22,7 @@ from gavelpoint.session import checkpoint
 from gavelpoint.sources.tables import Tables
 
 
-def judge_alone(tables: Tables, threshold: Threshold | None) -> DataFrame:
+def decide_alone(tables: Tables, threshold: Threshold | None) -> DataFrame:
     """The outcome of each bid request if it were the only next call."""
     in_force = threshold or DEFAULT_THRESHOLD
     running = with_highest_bid(running_auctions(tables["auction"]), tables["bid"]).select(

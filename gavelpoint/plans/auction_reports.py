@@ -63,7 +63,7 @@ def check_bids(
     spark: SparkSession, folder: str, threshold: Threshold | None = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """What would happen to each bid call if it were the only next one."""
-    return bidding.judge_alone(open_tables(spark, folder), threshold)
+    return bidding.decide_alone(open_tables(spark, folder), threshold)
 
 
 def compare_bid_rules(

@@ -103,7 +103,7 @@ SELECT auction_id, product_id, price AS current_price,
 FROM priced WHERE auction_status = 'Active'"""
 
 CHECK_BIDS = f"""WITH {STATE},
-judged AS (
+decided AS (
     SELECT request_id, list_price, coalesce(bid_amount, price + 0.05) AS amount,
         CASE WHEN list_price IS NULL THEN 'INVALID_PRODUCT'
             WHEN auction_id IS NULL THEN 'NO_ACTIVE_AUCTION'
@@ -117,7 +117,7 @@ judged AS (
 SELECT request_id, outcome, {ERROR_CODE} AS error_code,
     if(outcome = 'ACCEPTED', least(amount, list_price), NULL)::DECIMAL(19, 4) AS stored_amount,
     outcome = 'ACCEPTED' AND amount > list_price AS capped
-FROM judged"""
+FROM decided"""
 
 _TRIAL_RULES = """
 SELECT i::DECIMAL(19, 4) AS increment, m::DECIMAL(10, 4) AS multiplier, c AS close_at_cap

@@ -8,9 +8,8 @@ from gavelpoint.operators.auctions.catalogue import auction_products
 from gavelpoint.operators.auctions.requests import missing_arguments
 from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, Threshold
 from gavelpoint.operators.relational import labelled_union
-from gavelpoint.sources.output import open_tables
+from gavelpoint.sources.output import OutputFolder, open_tables
 from gavelpoint.sources.schemas import RETAIL_TABLES
-from gavelpoint.sources.tables import InputTables
 
 PRIMARY_KEYS = {
     "product": "product_id",
@@ -29,7 +28,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     Raises ``SchemaError``, naming table and column, if one is missing or has the wrong type.
     """
-    tables = InputTables(spark, folder)
+    tables = OutputFolder(spark, folder).inputs
     tables.verify(*RETAIL_TABLES)
     profiles = {name: constraints.column_profile(tables[name]) for name in RETAIL_TABLES}
     return labelled_union("table_name", profiles)

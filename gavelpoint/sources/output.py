@@ -15,7 +15,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,55 +59,63 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A manifest's entry: the folders of a table's rows, and of the upserts made since."""
+
+    schema: dict
+    parts: Sequence[str]
+    partition_by: Sequence[str] = ()
+    upserts: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+
 class OutputFolder:
     """The committed tables of ``folder``, or of a new one inside the shared checkpoint folder.
 
-    A table that has not been written here yet is read from the folder ``base``, and is copied from
-    there when it is first appended to or upserted. The base is never changed. It is remembered with
-    each commit, so an output folder can serve as the input of any report or job.
+    A table that has not been written here yet is read from the input tables in ``base``, and is
+    copied from there when it is first appended to or upserted. The base is never changed. It is
+    remembered with each commit, so an output folder can serve as the input of any report or job.
+    If ``base`` is itself an output folder, a new ``folder`` branches off from its current state.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, base: str | None = None):
         self.spark = spark
         self.folder = files.absolute(spark, str(folder or new_folder(spark, "output")))
-        self._manifest = self._newest_manifest()
         base = base and files.absolute(spark, str(base))
-        self._base = (self._manifest["base"] or base) if base in (None, self.folder) else base
-        if self._base in (None, self.folder):
-            self.inputs = InputTables(spark, self.folder)
-        else:
-            self.inputs = open_tables(spark, self._base)
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._manifest["version"]
+        of_base = base and _newest_manifest(spark, base)
+        manifest = _newest_manifest(spark, self.folder) or of_base or {}
+        # The number of commits so far, and that of the last one that reset the folder.
+        self.version: int = manifest.get("version", 0)
+        self._reset_version: int = manifest.get("reset_version", 0)
+        # What the jobs have recorded with their commits.
+        self.progress: Mapping[str, object] = manifest.get("progress", {})
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self._base = of_base["base"] if of_base else base or manifest.get("base", self.folder)
+        self.inputs = InputTables(spark, self._base)
 
     @property
-    def progress(self) -> Mapping[str, object]:
-        """What the jobs have recorded with their commits."""
-        return self._manifest["progress"]
+    def paths(self) -> dict[str, list[str]]:
+        """The folders that each committed table now needs."""
+        return {name: [*table.parts, *table.upserts] for name, table in self._tables.items()}
 
     @property
-    def paths(self) -> dict[str, list[str]]:
-        """The folders that now make up each committed table."""
-        return {
-            name: [self._path(part) for part in table["parts"] + table["changes"]]
-            for name, table in self._manifest["tables"].items()
-        }
+    def workspace(self) -> str:
+        """A folder for files that belong with the recorded progress; a reset starts a new one."""
+        return f"{self.folder}/work-{self._reset_version}"
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest["tables"] or name in self.inputs
+        return name in self._tables or name in self.inputs
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._manifest["tables"].get(name)
+        table = self._tables.get(name)
         if table is None:
             return self.inputs[name]
-        rows = self._read(table, table["parts"])
-        if not table["changes"]:
+        rows = self._read(table, table.parts)
+        if not table.upserts:
             return rows
-        change_sets = [self._read(table, [part]) for part in table["changes"]]
-        return _upserted(rows, _newest_per_key(change_sets, table["key"]), table["key"])
+        change_sets = [self._read(table, [part]) for part in table.upserts]
+        return _upserted(rows, _newest_per_key(change_sets, table.key), table.key)
 
     def commit(
         self,
@@ -120,70 +128,60 @@ class OutputFolder:
         Raises ``FileExistsError`` if another writer has committed since this one last did.
         """
         version = self.version + 1
-        subfolder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
-        tables = {} if reset else self._manifest["tables"]
-        writes = [
-            partial(self._write, name, change, tables.get(name), f"{subfolder}/{name}")
-            for name, change in changes.items()
-        ]
+        subfolder = f"{self.folder}/{version:08d}-{uuid.uuid4().hex[:8]}"
+        writes = [partial(self._write, name, changes[name], subfolder) for name in changes]
+        written = dict(zip(changes, side_by_side(self.spark, *writes)))
+        tables = written if reset else self._tables | written
         manifest = {
             "version": version,
+            "reset_version": version if reset else self._reset_version,
             "base": self._base,
-            "tables": tables | dict(zip(changes, side_by_side(self.spark, *writes))),
+            "tables": {name: asdict(table) for name, table in tables.items()},
             "progress": {**({} if reset else self.progress), **(progress or {})},
         }
-        path = self._path(f"{COMMITS}/{version:08d}.json")
+        path = f"{self.folder}/{COMMITS}/{version:08d}.json"
         files.create_text(self.spark, path, json.dumps(manifest))
-        self._manifest = manifest
-        logger.info("published %s in %s", ", ".join(changes), self._path(subfolder))
-
-    def _write(self, name: str, change: Change, table: dict | None, part: str) -> dict:
-        """Write one change into ``part`` and return the table's new manifest entry."""
-        rows = change.rows
-        entry = {"parts": [part], "partition_by": [], "changes": [], "key": []}
-        if isinstance(change, Append):
-            entry["partition_by"] = list(change.partition_by)
-            if table:
-                entry = table | {"parts": [*table["parts"], part]}
-            elif name in self.inputs:
-                rows = self.inputs[name].unionByName(rows)
-        elif isinstance(change, Upsert):
-            if table and len(table["changes"]) < MAX_CHANGE_SETS:
-                entry = table | {"changes": [*table["changes"], part], "key": list(change.key)}
-            elif table or name in self.inputs:
-                rows = _upserted(self[name] if table else self.inputs[name], rows, change.key)
-        schema = StructType.fromJson(entry.setdefault("schema", rows.schema.jsonValue()))
+        self.version, self._reset_version = version, manifest["reset_version"]
+        self._tables, self.progress = tables, manifest["progress"]
+        logger.info("published %s in %s", ", ".join(changes), subfolder)
+
+    def _write(self, name: str, change: Change, subfolder: str) -> _Table:
+        """Write one change and return the table's new entry."""
+        rows, table, part = change.rows, self._tables.get(name), f"{subfolder}/{name}"
+        if table and isinstance(change, Append):
+            table = replace(table, parts=[*table.parts, part])
+        elif table and isinstance(change, Upsert) and len(table.upserts) < MAX_CHANGE_SETS:
+            table = replace(table, upserts=[*table.upserts, part], key=change.key)
+        else:
+            if isinstance(change, Append) and name in self:
+                rows = self[name].unionByName(rows)
+            elif isinstance(change, Upsert) and name in self:
+                rows = _upserted(self[name], rows, change.key)
+            partition_by = change.partition_by if isinstance(change, Append) else ()
+            table = _Table(rows.schema.jsonValue(), [part], partition_by)
+        schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"rows for table {name} must be {schema.simpleString()}")
-        rows.write.parquet(self._path(part), partitionBy=entry["partition_by"] or None)
-        return entry
+        rows.write.parquet(part, partitionBy=list(table.partition_by) or None)
+        return table
 
-    def _read(self, table: dict, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
+    def _read(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
-        paths = [self._path(part) for part in parts]
-        if not table["partition_by"]:
-            return reader.parquet(*paths)
+        if not table.partition_by:
+            return reader.parquet(*parts)
         # Spark discovers partition folders below one root at a time.
-        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return rows.select(schema.fieldNames())
-
-    def _newest_manifest(self) -> dict:
-        names = files.names_in(self.spark, self._path(COMMITS))
-        commits = [name for name in names if name.endswith(".json")]
-        if not commits:
-            return {"version": 0, "base": None, "tables": {}, "progress": {}}
-        return json.loads(files.read_text(self.spark, self._path(f"{COMMITS}/{commits[-1]}")))
-
-    def _path(self, part: str) -> str:
-        return f"{self.folder}/{part}"
+        return reduce(DataFrame.unionByName, map(reader.parquet, parts)).select(schema.fieldNames())
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a folder, be it one of plain input tables or the output folder of a job."""
-    if files.exists(spark, f"{folder}/{COMMITS}"):
-        return OutputFolder(spark, folder)
-    return InputTables(spark, folder)
+    return OutputFolder(spark, folder)
+
+
+def _newest_manifest(spark: SparkSession, folder: str) -> dict | None:
+    names = [name for name in files.names_in(spark, f"{folder}/{COMMITS}") if name.endswith("json")]
+    return json.loads(files.read_text(spark, f"{folder}/{COMMITS}/{names[-1]}")) if names else None
 
 
 def _upserted(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -36,7 +36,12 @@ class QuoteStream(StreamJob):
     columns = tuple(BID_COLUMNS)
     arrival = "bid_date"
 
-    def __init__(self, tables: OutputFolder, checkpoint: str | None, threshold: Threshold):
+    def __init__(
+        self,
+        tables: OutputFolder,
+        checkpoint: str | None = None,
+        threshold: Threshold = DEFAULT_THRESHOLD,
+    ):
         super().__init__(tables, checkpoint)
         self.threshold = threshold
 
@@ -82,7 +87,9 @@ class MarketGapStream(StreamJob):
     columns = ("customer_id", "ship_to_address_id", "online_order_flag", "sub_total", "booked_ts")
     arrival = "booked_ts"
 
-    def __init__(self, tables: OutputFolder, checkpoint: str | None, country: str):
+    def __init__(
+        self, tables: OutputFolder, checkpoint: str | None = None, country: str = HOME_COUNTRY
+    ):
         super().__init__(tables, checkpoint)
         self.addresses = places(tables, country)
 

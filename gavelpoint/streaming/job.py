@@ -40,7 +40,7 @@ class StreamJob(ABC):
         self.tables = tables
         self.spark: SparkSession = tables.spark
         self.name = type(self).__name__
-        self._workspace = f"{tables.folder}/streams/{self.name}"
+        self._workspace = f"{tables.workspace}/{self.name}"
         self.checkpoint = files.absolute(self.spark, str(checkpoint or f"{self._workspace}/state"))
         if self.saved.get("checkpoint", self.checkpoint) != self.checkpoint:
             raise ValueError(f"{tables.folder} belongs to checkpoint {self.saved['checkpoint']}")

@@ -11,10 +11,11 @@ from gavelpoint.operators.auctions.desk import ABSENT, NEVER, Entry
 
 deadlines = st.integers(0, 30) | st.just(NEVER)
 amounts = st.integers(0, 40)
+bidders = st.integers(1, 3)
 terms = {"expires": deadlines, "closes_time": deadlines, "closes_id": st.just(NEVER)}
 auctions = st.fixed_dictionaries({"amount": amounts, "highest": amounts | st.just(ABSENT)} | terms)
 calls = st.fixed_dictionaries(
-    {"step": st.just(desk.BID), "amount": amounts | st.just(ABSENT), "customer_id": st.integers(1, 3)}
+    {"step": st.just(desk.BID), "amount": amounts | st.just(ABSENT), "customer_id": bidders}
 ) | st.fixed_dictionaries(
     {"step": st.sampled_from([desk.LIST, desk.RESCHEDULE, desk.CANCEL]), "amount": amounts} | terms
 )

@@ -88,6 +88,19 @@ def test_upserts_write_only_changes_until_enough_have_piled_up(spark, tmp_path,
     assert parts == [1, 2, 3, 1, 2]
 
 
+def test_a_branch_starts_from_its_base_and_then_goes_its_own_way(spark, odd_folder, tmp_path):
+    trunk = OutputFolder(spark, tmp_path / "trunk", odd_folder)
+    trunk.commit({"table": Append(pairs(spark, (1, "shared")))}, {"step": 1})
+    branch = OutputFolder(spark, tmp_path / "a branch", tmp_path / "trunk")
+    branch.commit({"table": Append(pairs(spark, (2, "branch")))})
+    trunk.commit({"table": Append(pairs(spark, (3, "trunk")))}, {"step": 2})
+
+    reopened = OutputFolder(spark, tmp_path / "a branch")
+    assert_same_rows(reopened["table"], [(1, "shared"), (2, "branch")])
+    assert_same_rows(trunk["table"], [(1, "shared"), (3, "trunk")])
+    assert reopened.progress == {"step": 1} and "product" in reopened
+
+
 def test_rows_of_another_shape_are_not_appended(spark, tmp_path):
     folder = OutputFolder(spark, tmp_path)
     folder.commit({"table": Append(pairs(spark, (1, "one")))})

@@ -108,6 +108,29 @@ def test_finished_windows_are_published_before_the_input_ends(feed):
     assert windows == [(1, at(minutes=-30), 1, 0, 7)]
 
 
+def test_a_stream_starts_over_after_a_reset(spark, feed, tmp_path):
+    windows = feed(traffic.stream_bid_activity, call(1, made=0), end_of_input=True)
+    OutputFolder(spark, tmp_path / "out").commit({}, reset=True)
+    assert len(windows) == 2
+    assert feed(traffic.stream_bid_activity, end_of_input=True) == windows
+
+
+def test_a_running_stream_takes_files_as_they_come(spark, odd_tables, odd_folder, tmp_path):
+    bids, source = odd_tables["bid"], tmp_path / "source"
+    write_table(source / "first.parquet", "bid", bids[::2])
+    job = boards.QuoteStream(OutputFolder(spark, tmp_path / "out", odd_folder))
+    query = job.start(source, max_files=1, processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        write_table(source / ".arriving", "bid", bids[1::2])
+        (source / ".arriving").rename(source / "second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(odd_folder, results_sql.QUOTE_BOARD)
+    assert_same_rows(job.tables["quote_board"], rows_of(expected))
+
+
 def test_an_output_folder_refuses_another_checkpoint(feed, tmp_path):
     feed(traffic.stream_bid_activity, call(1, made=0), checkpoint=tmp_path / "one")
     with pytest.raises(ValueError, match="belongs to checkpoint"):
