@@ -167,9 +167,10 @@ def stream_settlements(
     end_of_input: bool = False,
     threshold: Threshold | None = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Run auctions from a stream of listings and bids, starting with none, and announce their ends.
+    """Run auctions from a stream of listings and bids, and announce their ends.
 
-    Returns all endings: sold at the cap, or sold or expired when the time ran out.
+    A new data set starts without auctions, whatever the input tables hold. Returns all endings:
+    sold at the cap, or sold or expired when the time ran out.
     """
     ledger = Ledger(spark, output, folder)
     if not ledger.version:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gavelpoint.session import defaults
+from gavelpoint.session import defaults, is_local
 from gavelpoint.sources import files
 from gavelpoint.sources.batches import DEFAULT_BATCHES, deliver
 from gavelpoint.sources.output import OutputFolder
 from gavelpoint.sources.schemas import SCHEMAS
 
-# A query keeps the settings that it is started with.
+# Settings that a query is started with, and then keeps, unless the session has its own.
 STREAM_SETTINGS = {
     # Each task merges a busy customer's calls into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -62,7 +62,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._publish_once)
         )
-        with defaults(self.spark, STREAM_SETTINGS):
+        settings = dict(STREAM_SETTINGS)
+        if is_local(self.spark):
+            # Each partition saves its own state every batch, and small ones are never merged.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: str, max_files: int | None = None) -> None:
