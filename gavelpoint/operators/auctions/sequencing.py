@@ -31,6 +31,8 @@ from gavelpoint.session import checkpoint
 
 cloudpickle.register_pickle_by_value(desk)
 
+# Each further walk takes this many times more of a product's doubtful slices in full.
+_WIDENING = 8
 _SLICE = ["product_id", "slice"]
 _ORDER = ["time", "request_id", "auction_id"]
 
@@ -52,18 +54,22 @@ def _starting_states(hot: DataFrame, slicing: Slicing, rules: Sequence[BidRules]
 
     A product that breaks the rule of one active auction passes its bids on to the next auction
     when one sells, and a digest cannot tell at which bid. The slices in which that happens are
-    walked again in full, until no further one turns up.
+    walked again in full, until no further one turns up. The earliest come first, because they may
+    use up the auctions that cast doubt on the later ones.
     """
     marked = _mark_digest(hot, slicing, {_increment(each) or 0 for each in rules})
-    in_full: set[int] = set()
+    is_doubt = F.col("step") == desk.BOUGHT_ABOVE_ANOTHER
+    turn = F.dense_rank().over(Window.partitionBy("product_id").orderBy("slice"))
+    in_full, allowance = set(), 1
     while True:
-        digests = _count_omitted(marked.where(F.col("in_digest") | F.col("slice").isin(in_full)))
+        is_in_full = F.col("slice").isin(in_full)
+        digests = _count_omitted(marked.where(F.col("in_digest") | is_in_full))
         states = checkpoint(_walk(digests.repartition("product_id"), desk.chain_slices, rules))
-        unsure = F.col("step") == desk.BOUGHT_ABOVE_ANOTHER
-        further = {row.slice for row in states.where(unsure).select("slice").distinct().collect()}
-        if further <= in_full:
-            return states.where(~unsure).drop("omitted_bids", "outcome")
-        in_full |= further
+        doubtful = states.where(is_doubt & ~is_in_full).select(_SLICE).distinct()
+        earliest = doubtful.withColumn("turn", turn).where(F.col("turn") <= allowance).collect()
+        if not earliest:
+            return states.where(~is_doubt).drop("omitted_bids", "outcome")
+        in_full, allowance = in_full | {row.slice for row in earliest}, allowance * _WIDENING
 
 
 def _mark_digest(hot: DataFrame, slicing: Slicing, increments: set[int]) -> DataFrame:
