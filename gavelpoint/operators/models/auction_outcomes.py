@@ -25,9 +25,8 @@ from gavelpoint.session import checkpoint
 # The overall average counts as this many auctions of every product line.
 PRIOR_AUCTIONS = 20
 RIDGE = 1e-3
-# Opening prices and running times beyond these carry no further information.
-MAX_OPENING_SHARE = 1.5
-MAX_RUNNING_DAYS = 90.0
+# The opening price's share of the list price flattens out smoothly towards this value.
+OPENING_SHARE_SCALE = 2.0
 
 
 @dataclass(frozen=True)
@@ -54,8 +53,9 @@ def listing_facts(auctions: DataFrame, products: DataFrame, cut: datetime) -> Da
             product_line(),
             price.alias("price"),
             F.col("make_flag").cast("double").alias("made_in_house"),
-            _clipped(F.col("initial_bid_price") / price, MAX_OPENING_SHARE).alias("opening_share"),
-            F.log1p(_clipped(days, MAX_RUNNING_DAYS)).alias("log_days"),
+            (F.col("initial_bid_price") / price).alias("opening_share"),
+            F.zeroifnull(F.asinh(days)).alias("log_days"),
+            days.isNull().cast("double").alias("never_expires"),
         )
     )
 
@@ -72,7 +72,8 @@ def sale_probabilities(facts: DataFrame) -> DataFrame:
     scored, probability = facts.where("is_scored"), F.lit(0.5)
     if overall not in (None, 0.0, 1.0):
         line = F.col("line_average")
-        features = _features("opening_share", "log_days", F.log(line / (1 - line)))
+        opening = F.tanh(F.col("opening_share") / OPENING_SHARE_SCALE)
+        features = _features(opening, "log_days", F.log(line / (1 - line)))
         rows = _with_line_average(facts, is_training, "sold", F.lit(1), overall)
         rows = rows.withColumn("features", features)
         learner = LogisticRegression(labelCol="sold", regParam=RIDGE, tol=1e-4)
@@ -98,10 +99,10 @@ def closing_ratios(facts: DataFrame, bids: DataFrame) -> DataFrame:
     from, the prediction is 1. ``ratio`` is the true value, and ``baseline`` the training mean.
     """
     ratio = F.when(has_status(SOLD), F.col("highest_bid") / F.col("price"))
-    room = 1 - F.least("opening_share", F.lit(1.0))
+    room = 1 - _as_share(F.col("opening_share"))
     facts = checkpoint(
         with_highest_bid(facts, bids)
-        .withColumns({"ratio": ratio, "target": _clipped(ratio, 1.0)})
+        .withColumns({"ratio": ratio, "target": _as_share(ratio)})
         .withColumn("rise", F.col("target") - (1 - room))
     )
     is_training = ~F.col("is_scored") & F.col("ratio").isNotNull()
@@ -114,7 +115,7 @@ def closing_ratios(facts: DataFrame, bids: DataFrame) -> DataFrame:
         rows = rows.withColumn("features", features)
         learner = LinearRegression(labelCol="target", regParam=RIDGE, solver="normal")
         scored = learner.fit(rows.where(is_training)).transform(rows.where("is_scored"))
-        prediction = _clipped(F.col("prediction"), 1.0)
+        prediction = _as_share(F.col("prediction"))
     return scored.select(
         "auction_id",
         prediction.alias("predicted_ratio"),
@@ -140,9 +141,9 @@ def _with_line_average(
 
 
 def _features(*specific: Column | str) -> Column:
-    return array_to_vector(F.array(*specific, "made_in_house", F.log("price")))
+    return array_to_vector(F.array(*specific, "never_expires", "made_in_house", F.log("price")))
 
 
-def _clipped(value: Column, highest: float) -> Column:
-    """``value`` held between 0 and ``highest``; null becomes ``highest``."""
-    return F.greatest(F.least(value, F.lit(highest)), F.lit(0.0))
+def _as_share(value: Column) -> Column:
+    """``value`` within the range that a closing price can take, from nothing to the list price."""
+    return F.greatest(F.least(value, F.lit(1.0)), F.lit(0.0))

@@ -2,19 +2,26 @@
 
 Seasons are shared by all states. A state's trend compares its orders in each month with those a
 year before, which cancels the season; a state with few orders borrows the country's trend. Order
-counts are used for both, because they are steadier than amounts.
+counts are used for both, because they are steadier than amounts. Every past month counts, older
+ones for less.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gavelpoint.functions.times import utc_month
+from gavelpoint.operators.markets.sales import ONLINE, order_totals, places, shipped_sales
+from gavelpoint.sources.tables import Tables
+
 # The country's trend counts as this many orders of every state.
-PRIOR_ORDERS = 20
-# A steady trend is assumed to hold for this long; older months carry no weight.
-HISTORY_MONTHS = 36
+PRIOR_ORDERS = 80
+# A month counts half as much as the one this many months after it.
+HALF_LIFE_MONTHS = 24.0
+# Going back in time, a trend fades out over about this many years.
+TREND_YEARS = 10
 
 
 @dataclass(frozen=True)
@@ -25,7 +32,23 @@ class ForecastError:
     baseline_error: float | None
 
 
-def forecast(monthly: DataFrame, start: date, months: int) -> DataFrame:
+def monthly_online_sales(tables: Tables, country: str) -> DataFrame:
+    """The online ``orders`` and ``sales`` of each ``state`` and ``month``."""
+    orders = order_totals(tables["sales_order_header"], utc_month("order_date").alias("month"))
+    return (
+        shipped_sales(tables, places(tables, country), [ONLINE], orders)
+        .groupBy("state", "month")
+        .agg(F.sum("order_count").alias("orders"), F.sum("sub_total").alias("sales"))
+    )
+
+
+def forecast(
+    monthly: DataFrame,
+    start: date,
+    months: int,
+    half_life: float = HALF_LIFE_MONTHS,
+    prior_orders: float = PRIOR_ORDERS,
+) -> DataFrame:
     """``forecast_sales`` for ``months`` months from ``start``, learned only from earlier months.
 
     ``monthly`` has the ``orders`` and ``sales`` of each ``state`` and ``month``. Everything here
@@ -38,31 +61,34 @@ def forecast(monthly: DataFrame, start: date, months: int) -> DataFrame:
     country, state = Window.partitionBy(), Window.partitionBy("state")
     timeline = (
         past.groupBy("state")
-        .agg(F.greatest(F.min(F.min("age")).over(country), F.lit(-HISTORY_MONTHS)).alias("first"))
+        .agg(F.min(F.min("age")).over(country).alias("first"))
         .withColumn("age", F.explode(F.sequence("first", F.lit(months - 1))))
         .join(past, ["state", "age"], "left")
         .fillna(0, ["orders", "sales"])
     )
 
-    def orders_where(condition: Column, scope: Window) -> Column:
-        return F.sum(F.when(condition, orders).otherwise(0)).over(scope)
+    def weighted(value: Column, scope: WindowSpec, later_by: int = 0) -> Column:
+        """The sum over the past months, each weighed as if it lay ``later_by`` months later."""
+        weight = F.when(age + later_by < 0, F.pow(F.lit(2), (age + later_by) / half_life))
+        return F.zeroifnull(F.sum(weight * value).over(scope))
 
-    # The months that have one a year before them, and those that have one a year after.
-    later, earlier = age >= F.col("first") + 12, age < -12
-    common = (orders_where(later, country) + 1) / (orders_where(earlier, country) + 1)
-    own = (orders_where(later, state) + PRIOR_ORDERS * common) / (
-        orders_where(earlier, state) + PRIOR_ORDERS
-    )
-    untrended = F.when(age < 0, orders / F.pow("common_growth", age / 12))
-    season = F.coalesce(
-        F.avg(untrended).over(Window.partitionBy(F.pmod(age, F.lit(12)))),
-        F.avg(untrended).over(country),
-    )
-    past_shape = F.sum(F.when(age < 0, F.col("shape"))).over(state)
-    level = F.try_divide(F.sum("sales").over(state), past_shape)
+    def growth(scope: WindowSpec, prior: float, expected: Column | int) -> Column:
+        has_year_before = age >= F.col("first") + 12
+        later = weighted(F.when(has_year_before, orders), scope)
+        return (later + prior * expected) / (weighted(orders, scope, later_by=12) + prior)
+
+    def mean(value: Column, scope: WindowSpec) -> Column:
+        return F.try_divide(weighted(value, scope), weighted(F.lit(1), scope))
+
+    years = TREND_YEARS * F.tanh(age / (12 * TREND_YEARS))
+    untrended = orders / F.pow("common_growth", years)
+    same_season = Window.partitionBy(F.pmod(age, F.lit(12)))
+    season = F.coalesce(mean(untrended, same_season), mean(untrended, country))
+    level = F.try_divide(weighted(F.col("sales"), state), weighted(F.col("shape"), state))
     return (
-        timeline.withColumns({"common_growth": common, "growth": own})
-        .withColumn("shape", season * F.pow("growth", age / 12))
+        timeline.withColumn("common_growth", growth(country, 1, 1))
+        .withColumn("growth", growth(state, prior_orders, F.col("common_growth")))
+        .withColumn("shape", season * F.pow("growth", years))
         .withColumn("forecast_sales", F.greatest(level * F.col("shape"), F.lit(0.0)))
         .where(age >= 0)
         .select("state", F.add_months(F.lit(start), age).alias("forecast_month"), "forecast_sales")

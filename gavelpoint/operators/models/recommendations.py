@@ -15,8 +15,8 @@ from gavelpoint.operators.ordered import with_earlier_count
 from gavelpoint.operators.relational import join_summary, union_all
 from gavelpoint.session import checkpoint
 
-# How many steps apart two products may be in a customer's history to count as related.
-CONTEXT = 2
+# How many steps apart two products may be in a customer's history to count as related, by default.
+CONTEXT = 4
 # Similarities, which lie between 0 and 1, are kept as whole multiples of one in this many.
 SCORE_SCALE = 10**9
 # Lists of related products are fetched in tiers of doubling length, the first this long.
@@ -33,10 +33,15 @@ class Hits:
 
 
 class Recommender:
-    """Learns from ``bids``, which have a ``customer_id``, a ``product_id`` and a ``bid_date``."""
+    """Learns from ``bids``, which have a ``customer_id``, a ``product_id`` and a ``bid_date``.
 
-    def __init__(self, bids: DataFrame, suggestions: int):
-        self._suggestions = suggestions
+    A product is related to the next ``context`` in a customer's history; the pairs grow with it.
+    """
+
+    def __init__(self, bids: DataFrame, suggestions: int, context: int = CONTEXT):
+        if context < 1:
+            raise ValueError(f"context must be at least 1, not {context}")
+        self._suggestions, self._context = suggestions, context
         pairs = checkpoint(
             bids.groupBy("customer_id", "product_id").agg(F.min("bid_date").alias("since"))
         )
@@ -61,7 +66,7 @@ class Recommender:
     def _related_products(self) -> DataFrame:
         """Each ``seed`` product's related products, numbered by falling cosine similarity."""
         item = F.struct("product_id", "bidders")
-        steps_ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT))
+        steps_ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + self._context))
         earlier = self._history.select("customer_id", steps_ahead.alias("place"), item.alias("one"))
         later = self._history.select("customer_id", "place", item.alias("other"))
         weight = SCORE_SCALE / F.sqrt(F.col("one.bidders").cast("double") * F.col("other.bidders"))

@@ -12,16 +12,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.times import instant, utc_month
-from gavelpoint.operators.markets.sales import (
-    HOME_COUNTRY,
-    ONLINE,
-    order_totals,
-    places,
-    shipped_sales,
-)
+from gavelpoint.functions.times import instant
+from gavelpoint.operators.markets.sales import HOME_COUNTRY
 from gavelpoint.operators.models import auction_outcomes, demand
-from gavelpoint.operators.models.recommendations import Recommender, count_hits
+from gavelpoint.operators.models.recommendations import CONTEXT, Recommender, count_hits
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.output import OutputFolder, Replace
 
@@ -62,16 +56,15 @@ def forecast_state_demand(
     country: str = HOME_COUNTRY,
     start: date = FORECAST_START,
     months: int = 6,
+    half_life_months: float = demand.HALF_LIFE_MONTHS,
 ) -> DataFrame:
-    """Monthly online sales per state from ``start`` on, learned from earlier months."""
+    """Monthly online sales per state from ``start`` on, learned from all earlier months.
+
+    A month's weight halves with every ``half_life_months`` of its age.
+    """
     tables, start = OutputFolder(spark, output, folder), start.replace(day=1)
-    orders = order_totals(tables["sales_order_header"], utc_month("order_date").alias("month"))
-    monthly = checkpoint(
-        shipped_sales(tables, places(tables, country), [ONLINE], orders)
-        .groupBy("state", "month")
-        .agg(F.sum("order_count").alias("orders"), F.sum("sub_total").alias("sales"))
-    )
-    forecasts = checkpoint(demand.forecast(monthly, start, months))
+    monthly = checkpoint(demand.monthly_online_sales(tables, country))
+    forecasts = checkpoint(demand.forecast(monthly, start, months, half_life_months))
     score = asdict(demand.forecast_error(forecasts, monthly, start))
     return _publish(tables, "demand_forecast", forecasts, score)
 
@@ -82,12 +75,16 @@ def recommend_products(
     output: str | None = None,
     cut: datetime = BID_CUT,
     suggestions: int = 10,
+    context: int = CONTEXT,
 ) -> DataFrame:
-    """Each bidder's best products that they have not bid on, learned from bids before ``cut``."""
+    """Each bidder's best products that they have not bid on, learned from bids before ``cut``.
+
+    Products count as related if a customer turns to them at most ``context`` steps apart.
+    """
     tables = OutputFolder(spark, output, folder)
     bids = tables["bid"].join(tables["auction"].select("auction_id", "product_id"), "auction_id")
     is_training = F.col("bid_date") < instant(cut)
-    recommender = Recommender(bids.where(is_training), suggestions)
+    recommender = Recommender(bids.where(is_training), suggestions, context)
     personal = checkpoint(recommender.personal())
     score = asdict(count_hits(personal, recommender.most_popular(), bids.where(~is_training)))
     return _publish(tables, "suggestion", personal, score)

@@ -90,10 +90,21 @@ def test_a_forecast_copes_with_a_short_or_negative_history(spark):
     assert_same_rows(forecasts, [("Flat", FORECAST_START, 90.0), ("Refunds", FORECAST_START, 0.0)])
 
 
-def test_a_state_with_only_ancient_orders_is_forecast_as_zero(spark):
-    history = [("Old", date(1900, 1, 1), 3, 90)]
+def test_a_sale_five_years_ago_counts_but_less_than_a_recent_one(spark):
+    def forecast_with_windfall(year):
+        months = [date(y, m, 1) for y in range(2019, 2025) for m in range(1, 13)]
+        history = [("Old", month, 3, 5000 if month == date(year, 7, 1) else 90) for month in months]
+        monthly = small_table(spark, history, "state string, month date, orders long, sales long")
+        return demand.forecast(monthly, FORECAST_START, 1).first().forecast_sales
+
+    steady, old, recent = map(forecast_with_windfall, (1, 2019, 2023))
+    assert steady == pytest.approx(90) and steady + 1 < old < recent
+
+
+def test_an_order_dated_in_the_year_one_leaves_the_forecast_finite(spark):
+    history = [("Old", date(1, 1, 1), 3, 90), ("Fading", date(2022, 7, 1), 10**6, 90)]
     monthly = small_table(spark, history, "state string, month date, orders long, sales long")
-    assert_same_rows(demand.forecast(monthly, FORECAST_START, 1), [("Old", FORECAST_START, 0.0)])
+    assert all(0 <= row[2] < 90 for row in rows_of(demand.forecast(monthly, FORECAST_START, 12)))
 
 
 def products_by_customer(folder, condition):
