@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -70,14 +71,16 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gavelpoint-")
+        temporary = tempfile.TemporaryDirectory(prefix="gavelpoint-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
