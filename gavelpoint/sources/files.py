@@ -1,8 +1,18 @@
 """Small control files on whichever file system a path names."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class Version(NamedTuple):
+    """A file as it is now."""
+
+    modified: int
+    length: int
+    path: str
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +41,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def oldest_and_newest(spark: SparkSession, pattern: str) -> set[Version]:
+    """The first and the last written data file that a path or pattern covers, if there are any."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    if not matches:
+        return set()
+    if len(matches) == 1 and (only := matches[0]).isFile():
+        return {Version(only.getModificationTime(), only.getLen(), only.getPath().toString())}
+    version = F.struct(F.unix_millis("modificationTime"), "length", "path")
+    listing = spark.read.format("binaryFile").load(pattern)
+    return {Version(*end) for end in listing.agg(F.min(version), F.max(version)).first() if end}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -73,8 +73,8 @@ class _Table:
 class OutputFolder:
     """The committed tables of ``folder``, or of a new one inside the shared checkpoint folder.
 
-    A table that has not been written here yet is read from the input tables in ``base``, and is
-    copied from there when it is first appended to or upserted. The base is never changed. It is
+    A table that has not been written here yet is read from the input tables in ``base``, and
+    appends and upserts build on it where it lies. The base is never copied or changed. It is
     remembered with each commit, so an output folder can serve as the input of any report or job.
     If ``base`` is itself an output folder, a new ``folder`` branches off from its current state.
     """
@@ -148,14 +148,14 @@ class OutputFolder:
     def _write(self, name: str, change: Change, subfolder: str) -> _Table:
         """Write one change and return the table's new entry."""
         rows, table, part = change.rows, self._tables.get(name), f"{subfolder}/{name}"
+        if not table and not isinstance(change, Replace) and name in self.inputs:
+            table = _Table(self.inputs[name].schema.jsonValue(), [self.inputs.path(name)])
         if table and isinstance(change, Append):
             table = replace(table, parts=[*table.parts, part])
         elif table and isinstance(change, Upsert) and len(table.upserts) < MAX_CHANGE_SETS:
             table = replace(table, upserts=[*table.upserts, part], key=change.key)
         else:
-            if isinstance(change, Append) and name in self:
-                rows = self[name].unionByName(rows)
-            elif isinstance(change, Upsert) and name in self:
+            if table and isinstance(change, Upsert):
                 rows = _upserted(self[name], rows, change.key)
             partition_by = change.partition_by if isinstance(change, Append) else ()
             table = _Table(rows.schema.jsonValue(), [part], partition_by)
@@ -168,10 +168,10 @@ class OutputFolder:
     def _read(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
-        if not table.partition_by:
-            return reader.parquet(*parts)
-        # Spark discovers partition folders below one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.parquet, parts)).select(schema.fieldNames())
+        # Spark discovers partition folders below one root at a time, and a base may have some.
+        roots = [[part] for part in parts] if table.partition_by else [parts[:1], parts[1:]]
+        frames = (reader.parquet(*group).select(schema.fieldNames()) for group in roots if group)
+        return reduce(DataFrame.union, frames)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` each."""
 
-from functools import partial
+from collections.abc import Iterable
+from functools import lru_cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,31 @@ class Tables(Protocol):
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The Parquet data at ``path``, with the declared schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+    """The Parquet data at ``path``, verified against the declared schema of table ``name``."""
+    if not verify_schema(spark, name, str(path)):
+        raise SchemaError(f"table {name} is missing: no file lies at {path}")
+    return _scan(spark, name, str(path))
+
+
+def verify_schema(
+    spark: SparkSession, name: str, path: str, columns: Iterable[str] | None = None
+) -> bool:
+    """Raise ``SchemaError`` unless the oldest and the newest file at ``path`` fit table ``name``.
+
+    Reading alone would not tell: Spark fills a column that a file lacks with nulls. Only
+    ``columns`` are looked at, if given. Returns whether there is any file.
+    """
+    versions = files.oldest_and_newest(spark, path)
+    for stored in (_stored_types(spark, version) for version in versions):
+        for column in columns or SCHEMAS[name].fieldNames():
+            declared = SCHEMAS[name][column].dataType.simpleString()
+            if column not in stored:
+                raise SchemaError(f"table {name} lacks column {column} at {path}")
+            if stored[column] != declared:
+                raise SchemaError(
+                    f"table {name} has column {column} as {stored[column]}, not {declared}"
+                )
+    return bool(versions)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -35,38 +59,38 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class InputTables:
-    """The tables of one folder, read with their declared schemas."""
+    """The tables of one folder, each verified when it is first read."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
+        self._verified: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, self._path(name))
+        if name in self._verified:
+            return _scan(self.spark, name, self.path(name))
+        rows = read_table(self.spark, name, self.path(name))
+        self._verified.add(name)
+        return rows
 
     def __contains__(self, name: str) -> bool:
-        return name in SCHEMAS and files.exists(self.spark, self._path(name))
+        return name in SCHEMAS and files.exists(self.spark, self.path(name))
 
     def verify(self, *names: str) -> None:
-        """Raise ``SchemaError`` unless these tables have all declared columns in their types.
-
-        Reading alone would not tell: Spark fills a column that the files lack with nulls.
-        """
-        side_by_side(self.spark, *(partial(self._verify, name) for name in names))
-
-    def _verify(self, name: str) -> None:
-        if name not in self:
-            raise SchemaError(f"table {name} is missing: nothing lies at {self._path(name)}")
-        stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
-        for column in SCHEMAS[name]:
-            declared = column.dataType.simpleString()
-            if column.name not in stored:
-                raise SchemaError(f"table {name} lacks column {column.name}")
-            if stored[column.name] != declared:
-                raise SchemaError(
-                    f"table {name} has column {column.name} as {stored[column.name]}, "
-                    f"not {declared}"
-                )
+        """Raise ``SchemaError`` unless these tables have all declared columns in their types."""
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in names))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self._folder}/{name}.parquet"
+
+
+def _scan(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The declared columns only, although partition folders may add others."""
+    rows, declared = spark.read.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name].fieldNames()
+    return rows if rows.columns == declared else rows.select(declared)
+
+
+@lru_cache(maxsize=256)
+def _stored_types(spark: SparkSession, version: files.Version) -> dict[str, str]:
+    return dict(spark.read.parquet(version.path).dtypes)
