@@ -19,7 +19,7 @@ from gavelpoint.sources.tables import Tables
 class SitingPolicy:
     """When a city is far enough from resellers, and when a state is a strong market.
 
-    The tables have no roads, so a drive is taken as ``detour`` times the great-circle distance.
+    A city's centre lies on no road, so a drive is ``detour`` times the great-circle distance.
     """
 
     min_drive_minutes: float = 60.0

@@ -18,6 +18,7 @@ from gavelpoint.operators.markets.sales import (
     registered_sales,
     shipped_sales,
 )
+from gavelpoint.operators.markets.trade_areas import trade_areas
 from gavelpoint.sources.output import open_tables
 
 # Default distances in km: how far customers travel to a new store, how near a reseller must be to
@@ -25,6 +26,8 @@ from gavelpoint.sources.output import open_tables
 STORE_REACH_KM = 50.0
 SERVICE_KM = 25.0
 HUB_HOP_KM = 10.0
+# A customer belongs to no reseller's trade area if the drive takes this long.
+TRADE_AREA_SECONDS = 3600
 
 
 def nearest_reseller(spark: SparkSession, folder: str, country: str = HOME_COUNTRY) -> DataFrame:
@@ -78,6 +81,17 @@ def reseller_hubs(spark: SparkSession, folder: str, radius_km: float = HUB_HOP_K
     return reach.hubs(reach.store_points(open_tables(spark, folder)), radius_km)
 
 
+def reseller_trade_areas(
+    spark: SparkSession, folder: str, limit_seconds: int = TRADE_AREA_SECONDS
+) -> DataFrame:
+    """The online demand that is nearest to each reseller by driving time, beside its own sales.
+
+    It shows which resellers a new store would compete with, and for how much. An order counts for
+    the store that it reaches soonest in under ``limit_seconds``, the lowest id on a tie.
+    """
+    return trade_areas(open_tables(spark, folder), limit_seconds)
+
+
 def choose_store_sites(
     spark: SparkSession,
     folder: str,

@@ -74,3 +74,30 @@ hub AS (
     FROM member JOIN store_link USING (address_id) GROUP BY ALL
 )
 SELECT * FROM member JOIN hub USING (hub_id)"""
+
+RESELLER_TRADE_AREAS = f"""WITH RECURSIVE {MAP},
+road AS (
+    SELECT from_junction_id AS here, to_junction_id AS there, drive_seconds FROM road_segment
+    UNION ALL
+    SELECT to_junction_id, from_junction_id, drive_seconds FROM road_segment WHERE NOT one_way
+),
+drive(junction_id, best) USING KEY (junction_id) AS (
+    SELECT junction_id, [0, min(store_id)]
+    FROM store_link JOIN address_junction USING (address_id) GROUP BY junction_id
+    UNION ALL
+    SELECT here, min([d.best[1] + drive_seconds, d.best[2]])
+    FROM drive d JOIN road ON there = d.junction_id AND drive_seconds > 0
+    LEFT JOIN recurring.drive known ON known.junction_id = here
+    WHERE [d.best[1] + drive_seconds, d.best[2]] < coalesce(known.best, [3600])
+    GROUP BY here
+),
+assigned AS (
+    SELECT best[2] AS store_id, count(*) AS orders, sum(sub_total) AS sales, max(best[1]) AS longest
+    FROM online_order JOIN address_junction ON address_id = ship_to_address_id
+    JOIN drive USING (junction_id) GROUP BY ALL
+),
+own AS (SELECT entity_id AS store_id, sum(sub_total) AS sales FROM reseller_order GROUP BY ALL)
+SELECT store_id, coalesce(orders, 0) AS online_orders, coalesce(assigned.sales, 0) AS online_sales,
+    longest AS longest_drive_seconds, coalesce(own.sales, 0) AS reseller_sales
+FROM (SELECT business_entity_id AS store_id FROM sales_store)
+LEFT JOIN assigned USING (store_id) LEFT JOIN own USING (store_id)"""

@@ -99,6 +99,15 @@ SCHEMAS = {
         territory_id=ID,
     ),
     "sales_territory": _columns(territory_id=ID, territory_name=TEXT, country_region_code=TEXT),
+    "road_segment": _columns(
+        segment_id=ID,
+        from_junction_id=ID,
+        to_junction_id=ID,
+        one_way=FLAG,
+        length_m=LongType(),
+        drive_seconds=LongType(),
+    ),
+    "address_junction": _columns(address_id=ID, junction_id=ID),
 }
 
 # What the auction jobs record about each call. The last four columns hold what it stored.

@@ -245,4 +245,21 @@ def retail_tables(seed: int) -> dict[str, list[dict]]:
             for customer in CUSTOMERS
         ],
         "sales_order_header": orders,
-    }
+    } | _roads(rng)
+
+
+def _roads(rng: random.Random) -> dict[str, list[dict]]:
+    """Roads whose times often tie or add up to exactly an hour, with a hub at junction 0."""
+    segments = [
+        {
+            "segment_id": segment_id,
+            "from_junction_id": rng.choice([0, *[rng.randrange(400)] * 9]),
+            "to_junction_id": rng.randrange(400),
+            "one_way": rng.random() < 0.4,
+            "length_m": 1000,
+            "drive_seconds": rng.choice([None, 1, 599, 600, 600, 1200, 1800, 3600]),
+        }
+        for segment_id in range(600)
+    ]
+    junctions = [{"address_id": n, "junction_id": rng.randrange(410)} for n in range(10, 333)]
+    return {"road_segment": segments, "address_junction": junctions}
