@@ -27,7 +27,7 @@ from gavelpoint.operators.relational import labelled_union
 from gavelpoint.plans.market_reports import DEMAND_STATE, GAP_STATE
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.batches import DEFAULT_BATCHES, consecutive_batches
-from gavelpoint.sources.output import OutputFolder, Replace, Upsert
+from gavelpoint.sources.output import Append, OutputFolder, Replace, Upsert
 
 
 def site_report_final(
@@ -116,18 +116,27 @@ def refresh_city_sales(
     """Add the orders booked since the last run to the monthly totals in ``city_sales``.
 
     An order counts in the month it was placed, however late it is booked. Each batch rewrites only
-    the totals it touches, and is committed with the booking time it reaches. Returns all totals.
+    the totals it touches. It is committed with the booking time it reaches and with the orders of
+    that very instant, since more of those may still land. Returns all totals.
     """
     tables = OutputFolder(spark, output, folder)
     key, month = [*PLACE, "order_month"], utc_month("order_date").alias("order_month")
-    addresses, merged_until = places(tables, country), tables.progress.get("booked_until")
-    orders = tables["sales_order_header"]
-    for batch, until in consecutive_batches(orders, "booked_ts", batches, merged_until):
+    addresses, reached = places(tables, country), tables.progress.get("booked_until")
+    orders, after = tables["sales_order_header"], reached
+    if reached is not None and "last_booked_order" in tables:
+        orders = orders.join(tables["last_booked_order"], "sales_order_id", "left_anti")
+        after = reached - 1
+    for batch, until in consecutive_batches(orders, "booked_ts", batches, after):
         sales = shipped_sales(tables, addresses, orders=order_totals(batch, month))
         totals = channel_totals(sales, *key)
         stored = tables["city_sales"] if "city_sales" in tables else totals.limit(0)
-        changed = Upsert(zero_filled(added_to(stored, totals, key)), key)
-        tables.commit({"city_sales": changed}, {"booked_until": until})
+        is_last = F.col("booked_ts") == F.timestamp_micros(F.lit(until).cast("long"))
+        last = batch.where(is_last).select("sales_order_id")
+        changes = {
+            "city_sales": Upsert(zero_filled(added_to(stored, totals, key)), key),
+            "last_booked_order": Append(last) if until == reached else Replace(last),
+        }
+        tables.commit(changes, {"booked_until": until})
     return tables["city_sales"]
 
 

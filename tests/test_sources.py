@@ -8,12 +8,12 @@ import pytest
 
 from gavelpoint import session
 from gavelpoint.operators.relational import small_table
-from gavelpoint.plans import quality
+from gavelpoint.plans import auction_jobs, market_jobs, quality
 from gavelpoint.sources import output
 from gavelpoint.sources.batches import consecutive_batches, deliver
 from gavelpoint.sources.output import Append, OutputFolder, Replace, Upsert
 from gavelpoint.sources.tables import InputTables, SchemaError
-from tests.support import assert_same_rows, at, rows_of, write_tables
+from tests.support import assert_same_rows, at, rows_of, write_table, write_tables
 
 
 def pairs(spark, *rows):
@@ -37,6 +37,32 @@ def test_loading_names_the_table_and_column_at_fault(spark, tmp_path, columns, m
         quality.load_tables(spark, folder)
 
 
+def test_a_job_stops_on_a_log_that_lacks_a_column(spark, odd_folder, tmp_path):
+    folder, log = write_tables(tmp_path), tmp_path / "auction_request.parquet"
+    assert InputTables(spark, folder)["auction_request"].isEmpty()
+    pq.write_table(pq.read_table(log).rename_columns({"bid_amount": "amount"}), log)
+    for arguments in ({"folder": folder}, {"folder": odd_folder, "requests": log}):
+        with pytest.raises(SchemaError, match="auction_request lacks column bid_amount"):
+            auction_jobs.place_bids(spark, **arguments)
+
+
+def test_appends_build_on_a_base_that_has_partition_folders(spark, odd_tables, tmp_path):
+    write_table(tmp_path / "in/bid.parquet/year=2024/part.parquet", "bid", odd_tables["bid"])
+    folder = OutputFolder(spark, tmp_path / "out", tmp_path / "in")
+    folder.commit({"bid": Append(folder["bid"].limit(1))})
+    assert folder["bid"].count() == len(odd_tables["bid"]) + 1
+
+
+def test_orders_that_land_later_with_the_same_booking_time_are_counted(spark, odd_tables, tmp_path):
+    orders = sorted(odd_tables["sales_order_header"], key=lambda order: order["booked_ts"])
+    times = [order["booked_ts"] for order in orders]
+    busiest = times.index(max(times, key=times.count))
+    for cut in (busiest + 1, busiest + 2, busiest + 3, None, None):
+        folder = write_tables(tmp_path, **odd_tables | {"sales_order_header": orders[:cut]})
+        totals = market_jobs.refresh_city_sales(spark, folder, tmp_path / "out", batches=1)
+    assert_same_rows(totals, rows_of(market_jobs.refresh_city_sales(spark, folder)))
+
+
 def test_loading_names_a_missing_table(spark, tmp_path):
     with pytest.raises(SchemaError, match="table product is missing"):
         quality.load_tables(spark, tmp_path)
