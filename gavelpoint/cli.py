@@ -11,9 +11,9 @@ from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, Threshold
+from gavelpoint.operators.auctions.rules import STORED, Stored, Threshold
 from gavelpoint.plans import (
     auction_jobs,
     auction_reports,
@@ -25,9 +25,6 @@ from gavelpoint.plans import (
     site_selection,
 )
 from gavelpoint.session import get_session
-from gavelpoint.sources.output import OutputFolder
-from gavelpoint.sources.schemas import SCHEMAS
-from gavelpoint.sources.tables import Tables
 from gavelpoint.streaming import auctions, boards, traffic
 
 Command = Callable[..., DataFrame]
@@ -45,13 +42,15 @@ MODULES = (
     boards,
     traffic,
 )
-STORED = "stored"
 OPTION_HELP = {
     "output": "the folder to publish into; a job goes on from what it finds there",
     "requests": "a log of calls other than the table auction_request",
     "source": "the folder into which files arrive; without it, the stored table is fed in",
     "checkpoint": "the stream's checkpoint folder; without it, one inside the output",
     "end_of_input": "no more will arrive, so release all that is waiting",
+    "batches": "into how many consecutive batches a stored table is cut; default: %(default)s",
+    "max_files": "the most files of the source to take into one batch",
+    "products": "the ids of the products to answer for; without it, all",
     "threshold": "INCREMENT,MULTIPLIER or 'none'; without it, the stored one, or else 0.05,1.0",
 }
 
@@ -76,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gavelpoint").setLevel(logging.INFO)
     try:
-        result = _run(command, get_session(), **options)
+        result = command(get_session(), **options)
     except (ValueError, AnalysisException) as error:
         print(f"gavelpoint: {error}", file=sys.stderr)
         return 1
@@ -87,24 +86,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(command: Command, spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    tables = OutputFolder(spark, options.get("output") or folder, folder)
-    tables.inputs.verify(*(name for name in SCHEMAS if name in tables.inputs))
-    if "threshold" in options:
-        accepted = _alternatives(inspect.signature(command).parameters["threshold"].annotation)
-        if options["threshold"] == STORED:
-            options["threshold"] = _stored_threshold(tables, as_table=DataFrame in accepted)
-        if options["threshold"] is None and types.NoneType not in accepted:
-            raise ValueError(f"{command.__name__} needs a threshold")
-    return command(spark, folder, **options)
-
-
-def _stored_threshold(tables: Tables, as_table: bool) -> DataFrame | Threshold | None:
-    if "threshold" not in tables:
-        return DEFAULT_THRESHOLD
-    return tables["threshold"] if as_table else Threshold.from_table(tables["threshold"])
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gavelpoint", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -128,19 +109,25 @@ def _parsing_of(parameter: inspect.Parameter) -> dict[str, object]:
     if kind is bool:
         return {"action": "store_true"}
     if kind is Threshold:
-        return {"type": _threshold, "default": STORED}
-    if kind == Sequence[Decimal]:
-        return {"type": _decimal, "nargs": "+"}
-    return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
+        return {"type": _threshold}
+    if typing.get_origin(kind) is Sequence:
+        return {"type": _reader(*typing.get_args(kind)), "nargs": "+"}
+    return {"type": _reader(kind)}
+
+
+def _reader(kind: type) -> Callable[[str], object]:
+    return {Decimal: _decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}.get(
+        kind, kind
+    )
 
 
 def _alternatives(annotation: object) -> tuple:
     return typing.get_args(annotation) if isinstance(annotation, types.UnionType) else (annotation,)
 
 
-def _threshold(text: str) -> Threshold | str | None:
-    if text in (STORED, "none"):
-        return STORED if text == STORED else None
+def _threshold(text: str) -> Threshold | Stored | None:
+    if text in ("stored", "none"):
+        return STORED if text == "stored" else None
     increment, multiplier = text.split(",")
     return Threshold(_decimal(increment), _decimal(multiplier))
 

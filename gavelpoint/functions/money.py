@@ -12,8 +12,7 @@ MULTIPLIER = DecimalType(10, 4)
 
 TICK = Decimal("0.0001")
 TICKS_PER_UNIT = 10_000
-# The largest amount whose ticks fit in 64 bits with room left to add increments.
-LARGEST_IN_TICKS = Decimal(900_000_000_000_000)
+LARGEST_MONEY = 10 ** (MONEY.precision - MONEY.scale) - TICK
 
 
 def money(amount: Column | Decimal | int | None) -> Column:
@@ -21,6 +20,11 @@ def money(amount: Column | Decimal | int | None) -> Column:
     return F.lit(amount).cast(MONEY)
 
 
+def money_or_null(amount: Column) -> Column:
+    """A computed amount as money; null if it is larger than any money, so nobody could bid it."""
+    return amount.try_cast(MONEY)
+
+
 def or_zero(amount: Column | str) -> Column:
     """A sum of money, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
@@ -29,18 +33,3 @@ def or_zero(amount: Column | str) -> Column:
 def total(amount: str, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``where``, 0 if there is none."""
     return or_zero(F.sum(amount if where is None else F.when(where, F.col(amount))))
-
-
-def to_ticks(amount: Column) -> Column:
-    """Money as a 64-bit count of ten-thousandths, saturating at ``LARGEST_IN_TICKS``."""
-    limit = int(LARGEST_IN_TICKS) * TICKS_PER_UNIT
-    return (
-        F.when(amount > LARGEST_IN_TICKS, limit)
-        .when(amount < -LARGEST_IN_TICKS, -limit)
-        .otherwise((amount * TICKS_PER_UNIT).cast("long"))
-    )
-
-
-def from_ticks(ticks: Column) -> Column:
-    """A count of ten-thousandths as money."""
-    return money(ticks * F.lit(TICK))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import money
+from gavelpoint.functions.money import money_or_null
 from gavelpoint.operators.auctions.catalogue import limits
 from gavelpoint.operators.auctions.lookups import bid_order, current_price, with_highest_bid
 from gavelpoint.operators.auctions.rules import (
@@ -16,8 +16,27 @@ from gavelpoint.operators.auctions.rules import (
     Threshold,
     has_status,
 )
+from gavelpoint.operators.constraints import orphans
 from gavelpoint.operators.ordered import with_earlier_max
-from gavelpoint.operators.relational import label_matches, union_all
+from gavelpoint.operators.relational import label_matches, labelled_union, union_all
+
+
+def broken_references(
+    auctions: DataFrame, bids: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """One row per breach of a ``foreign_key``, with the ``row_id`` and the ``missing_id``."""
+    tables = {"auction": auctions, "bid": bids}
+    foreign_keys = [
+        ("auction", "product_id", products, "product_id"),
+        ("auction", "winning_customer_id", customers, "customer_id"),
+        ("bid", "auction_id", auctions, "auction_id"),
+        ("bid", "customer_id", customers, "customer_id"),
+    ]
+    findings = {
+        f"{name}.{column}": orphans(tables[name], f"{name}_id", column, parents, key)
+        for name, column, parents, key in foreign_keys
+    }
+    return labelled_union("foreign_key", findings)
 
 
 def crowded_products(auctions: DataFrame) -> DataFrame:
@@ -73,7 +92,7 @@ def bid_defects(bids: DataFrame, auctions: DataFrame, threshold: Threshold) -> D
     }
     history = with_earlier_max(bids, "highest_bid", F.col("bid_amount"), "auction_id", bid_order())
     return label_matches(history.join(auctions, "auction_id"), "rule", rules).select(
-        "rule", "bid_id", "auction_id", money(minimum).alias("required_minimum")
+        "rule", "bid_id", "auction_id", money_or_null(minimum).alias("required_minimum")
     )
 
 

@@ -1,11 +1,13 @@
-"""What would happen to bids, without changing anything."""
+"""Judging bids outside the replay: alone, under other rules, or as direct inserts."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import MULTIPLIER, from_ticks, money, or_zero
+from gavelpoint.functions.money import MULTIPLIER, money, or_zero
+from gavelpoint.functions.times import instant
 from gavelpoint.operators.auctions.catalogue import auction_products, limits
 from gavelpoint.operators.auctions.lookups import current_price, running_auctions, with_highest_bid
 from gavelpoint.operators.auctions.replay import open_auctions, stored_under
@@ -17,12 +19,13 @@ from gavelpoint.operators.auctions.rules import (
     error_code,
     is_accepted,
 )
+from gavelpoint.operators.constraints import with_broken_foreign_key
 from gavelpoint.operators.relational import join_summary
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.tables import Tables
 
 
-def decide_alone(tables: Tables, threshold: Threshold | None) -> DataFrame:
+def decide_alone(requests: DataFrame, tables: Tables, threshold: Threshold | None) -> DataFrame:
     """The outcome of each bid request if it were the only next call."""
     in_force = threshold or DEFAULT_THRESHOLD
     running = with_highest_bid(running_auctions(tables["auction"]), tables["bid"]).select(
@@ -40,7 +43,7 @@ def decide_alone(tables: Tables, threshold: Threshold | None) -> DataFrame:
         .when(F.col("is_known").isNull(), "UNKNOWN_CUSTOMER")
         .otherwise("ACCEPTED")
     )
-    offers = calls(tables["auction_request"], "bid", "product_id", "customer_id", "bid_amount")
+    offers = calls(requests, "bid", "product_id", "customer_id", "bid_amount")
     return (
         join_summary(offers, terms, "product_id", "left")
         .join(known, "customer_id", "left")
@@ -55,6 +58,26 @@ def decide_alone(tables: Tables, threshold: Threshold | None) -> DataFrame:
     )
 
 
+def check_inserts(
+    requests: DataFrame, auctions: DataFrame, customers: DataFrame, loaded_at: datetime
+) -> DataFrame:
+    """Each bid call as a row for its product's newest auction, with any ``broken_constraint``.
+
+    A missing amount defaults to 0 and the date to ``loaded_at``. No rule of bidding applies.
+    """
+    newest = auctions.groupBy("product_id").agg(F.max("auction_id").alias("auction_id"))
+    offers = calls(requests, "bid", "product_id", "customer_id", "bid_amount")
+    rows = join_summary(offers, newest, "product_id", "left")
+    broken = (
+        F.when(F.col("auction_id").isNull(), "auction_id_foreign_key")
+        .when(F.col("customer_id").isNull(), "customer_id_not_null")
+        .otherwise(F.col("broken_constraint"))
+    )
+    defaults = {"bid_amount": F.coalesce("bid_amount", money(0)), "bid_date": instant(loaded_at)}
+    checked = with_broken_foreign_key(rows, customer_id=customers)
+    return checked.withColumns(defaults | {"broken_constraint": broken})
+
+
 def compare_rules(tables: Tables, rules: Sequence[BidRules]) -> DataFrame:
     """One row for each of ``rules``: bids accepted, auctions capped and the sum of new top bids."""
     terms = F.array(
@@ -74,7 +97,7 @@ def compare_rules(tables: Tables, rules: Sequence[BidRules]) -> DataFrame:
     effects = (
         stored_under(rules, offers, running, products, tables["sales_customer"])
         .groupBy("rule_set", "product_id", "auction_id")
-        .agg(F.count("*").alias("bids"), from_ticks(F.max("stored_ticks")).alias("top_bid"))
+        .agg(F.count("*").alias("bids"), F.max("amount").alias("top_bid"))
         .join(products, "product_id")
         .groupBy("rule_set")
         .agg(

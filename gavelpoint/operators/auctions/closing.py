@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelpoint.functions.times import instant, nearest_second
-from gavelpoint.operators.auctions.lookups import auctions_of, running_auction_ids, top_bids
+from gavelpoint.operators.auctions.lookups import (
+    auctions_of,
+    bids_on,
+    running_auction_ids,
+    top_bids,
+)
 from gavelpoint.operators.auctions.requests import calls, of_kind, request_order
 from gavelpoint.operators.auctions.rules import (
     ACTIVE,
@@ -24,11 +29,12 @@ from gavelpoint.sources.schemas import AUCTION_COLUMNS
 def settled(auctions: DataFrame, bids: DataFrame, as_of: datetime) -> DataFrame:
     """Close the active auctions that expire by ``as_of``, taken to the nearest second."""
     now = nearest_second(instant(as_of))
-    winners = top_bids(bids.drop("bid_date"))
+    is_due = F.col("expire_date") <= now
+    winners = top_bids(bids_on(bids.drop("bid_date"), auctions.where(has_status(ACTIVE) & is_due)))
     has_bids = F.col("bid_id").isNotNull()
     return _update_active(
         auctions.join(winners, "auction_id", "left"),
-        F.col("expire_date") <= now,
+        is_due,
         {
             "auction_status": F.when(has_bids, SOLD).otherwise(EXPIRED),
             "updated_date": now,

@@ -2,8 +2,8 @@
 
 Whether a bid is accepted depends on the last *accepted* bid, so no window over the requests can
 decide it. Spark prepares, partitions and sorts the entries; this module walks them once, holding
-only the running auctions of the product at hand. Everything here is a 64-bit integer: money in
-ticks, time in microseconds.
+only the running auctions of the product at hand. Time is in microseconds. Money crosses as decimals
+and is walked as Python integers of ticks, which cannot overflow.
 
 The module travels to the executors by value, so it must not import the rest of the package.
 """
@@ -19,9 +19,10 @@ ABSENT = -(2**63)
 NEVER = 2**63 - 1
 
 # What an entry is. CAP and RUNNING entries carry state and sort before a product's calls.
-CAP, RUNNING, LIST, RESCHEDULE, CANCEL, BID = range(6)
-# Reports of an auction that a call has ended. A RUNNING one with a closing time is settled then.
-BOUGHT, BOUGHT_ABOVE_ANOTHER, WITHDRAWN = range(6, 9)
+CAP, RUNNING, LIST, RESCHEDULE, CANCEL, BID, STATUS = range(7)
+# Reports of an auction that a call has ended, and of one as a status call sees it. A RUNNING one
+# with a closing time is settled then.
+BOUGHT, WITHDRAWN, SEEN = range(7, 10)
 
 OUTCOMES = (
     "ACCEPTED",
@@ -36,11 +37,16 @@ OUTCOMES = (
 ACCEPTED = OUTCOMES.index("ACCEPTED")
 
 # A call's outcome, the auction that it acted on and the amount that it stored.
-Result = tuple[int, int, int]
-REFUSED = {name: (code, ABSENT, ABSENT) for code, name in enumerate(OUTCOMES)}
+Result = tuple[int, int, int | None]
+REFUSED = {name: (code, ABSENT, None) for code, name in enumerate(OUTCOMES)}
 # For each set of rules, the increment (None without a threshold) and whether the cap sells.
 RuleSets = Sequence[tuple[int | None, bool]]
 Batches = Iterable[pa.RecordBatch]
+# A place in the order of calls: a time and a request id.
+Place = tuple[int, int]
+
+MONEY_FIELDS = ("amount", "highest")
+_MONEY = pa.decimal128(19, 4)
 
 
 class Entry(NamedTuple):
@@ -52,9 +58,9 @@ class Entry(NamedTuple):
     # The set of rules that a state entry is for; ABSENT for all.
     rule_set: int = ABSENT
     auction_id: int = ABSENT
-    # The cap, an opening price, or what a bid offers (ABSENT: the minimum) and then stores.
-    amount: int = ABSENT
-    highest: int = ABSENT
+    # The cap, an opening price, or what a bid offers (None: the minimum) and then stores.
+    amount: int | None = None
+    highest: int | None = None
     expires: int = NEVER
     # The place in the order of calls at which the auction is settled, unless it ends before.
     closes_time: int = NEVER
@@ -63,29 +69,40 @@ class Entry(NamedTuple):
     customer_id: int = ABSENT
     time: int = ABSENT
     request_id: int = ABSENT
-    # How many bids of the minimum a digest leaves out just before this entry.
-    omitted_bids: int = 0
     outcome: int = ABSENT
 
 
 @dataclass
-class _Auction:
+class Auction:
+    """An auction that has not been seen to end."""
+
     auction_id: int
     opening: int
-    highest: int
+    highest: int | None
     expires: int
-    closes: tuple[int, int]
+    closes: Place
     leader: int = ABSENT
 
+    @classmethod
+    def of(cls, entry: Entry) -> "Auction":
+        """The auction that a RUNNING entry holds, or that a listing opens."""
+        closes = entry.closes_time, entry.closes_id
+        return cls(entry.auction_id, entry.amount, entry.highest, entry.expires, closes)
+
+    def entry(self, product_id: int, slice: int, step: int, rule_set: int) -> Entry:
+        """The auction as a row."""
+        terms = self.auction_id, self.opening, self.highest, self.expires, *self.closes
+        return Entry(product_id, slice, step, rule_set, *terms, self.leader)
+
 
-class _Desk:
+class Desk:
     """Decides calls under one set of rules, for one slice of one product at a time."""
 
     def __init__(self, rule_set: int, increment: int | None, close_at_cap: bool):
         self.rule_set, self.increment, self.close_at_cap = rule_set, increment, close_at_cap
         self.product_id = self.slice = self.cap = None
-        self.running: list[_Auction] = []
-        self.ended: list[Entry] = []
+        self.running: list[Auction] = []
+        self.reports: list[Entry] = []
 
     def start(self, entry: Entry) -> None:
         """Forget all state and turn to the slice of ``entry``."""
@@ -99,20 +116,21 @@ class _Desk:
     def take(self, entry: Entry) -> Result:
         """Apply an entry of any kind."""
         if entry.step == BID:
-            time, request_id, bidder = entry.time, entry.request_id, entry.customer_id
-            if entry.omitted_bids:
-                self.bid(time, request_id, bidder, ABSENT, raises=entry.omitted_bids)
-            return self.bid(time, request_id, bidder, entry.amount)
+            return self.bid(entry.time, entry.request_id, entry.customer_id, entry.amount)
         if entry.step >= LIST:
             self._settle_by((entry.time, entry.request_id))
-            return self._list(entry) if entry.step == LIST else self._amend(entry)
+            if entry.step == LIST:
+                return self._list(entry)
+            if not self.running:
+                return REFUSED["NO_ACTIVE_AUCTION"]
+            return self._look_up(entry) if entry.step == STATUS else self._amend(entry)
         if entry.step == CAP:
             self.cap = entry.amount
         else:
-            self._open(entry)
-        return ABSENT, ABSENT, ABSENT
+            self.running.append(Auction.of(entry))
+        return ABSENT, ABSENT, None
 
-    def bid(self, time: int, request_id: int, bidder: int, offer: int, raises: int = 1) -> Result:
+    def bid(self, time: int, request_id: int, bidder: int, offer: int | None) -> Result:
         """Place a bid on the newest running auction."""
         running = self.running
         if running and running[-1].closes[0] <= time:
@@ -127,20 +145,19 @@ class _Desk:
         if auction.expires <= time:
             return REFUSED["EXPIRED"]
         highest = auction.highest
-        minimum = (auction.opening if highest == ABSENT else highest) + raises * self.increment
-        if offer == ABSENT:
+        minimum = (auction.opening if highest is None else highest) + self.increment
+        if offer is None:
             offer = minimum
         elif offer < minimum:
             return REFUSED["TOO_LOW"]
         if bidder == ABSENT:
             return REFUSED["UNKNOWN_CUSTOMER"]
         stored = offer if offer < self.cap else self.cap
-        if stored > highest:
+        if highest is None or stored > highest:
             auction.highest, auction.leader = stored, bidder
         if stored == self.cap and self.close_at_cap:
-            self._pop()
             auction.closes, auction.leader = (time, request_id), bidder
-            self.ended.append(self._report(auction, BOUGHT_ABOVE_ANOTHER if running else BOUGHT))
+            self.reports.append(self._report(running.pop(), BOUGHT))
         return ACCEPTED, auction.auction_id, stored
 
     def _list(self, entry: Entry) -> Result:
@@ -148,164 +165,100 @@ class _Desk:
             return REFUSED["INVALID_PRODUCT"]
         if self.running:
             return REFUSED["ALREADY_ACTIVE"]
-        self._open(entry)
+        self.running.append(Auction.of(entry))
         return ACCEPTED, entry.auction_id, entry.amount
 
+    def _look_up(self, entry: Entry) -> Result:
+        seen = self._report(self.running[-1], SEEN)
+        self.reports.append(seen._replace(time=entry.time, request_id=entry.request_id))
+        return ACCEPTED, seen.auction_id, None
+
     def _amend(self, entry: Entry) -> Result:
         """Reschedule or cancel every auction that has not been settled by now."""
-        if not self.running:
-            return REFUSED["NO_ACTIVE_AUCTION"]
         now = entry.time, entry.request_id
         auctions, self.running = self.running, []
         for auction in auctions:
             if auction.closes <= now:
-                self.ended.append(self._report(auction, RUNNING))
+                self.reports.append(self._report(auction, RUNNING))
             elif entry.step == CANCEL:
                 auction.closes = now
-                self.ended.append(self._report(auction, WITHDRAWN))
+                self.reports.append(self._report(auction, WITHDRAWN))
             else:
                 auction.expires = entry.expires
                 auction.closes = entry.closes_time, entry.closes_id
                 self.running.append(auction)
-        return ACCEPTED, auctions[-1].auction_id, ABSENT
+        return ACCEPTED, auctions[-1].auction_id, None
 
-    def _settle_by(self, now: tuple[int, int]) -> None:
+    def _settle_by(self, now: Place) -> None:
         while self.running and self.running[-1].closes <= now:
-            self.ended.append(self._report(self._pop(), RUNNING))
-
-    def _pop(self) -> _Auction:
-        return self.running.pop()
-
-    def _open(self, entry: Entry) -> None:
-        closes = entry.closes_time, entry.closes_id
-        self.running.append(
-            _Auction(entry.auction_id, entry.amount, entry.highest, entry.expires, closes)
-        )
-
-    def _report(self, auction: _Auction, step: int) -> Entry:
-        terms = auction.auction_id, auction.opening, auction.highest, auction.expires
-        origin = self.product_id, self.slice, step, self.rule_set
-        return Entry(*origin, *terms, *auction.closes, customer_id=auction.leader)
-
+            self.reports.append(self._report(self.running.pop(), RUNNING))
 
-class _ChainingDesk(_Desk):
-    """Carries a product's state on from slice to slice, and notes what each slice inherits.
-
-    Of a product's running auctions, a slice inherits only those that it can get down to.
-    """
-
-    def __init__(self, rule_set: int, increment: int | None, close_at_cap: bool):
-        super().__init__(rule_set, increment, close_at_cap)
-        self.covered: list[_Auction] = []
-        self.inherited: list[Entry] = []
-
-    def move_to(self, entry: Entry) -> None:
-        """Go on to the slice of ``entry``, of the same product or of another."""
-        if entry.product_id != self.product_id:
-            self.finish()
-            self.start(entry)
-            return
-        self._settle_by((entry.time, entry.request_id))
-        self.covered += self.running
-        self.slice, self.running = entry.slice, []
-        if self.cap is not None:
-            cap = Entry(self.product_id, self.slice, CAP, self.rule_set, amount=self.cap)
-            self.inherited.append(cap)
-        self._uncover(1)
-
-    def finish(self) -> None:
-        """End the product's last slice."""
-        self._settle_by((NEVER, ABSENT))
-        self.covered = []
-
-    def _amend(self, entry: Entry) -> Result:
-        self._uncover(len(self.covered))
-        return super()._amend(entry)
-
-    def _pop(self) -> _Auction:
-        if len(self.running) == 1:
-            self._uncover(1)
-        return super()._pop()
-
-    def _uncover(self, count: int) -> None:
-        uncovered = self.covered[-count:]
-        del self.covered[-count:]
-        self.inherited += [self._report(auction, RUNNING) for auction in uncovered]
-        self.running[:0] = uncovered
+    def _report(self, auction: Auction, step: int) -> Entry:
+        return auction.entry(self.product_id, self.slice, step, self.rule_set)
 
 
 def decide_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
     """Give every call its outcome, and report every auction as its slice leaves it."""
-    desks = [_Desk(number, *rules) for number, rules in enumerate(rule_sets)]
-    for batch in batches:
+    desks = [Desk(number, *rules) for number, rules in enumerate(rule_sets)]
+    for whole_batch in batches:
         for desk in desks:
-            columns = _columns_for(desk, batch)
+            batch = whole_batch.filter(np.isin(whole_batch["rule_set"], [ABSENT, desk.rule_set]))
             # Most rows are further bids in the same slice; only the others become whole entries.
-            is_plain_bid = columns.step == BID
-            for key in (columns.product_id, columns.slice):
+            is_plain_bid = batch["step"].to_numpy() == BID
+            for key in (batch["product_id"].to_numpy(), batch["slice"].to_numpy()):
                 is_plain_bid[1:] &= key[1:] == key[:-1]
             is_plain_bid[:1] = False
-            others = _entries(column[~is_plain_bid] for column in columns)
-            bids = columns.time, columns.request_id, columns.customer_id, columns.amount
-            results: list[int] = []
-            for plain, time, request_id, bidder, offer in _rows([is_plain_bid, *bids]):
+            others = entries_of(batch.filter(~is_plain_bid))
+            bids = map(_values, batch.select(["time", "request_id", "customer_id", "amount"]))
+            results: list[int | None] = []
+            for plain, time, request_id, bidder, offer in zip(is_plain_bid.tolist(), *bids):
                 if plain:
                     results += desk.bid(time, request_id, bidder, offer)
                     continue
                 entry = next(others)
                 if entry.product_id != desk.product_id or entry.slice != desk.slice:
-                    desk.ended += desk.running_entries()
+                    desk.reports += desk.running_entries()
                     desk.start(entry)
                 results += desk.take(entry)
-            yield _decided_calls(columns, results, desk.rule_set)
-            yield _batch_of(desk.ended)
-            desk.ended.clear()
-    yield _batch_of([entry for desk in desks for entry in desk.running_entries()])
-
-
-def chain_slices(batches: Batches, rule_sets: RuleSets) -> Iterator[pa.RecordBatch]:
-    """Report what each later slice of a product inherits, and sales that uncover an auction."""
-    desks = [_ChainingDesk(number, *rules) for number, rules in enumerate(rule_sets)]
-    for batch in batches:
-        for desk in desks:
-            for entry in _entries(_columns_for(desk, batch)):
-                if entry.product_id != desk.product_id or entry.slice != desk.slice:
-                    desk.move_to(entry)
-                desk.take(entry)
-            uncovering = [ended for ended in desk.ended if ended.step == BOUGHT_ABOVE_ANOTHER]
-            yield _batch_of(desk.inherited + uncovering)
-            desk.inherited, desk.ended = [], []
-    for desk in desks:
-        desk.finish()
-        yield _batch_of(desk.inherited)
+            yield _decided_calls(batch, results, desk.rule_set)
+            yield batch_of(desk.reports)
+            desk.reports.clear()
+    yield batch_of([entry for desk in desks for entry in desk.running_entries()])
 
 
-def _columns_for(desk: _Desk, batch: pa.RecordBatch) -> Entry:
-    """The entries that concern ``desk``, as one array per field."""
-    concerns = np.isin(batch["rule_set"].to_numpy(), [ABSENT, desk.rule_set])
-    return Entry(*(column.to_numpy()[concerns] for column in batch.columns))
+def entries_of(batch: pa.RecordBatch) -> Iterator[Entry]:
+    """The rows of a batch that has all fields of ``Entry``."""
+    return map(Entry._make, zip(*map(_values, batch.columns)))
 
 
-def _rows(columns: Iterable[np.ndarray]) -> Iterator[tuple]:
-    return zip(*(column.tolist() for column in columns))
+def batch_of(entries: Sequence[Entry]) -> pa.RecordBatch:
+    """The entries as a batch."""
+    columns = zip(*entries) if entries else [()] * len(Entry._fields)
+    return pa.record_batch(list(map(_column, Entry._fields, columns)), Entry._fields)
 
 
-def _entries(columns: Iterable[np.ndarray]) -> Iterator[Entry]:
-    return map(Entry._make, _rows(columns))
+def _values(column: pa.Array) -> list[int | None]:
+    if column.type != _MONEY:
+        return column.to_numpy().tolist()
+    words = np.frombuffer(column.buffers()[1], np.int64, 2 * len(column), 16 * column.offset)
+    low, carry = words[::2], words[1::2] - (words[::2] >> 63)
+    ticks = low.astype(object)
+    ticks[carry != 0] += carry[carry != 0].astype(object) << 64
+    ticks[column.is_null().to_numpy(zero_copy_only=False)] = None
+    return ticks.tolist()
 
 
-def _batch_of(entries: list[Entry]) -> pa.RecordBatch:
-    table = np.array(list(map(tuple, entries)), np.int64).reshape(-1, len(Entry._fields))
-    return pa.record_batch(list(table.T), Entry._fields)
+def _column(field: str, values: Sequence[int | None]) -> pa.Array:
+    if field not in MONEY_FIELDS:
+        return pa.array(values, pa.int64())
+    packed = [None if n is None else n.to_bytes(16, "little", signed=True) for n in values]
+    return pa.array(packed, pa.binary(16)).view(_MONEY)
 
 
-def _decided_calls(columns: Entry, results: list[int], rule_set: int) -> pa.RecordBatch:
-    outcome, auction_id, amount = np.array(results, np.int64).reshape(-1, 3).T
-    decided = columns._replace(
-        rule_set=np.full_like(outcome, rule_set),
-        outcome=outcome,
-        auction_id=auction_id,
-        amount=amount,
-    )
-    is_call = columns.step >= LIST
-    return pa.record_batch([column[is_call] for column in decided], Entry._fields)
+def _decided_calls(batch: pa.RecordBatch, results: list, rule_set: int) -> pa.RecordBatch:
+    decided = {"rule_set": np.full(len(batch), rule_set)} | {
+        field: _column(field, results[place::3])
+        for place, field in enumerate(("outcome", "auction_id", "amount"))
+    }
+    columns = [decided.get(field, batch[field]) for field in Entry._fields]
+    return pa.record_batch(columns, Entry._fields).filter(batch["step"].to_numpy() >= LIST)

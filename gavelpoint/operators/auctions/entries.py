@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelpoint.functions.arrays import constant_array
-from gavelpoint.functions.money import LARGEST_IN_TICKS, to_ticks
 from gavelpoint.functions.times import MICROS_PER_SECOND
 from gavelpoint.operators.auctions import desk
 from gavelpoint.operators.auctions.requests import of_kind, request_order
@@ -21,10 +20,12 @@ from gavelpoint.operators.relational import union_all
 # Up to this many settle calls are handed to every task; more are merged in by a shuffle.
 MAX_SHARED_SETTLEMENTS = 10_000
 
+_STEPS = dict(list=desk.LIST, reschedule=desk.RESCHEDULE, cancel=desk.CANCEL, status=desk.STATUS)
 
-def product_key() -> Column:
-    """A call's product, with one shared value for the calls that name none."""
-    return F.coalesce("product_id", F.lit(desk.ABSENT))
+
+def order() -> list[Column]:
+    """The order in which entries are walked."""
+    return [F.col("time"), F.col("request_id")]
 
 
 def of_bids(requests: DataFrame, customers: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def of_bids(requests: DataFrame, customers: DataFrame) -> DataFrame:
         .select(
             *_call_fields(),
             F.col("customer_id").alias("bidder"),
-            to_ticks(F.col("bid_amount")).alias("amount"),
+            F.col("bid_amount").alias("amount"),
         )
         .distinct()
         .join(customers.select("customer_id"), F.col("bidder") == F.col("customer_id"), "left")
@@ -44,11 +45,10 @@ def of_bids(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def of_commands(commands: DataFrame) -> DataFrame:
-    """The list, reschedule and cancel calls among ``commands``, which have their final values."""
-    kind = F.col("kind")
-    step = F.when(kind == "list", desk.LIST).when(kind == "cancel", desk.CANCEL)
-    return of_kind(commands, "list", "reschedule", "cancel").select(
-        *_call_fields(), step.otherwise(desk.RESCHEDULE).alias("step"), *_auction_fields()
+    """The calls on one product among ``commands``, which have their final values."""
+    step = F.create_map(*(F.lit(item) for pair in _STEPS.items() for item in pair))[F.col("kind")]
+    return of_kind(commands, *_STEPS).select(
+        *_call_fields(), step.alias("step"), *_auction_fields()
     )
 
 
@@ -57,7 +57,7 @@ def of_auctions(running: DataFrame) -> DataFrame:
     return running.select(
         *_state_fields(desk.RUNNING),
         *_auction_fields(),
-        to_ticks(F.col("highest_bid")).alias("highest"),
+        F.col("highest_bid").alias("highest"),
         F.lit(None).cast("long").alias("closes_time"),
         F.lit(None).cast("long").alias("closes_id"),
     )
@@ -66,10 +66,8 @@ def of_auctions(running: DataFrame) -> DataFrame:
 def of_caps(products: DataFrame, rules: Sequence[BidRules]) -> DataFrame:
     """Each product's cap under each set of rules. A product without one cannot be auctioned."""
     caps = [(each.threshold or DEFAULT_THRESHOLD).cap(F.col("list_price")) for each in rules]
-    too_large = F.raise_error(F.format_string("the cap of product %d is too large", "product_id"))
-    amount = F.when(F.col("cap") >= LARGEST_IN_TICKS, too_large).otherwise(to_ticks(F.col("cap")))
-    numbered = products.select("product_id", F.posexplode(F.array(*caps)).alias("rule_set", "cap"))
-    return numbered.select(*_state_fields(desk.CAP), "rule_set", amount.alias("amount"))
+    each_cap = F.posexplode(F.array(*caps)).alias("rule_set", "amount")
+    return products.select(*_state_fields(desk.CAP), each_cap)
 
 
 def closing_at_expiry(entries: DataFrame, until: int) -> DataFrame:
@@ -121,8 +119,9 @@ def _closing(entries: DataFrame, time: Column, request_id: Column) -> DataFrame:
 
 
 def _call_fields() -> list[Column]:
-    time, request_id = request_order()
-    return [product_key().alias("product_id"), time.alias("time"), request_id]
+    """Calls that name no product share one value in its place."""
+    product, (time, request_id) = F.coalesce("product_id", F.lit(desk.ABSENT)), request_order()
+    return [product.alias("product_id"), time.alias("time"), request_id]
 
 
 def _state_fields(step: int) -> list[Column]:
@@ -134,6 +133,6 @@ def _state_fields(step: int) -> list[Column]:
 def _auction_fields() -> list[Column]:
     return [
         F.col("auction_id"),
-        to_ticks(F.col("initial_bid_price")).alias("amount"),
+        F.col("initial_bid_price").alias("amount"),
         F.unix_micros("expire_date").alias("expires"),
     ]

@@ -54,10 +54,16 @@ def with_defaults(listings: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def decide_listings(listings: DataFrame, products: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Give each listing its ``outcome`` and, if accepted, its auction's id, price and dates."""
+def decide_listings(
+    listings: DataFrame, products: DataFrame, auctions: DataFrame, bids: DataFrame
+) -> DataFrame:
+    """Give each listing its ``outcome`` and, if accepted, its auction's id, price and dates.
+
+    An auction id that only stray ``bids`` name counts as used, so no new auction inherits them.
+    """
     completed = with_defaults(listings, products)
-    admitted = _admit(completed.where("is_eligible"), auctions, request_order())
+    used = auctions.select("auction_id").union(bids.select("auction_id"))
+    admitted = _admit(completed.where("is_eligible"), auctions, used, request_order())
     accepted = F.col("auction_id").isNotNull()
     outcome = (
         F.when(accepted, "ACCEPTED")
@@ -94,7 +100,7 @@ def decide_inserts(
         .when(F.col("is_eligible").isNull(), "product_id_foreign_key")
     )
     checked = completed.join(known, "product_id", "left")
-    admitted = _admit(checked.where(broken.isNull()), auctions, [F.col("request_id")])
+    admitted = _admit(checked.where(broken.isNull()), auctions, auctions, [F.col("request_id")])
     not_admitted = F.when(F.col("auction_id").isNull(), "one_active_auction_per_product")
     return (
         checked.join(admitted, "request_id", "left")
@@ -129,11 +135,13 @@ def _with_omitted(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(omitted)
 
 
-def _admit(candidates: DataFrame, auctions: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """New auction ids for the first candidate of each product that has no active auction."""
+def _admit(
+    candidates: DataFrame, auctions: DataFrame, used: DataFrame, order: Sequence[Column]
+) -> DataFrame:
+    """Ids above the ``used`` ones for the first candidate of each product not on auction."""
     firsts = first_per_key(
         candidates.select("request_id", "request_ts", "product_id"), "product_id", *order
     )
     admitted = checkpoint(firsts.join(running_auction_ids(auctions), "product_id", "left_anti"))
-    numbered = with_ids(admitted, "auction_id", order, after=highest_id(auctions, "auction_id"))
+    numbered = with_ids(admitted, "auction_id", order, after=highest_id(used, "auction_id"))
     return numbered.select("request_id", "auction_id")

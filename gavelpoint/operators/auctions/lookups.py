@@ -1,9 +1,11 @@
 """Questions about the stored auctions and bids."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import money
+from gavelpoint.functions.money import money_or_null
 from gavelpoint.operators.auctions.requests import calls, of_kind
 from gavelpoint.operators.auctions.rules import ACTIVE, Threshold, has_status
 from gavelpoint.operators.intervals import join_within_window
@@ -31,6 +33,21 @@ def running_auction_ids(auctions: DataFrame) -> DataFrame:
     return active.groupBy("product_id").agg(F.max("auction_id").alias("auction_id"))
 
 
+def bids_on(bids: DataFrame, auctions: DataFrame) -> DataFrame:
+    """Only the bids on these auctions, for a ranking that need not sort all of history.
+
+    The id is recomputed so that an aggregate on it gets a shuffle of its own. Otherwise it would
+    rely on the join's partitions, and adaptive execution could not split a busy auction's.
+    """
+    kept = bids.join(auctions.select("auction_id"), "auction_id", "left_semi")
+    return kept.withColumn("auction_id", F.greatest("auction_id", "auction_id"))
+
+
+def of_products(rows: DataFrame, products: Collection[int] | None) -> DataFrame:
+    """The rows of these products, or all rows for ``None``."""
+    return rows if products is None else rows.where(F.col("product_id").isin(list(products)))
+
+
 def top_bids(bids: DataFrame) -> DataFrame:
     """The best bid of each auction."""
     return last_per_key(bids, "auction_id", bid_strength())
@@ -62,7 +79,31 @@ def quotes(auctions: DataFrame, bids: DataFrame, threshold: Threshold) -> DataFr
         "auction_id",
         "product_id",
         current_price().alias("current_price"),
-        money(threshold.next_bid(current_price())).alias("min_next_bid"),
+        money_or_null(threshold.next_bid(current_price())).alias("min_next_bid"),
+    )
+
+
+def threshold_effects(
+    auctions: DataFrame, bids: DataFrame, products: DataFrame, old: Threshold, new: Threshold
+) -> DataFrame:
+    """Every active auction's next minimum and cap under two thresholds, and whether they clash."""
+    old_minimum, new_minimum = (each.next_bid(current_price()) for each in (old, new))
+    old_cap, new_cap = (each.cap(F.col("list_price")) for each in (old, new))
+    effect = (
+        F.when(new_cap.isNull(), "invalid_product")
+        .when(old_minimum > old_cap, "already_over_cap")
+        .when(new_minimum > new_cap, "newly_over_cap")
+        .otherwise("within_cap")
+    )
+    priced = with_highest_bid(auctions.where(has_status(ACTIVE)), bids)
+    return priced.join(products, "product_id", "left").select(
+        "auction_id",
+        current_price().alias("current_price"),
+        money_or_null(old_minimum).alias("old_min_next_bid"),
+        money_or_null(new_minimum).alias("new_min_next_bid"),
+        old_cap.alias("old_max_bid"),
+        new_cap.alias("new_max_bid"),
+        effect.alias("effect"),
     )
 
 

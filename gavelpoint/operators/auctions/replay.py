@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import from_ticks
 from gavelpoint.functions.times import nearest_second
 from gavelpoint.operators.auctions import desk, entries
 from gavelpoint.operators.auctions.listing import LISTING_ARGUMENTS, with_defaults
-from gavelpoint.operators.auctions.lookups import top_bids
+from gavelpoint.operators.auctions.lookups import bids_on, top_bids
 from gavelpoint.operators.auctions.requests import of_kind, request_order
 from gavelpoint.operators.auctions.rules import (
     ACTIVE,
@@ -21,8 +20,14 @@ from gavelpoint.operators.auctions.rules import (
     has_status,
 )
 from gavelpoint.operators.auctions.sequencing import decide_in_order
-from gavelpoint.operators.ordered import Slicing, plan_slices, with_earlier_count, with_ids
-from gavelpoint.operators.relational import union_all
+from gavelpoint.operators.ordered import (
+    Slicing,
+    plan_slices,
+    with_earlier_count,
+    with_earlier_max,
+    with_ids,
+)
+from gavelpoint.operators.relational import join_summary, union_all
 from gavelpoint.session import checkpoint, side_by_side
 from gavelpoint.sources.schemas import AUCTION_COLUMNS
 
@@ -74,12 +79,12 @@ class Replay:
 
 def open_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """The active auctions with their highest bid and its bidder."""
-    leads = top_bids(bids.drop("bid_date")).withColumnsRenamed(
+    active = auctions.where(has_status(ACTIVE))
+    leads = top_bids(bids_on(bids.drop("bid_date"), active)).withColumnsRenamed(
         {"bid_amount": "highest_bid", "customer_id": "leader_id"}
     )
     return (
-        auctions.where(has_status(ACTIVE))
-        .join(leads, "auction_id", "left")
+        active.join(leads, "auction_id", "left")
         .withColumn("listing_request_id", F.lit(None).cast("long"))
         .select(_BOOK_COLUMNS)
     )
@@ -101,22 +106,14 @@ def replay(
 
     Ids rise in the order of the calls. A rejected listing uses one up; a rejected bid does not.
     """
-    requests = of_kind(requests, *kinds)
-    by_product, by_time = plan_slices(requests, [entries.product_key(), None], request_order())
-    auctions, lifecycle, outcomes = book.open_auctions, entries.of_auctions(book.open_auctions), []
-    if set(kinds) != {"bid"}:
-        commands = checkpoint(_lifecycle_calls(requests, products, book.last_auction_id, by_time))
+    decided, commands, by_time = _walk(
+        requests, kinds, book, products, customers, rules, expire_until
+    )
+    auctions, outcomes = book.open_auctions, []
+    if commands is not None:
         auctions = union_all([auctions, _proposed_auctions(of_kind(commands, "list"))])
-        lifecycle = union_all([lifecycle, entries.of_commands(commands)])
-        if "settle" in kinds:
-            settlements = of_kind(commands, "settle").select("request_id", "kind", "request_ts")
-            lifecycle = entries.closing_at_settlement(lifecycle, settlements)
-            outcomes.append(settlements.withColumn("outcome", F.lit("ACCEPTED")))
-    if expire_until is not None:
-        lifecycle = entries.closing_at_expiry(lifecycle, expire_until)
-
-    parts = [entries.of_bids(requests, customers), entries.of_caps(products, [rules]), lifecycle]
-    decided = checkpoint(decide_in_order(parts, by_product, [rules]))
+        settlements = of_kind(commands, "settle").select("request_id", "kind", "request_ts")
+        outcomes.append(settlements.withColumn("outcome", F.lit("ACCEPTED")))
     after = _auctions_after(auctions, decided)
     return Replay(
         outcomes=union_all([_outcomes(decided), *outcomes]),
@@ -139,31 +136,88 @@ def stored_under(
 ) -> DataFrame:
     """The bids that each of ``rules`` would store, numbered by ``rule_set``, from one shuffle."""
     state = [entries.of_caps(products, rules), entries.of_auctions(running)]
-    (slicing,) = plan_slices(requests, [entries.product_key()], request_order())
-    decided = decide_in_order([entries.of_bids(requests, customers), *state], slicing, rules)
-    return decided.where(_stores_bid()).select(
-        "rule_set", "product_id", "auction_id", F.col("amount").alias("stored_ticks")
-    )
+    bids = checkpoint(entries.of_bids(requests, customers))
+    (slicing,) = plan_slices(bids, ["product_id"], entries.order())
+    decided = decide_in_order([bids, *state], slicing, rules)
+    return decided.where(_stores_bid()).select("rule_set", "product_id", "auction_id", "amount")
 
 
-def _lifecycle_calls(
-    requests: DataFrame, products: DataFrame, last_auction_id: int, by_time: Slicing
+def answer_lookups(
+    requests: DataFrame,
+    book: Book,
+    stored_bids: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    rules: BidRules,
 ) -> DataFrame:
+    """For each status call, its product's running auction after all earlier calls, if any."""
+    decided, _, _ = _walk(requests, (*COMMAND_KINDS, "status"), book, products, customers, rules)
+    is_bid, order = _step(desk.BID), entries.order()
+    events = decided.where(_stores_bid() | _step(desk.SEEN))
+    (slicing,) = plan_slices(events, ["auction_id"], order)
+    events = with_earlier_count(events, "new_bids", is_bid, "auction_id", order, slicing)
+    bid_time = F.when(is_bid, F.timestamp_micros("time"))
+    events = with_earlier_max(events, "new_date", bid_time, "auction_id", order, slicing)
+    before = bids_on(stored_bids, book.open_auctions).groupBy("auction_id")
+    before = before.agg(F.count("*").alias("old_bids"), F.max("bid_date").alias("old_date"))
+    return join_summary(events.where(~is_bid), before, "auction_id", "left").select(
+        "request_id",
+        "product_id",
+        _timestamp("expires").alias("expire_date"),
+        (F.zeroifnull("old_bids") + F.col("new_bids")).alias("bid_count"),
+        F.col("highest").alias("highest_bid"),
+        F.greatest("old_date", "new_date").alias("last_bid_date"),
+    )
+
+
+def _walk(
+    requests: DataFrame,
+    kinds: Collection[str],
+    book: Book,
+    products: DataFrame,
+    customers: DataFrame,
+    rules: BidRules,
+    expire_until: int | None = None,
+) -> tuple[DataFrame, DataFrame | None, Slicing]:
+    """The desk's output, the calls other than bids if ``kinds`` has any, and a slicing by time.
+
+    The log is read once for the bids and once for the rest; all else works on narrow checkpoints.
+    """
+    requests, lifecycle = of_kind(requests, *kinds), entries.of_auctions(book.open_auctions)
+    bids, commands = side_by_side(
+        requests.sparkSession,
+        lambda: checkpoint(entries.of_bids(requests, customers)),
+        lambda: None if set(kinds) == {"bid"} else _commands(requests, products, book),
+    )
+    calls = bids
+    if commands is not None:
+        others = entries.of_commands(commands)
+        calls, lifecycle = union_all([bids, others]), union_all([lifecycle, others])
+    if "settle" in kinds:
+        lifecycle = entries.closing_at_settlement(lifecycle, of_kind(commands, "settle"))
+    if expire_until is not None:
+        lifecycle = entries.closing_at_expiry(lifecycle, expire_until)
+    by_product, by_time = plan_slices(calls, ["product_id", None], entries.order())
+    parts = [bids, entries.of_caps(products, [rules]), lifecycle]
+    return checkpoint(decide_in_order(parts, by_product, [rules])), commands, by_time
+
+
+def _commands(requests: DataFrame, products: DataFrame, book: Book) -> DataFrame:
     """Each call but the bids once; a listing with its defaults and the id that it would open."""
     is_listing = F.col("kind") == "list"
-    commands = (
+    commands = checkpoint(
         requests.where(F.col("kind") != "bid")
         .select("request_id", "kind", "request_ts", *LISTING_ARGUMENTS)
         .distinct()
         .withColumn("asked_expiry", nearest_second("expire_date"))
     )
-    counted = with_earlier_count(commands, "listed", is_listing, None, request_order(), by_time)
+    counted = with_earlier_count(commands, "listed", is_listing, None, request_order())
     final_values = {
-        "auction_id": F.when(is_listing, F.col("listed") + (last_auction_id + 1)),
+        "auction_id": F.when(is_listing, F.col("listed") + (book.last_auction_id + 1)),
         "expire_date": F.when(is_listing, F.col("expire_date")).otherwise(F.col("asked_expiry")),
     }
     completed = with_defaults(counted, products).withColumns(final_values)
-    return completed.drop("asked_expiry", "listed", "is_eligible")
+    return checkpoint(completed.drop("asked_expiry", "listed", "is_eligible"))
 
 
 def _proposed_auctions(listings: DataFrame) -> DataFrame:
@@ -182,7 +236,7 @@ def _outcomes(decided: DataFrame) -> DataFrame:
         .when(_step(desk.CANCEL), "cancel")
         .otherwise("bid")
     )
-    amount = from_ticks(F.col("amount"))
+    amount = F.col("amount")
     return decided.where(_is_given("outcome")).select(
         "request_id",
         kind.alias("kind"),
@@ -197,12 +251,12 @@ def _outcomes(decided: DataFrame) -> DataFrame:
 
 
 def _new_bids(decided: DataFrame, last_bid_id: int, by_time: Slicing) -> DataFrame:
-    order = [F.col("time"), F.col("request_id")]
+    order = entries.order()
     return with_ids(decided.where(_stores_bid()), "bid_id", order, last_bid_id, by_time).select(
         "bid_id",
         "auction_id",
         "customer_id",
-        from_ticks(F.col("amount")).alias("bid_amount"),
+        F.col("amount").alias("bid_amount"),
         F.timestamp_micros("time").alias("bid_date"),
     )
 
@@ -234,7 +288,7 @@ def _auctions_after(before: DataFrame, decided: DataFrame) -> DataFrame:
             "auction_status": status,
             "updated_date": F.coalesce(closed, "updated_date"),
             "winning_customer_id": winner,
-            "highest_bid": F.greatest("highest_bid", from_ticks(_unless_absent("highest"))),
+            "highest_bid": F.greatest("highest_bid", "highest"),
             "leader_id": leader,
             "is_changed": ~is_same,
         }

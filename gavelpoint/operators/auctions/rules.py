@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from decimal import Decimal
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import MULTIPLIER, TICK, money
+from gavelpoint.functions.money import LARGEST_MONEY, MULTIPLIER, TICK, money
+from gavelpoint.sources.tables import Tables
 
 ACTIVE = "Active"
 SOLD = "Sold"
@@ -36,32 +38,58 @@ class Threshold:
             if value < 0 or value % TICK:
                 raise ValueError(f"{name} must be at least 0, with at most four decimals: {value}")
 
-    @classmethod
-    def first_two(cls, thresholds: DataFrame) -> list["Threshold"]:
-        """Enough complete rows of a threshold table to tell whether it has none, one or several."""
-        rows = thresholds.select("increment", "maximum_bid_limit").dropna().take(2)
-        return [cls(*row) for row in rows]
-
-    @classmethod
-    def from_table(cls, thresholds: DataFrame) -> "Threshold | None":
-        """The one stored threshold, ``None`` if there is none. Several are an error."""
-        found = cls.first_two(thresholds)
-        if len(found) > 1:
-            raise ValueError("the threshold table has several rows")
-        return found[0] if found else None
-
     def cap(self, list_price: Column) -> Column:
-        """The highest amount that a bid is stored at."""
-        return money(F.lit(self.multiplier).cast(MULTIPLIER) * list_price)
+        """The highest amount that a bid is stored at, which the money type itself also limits."""
+        cap = F.lit(self.multiplier).cast(MULTIPLIER) * list_price
+        return money(F.when(cap > LARGEST_MONEY, LARGEST_MONEY).otherwise(cap))
 
     def next_bid(self, price: Column) -> Column:
         """The smallest bid that beats ``price``; a digit wider than money, so it always fits."""
         return price + money(self.increment)
 
+    def columns(self) -> list[Column]:
+        """The threshold as a row of the threshold table."""
+        multiplier = F.lit(self.multiplier).cast(MULTIPLIER)
+        return [money(self.increment).alias("increment"), multiplier.alias("maximum_bid_limit")]
+
 
 DEFAULT_THRESHOLD = Threshold(increment=Decimal("0.05"), multiplier=Decimal("1.0"))
 
 
+class Stored(Enum):
+    """In place of a threshold: that of the data set, or the default if it has no such table."""
+
+    THRESHOLD = "stored"
+
+
+STORED = Stored.THRESHOLD
+
+
+def thresholds_in_force(tables: Tables, given: Threshold | Stored | None) -> list[Threshold]:
+    """None, one or, if the stored table has several, two thresholds."""
+    if given is not STORED:
+        return [given] if given else []
+    if "threshold" not in tables:
+        return [DEFAULT_THRESHOLD]
+    return [Threshold(*row) for row in tables["threshold"].dropna().take(2)]
+
+
+def threshold_in_force(tables: Tables, given: Threshold | Stored | None) -> Threshold | None:
+    """The one threshold that applies, ``None`` if there is none. Several are an error."""
+    found = thresholds_in_force(tables, given)
+    if len(found) > 1:
+        raise ValueError("the threshold table has several rows")
+    return found[0] if found else None
+
+
+def required_threshold(tables: Tables, given: Threshold | Stored | None) -> Threshold:
+    """The one threshold that applies. None or several are an error."""
+    found = threshold_in_force(tables, given)
+    if found is None:
+        raise ValueError("this needs a threshold, and there is none")
+    return found
+
+
 @dataclass(frozen=True)
 class BidRules:
     """How bids are decided. Without a threshold every bid is rejected.
@@ -79,10 +107,7 @@ def seed_threshold(thresholds: DataFrame) -> DataFrame:
     default_if_empty = (
         thresholds.agg(F.count("*").alias("rows"))
         .where(F.col("rows") == 0)
-        .select(
-            money(DEFAULT_THRESHOLD.increment).alias("increment"),
-            F.lit(DEFAULT_THRESHOLD.multiplier).cast(MULTIPLIER).alias("maximum_bid_limit"),
-        )
+        .select(DEFAULT_THRESHOLD.columns())
     )
     return thresholds.unionByName(default_if_empty)
 

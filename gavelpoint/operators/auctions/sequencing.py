@@ -3,150 +3,113 @@
 Most products go to one task each. A product with too many calls is cut into slices of time, and
 the state at the start of each slice is found first:
 
-1. Windows reduce each slice to a *digest*, the few entries that can affect the state it ends in.
-2. One walk over a product's digests yields the state that each slice starts from.
-3. All slices are then decided side by side.
-
-The digest rests on three facts about a stretch of bids with no other event in it. A bid of the
-minimum adds one increment, so with those increments subtracted from later offers (the *net* offer)
-it need only be counted. The price is always less than an increment below the best net offer so
-far, so only a new best can be accepted. And a net offer that beats all before it by a whole
-increment makes those irrelevant: either it is accepted, or none of them was. Besides, a cancel call
-leaves nothing running, which voids all that came before it.
+1. All slices are tried side by side from guessed states, and each is reduced to one summary.
+2. One walk over a product's summaries confirms the guesses or improves them. The slices that are
+   still in doubt are tried again.
+3. Once no doubt is left, all slices are decided side by side.
+
+No task ever gets more of a product's calls than a slice's, whatever they are. Each pass settles at
+least the first slice in doubt, and usually all up to the end of an auction; see ``chaining``.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.functions.money import TICKS_PER_UNIT
-from gavelpoint.operators.auctions import desk
+from gavelpoint.functions.money import MONEY, TICKS_PER_UNIT
+from gavelpoint.operators.auctions import chaining, desk
 from gavelpoint.operators.auctions.rules import BidRules
 from gavelpoint.operators.ordered import Slicing
-from gavelpoint.operators.relational import union_all
-from gavelpoint.session import checkpoint
+from gavelpoint.operators.relational import broadcast_if_small, small_table, union_all
+from gavelpoint.session import checkpoint, checkpoints
 
 cloudpickle.register_pickle_by_value(desk)
+cloudpickle.register_pickle_by_value(chaining)
 
-# Each further walk takes this many times more of a product's doubtful slices in full.
-_WIDENING = 8
+# A pass tries at least this many times as many slices of a product as the last pass settled.
+_LOOK_AHEAD = 4
 _SLICE = ["product_id", "slice"]
-_ORDER = ["time", "request_id", "auction_id"]
+_ORDER = ["time", "request_id", "step", "auction_id"]
+_TYPES = {
+    name: MONEY.simpleString() if name in desk.MONEY_FIELDS else "long"
+    for name in desk.Entry._fields
+}
+_ENTRIES = ", ".join(map(" ".join, _TYPES.items()))
+_SUMMARIES = "product_id long, slice long, rule_set long, summary string"
 
 
 def decide_in_order(
     entries: Sequence[DataFrame], slicing: Slicing, rules: Sequence[BidRules]
 ) -> DataFrame:
     """Walk ``entries``, whose columns are fields of ``desk.Entry``, under each of ``rules``."""
-    sliced = _with_slice(union_all(entries), slicing)
+    rule_sets = [(_increment(each), each.close_at_cap) for each in rules]
+    product, order = F.col("product_id"), [F.col("time"), F.col("request_id")]
+    sliced = union_all(entries).withColumn("slice", slicing.number(product, order).cast("long"))
     if slicing.cuts:
-        hot = sliced.where(slicing.is_hot(F.col("product_id")))
-        sliced = union_all([sliced, _starting_states(hot, slicing, rules)])
-    decided = _walk(sliced.repartition(*_SLICE), desk.decide_slices, rules)
-    return decided.drop("closes_id", "omitted_bids")
+        is_hot, is_state = slicing.is_hot(product), F.col("step") < desk.LIST
+        hot = checkpoints(sliced.where(is_hot & is_state), sliced.where(is_hot & ~is_state))
+        starts = _starting_states(*hot, slicing, rule_sets)
+        sliced = union_all([sliced.where(~(is_hot & is_state)), starts])
+    return _walk(sliced, desk.decide_slices, rule_sets, _ENTRIES).drop("closes_id")
 
 
-def _starting_states(hot: DataFrame, slicing: Slicing, rules: Sequence[BidRules]) -> DataFrame:
-    """The state entries for every slice of the hot products but their first.
+def _starting_states(
+    state: DataFrame, calls: DataFrame, slicing: Slicing, rule_sets: desk.RuleSets
+) -> DataFrame:
+    """The state entries for every slice of the hot products.
 
-    A product that breaks the rule of one active auction passes its bids on to the next auction
-    when one sells, and a digest cannot tell at which bid. The slices in which that happens are
-    walked again in full, until no further one turns up. The earliest come first, because they may
-    use up the auctions that cast doubt on the later ones.
+    Where passes settle little, ever fewer slices are tried ahead, so all passes together walk the
+    calls only a few times.
     """
-    marked = _mark_digest(hot, slicing, {_increment(each) or 0 for each in rules})
-    is_doubt = F.col("step") == desk.BOUGHT_ABOVE_ANOTHER
-    turn = F.dense_rank().over(Window.partitionBy("product_id").orderBy("slice"))
-    in_full, allowance = set(), 1
+    spark, slices, chain_slices = state.sparkSession, slicing.numbers(), chaining.chain_slices
+    summaries, settled = small_table(spark, [], _SUMMARIES), {}
+    reach = {product: 2 * len(numbers) for product, numbers in slices.items()}
+    first_states = _completed(state).groupBy("product_id")
     while True:
-        is_in_full = F.col("slice").isin(in_full)
-        digests = _count_omitted(marked.where(F.col("in_digest") | is_in_full))
-        states = checkpoint(_walk(digests.repartition("product_id"), desk.chain_slices, rules))
-        doubtful = states.where(is_doubt & ~is_in_full).select(_SLICE).distinct()
-        earliest = doubtful.withColumn("turn", turn).where(F.col("turn") <= allowance).collect()
-        if not earliest:
-            return states.where(~is_doubt).drop("omitted_bids", "outcome")
-        in_full, allowance = in_full | {row.slice for row in earliest}, allowance * _WIDENING
-
-
-def _mark_digest(hot: DataFrame, slicing: Slicing, increments: set[int]) -> DataFrame:
-    """Add ``in_digest``, and the running count of ``automatic_bids``, those of the minimum."""
-    step, place = F.col("step"), F.col("place")
-    is_bid, is_entry = step.eqNullSafe(desk.BID), step.isNotNull()
-    whole_slice, whole_stretch = Window.partitionBy(*_SLICE), Window.partitionBy(*_SLICE, "stretch")
-    so_far = whole_slice.orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = whole_stretch.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
-
-    rows = union_all([hot, _with_slice(_deadlines(hot.where(~is_bid)), slicing)]).withColumns(
-        {
-            "place": F.count("*").over(so_far),
-            "stretch": F.count_if(~is_bid).over(so_far),
-            "automatic_bids": F.count_if(_is_automatic()).over(so_far),
-        }
-    )
-    first_entry = F.min(F.when(is_entry, place)).over(whole_slice)
-    last_cancel = F.max(F.when(step == desk.CANCEL, place)).over(whole_slice)
-    rows = rows.withColumns(
-        {"opens_slice": place == first_entry, "is_void": place < F.zeroifnull(last_cancel)}
-    )
-
-    matters = ~is_bid | (place == F.max(F.when(_is_automatic(), place)).over(whole_stretch))
-    for increment in increments:
-        net = F.when(_is_customers_bid(), F.col("amount") - F.col("automatic_bids") * increment)
-        best = f"best_before_{increment}"
-        rows = rows.withColumn(best, F.coalesce(F.max(net).over(earlier), F.lit(desk.ABSENT)))
-        last_clear_lead = F.max(F.when(net >= F.col(best) + increment, net)).over(whole_stretch)
-        matters |= (net > F.col(best)) & (net >= last_clear_lead)
-
-    in_digest = (matters & ~F.col("is_void")) | (step == desk.CAP) | F.col("opens_slice")
-    return rows.select(*hot.columns, "automatic_bids", in_digest.alias("in_digest")).where(is_entry)
-
-
-def _deadlines(entries: DataFrame) -> DataFrame:
-    """The places in a product's order at which an auction may expire or be settled."""
-    deadlines = F.array(
-        F.struct(F.col("expires").alias("time"), F.lit(desk.ABSENT).alias("request_id")),
-        F.struct(F.col("closes_time").alias("time"), F.col("closes_id").alias("request_id")),
-    )
-    return entries.select("product_id", F.inline(deadlines)).where(F.col("time").isNotNull())
-
-
-def _count_omitted(digests: DataFrame) -> DataFrame:
-    """Add ``omitted_bids``: the automatic bids left out since the digest's previous entry."""
-    previous = F.lag("automatic_bids").over(Window.partitionBy(*_SLICE).orderBy(*_ORDER))
-    omitted = F.col("automatic_bids") - previous - _is_automatic().cast("long")
-    return digests.withColumn("omitted_bids", omitted).drop("automatic_bids")
-
-
-def _walk(partitioned: DataFrame, walk: Callable, rules: Sequence[BidRules]) -> DataFrame:
-    given = set(partitioned.columns)
-    fields = [
-        f"coalesce({name if name in given else 'null'}, {default}L) as {name}"
-        for name, default in desk.Entry._field_defaults.items()
-    ]
-    rule_sets = [(_increment(each), each.close_at_cap) for each in rules]
-    schema = ", ".join(f"{name} long" for name in desk.Entry._fields)
-    return (
-        partitioned.sortWithinPartitions(*_SLICE, *_ORDER)
-        .selectExpr(fields)
-        .mapInArrow(partial(walk, rule_sets=rule_sets), schema)
-    )
-
-
-def _with_slice(entries: DataFrame, slicing: Slicing) -> DataFrame:
-    order = [F.col("time"), F.col("request_id")]
-    return entries.withColumn("slice", slicing.number(F.col("product_id"), order))
-
-
-def _is_customers_bid() -> Column:
-    return (F.col("step") == desk.BID) & F.col("customer_id").isNotNull()
-
-
-def _is_automatic() -> Column:
-    return _is_customers_bid() & F.col("amount").isNull()
+        by_product = first_states.cogroup(summaries.groupBy("product_id"))
+        starts = checkpoint(
+            by_product.applyInArrow(lambda a, b: chain_slices(a, b, slices, rule_sets), _ENTRIES)
+        )
+        doubts, chosen = _doubts(starts), []
+        if not doubts:
+            return starts
+        for product, numbers in doubts.items():
+            gain, settled[product] = numbers[0] - settled.get(product, numbers[0]), numbers[0]
+            reach[product] = max(reach[product] * 3 // 4, _LOOK_AHEAD * gain, 1)
+            chosen += [(product, number) for number in numbers[: reach[product]]]
+        tried = small_table(spark, chosen, "product_id long, slice long")
+        rows = union_all([calls, starts]).join(broadcast_if_small(tried, len(chosen)), _SLICE)
+        fresh = checkpoint(_walk(rows, chaining.try_slices, rule_sets, _SUMMARIES))
+        summaries = checkpoint(summaries.join(fresh, fresh.columns[:3], "left_anti").union(fresh))
+
+
+def _doubts(starts: DataFrame) -> dict[int, list[int]]:
+    """Each product's slices in doubt, in order. The slicing bounds their number."""
+    doubts = defaultdict(list)
+    marks = starts.where(F.col("step") == chaining.DOUBT).select(_SLICE)
+    for product, number in sorted(set(marks.collect())):
+        doubts[product].append(number)
+    return doubts
+
+
+def _walk(entries: DataFrame, walk: Callable, rule_sets: desk.RuleSets, schema: str) -> DataFrame:
+    in_order = entries.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *_ORDER)
+    return _completed(in_order).mapInArrow(partial(walk, rule_sets=rule_sets), schema)
+
+
+def _completed(entries: DataFrame) -> DataFrame:
+    """All fields of ``desk.Entry``, with their defaults in place of nulls and missing columns."""
+    given = set(entries.columns)
+
+    def field(name: str, default: int | None) -> str:
+        value = f"cast({name if name in given else 'null'} as {_TYPES[name]})"
+        return f"{value if default is None else f'coalesce({value}, {default}L)'} as {name}"
+
+    return entries.selectExpr([field(*item) for item in desk.Entry._field_defaults.items()])
 
 
 def _increment(rules: BidRules) -> int | None:

@@ -38,6 +38,16 @@ def orphans(rows: DataFrame, row_id: str, column: str, parents: DataFrame, key:
     )
 
 
+def with_broken_foreign_key(rows: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Add ``broken_constraint``, naming the first column that is not among its parents' keys."""
+    checked, faults = rows, []
+    for column, parent in parents.items():
+        found = f"found_{column}"
+        checked = checked.join(parent.select(column, F.lit(True).alias(found)), column, "left")
+        faults.append(F.when(F.col(found).isNull(), f"{column}_foreign_key"))
+    return checked.select(*rows.columns, F.coalesce(*faults).alias("broken_constraint"))
+
+
 def require_primary_key(rows: DataFrame, key: str) -> None:
     """Raise ``ConstraintError`` if ``key`` is null or repeated anywhere."""
     is_bad = F.col("key_value").isNull() | (F.col("occurrences") > 1)

@@ -37,6 +37,11 @@ class Slicing:
         """Whether ``key`` is cut into slices."""
         return key.isin(sorted({cut[0] for cut in self.cuts}))
 
+    def numbers(self) -> dict[int, range]:
+        """The slices of each hot key."""
+        first = {cut[0]: index for index, cut in reversed(list(enumerate(self.cuts)))}
+        return {cut[0]: range(first[cut[0]], index + 2) for index, cut in enumerate(self.cuts)}
+
     def number(self, key: Column, order: Sequence[Column]) -> Column:
         """A row's slice, rising along ``order`` within a hot key and 0 for other keys."""
         if not self.cuts:
@@ -91,13 +96,18 @@ def count_not_after(marks: Sequence[tuple[int, ...]], position: Sequence[Column]
 
 
 def with_earlier_max(
-    rows: DataFrame, name: str, value: Column, key: str | None, order: Sequence[Column]
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    key: str | None,
+    order: Sequence[Column],
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the key's earlier rows, null if there is none.
 
     ``key`` and ``order`` are integers. Without a key the whole table is one sequence.
     """
-    (slicing,) = plan_slices(rows, [key], order)
+    slicing = slicing or plan_slices(rows, [key], order)[0]
     return _with_earlier(rows, name, value, key, order, slicing, F.max, F.greatest)
 
 

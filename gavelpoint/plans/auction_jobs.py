@@ -3,36 +3,47 @@
 ``folder`` holds the stored tables and is only read. ``output`` receives the results, and a job
 that finds earlier results there goes on from them; without it, a new folder is taken inside
 ``spark.checkpoint.dir``. ``requests`` names a log of calls other than the one in ``folder``.
+A ``threshold`` replaces the stored one for this run only.
 """
 
+import logging
 from datetime import UTC, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelpoint.operators.auctions import catalogue, closing, listing
+from gavelpoint.operators.auctions import bidding, catalogue, closing, listing, lookups, repairs
 from gavelpoint.operators.auctions.lookups import named_products, with_highest_bid
 from gavelpoint.operators.auctions.replay import COMMAND_KINDS, PRODUCT_KINDS
 from gavelpoint.operators.auctions.requests import screened
 from gavelpoint.operators.auctions.rules import (
     DEFAULT_THRESHOLD,
-    BidRules,
+    STORED,
+    Stored,
     Threshold,
     is_accepted,
+    required_threshold,
     seed_threshold,
+    thresholds_in_force,
 )
 from gavelpoint.operators.constraints import require_primary_key
-from gavelpoint.operators.relational import labelled_union, union_all
+from gavelpoint.operators.ordered import highest_id, with_ids
+from gavelpoint.operators.relational import labelled_union
 from gavelpoint.plans.ledger import Ledger, changes_of, recorded
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.batches import DEFAULT_BATCHES, consecutive_batches
 from gavelpoint.sources.output import Append, Replace
+from gavelpoint.sources.schemas import BID_COLUMNS
 from gavelpoint.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 # The moments that the jobs use unless given another.
 SETTLEMENT_TIME = datetime(2025, 1, 7, 23, 59, 59, 600_000, tzinfo=UTC)
 LOAD_TIME = datetime(2025, 1, 22, tzinfo=UTC)
 FIRST_SNAPSHOT_TIME = datetime(2024, 7, 1, tzinfo=UTC)
+REPAIR_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 BID_OUTCOME = ["request_id", "outcome", "error_code", "auction_id", "stored_amount"]
 
@@ -96,24 +107,28 @@ def ingest_requests(
 ) -> DataFrame:
     """Load the raw log: each good call once into ``valid_request``, the rest into quarantine.
 
-    Valid calls lie in folders by day. Calls loaded earlier are not stored again. Returns the
-    verdict on every stored call.
+    Valid calls lie in folders by day. Calls loaded earlier are not stored again. Returns the table
+    ``last_load``: every call of this log with its verdict and its number of deliveries there.
     """
     ledger = Ledger(spark, output, folder)
-    calls, is_valid = screened(ledger.log(requests)), F.col("verdict") == "VALID"
+    calls, is_valid = checkpoint(screened(ledger.log(requests))), F.col("verdict") == "VALID"
 
     def not_yet_in(table: str, rows: DataFrame) -> DataFrame:
-        return rows.join(ledger[table], "request_id", "left_anti") if table in ledger else rows
+        if table in ledger:
+            days = calls.agg(F.min("request_day"), F.max("request_day")).first()
+            loaded = ledger[table].where(F.col("request_day").between(*map(F.lit, days)))
+            rows = rows.join(loaded, "request_id", "left_anti")
+        return rows.drop("deliveries")
 
     valid = not_yet_in("valid_request", calls.where(is_valid))
-    quarantined = not_yet_in("quarantined_request", calls.where(~is_valid))
+    report = calls.select("request_id", "kind", "request_day", "deliveries", "verdict")
     changes = {
         "valid_request": Append(valid.hint("rebalance", "request_day"), ["request_day"]),
-        "quarantined_request": Append(quarantined),
+        "quarantined_request": Append(not_yet_in("quarantined_request", calls.where(~is_valid))),
+        "last_load": Replace(report),
     }
     ledger.commit(changes)
-    stored = union_all(ledger[table] for table in changes)
-    return stored.select("request_id", "kind", "request_day", "deliveries", "verdict")
+    return ledger["last_load"]
 
 
 def add_listings(
@@ -125,9 +140,9 @@ def add_listings(
     """
     ledger = Ledger(spark, output, folder)
     calls = listing.listing_calls(ledger.undecided(ledger.log(requests), "list"))
-    decided = checkpoint(
-        listing.decide_listings(calls, catalogue.auction_products(ledger), ledger["auction"])
-    )
+    bids = ledger["bid"] if "bid" in ledger else empty_table(spark, "bid")
+    products = catalogue.auction_products(ledger)
+    decided = checkpoint(listing.decide_listings(calls, products, ledger["auction"], bids))
     opened = listing.new_auctions(decided)
     ledger.commit({"auction": Append(opened)} | recorded(decided, kind="list"))
     return ledger.outcomes("list").select(
@@ -149,7 +164,8 @@ def append_rows(
 ) -> DataFrame:
     """Insert listing calls straight into the auction table, with no default price or expiry.
 
-    Rows that break a constraint go to ``refused_row``. Returns the auction table.
+    The first run copies the stored table. Rows that break a constraint go to ``refused_row``.
+    Returns the auction table.
     """
     ledger = Ledger(spark, output, folder)
     rows = listing.listing_calls(ledger.undecided(ledger.log(requests), "list"))
@@ -158,19 +174,47 @@ def append_rows(
     is_refused = F.col("broken_constraint").isNotNull()
     outcome = F.when(is_refused, "REFUSED").otherwise("ACCEPTED")
     refused = decided.where(is_refused).select(*rows.columns, "broken_constraint")
-    ledger.commit(
-        {"auction": Append(listing.new_auctions(decided)), "refused_row": Append(refused)}
-        | recorded(decided, kind="insert", outcome=outcome)
-    )
+    inserted = listing.new_auctions(decided)
+    has_copy = "auction" in ledger.paths
+    auctions = Append(inserted) if has_copy else Replace(ledger["auction"].unionByName(inserted))
+    changes = {"auction": auctions, "refused_row": Append(refused)}
+    ledger.commit(changes | recorded(decided, kind="insert", outcome=outcome))
     return ledger["auction"]
 
 
+def append_bids(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    requests: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Insert bid calls straight into the bid table, on each product's newest auction in any status.
+
+    Only the foreign keys are checked; rows that break one go to ``refused_bid``. The others get
+    consecutive ids in the order of their ``request_id``. Returns the bid table.
+    """
+    ledger = Ledger(spark, output, folder)
+    calls, customers = ledger.undecided(ledger.log(requests), "bid"), ledger["sales_customer"]
+    checked = checkpoint(bidding.check_inserts(calls, ledger["auction"], customers, loaded_at))
+    is_refused = F.col("broken_constraint").isNotNull()
+    last_id = highest_id(ledger["bid"], "bid_id")
+    inserted = with_ids(checked.where(~is_refused), "bid_id", [F.col("request_id")], last_id)
+    changes = {
+        "bid": Append(inserted.select(BID_COLUMNS)),
+        "refused_bid": Append(checked.where(is_refused)),
+    }
+    outcome = F.when(is_refused, "REFUSED").otherwise("ACCEPTED")
+    ledger.commit(changes | recorded(checked, kind="insert", outcome=outcome))
+    return ledger["bid"]
+
+
 def place_bids(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
     requests: str | None = None,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
 ) -> DataFrame:
     """Decide bids in order against increment, cap and expiry; a bid at the cap buys the product.
 
@@ -178,7 +222,7 @@ def place_bids(
     """
     ledger = Ledger(spark, output, folder)
     bids = ledger.undecided(ledger.log(requests), "bid")
-    ledger.commit(changes_of(ledger.replay(bids, ["bid"], BidRules(threshold))))
+    ledger.commit(changes_of(ledger.replay(bids, ["bid"], ledger.rules(threshold))))
     return ledger.outcomes("bid").select(BID_OUTCOME)
 
 
@@ -187,7 +231,7 @@ def place_bids_keep_open(
     folder: str,
     output: str | None = None,
     requests: str | None = None,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
 ) -> DataFrame:
     """Decide bids in order, lowering them to the cap but leaving every auction as it is.
 
@@ -195,7 +239,7 @@ def place_bids_keep_open(
     """
     ledger = Ledger(spark, output, folder)
     bids = ledger.undecided(ledger.log(requests), "bid")
-    result = ledger.replay(bids, ["bid"], BidRules(threshold, close_at_cap=False))
+    result = ledger.replay(bids, ["bid"], ledger.rules(threshold, close_at_cap=False))
     ledger.commit({"bid": Append(result.new_bids)} | recorded(result.outcomes))
     return ledger.outcomes("bid").select(BID_OUTCOME)
 
@@ -216,14 +260,15 @@ def close_capped_auctions(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    threshold: Threshold = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored = STORED,
 ) -> DataFrame:
     """Sell the auctions that are still active although a stored bid equals the cap.
 
     Returns the auction table.
     """
     ledger = Ledger(spark, output, folder)
-    limits = catalogue.limits(catalogue.auction_products(ledger), threshold)
+    in_force = required_threshold(ledger, threshold)
+    limits = catalogue.limits(catalogue.auction_products(ledger), in_force)
     sold = closing.sold_at_cap(ledger["auction"], ledger["bid"], limits)
     ledger.commit({"auction": Replace(sold)})
     return ledger["auction"]
@@ -284,7 +329,7 @@ def replay_commands(
     folder: str,
     output: str | None = None,
     requests: str | None = None,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
 ) -> DataFrame:
     """Apply a mixed log of list, bid, reschedule, cancel and settle calls in time order.
 
@@ -293,7 +338,7 @@ def replay_commands(
     """
     ledger = Ledger(spark, output, folder)
     calls = ledger.undecided(ledger.log(requests), *COMMAND_KINDS)
-    ledger.commit(changes_of(ledger.replay(calls, COMMAND_KINDS, BidRules(threshold))))
+    ledger.commit(changes_of(ledger.replay(calls, COMMAND_KINDS, ledger.rules(threshold))))
     return ledger.outcomes(*PRODUCT_KINDS).select(
         "request_id", is_accepted().alias("applied"), "stored_amount"
     )
@@ -304,7 +349,7 @@ def apply_request_batches(
     folder: str,
     output: str | None = None,
     requests: str | None = None,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep auctions and bids current from consecutive batches of the log, one commit for each.
@@ -314,9 +359,12 @@ def apply_request_batches(
     """
     ledger = Ledger(spark, output, folder)
     calls = ledger.undecided(ledger.log(requests), *COMMAND_KINDS)
-    for batch, until in consecutive_batches(calls, "request_ts", batches):
-        result = ledger.replay(batch, COMMAND_KINDS, BidRules(threshold))
-        ledger.commit_batch(result, changes_of(result), {"applied_until": until})
+    rules = ledger.rules(threshold)
+    for batch, _ in consecutive_batches(calls, "request_ts", batches):
+        result = ledger.replay(batch, COMMAND_KINDS, rules)
+        number = ledger.progress.get("applied_batches", 0) + 1
+        ledger.commit_batch(result, changes_of(result), {"applied_batches": number})
+        logger.info("applied batch %d", number)
     return with_highest_bid(ledger["auction"], ledger["bid"]).select(
         "product_id",
         "listed_date",
@@ -328,6 +376,59 @@ def apply_request_batches(
     )
 
 
+def change_threshold(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    increment: Decimal = Decimal("1.00"),
+    multiplier: Decimal = Decimal("0.85"),
+) -> DataFrame:
+    """Replace the stored threshold, which all later jobs on the folder then follow.
+
+    The one replaced is kept in ``former_threshold``; if none or several were stored, that is the
+    default. Storing the same values again changes nothing. No auction or bid changes either.
+    Returns every active auction's next minimum and cap before and after.
+    """
+    ledger, wanted = Ledger(spark, output, folder), Threshold(increment, multiplier)
+
+    def store(**tables: Threshold) -> None:
+        row = spark.range(1, numPartitions=1)
+        ledger.commit({name: Replace(row.select(each.columns())) for name, each in tables.items()})
+
+    if "threshold" not in ledger:
+        store(threshold=DEFAULT_THRESHOLD)
+    stored = thresholds_in_force(ledger, STORED)
+    if stored != [wanted] or "former_threshold" not in ledger:
+        former = stored[0] if len(stored) == 1 else DEFAULT_THRESHOLD
+        store(threshold=wanted, former_threshold=former)
+    old, new = (Threshold(*ledger[name].first()) for name in ("former_threshold", "threshold"))
+    products = catalogue.auction_products(ledger)
+    return lookups.threshold_effects(ledger["auction"], ledger["bid"], products, old, new)
+
+
+def repair_auction_tables(
+    spark: SparkSession, folder: str, output: str | None = None, repaired_at: datetime = REPAIR_TIME
+) -> DataFrame:
+    """Bring auctions and bids under their constraints, and decide results anew from the bids left.
+
+    Auctions of ineligible products, and bids without an auction or a customer, move to
+    ``quarantined_auction`` and ``quarantined_bid``. A product keeps only its newest active auction.
+    Returns the repaired auctions with their number of bids.
+    """
+    ledger = Ledger(spark, output, folder)
+    parents = catalogue.auction_products(ledger), ledger["sales_customer"]
+    repair = repairs.repair(ledger["auction"], ledger["bid"], *parents, repaired_at)
+    ledger.commit(
+        {
+            "auction": Replace(repair.auctions),
+            "bid": Replace(repair.bids),
+            "quarantined_auction": Append(repair.removed_auctions),
+            "quarantined_bid": Append(repair.removed_bids),
+        }
+    )
+    return with_highest_bid(ledger["auction"], ledger["bid"]).drop("highest_bid")
+
+
 def compact_auction_tables(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

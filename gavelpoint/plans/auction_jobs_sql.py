@@ -56,7 +56,8 @@ admitted AS (
 ),
 opened AS (
     SELECT request_id,
-        {_LAST_AUCTION_ID} + row_number() OVER (ORDER BY request_ts, request_id) AS auction_id,
+        greatest({_LAST_AUCTION_ID}, (SELECT max(auction_id) FROM bid))
+            + row_number() OVER (ORDER BY request_ts, request_id) AS auction_id,
         initial_bid_price, expire_date, request_ts AS listed_date
     FROM admitted
 )
@@ -79,6 +80,47 @@ SELECT {_LAST_AUCTION_ID} + row_number() OVER (ORDER BY request_id), product_id,
     {whole_second("expire_date")}, 'Active', TIMESTAMPTZ '2025-01-22 00:00:00+00', NULL, NULL
 FROM admitted"""
 
+APPEND_BIDS = f"""WITH {STATE},
+newest AS (SELECT product_id, max(auction_id) AS auction_id FROM auction GROUP BY ALL)
+SELECT * FROM bid
+UNION ALL
+SELECT (SELECT coalesce(max(bid_id), 0) FROM bid) + row_number() OVER (ORDER BY request_id),
+    auction_id, customer_id, coalesce(bid_amount, 0), TIMESTAMPTZ '2025-01-22 00:00:00+00'
+FROM call JOIN newest USING (product_id) SEMI JOIN sales_customer USING (customer_id)
+WHERE kind = 'bid'"""
+
+CHANGE_THRESHOLD = f"""WITH {STATE}
+SELECT auction_id, coalesce(max(bid_amount), initial_bid_price) AS current_price,
+    (current_price + 0.05)::DECIMAL(19, 4) AS old_min_next_bid,
+    (current_price + 1)::DECIMAL(19, 4) AS new_min_next_bid,
+    list_price AS old_max_bid, round(0.85 * list_price, 4)::DECIMAL(19, 4) AS new_max_bid,
+    CASE WHEN list_price IS NULL THEN 'invalid_product'
+        WHEN old_min_next_bid > old_max_bid THEN 'already_over_cap'
+        WHEN new_min_next_bid > new_max_bid THEN 'newly_over_cap' ELSE 'within_cap' END AS effect
+FROM auction LEFT JOIN bid USING (auction_id) LEFT JOIN eligible USING (product_id)
+WHERE auction_status = 'Active' GROUP BY auction_id, initial_bid_price, list_price"""
+
+REPAIR_AUCTION_TABLES = f"""WITH {STATE},
+kept_bids AS (
+    SELECT auction_id, count(*) AS bids, first(customer_id ORDER BY bid_amount DESC, bid_id) AS top
+    FROM bid SEMI JOIN sales_customer USING (customer_id) GROUP BY ALL
+),
+repaired AS (
+    SELECT *,
+        CASE WHEN auction_status IN ('Sold', 'Expired') THEN if(bids > 0, 'Sold', 'Expired')
+            WHEN auction_status = 'Active' AND auction_id < max(auction_id) OVER alike
+                THEN 'Cancelled'
+            ELSE auction_status END AS status
+    FROM auction SEMI JOIN eligible USING (product_id) LEFT JOIN kept_bids USING (auction_id)
+    WINDOW alike AS (PARTITION BY product_id, auction_status)
+)
+SELECT auction_id, product_id, initial_bid_price, expire_date, status AS auction_status,
+    listed_date,
+    if(status = r.auction_status AND winner IS NOT DISTINCT FROM r.winning_customer_id,
+        r.updated_date, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS updated_date,
+    winner AS winning_customer_id, coalesce(bids, 0) AS bid_count
+FROM (SELECT *, if(status = 'Sold', top, NULL) AS winner FROM repaired) r"""
+
 PLACE_BIDS = f"""
 SELECT request_id, outcome, {ERROR_CODE} AS error_code, auction_id, stored_amount
 FROM ({decided_bids("VALUES (0.05, 1.0, true)")})"""

@@ -1,17 +1,32 @@
-"""Reports on auctions, bids and pending calls. None of them changes anything."""
+"""Reports on auctions, bids and pending calls. None of them changes anything.
+
+``requests`` names a log of calls other than the one in ``folder``, ``products`` limits a report to
+those ids, and ``threshold`` replaces the stored one.
+"""
 
 import itertools
 from collections.abc import Sequence
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gavelpoint.functions.times import instant
 from gavelpoint.operators.auctions import bidding, insights, listing, lookups
 from gavelpoint.operators.auctions.catalogue import auction_products, limits
-from gavelpoint.operators.auctions.replay import COMMAND_KINDS
-from gavelpoint.operators.auctions.requests import calls, request_order
-from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, BidRules, Threshold
+from gavelpoint.operators.auctions.replay import COMMAND_KINDS, END_OF_TIME
+from gavelpoint.operators.auctions.requests import calls, of_kind, request_order
+from gavelpoint.operators.auctions.rules import (
+    STORED,
+    BidRules,
+    Stored,
+    Threshold,
+    required_threshold,
+    threshold_in_force,
+)
 from gavelpoint.operators.ordered import highest_id, with_ids
+from gavelpoint.operators.relational import union_all
 from gavelpoint.plans.ledger import Ledger
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.output import open_tables
@@ -23,47 +38,52 @@ TRIAL_MULTIPLIERS = (Decimal("0.85"), Decimal("1.00"))
 RING_AUCTIONS = 3
 
 
-def listing_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def listing_defaults(spark: SparkSession, folder: str, requests: str | None = None) -> DataFrame:
     """The opening price and expiry that each listing call would get."""
-    tables = open_tables(spark, folder)
-    listings = listing.listing_calls(tables["auction_request"])
+    tables = Ledger(spark, folder)
+    listings = listing.listing_calls(tables.log(requests))
     return listing.with_defaults(listings, auction_products(tables)).select(
         "request_id", "product_id", "initial_bid_price", "expire_date"
     )
 
 
 def bid_limits(
-    spark: SparkSession, folder: str, threshold: Threshold | DataFrame = DEFAULT_THRESHOLD
+    spark: SparkSession, folder: str, threshold: Threshold | Stored = STORED
 ) -> DataFrame:
-    """The increment and the highest allowed bid of every product that may be auctioned.
-
-    ``threshold`` may be a threshold table, which must then hold exactly one row.
-    """
-    if isinstance(threshold, DataFrame):
-        threshold = Threshold.from_table(threshold)
-    if threshold is None:
-        raise ValueError("there are no bid limits without a threshold")
-    return limits(auction_products(open_tables(spark, folder)), threshold)
+    """The increment and the highest allowed bid of every product that may be auctioned."""
+    tables = open_tables(spark, folder)
+    return limits(auction_products(tables), required_threshold(tables, threshold))
 
 
-def active_auctions(spark: SparkSession, folder: str) -> DataFrame:
+def active_auctions(
+    spark: SparkSession, folder: str, products: Sequence[int] | None = None
+) -> DataFrame:
     """Each product's running auction; the newest if it has several."""
-    return lookups.running_auctions(open_tables(spark, folder)["auction"])
+    auctions = open_tables(spark, folder)["auction"]
+    return lookups.running_auctions(lookups.of_products(auctions, products))
 
 
 def quote_auctions(
-    spark: SparkSession, folder: str, threshold: Threshold = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    threshold: Threshold | Stored = STORED,
+    products: Sequence[int] | None = None,
 ) -> DataFrame:
     """The current price and the smallest acceptable next bid of every active auction."""
     tables = open_tables(spark, folder)
-    return lookups.quotes(tables["auction"], tables["bid"], threshold)
+    auctions = lookups.of_products(tables["auction"], products)
+    return lookups.quotes(auctions, tables["bid"], required_threshold(tables, threshold))
 
 
 def check_bids(
-    spark: SparkSession, folder: str, threshold: Threshold | None = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    threshold: Threshold | Stored | None = STORED,
+    requests: str | None = None,
 ) -> DataFrame:
     """What would happen to each bid call if it were the only next one."""
-    return bidding.decide_alone(open_tables(spark, folder), threshold)
+    tables = Ledger(spark, folder)
+    return bidding.decide_alone(tables.log(requests), tables, threshold_in_force(tables, threshold))
 
 
 def compare_bid_rules(
@@ -82,12 +102,12 @@ def compare_bid_rules(
 
 
 def preview_request_outcomes(
-    spark: SparkSession, folder: str, threshold: Threshold | None = DEFAULT_THRESHOLD
+    spark: SparkSession, folder: str, threshold: Threshold | Stored | None = STORED
 ) -> DataFrame:
     """A dry run of the pending calls: how many would succeed or fail, by day, kind and reason."""
     ledger = Ledger(spark, folder)
     pending = ledger.undecided(ledger.log(), *COMMAND_KINDS)
-    outcomes = ledger.replay(pending, COMMAND_KINDS, BidRules(threshold)).outcomes
+    outcomes = ledger.replay(pending, COMMAND_KINDS, ledger.rules(threshold)).outcomes
     return insights.outcome_counts(outcomes)
 
 
@@ -106,48 +126,91 @@ def winning_bids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def auction_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Status, winner and expiry of all auctions of the products that status calls ask about."""
-    tables = open_tables(spark, folder)
-    asked = lookups.named_products(tables["auction_request"], "status")
-    return lookups.auctions_of(tables["auction"], asked).select(
+def auction_status(
+    spark: SparkSession,
+    folder: str,
+    requests: str | None = None,
+    products: Sequence[int] | None = None,
+) -> DataFrame:
+    """Status, winner and expiry of all auctions of ``products``, or of those in status calls."""
+    tables = Ledger(spark, folder)
+    auctions = lookups.of_products(tables["auction"], products)
+    if products is None:
+        asked = lookups.named_products(tables.log(requests), "status")
+        auctions = lookups.auctions_of(auctions, asked)
+    return auctions.select(
         "auction_id", "product_id", "auction_status", "winning_customer_id", "expire_date"
     )
 
 
-def active_bids(spark: SparkSession, folder: str) -> DataFrame:
+def active_bids(
+    spark: SparkSession, folder: str, products: Sequence[int] | None = None
+) -> DataFrame:
     """All bids on each product's running auction."""
     tables = open_tables(spark, folder)
+    running = lookups.running_auction_ids(lookups.of_products(tables["auction"], products))
     return (
         tables["bid"]
-        .join(lookups.running_auction_ids(tables["auction"]), "auction_id")
+        .join(running, "auction_id")
         .select("bid_id", "product_id", "auction_id", "customer_id", "bid_amount", "bid_date")
     )
 
 
-def highest_active_bid(spark: SparkSession, folder: str) -> DataFrame:
+def highest_active_bid(
+    spark: SparkSession, folder: str, products: Sequence[int] | None = None
+) -> DataFrame:
     """The highest bid on each product's running auction, null while nobody has bid."""
     tables = open_tables(spark, folder)
-    running = lookups.running_auction_ids(tables["auction"])
+    running = lookups.running_auction_ids(lookups.of_products(tables["auction"], products))
     return lookups.with_highest_bid(running, tables["bid"]).select(
         "product_id", "auction_id", "highest_bid"
     )
 
 
-def latest_active_bid(spark: SparkSession, folder: str) -> DataFrame:
+def latest_active_bid(
+    spark: SparkSession, folder: str, products: Sequence[int] | None = None
+) -> DataFrame:
     """The most recent bid on each product's running auction."""
     tables = open_tables(spark, folder)
+    running = lookups.running_auction_ids(lookups.of_products(tables["auction"], products))
     return (
-        lookups.latest_bids(tables["bid"])
-        .join(lookups.running_auction_ids(tables["auction"]), "auction_id")
+        lookups.latest_bids(lookups.bids_on(tables["bid"], running))
+        .join(running, "auction_id")
         .select("product_id", "auction_id", "bid_id", "customer_id", "bid_amount", "bid_date")
     )
 
 
-def bid_history(spark: SparkSession, folder: str) -> DataFrame:
+def answer_bid_lookups(
+    spark: SparkSession,
+    folder: str,
+    requests: str | None = None,
+    products: Sequence[int] | None = None,
+    as_of: datetime | None = None,
+    threshold: Threshold | Stored | None = STORED,
+) -> DataFrame:
+    """Answer each status call with the running auction's expiry and bids at that very moment.
+
+    The pending calls are replayed up to each lookup. With ``as_of``, every product is looked up
+    once after the calls of that moment instead. A product without a running auction gives no row,
+    and neither does a lookup that lies before a call that the folder has already applied.
+    """
+    ledger = Ledger(spark, folder)
+    log, is_settle = ledger.log(requests), F.col("kind") == "settle"
+    pending, asked = ledger.undecided(log, *COMMAND_KINDS), of_kind(log, "status")
+    if as_of is not None:
+        pending = pending.where(F.col("request_ts") <= instant(as_of))
+        named = union_all(rows.select("product_id") for rows in (ledger["auction"], pending))
+        moment = {"request_ts": instant(as_of), "request_id": F.lit(END_OF_TIME)}
+        asked = named.distinct().withColumns(moment | {"kind": F.lit("status")})
+    on_products = lookups.of_products(union_all([pending.where(~is_settle), asked]), products)
+    answers = ledger.look_up(union_all([on_products, pending.where(is_settle)]), threshold)
+    return answers.drop("product_id" if as_of is None else "request_id")
+
+
+def bid_history(spark: SparkSession, folder: str, requests: str | None = None) -> DataFrame:
     """Answer customers' calls for their bids in a time window, on all or on active auctions."""
-    tables = open_tables(spark, folder)
-    return lookups.requested_history(tables["auction_request"], tables["auction"], tables["bid"])
+    tables = Ledger(spark, folder)
+    return lookups.requested_history(tables.log(requests), tables["auction"], tables["bid"])
 
 
 def auction_results(spark: SparkSession, folder: str) -> DataFrame:

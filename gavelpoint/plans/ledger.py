@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelpoint.operators.auctions.catalogue import auction_products
-from gavelpoint.operators.auctions.replay import Book, Replay, replay
-from gavelpoint.operators.auctions.requests import of_kind
-from gavelpoint.operators.auctions.rules import BidRules, error_code
+from gavelpoint.operators.auctions.replay import COMMAND_KINDS, Book, Replay, answer_lookups, replay
+from gavelpoint.operators.auctions.requests import of_kind, request_order
+from gavelpoint.operators.auctions.rules import (
+    BidRules,
+    Stored,
+    Threshold,
+    error_code,
+    threshold_in_force,
+)
 from gavelpoint.operators.relational import union_all
 from gavelpoint.session import checkpoint
 from gavelpoint.sources.output import Append, Change, OutputFolder, Replace, Upsert
@@ -36,17 +42,21 @@ class Ledger(OutputFolder):
         """The log of calls at ``path``, by default the data set's ``auction_request`` table."""
         return read_table(self.spark, "auction_request", path) if path else self["auction_request"]
 
-    def undecided(self, requests: DataFrame, *kinds: str, since: int | None = None) -> DataFrame:
-        """The calls of these kinds that have no outcome yet.
+    def rules(self, threshold: Threshold | Stored | None, close_at_cap: bool = True) -> BidRules:
+        """The rules of bidding under the given or the stored threshold."""
+        return BidRules(threshold_in_force(self, threshold), close_at_cap)
 
-        If none was made before ``since``, in microseconds, older outcomes need not be read.
+    def undecided(self, requests: DataFrame, *kinds: str) -> DataFrame:
+        """The calls of these kinds that have no outcome yet, however late they come.
+
+        Copies of a call share its time, so only the outcomes within the calls' span are read.
         """
-        requests = of_kind(requests, *kinds).drop("client_note")
+        requests, time = of_kind(requests, *kinds).drop("client_note"), F.col("request_ts")
         if OUTCOMES not in self:
             return requests
-        decided = self[OUTCOMES]
-        if since is not None:
-            decided = decided.where(F.col("request_ts") >= F.timestamp_micros(F.lit(since)))
+        span = requests.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        first, last = (F.timestamp_micros(F.lit(moment).cast("long")) for moment in span)
+        decided = self[OUTCOMES].where(time.between(first, last))
         return checkpoint(requests.join(decided.select("request_id"), "request_id", "left_anti"))
 
     def outcomes(self, *kinds: str) -> DataFrame:
@@ -64,6 +74,15 @@ class Ledger(OutputFolder):
         products, customers = auction_products(self), self["sales_customer"]
         return replay(requests, kinds, self._book(), products, customers, rules, expire_until)
 
+    def look_up(self, requests: DataFrame, threshold: Threshold | Stored | None) -> DataFrame:
+        """Answer the status calls among ``requests`` that come after all calls applied so far."""
+        place = F.array(*request_order())
+        last = OUTCOMES in self and self.outcomes(*COMMAND_KINDS).agg(F.max(place)).first()[0]
+        if last:
+            requests = requests.where((F.col("kind") != "status") | (place > F.lit(last)))
+        parents = auction_products(self), self["sales_customer"]
+        return answer_lookups(requests, self._book(), self["bid"], *parents, self.rules(threshold))
+
     def commit_batch(
         self, result: Replay, changes: Mapping[str, Change], progress: Mapping[str, object]
     ) -> None:

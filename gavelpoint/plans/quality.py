@@ -6,7 +6,13 @@ from gavelpoint.operators import constraints
 from gavelpoint.operators.auctions import audits
 from gavelpoint.operators.auctions.catalogue import auction_products
 from gavelpoint.operators.auctions.requests import missing_arguments
-from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, Threshold
+from gavelpoint.operators.auctions.rules import (
+    STORED,
+    Stored,
+    Threshold,
+    required_threshold,
+    thresholds_in_force,
+)
 from gavelpoint.operators.relational import labelled_union
 from gavelpoint.sources.output import OutputFolder, open_tables
 from gavelpoint.sources.schemas import RETAIL_TABLES
@@ -59,19 +65,8 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The auctions and bids that refer to no eligible product, known customer or stored auction."""
     tables = open_tables(spark, folder)
-    foreign_keys = [
-        ("auction", "product_id", auction_products(tables), "product_id"),
-        ("auction", "winning_customer_id", tables["sales_customer"], "customer_id"),
-        ("bid", "auction_id", tables["auction"], "auction_id"),
-        ("bid", "customer_id", tables["sales_customer"], "customer_id"),
-    ]
-    findings = {
-        f"{name}.{column}": constraints.orphans(
-            tables[name], PRIMARY_KEYS[name], column, parents, key
-        )
-        for name, column, parents, key in foreign_keys
-    }
-    return labelled_union("foreign_key", findings)
+    parents = auction_products(tables), tables["sales_customer"]
+    return audits.broken_references(tables["auction"], tables["bid"], *parents)
 
 
 def duplicate_active_auctions(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,24 +75,25 @@ def duplicate_active_auctions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_auctions(
-    spark: SparkSession, folder: str, threshold: Threshold | DataFrame = DEFAULT_THRESHOLD
+    spark: SparkSession, folder: str, threshold: Threshold | Stored = STORED
 ) -> DataFrame:
     """Auctions with a zero opening price, no valid next bid, an unknown status, or open at the cap.
 
-    ``threshold`` may be a threshold table; several rows are reported as ``threshold_not_unique``.
+    Several stored thresholds show as ``threshold_not_unique``, none as ``threshold_missing``.
     """
     tables = open_tables(spark, folder)
-    thresholds = Threshold.first_two(threshold) if isinstance(threshold, DataFrame) else [threshold]
+    thresholds = thresholds_in_force(tables, threshold)
     products = auction_products(tables)
     return audits.auction_defects(tables["auction"], tables["bid"], products, thresholds)
 
 
 def audit_bids(
-    spark: SparkSession, folder: str, threshold: Threshold = DEFAULT_THRESHOLD
+    spark: SparkSession, folder: str, threshold: Threshold | Stored = STORED
 ) -> DataFrame:
     """Stored bids that should have been refused: under the minimum, or after the expiry."""
     tables = open_tables(spark, folder)
-    return audits.bid_defects(tables["bid"], tables["auction"], threshold)
+    in_force = required_threshold(tables, threshold)
+    return audits.bid_defects(tables["bid"], tables["auction"], in_force)
 
 
 def audit_settlements(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,9 @@ and a call waits until the clock has passed it by the allowed delay: from then o
 would be late. Calls are thus decided in the order in which they were made, wherever the batches
 are cut, by the same replay as in the batch jobs, so a busy product is spread over tasks here too.
 
-In the entry points, ``folder`` holds the stored tables, and ``source`` the arriving files; without
-a source, the stored log is fed in as the whole input. With ``end_of_input``, all waiting calls are
-decided.
+In the entry points, ``folder`` holds the stored tables, and ``source`` the arriving files, taken
+``max_files`` at a time; without a source, the stored log is the whole input, in ``batches``.
+With ``end_of_input``, all waiting calls are decided. The threshold is read when a stream starts.
 """
 
 import logging
@@ -23,20 +23,24 @@ from gavelpoint.operators.auctions.replay import COMMAND_KINDS, END_OF_TIME, PRO
 from gavelpoint.operators.auctions.requests import MAX_DELAY, is_late, of_kind
 from gavelpoint.operators.auctions.rules import (
     ACTIVE,
-    DEFAULT_THRESHOLD,
+    STORED,
     BidRules,
+    Stored,
     Threshold,
     has_status,
     is_accepted,
 )
 from gavelpoint.plans.ledger import Ledger, changes_of
+from gavelpoint.sources.batches import DEFAULT_BATCHES
 from gavelpoint.sources.output import Append, Change, Replace
 from gavelpoint.sources.tables import empty_table
 from gavelpoint.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-LATE = "LATE"
+# Why a call is quarantined: it was received too long after it was made, or it was received in time
+# but its file arrived after later calls had been decided.
+LATE, OUT_OF_ORDER = "LATE", "OUT_OF_ORDER"
 
 
 class CommandStream(StreamJob):
@@ -63,21 +67,19 @@ class CommandStream(StreamJob):
         self,
         tables: Ledger,
         checkpoint: str | None = None,
-        rules: BidRules = BidRules(),
+        rules: BidRules | None = None,
         max_delay: timedelta = MAX_DELAY,
     ):
         super().__init__(tables, checkpoint)
-        self.rules, self.max_delay = rules, max_delay
+        self.rules, self.max_delay = rules or tables.rules(STORED), max_delay
 
     def publish(self, batch: DataFrame, record: Mapping[str, object]) -> None:
         delay, horizon = micros(self.max_delay), record.get("decided_until", -END_OF_TIME)
         made, received = F.unix_micros("request_ts"), F.unix_micros("received_ts")
-        first_made, first_received, last_received = batch.agg(
-            F.min(made), F.min(received), F.max(received)
-        ).first()
+        first_received, last_received = batch.agg(F.min(received), F.max(received)).first()
         calls = of_kind(batch, *self.kinds)
         if first_received is not None and first_received <= horizon + delay:
-            calls = self.tables.undecided(calls, *self.kinds, since=first_made)
+            calls = self.tables.undecided(calls, *self.kinds)
 
         too_late = is_late(self.max_delay) | (made < horizon)
         if last_received is not None:
@@ -98,15 +100,16 @@ class CommandStream(StreamJob):
         """Apply the pending calls made before ``horizon``, and keep the others waiting."""
         is_due = F.unix_micros("request_ts") < horizon
         expire_until = horizon if self.closes_at_expiry else None
-        result, (late, late_count) = session.side_by_side(
+        reason = F.when(is_late(self.max_delay), LATE).otherwise(OUT_OF_ORDER)
+        result, (quarantined, late_count) = session.side_by_side(
             self.spark,
             lambda: self.tables.replay(pending.where(is_due), self.kinds, self.rules, expire_until),
-            lambda: _counted(late),
+            lambda: _counted(late.withColumn("outcome", reason)),
         )
-        refusals = late.select("request_id", "kind", "request_ts", "product_id")
-        changes = changes_of(result, refusals.withColumn("outcome", F.lit(LATE))) | {
+        refusals = quarantined.select("request_id", "kind", "request_ts", "product_id", "outcome")
+        changes = changes_of(result, refusals) | {
             "waiting_request": Replace(pending.where(~is_due).distinct()),
-            "late_request": Append(late),
+            "late_request": Append(quarantined),
         }
         late_requests = record.get("late_requests", 0) + late_count
         progress = {self.name: {**record, "decided_until": horizon, "late_requests": late_requests}}
@@ -150,11 +153,14 @@ def stream_bids(
     source: str | None = None,
     checkpoint: str | None = None,
     end_of_input: bool = False,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Decide bids as they arrive, in the order in which they were made. Returns all outcomes."""
     ledger = Ledger(spark, output, folder)
-    BidStream(ledger, checkpoint, BidRules(threshold)).run(source, end_of_input)
+    job = BidStream(ledger, checkpoint, ledger.rules(threshold))
+    job.run(source, end_of_input, batches, max_files)
     return ledger.outcomes("bid").select("request_id", "outcome", "auction_id", "stored_amount")
 
 
@@ -165,7 +171,9 @@ def stream_settlements(
     source: str | None = None,
     checkpoint: str | None = None,
     end_of_input: bool = False,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Run auctions from a stream of listings and bids, and announce their ends.
 
@@ -175,7 +183,8 @@ def stream_settlements(
     ledger = Ledger(spark, output, folder)
     if not ledger.version:
         ledger.commit({name: Replace(empty_table(spark, name)) for name in ("auction", "bid")})
-    SettlementStream(ledger, checkpoint, BidRules(threshold)).run(source, end_of_input)
+    job = SettlementStream(ledger, checkpoint, ledger.rules(threshold))
+    job.run(source, end_of_input, batches, max_files)
     return ledger["auction_ending"]
 
 
@@ -186,18 +195,21 @@ def stream_commands(
     source: str | None = None,
     checkpoint: str | None = None,
     end_of_input: bool = False,
-    threshold: Threshold | None = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored | None = STORED,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep auctions and bids current from a stream of all five kinds of call that change them.
 
     Returns whether each call that came in time, but ``settle``, was applied.
     """
     ledger = Ledger(spark, output, folder)
-    CommandStream(ledger, checkpoint, BidRules(threshold)).run(source, end_of_input)
+    job = CommandStream(ledger, checkpoint, ledger.rules(threshold))
+    job.run(source, end_of_input, batches, max_files)
     in_time = ledger.outcomes(*PRODUCT_KINDS).where(F.col("outcome") != LATE)
     return in_time.select("request_id", is_accepted().alias("applied"))
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     kept = session.checkpoint(rows)
-    return kept, kept.count()
+    return kept, kept.where(F.col("outcome") == LATE).count()

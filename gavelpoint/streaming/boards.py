@@ -1,7 +1,7 @@
 """Live tables from streams of stored bids and of orders. No row is dropped for arriving late.
 
-In the entry points, ``folder`` holds the stored tables, and ``source`` the arriving files; without
-a source, the stored bids or orders are fed in as the whole input.
+In the entry points, ``folder`` holds the stored tables, and ``source`` the arriving files, taken
+``max_files`` at a time; without a source, the stored table is the whole input, in ``batches``.
 """
 
 from collections.abc import Mapping
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpoint import session
-from gavelpoint.functions.money import money
+from gavelpoint.functions.money import money_or_null
 from gavelpoint.operators.auctions import leads
 from gavelpoint.operators.auctions.lookups import bid_strength
-from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, Threshold
+from gavelpoint.operators.auctions.rules import STORED, Stored, Threshold, required_threshold
 from gavelpoint.operators.markets.sales import (
     HOME_COUNTRY,
     PLACE,
@@ -24,7 +24,8 @@ from gavelpoint.operators.markets.sales import (
     places,
     shipped_sales,
 )
-from gavelpoint.sources.output import Append, OutputFolder, Upsert
+from gavelpoint.sources.batches import DEFAULT_BATCHES
+from gavelpoint.sources.output import Append, OutputFolder, Replace, Upsert
 from gavelpoint.sources.schemas import BID_COLUMNS
 from gavelpoint.streaming.job import StreamJob
 
@@ -40,10 +41,10 @@ class QuoteStream(StreamJob):
         self,
         tables: OutputFolder,
         checkpoint: str | None = None,
-        threshold: Threshold = DEFAULT_THRESHOLD,
+        threshold: Threshold | Stored = STORED,
     ):
         super().__init__(tables, checkpoint)
-        self.threshold = threshold
+        self.threshold = required_threshold(tables, threshold)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("auction_id").agg(
@@ -54,28 +55,46 @@ class QuoteStream(StreamJob):
         )
 
     def publish(self, batch: DataFrame, record: Mapping[str, object]) -> None:
+        next_bid = self.threshold.next_bid(F.col("current_price"))
         quotes = (
             self.tables["auction"]
             .select("auction_id", "product_id")
             .join(session.checkpoint(batch), "auction_id")
-            .withColumn("min_next_bid", money(self.threshold.next_bid(F.col("current_price"))))
+            .withColumn("min_next_bid", money_or_null(next_bid))
         )
         self.tables.commit({"quote_board": Upsert(quotes, ["auction_id"])}, {self.name: record})
 
 
 class OutbidStream(StreamJob):
-    """Keeps each auction's leading bid, and appends a notice whenever another customer beats it."""
+    """Keeps each auction's leading bid, and appends a notice whenever another customer beats it.
+
+    Files must arrive in the order of ``bid_date``. Bids of one instant may be spread over files in
+    any order, so those of the newest instant are held back.
+    """
 
     table = "bid"
     columns = tuple(BID_COLUMNS)
     arrival = "bid_date"
+    holds_back = True
 
     def publish(self, batch: DataFrame, record: Mapping[str, object]) -> None:
-        leaders = self.tables["leading_bid"] if "leading_bid" in self.tables else batch.limit(0)
-        takeovers = session.checkpoint(leads.takeovers(batch, leaders))
+        if "waiting_bid" in self.tables:
+            batch = batch.unionByName(self.tables["waiting_bid"])
+        moment = F.unix_micros("bid_date")
+        is_newest = moment.eqNullSafe(batch.agg(F.max(moment)).first()[0])
+        self._decide(batch.where(~is_newest), batch.where(is_newest), record)
+
+    def finish(self, record: Mapping[str, object]) -> None:
+        waiting = self.tables["waiting_bid"]
+        self._decide(waiting, waiting.limit(0), record)
+
+    def _decide(self, due: DataFrame, waiting: DataFrame, record: Mapping[str, object]) -> None:
+        leaders = self.tables["leading_bid"] if "leading_bid" in self.tables else due.limit(0)
+        takeovers = session.checkpoint(leads.takeovers(due, leaders))
         changes = {
             "outbid_notice": Append(leads.notices(takeovers)),
             "leading_bid": Upsert(leads.new_leaders(takeovers), ["auction_id"]),
+            "waiting_bid": Replace(waiting),
         }
         self.tables.commit(changes, {self.name: record})
 
@@ -107,11 +126,14 @@ def stream_quotes(
     output: str | None = None,
     source: str | None = None,
     checkpoint: str | None = None,
-    threshold: Threshold = DEFAULT_THRESHOLD,
+    threshold: Threshold | Stored = STORED,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """A live board of leader, current price and next minimum for every auction with a bid."""
     tables = OutputFolder(spark, output, folder)
-    QuoteStream(tables, checkpoint, threshold).run(source)
+    job = QuoteStream(tables, checkpoint, threshold)
+    job.run(source, batches=batches, max_files=max_files)
     return tables["quote_board"]
 
 
@@ -121,10 +143,17 @@ def stream_outbid_notices(
     output: str | None = None,
     source: str | None = None,
     checkpoint: str | None = None,
+    end_of_input: bool = False,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """A notice for every bid that takes the lead on an auction from another customer."""
+    """A notice for every bid that takes the lead on an auction from another customer.
+
+    The bids of the newest instant wait for a later bid, or for ``end_of_input``.
+    """
     tables = OutputFolder(spark, output, folder)
-    OutbidStream(tables, checkpoint).run(source)
+    job = OutbidStream(tables, checkpoint)
+    job.run(source, end_of_input, batches, max_files)
     return tables["outbid_notice"]
 
 
@@ -135,8 +164,11 @@ def stream_market_gap(
     source: str | None = None,
     checkpoint: str | None = None,
     country: str = HOME_COUNTRY,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """The market gap of every city with online orders, kept current from the stream of orders."""
     tables = OutputFolder(spark, output, folder)
-    MarketGapStream(tables, checkpoint, country).run(source)
+    job = MarketGapStream(tables, checkpoint, country)
+    job.run(source, batches=batches, max_files=max_files)
     return market_gaps(tables["place_sales"])

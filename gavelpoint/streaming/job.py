@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from gavelpoint.sources import files
 from gavelpoint.sources.batches import DEFAULT_BATCHES, deliver
 from gavelpoint.sources.output import OutputFolder
 from gavelpoint.sources.schemas import SCHEMAS
+from gavelpoint.sources.tables import verify_schema
 
 # Settings that a query is started with, and then keeps, unless the session has its own.
 STREAM_SETTINGS = {
@@ -51,7 +53,11 @@ class StreamJob(ABC):
         return self.tables.progress.get(self.name, {})
 
     def start(self, source: str, max_files: int | None = None, **trigger: object) -> StreamingQuery:
-        """Start reading the files that appear at ``source``, ``max_files`` at a time if given."""
+        """Start reading the files that appear at ``source``, ``max_files`` at a time if given.
+
+        Their columns are verified now, and again before each micro-batch is published.
+        """
+        self._verify(source)
         schema = StructType([SCHEMAS[self.table][column] for column in self.columns])
         reader = self.spark.readStream.schema(schema)
         if max_files:
@@ -60,7 +66,7 @@ class StreamJob(ABC):
             self.transform(reader.parquet(str(source)))
             .writeStream.outputMode("append" if self.holds_back else "update")
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._publish_once)
+            .foreachBatch(partial(self._publish_once, source))
         )
         settings = dict(STREAM_SETTINGS)
         if is_local(self.spark):
@@ -75,14 +81,18 @@ class StreamJob(ABC):
         self.start(source, max_files, availableNow=True).awaitTermination()
 
     def run(
-        self, source: str | None, end_of_input: bool = False, batches: int = DEFAULT_BATCHES
+        self,
+        source: str | None,
+        end_of_input: bool = False,
+        batches: int = DEFAULT_BATCHES,
+        max_files: int | None = None,
     ) -> None:
-        """Catch up with ``source``, and finish if no more will come.
+        """Catch up with ``source``, ``max_files`` at a time, and finish if no more will come.
 
         Without a source, the stored table is the whole input and arrives in ``batches`` parts.
         """
         if source:
-            self.catch_up(source)
+            self.catch_up(source, max_files)
         else:
             self._backfill(batches)
         if not self.saved:
@@ -110,11 +120,16 @@ class StreamJob(ABC):
             for _ in deliver(history.select(*self.columns), self.arrival, batches, inbox):
                 self.catch_up(f"{inbox}/*")
 
-    def _publish_once(self, batch: DataFrame, number: int) -> None:
+    def _verify(self, source: str) -> None:
+        if not str(source).startswith(self._workspace):
+            verify_schema(self.spark, self.table, str(source), self.columns)
+
+    def _publish_once(self, source: str, batch: DataFrame, number: int) -> None:
         if number <= self.saved.get("batch", -1):
             # Spark still has to compute a repeated batch in order to save its own state.
             batch.write.format("noop").mode("append").save()
         elif self.saved.get("finished"):
             raise RuntimeError(f"rows arrived for {self.tables.folder} after the end of its input")
         else:
+            self._verify(source)
             self.publish(batch, {**self.saved, "checkpoint": self.checkpoint, "batch": number})

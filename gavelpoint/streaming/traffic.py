@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gavelpoint.functions.times import micros, shifted
 from gavelpoint.operators.auctions.requests import MAX_DELAY, is_late, of_kind
 from gavelpoint.operators.relational import union_all, without_nearby_copies
+from gavelpoint.sources.batches import DEFAULT_BATCHES
 from gavelpoint.sources.output import Append, OutputFolder
 from gavelpoint.streaming.job import StreamJob
 
@@ -120,10 +121,12 @@ def stream_bid_activity(
     source: str | None = None,
     checkpoint: str | None = None,
     end_of_input: bool = False,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Bidding load per product in one-hour windows every half hour, to spot heavy traffic."""
     job = ActivityStream(OutputFolder(spark, output, folder), checkpoint)
-    job.run(source, end_of_input)
+    job.run(source, end_of_input, batches, max_files)
     return job.tables[job.result]
 
 
@@ -134,10 +137,12 @@ def stream_bidder_sessions(
     source: str | None = None,
     checkpoint: str | None = None,
     end_of_input: bool = False,
+    batches: int = DEFAULT_BATCHES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Each customer's bid calls grouped into sessions, to spot bursts and automated bidders."""
     job = SessionStream(OutputFolder(spark, output, folder), checkpoint)
-    job.run(source, end_of_input)
+    job.run(source, end_of_input, batches, max_files)
     return job.tables[job.result]
 
 

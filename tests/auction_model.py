@@ -128,6 +128,20 @@ class AuctionModel:
             "stored_amount": bid["bid_amount"],
         }
 
+    def _status(self, call: dict) -> dict:
+        active = self._active(call)
+        if not active:
+            return {"outcome": "NO_ACTIVE_AUCTION"}
+        bids = self.bids_on[active[-1]["auction_id"]]
+        return {
+            "outcome": "ACCEPTED",
+            "product_id": call["product_id"],
+            "expire_date": active[-1]["expire_date"],
+            "bid_count": len(bids),
+            "highest_bid": max((bid["bid_amount"] for bid in bids), default=None),
+            "last_bid_date": max((bid["bid_date"] for bid in bids), default=None),
+        }
+
     def _reschedule(self, call: dict) -> dict:
         return self._amend(call, expire_date=whole_second(call["expire_date"]))
 

@@ -1,19 +1,34 @@
 """What the auction jobs write, and how they behave when stopped, repeated or combined."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from gavelpoint.operators.auctions.rules import DEFAULT_THRESHOLD, Threshold, seed_threshold
+from gavelpoint.operators.auctions.rules import (
+    DEFAULT_THRESHOLD,
+    STORED,
+    Threshold,
+    seed_threshold,
+    threshold_in_force,
+)
 from gavelpoint.operators.constraints import ConstraintError
 from gavelpoint.plans import auction_jobs as jobs
-from gavelpoint.plans import auction_reports, quality
-from gavelpoint.sources.output import OutputFolder
+from gavelpoint.plans import auction_reports, ledger, quality
+from gavelpoint.sources.output import OutputFolder, Replace
 from gavelpoint.sources.schemas import AUCTION_COLUMNS, BID_COLUMNS, SCHEMAS
 from gavelpoint.sources.tables import empty_table
 from tests.auction_model import AuctionModel
-from tests.support import assert_same_rows, pick, rows_of, stopped_at_commit, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    pick,
+    rows_of,
+    stopped_at_commit,
+    write_tables,
+)
 
 
 def contents(spark, folder):
@@ -32,6 +47,9 @@ def thresholds(spark, *rows):
         jobs.ingest_requests,
         jobs.add_listings,
         jobs.append_rows,
+        jobs.append_bids,
+        jobs.change_threshold,
+        jobs.repair_auction_tables,
         jobs.place_bids,
         jobs.settle_auctions,
         jobs.close_capped_auctions,
@@ -58,7 +76,7 @@ def test_setup_resets_whatever_the_folder_held(spark, odd_folder, tmp_path):
     assert contents(spark, tmp_path / "used") == contents(spark, tmp_path / "new")
     stored = OutputFolder(spark, tmp_path / "used")
     assert (stored["auction"].schema, stored["bid"].schema) == (SCHEMAS["auction"], SCHEMAS["bid"])
-    assert Threshold.from_table(stored["threshold"]) == DEFAULT_THRESHOLD
+    assert threshold_in_force(stored, STORED) == DEFAULT_THRESHOLD
 
 
 @pytest.mark.parametrize("ids, fault", [([1, 7, 7], "7 is repeated"), ([1, None], "is null")])
@@ -70,18 +88,66 @@ def test_setup_stops_on_a_bad_product_id(spark, tmp_path, ids, fault):
 
 
 def test_the_default_threshold_is_only_added_to_an_empty_table(spark):
-    assert Threshold.from_table(empty_table(spark, "threshold")) is None
+    assert rows_of(seed_threshold(empty_table(spark, "threshold"))) == [(Decimal("0.05"), 1)]
     assert rows_of(seed_threshold(thresholds(spark, ("2", "0.5")))) == [(2, Decimal("0.5"))]
 
 
-def test_several_thresholds_stop_the_limits_and_show_in_the_audit(spark, odd_folder):
-    several = thresholds(spark, ("0.05", "1"), ("1", "2"))
-    with pytest.raises(ValueError, match="several rows"):
-        auction_reports.bid_limits(spark, odd_folder, several)
-    findings = rows_of(quality.audit_auctions(spark, odd_folder, several))
+def with_thresholds(spark, base, folder, *rows):
+    OutputFolder(spark, folder, base).commit({"threshold": Replace(thresholds(spark, *rows))})
+    return folder
+
+
+def test_several_thresholds_stop_the_limits_and_show_in_the_audit(spark, odd_folder, tmp_path):
+    folder = with_thresholds(spark, odd_folder, tmp_path, ("0.05", "1"), ("1", "2"))
+    for job in (auction_reports.bid_limits, jobs.place_bids):
+        with pytest.raises(ValueError, match="several rows"):
+            job(spark, folder)
+    findings = rows_of(quality.audit_auctions(spark, folder))
     assert findings.count(("threshold_not_unique", None)) == 1
 
 
+def test_an_empty_threshold_table_rejects_every_bid(spark, odd_folder, tmp_path):
+    folder = with_thresholds(spark, odd_folder, tmp_path)
+    assert {row.error_code for row in jobs.place_bids(spark, folder).collect()} == {50010}
+    assert ("threshold_missing", None) in rows_of(quality.audit_auctions(spark, folder))
+
+
+@pytest.mark.parametrize("stored, old", [([], "0.05"), (["3"], "3"), (["3", "4"], "0.05")])
+def test_a_change_leaves_one_threshold_and_reports_the_same_twice(
+    spark, odd_folder, tmp_path, stored, old
+):
+    with_thresholds(spark, odd_folder, tmp_path, *((increment, "1") for increment in stored))
+    once = jobs.change_threshold(spark, odd_folder, tmp_path).collect()
+    assert {row.old_min_next_bid - row.current_price for row in once} == {Decimal(old)}
+    assert_same_rows(jobs.change_threshold(spark, odd_folder, tmp_path), once)
+    assert contents(spark, tmp_path)["threshold"] == [(1, Decimal("0.85"))]
+
+
+@pytest.fixture(scope="module")
+def changed_folder(spark, odd_folder, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("changed")
+    jobs.change_threshold(spark, odd_folder, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.place_bids,
+        jobs.close_capped_auctions,
+        auction_reports.bid_limits,
+        auction_reports.check_bids,
+        auction_reports.quote_auctions,
+        quality.audit_auctions,
+        quality.audit_bids,
+    ],
+)
+def test_the_stored_threshold_governs(spark, odd_folder, changed_folder, job):
+    expected = rows_of(job(spark, odd_folder, threshold=Threshold(Decimal(1), Decimal("0.85"))))
+    assert_same_rows(job(spark, changed_folder), expected)
+    assert set(rows_of(job(spark, odd_folder))) != set(expected)
+
+
 @pytest.mark.parametrize(
     "job, sells", [(jobs.place_bids, True), (jobs.place_bids_keep_open, False)]
 )
@@ -101,7 +167,8 @@ def test_ingest_files_valid_calls_by_day_and_quarantines_the_rest(spark, odd_fol
     valid, others = verdicts.where("verdict = 'VALID'"), verdicts.where("verdict != 'VALID'")
     by_day = ["request_id", "request_day"]
     assert_same_rows(stored["valid_request"].select(by_day), rows_of(valid.select(by_day)))
-    assert_same_rows(stored["quarantined_request"].select(others.columns), rows_of(others))
+    reasons = ["request_id", "verdict"]
+    assert_same_rows(stored["quarantined_request"].select(reasons), rows_of(others.select(reasons)))
     assert (Path(next(tmp_path.glob("*/valid_request"))) / "request_day=2025-01-01").is_dir()
 
 
@@ -151,3 +218,118 @@ def test_jobs_build_on_each_other_in_one_folder(spark, data_dir, tmp_path):
     assert quality.audit_settlements(spark, tmp_path).isEmpty()
     assert quality.orphan_rows(spark, tmp_path).isEmpty()
     assert quality.duplicate_active_auctions(spark, tmp_path).isEmpty()
+
+
+def test_a_grown_log_reports_all_its_deliveries_and_stores_each_call_once(spark, tmp_path):
+    first, second = ({"request_id": n, "kind": "settle", "request_ts": at(days=n)} for n in (1, 2))
+    jobs.ingest_requests(spark, write_tables(tmp_path, auction_request=[first]), tmp_path / "out")
+    grown = write_tables(tmp_path, auction_request=[first, first, second])
+    loaded = jobs.ingest_requests(spark, grown, tmp_path / "out")
+    assert_same_rows(loaded.select("request_id", "deliveries"), [(1, 2), (2, 1)])
+    assert OutputFolder(spark, tmp_path / "out")["valid_request"].count() == 2
+
+
+def test_a_new_auction_inherits_no_stray_bid(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        product=[{"product_id": 1, "make_flag": False, "list_price": 40}],
+        bid=[{"bid_id": 1, "auction_id": 1, "customer_id": 99, "bid_amount": 5, "bid_date": at()}],
+        auction_request=[{"request_id": 1, "kind": "list", "request_ts": at(), "product_id": 1}],
+    )
+    jobs.add_listings(spark, folder, tmp_path / "out")
+    (auction,) = jobs.settle_auctions(spark, folder, tmp_path / "out", at(days=9)).collect()
+    assert (auction.auction_status, auction.winning_customer_id) == ("Expired", None)
+
+
+def test_every_bid_call_is_inserted_or_refused_with_its_constraint(
+    spark, odd_tables, odd_folder, tmp_path
+):
+    inserted = jobs.append_bids(spark, odd_folder, tmp_path).count() - len(odd_tables["bid"])
+    refused = OutputFolder(spark, tmp_path)["refused_bid"].collect()
+    calls = {call["request_id"] for call in odd_tables["auction_request"] if call["kind"] == "bid"}
+    assert inserted + len(refused) == len(calls)
+    constraints = {"auction_id_foreign_key", "customer_id_not_null", "customer_id_foreign_key"}
+    assert {row.broken_constraint for row in refused} == constraints
+
+
+def test_a_repair_loses_no_row_and_passes_the_audits(spark, odd_tables, odd_folder, tmp_path):
+    jobs.repair_auction_tables(spark, odd_folder, tmp_path)
+    stored = contents(spark, tmp_path)
+    for name in ("auction", "bid"):
+        ids = [row[:1] for row in stored[name] + stored[f"quarantined_{name}"]]
+        assert_same_rows(ids, pick(odd_tables[name], [f"{name}_id"]))
+    constraints = {row[-1] for row in stored["quarantined_auction"] + stored["quarantined_bid"]}
+    assert constraints == {f"{name}_id_foreign_key" for name in ("product", "auction", "customer")}
+    audits = quality.orphan_rows, quality.duplicate_active_auctions, quality.audit_settlements
+    assert all(audit(spark, tmp_path).isEmpty() for audit in audits)
+
+
+def test_the_first_commit_writes_only_the_new_bids(spark, odd_folder, tmp_path):
+    accepted = jobs.place_bids(spark, odd_folder, tmp_path).where("outcome = 'ACCEPTED'").count()
+    assert sum(len(pq.read_table(part)) for part in tmp_path.glob("*/bid")) == accepted
+
+
+def test_a_later_run_reads_only_the_outcomes_of_its_own_time_span(
+    spark, odd_folder, tmp_path, monkeypatch, capsys
+):
+    jobs.cancel_listings(spark, odd_folder, tmp_path)
+    monkeypatch.setattr(ledger, "checkpoint", lambda rows: rows)
+    stored = ledger.Ledger(spark, tmp_path)
+    undecided = stored.undecided(stored.log(), "cancel")
+    undecided.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(request_ts", capsys.readouterr().out)
+    assert undecided.isEmpty()
+
+
+def test_compaction_merges_and_sorts_what_batches_left(spark, odd_folder, tmp_path):
+    jobs.apply_request_batches(spark, odd_folder, tmp_path)
+    before = contents(spark, tmp_path)
+    assert all(len(OutputFolder(spark, tmp_path).paths[name]) >= 3 for name in ledger.STORAGE_ORDER)
+    jobs.compact_auction_tables(spark, odd_folder, tmp_path)
+    assert contents(spark, tmp_path) == before
+    for name, order in ledger.STORAGE_ORDER.items():
+        (part,) = OutputFolder(spark, tmp_path).paths[name]
+        files = sorted(Path(part.removeprefix("file:")).glob("*.parquet"))
+        keys = [key for file in files for key in rows_of(pq.read_table(file, columns=list(order)))]
+        assert len(keys) == len(before[name]) and keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        auction_reports.active_auctions,
+        auction_reports.active_bids,
+        auction_reports.highest_active_bid,
+        auction_reports.latest_active_bid,
+        auction_reports.quote_auctions,
+    ],
+)
+def test_lookups_of_given_products(spark, odd_folder, report):
+    expected = rows_of(report(spark, odd_folder).where("product_id < 20"))
+    assert expected
+    assert_same_rows(report(spark, odd_folder, products=range(20)), expected)
+    assert report(spark, odd_folder, products=[]).isEmpty()
+
+
+def test_the_status_of_given_products_needs_no_call(spark, odd_tables, odd_folder):
+    found = auction_reports.auction_status(spark, odd_folder, products=[2, 5])
+    expected = [row for row in odd_tables["auction"] if row["product_id"] in (2, 5)]
+    assert_same_rows(found, pick(expected, found.columns))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        auction_reports.auction_status,
+        auction_reports.bid_history,
+        auction_reports.check_bids,
+        auction_reports.listing_defaults,
+    ],
+)
+def test_reports_on_another_log(spark, odd_tables, odd_folder, tmp_path, report):
+    log = odd_tables["auction_request"][::2]
+    other_folder = write_tables(tmp_path, **odd_tables | {"auction_request": log})
+    expected = rows_of(report(spark, other_folder))
+    assert expected
+    found = report(spark, odd_folder, requests=tmp_path / "auction_request.parquet")
+    assert_same_rows(found, expected)

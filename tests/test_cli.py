@@ -50,6 +50,23 @@ def test_the_threshold_is_given_stored_or_missing(spark, run, odd_folder, tmp_pa
     assert "needs a threshold" in capsys.readouterr().err
 
 
+def test_commands_follow_a_changed_threshold_and_refuse_none_or_several(
+    spark, run, odd_folder, tmp_path, capsys
+):
+    assert run("change_threshold", odd_folder, "--output", tmp_path, "--increment", "3") == 0
+    assert run("quote_auctions", tmp_path, "--products", 2, 5, "--save", tmp_path / "quotes") == 0
+    quotes = spark.read.parquet(str(tmp_path / "quotes")).collect()
+    assert {row.min_next_bid - row.current_price for row in quotes} == {3}
+    assert {row.product_id for row in quotes} <= {2, 5}
+
+    stored = OutputFolder(spark, tmp_path)
+    one = stored["threshold"]
+    for rows, complaint in ((one.union(one), "several rows"), (one.limit(0), "needs a threshold")):
+        stored.commit({"threshold": Replace(rows)})
+        assert run("bid_limits", tmp_path) == 1
+        assert complaint in capsys.readouterr().err
+
+
 def test_a_missing_table_is_named_without_a_traceback(run, tmp_path, capsys):
     assert run("winning_bids", tmp_path) == 1
     assert "bid.parquet" in capsys.readouterr().err

@@ -1,60 +1,118 @@
 """However a product's calls are cut into slices and batches, the desk decides them the same way."""
 
 import itertools
+import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gavelpoint.operators.auctions import desk
+from gavelpoint.operators.auctions import chaining, desk
 from gavelpoint.operators.auctions.desk import ABSENT, NEVER, Entry
 
 deadlines = st.integers(0, 30) | st.just(NEVER)
 amounts = st.integers(0, 40)
 bidders = st.integers(1, 3)
 terms = {"expires": deadlines, "closes_time": deadlines, "closes_id": st.just(NEVER)}
-auctions = st.fixed_dictionaries({"amount": amounts, "highest": amounts | st.just(ABSENT)} | terms)
+auctions = st.fixed_dictionaries({"amount": amounts, "highest": amounts | st.none()} | terms)
+COMMANDS = [desk.LIST, desk.RESCHEDULE, desk.CANCEL, desk.STATUS]
 calls = st.fixed_dictionaries(
-    {"step": st.just(desk.BID), "amount": amounts | st.just(ABSENT), "customer_id": bidders}
-) | st.fixed_dictionaries(
-    {"step": st.sampled_from([desk.LIST, desk.RESCHEDULE, desk.CANCEL]), "amount": amounts} | terms
-)
+    {"step": st.just(desk.BID), "amount": amounts | st.none(), "customer_id": bidders}
+) | st.fixed_dictionaries({"step": st.sampled_from(COMMANDS), "amount": amounts} | terms)
+
+
+def as_table(entries) -> pa.Table:
+    ordered = sorted(entries, key=lambda row: (row.slice, row.time, row.step, row.auction_id))
+    return pa.Table.from_batches([desk.batch_of(ordered)])
+
+
+def decide(entries, rules, batch_rows):
+    decided = desk.decide_slices(as_table(entries).to_batches(batch_rows), [rules])
+    return [entry for batch in decided for entry in desk.entries_of(batch)]
 
 
-def walk(function, entries, rules, batch_rows):
-    ordered = sorted(entries, key=lambda entry: (entry.slice, entry.time, entry.auction_id))
-    batches = pa.Table.from_pylist([entry._asdict() for entry in ordered]).to_batches(batch_rows)
-    return [Entry(**row) for batch in function(batches, [rules]) for row in batch.to_pylist()]
+def starting_states(state, log, rules, batch_rows):
+    """Try and chain in turn, as the Spark job does."""
+    slices, summaries = {1: range(max([0, *(entry.slice for entry in log)]) + 2)}, {}
+    for _ in range(4 * len(slices[1])):
+        known = pa.Table.from_pylist(list(summaries.values()))
+        chained = chaining.chain_slices(as_table(state), known, slices, [rules])
+        starts = list(desk.entries_of(chained.to_batches()[0]))
+        doubts = {entry.slice for entry in starts if entry.step == chaining.DOUBT}
+        if not doubts:
+            return starts
+        tried = as_table(entry for entry in log + starts if entry.slice in doubts)
+        for batch in chaining.try_slices(tried.to_batches(batch_rows), [rules]):
+            summaries |= {row["slice"]: row for row in batch.to_pylist()}
+    raise AssertionError("the passes make no progress")
 
 
 def final_state(decided):
     """Each call's outcome, and each auction's last report with the last leader reported."""
     latest = {}
     for entry in sorted(decided, key=lambda entry: entry.slice):
-        key = entry.request_id, entry.auction_id
-        if entry.customer_id == ABSENT and key in latest:
+        key = entry.request_id, entry.auction_id, entry.step == desk.SEEN
+        if entry.step == desk.SEEN:
+            entry = entry._replace(customer_id=ABSENT)
+        elif entry.customer_id == ABSENT and key in latest:
             entry = entry._replace(customer_id=latest[key].customer_id)
         latest[key] = entry._replace(slice=0)
     return latest
 
 
+def assert_slicing_changes_nothing(cap, stored, log, rules, batch_rows):
+    state = [Entry(product_id=1, step=desk.CAP, amount=cap)]
+    for auction_id, auction in enumerate(stored):
+        state.append(Entry(product_id=1, step=desk.RUNNING, auction_id=auction_id, **auction))
+    slices = itertools.accumulate(int(starts_slice) for _, starts_slice in log)
+    log = [
+        Entry(1, number, auction_id=100 + time, time=time, request_id=time, **call)
+        for time, ((call, _), number) in enumerate(zip(log, slices))
+    ]
+    whole = decide(state + [entry._replace(slice=0) for entry in log], rules, 1000)
+    sliced = decide(starting_states(state, log, rules, batch_rows) + log, rules, batch_rows)
+    assert final_state(sliced) == final_state(whole)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     stored=st.lists(auctions, max_size=5),
     log=st.lists(st.tuples(calls, st.booleans()), max_size=30),
-    rules=st.tuples(st.integers(0, 8), st.booleans()),
+    rules=st.tuples(st.integers(0, 8) | st.none(), st.booleans()),
     batch_rows=st.integers(1, 9),
 )
 def test_chained_slices_equal_one_walk(stored, log, rules, batch_rows):
-    entries = [Entry(product_id=1, step=desk.CAP, amount=35)]
-    for auction_id, auction in enumerate(stored):
-        entries.append(Entry(product_id=1, step=desk.RUNNING, auction_id=auction_id, **auction))
-    slices = itertools.accumulate(int(starts_slice) for _, starts_slice in log)
-    for time, ((call, _), number) in enumerate(zip(log, slices)):
-        entries.append(Entry(1, number, auction_id=100 + time, time=time, request_id=time, **call))
+    assert_slicing_changes_nothing(35, stored, log, rules, batch_rows)
 
-    whole = walk(desk.decide_slices, [entry._replace(slice=0) for entry in entries], rules, 1000)
-    chained = walk(desk.chain_slices, entries, rules, batch_rows)
-    inherited = [entry for entry in chained if entry.step in (desk.CAP, desk.RUNNING)]
-    sliced = walk(desk.decide_slices, entries + inherited, rules, batch_rows)
-    assert final_state(sliced) == final_state(whole)
+
+@pytest.mark.parametrize("spare", [1, 16])
+def test_long_logs_of_creeping_offers_with_short_summaries(monkeypatch, spare):
+    monkeypatch.setattr(chaining, "SPARE_PRICE_ROWS", spare - 1)
+    monkeypatch.setattr(chaining, "SPARE_AUCTIONS", spare)
+    rng = random.Random(spare)
+
+    def auction_terms(now, price):
+        expires = rng.choice([NEVER, NEVER, now + rng.randint(-5, 150)])
+        closes = rng.choice([NEVER, min(NEVER, expires + rng.randint(0, 40))])
+        return {"amount": price, "expires": expires, "closes_time": closes}
+
+    for _ in range(400):
+        automatic, commands, offer, log = rng.choice([0, 0.2, 1]), rng.choice([0, 0.02, 0.2]), 0, []
+        for now in range(200):
+            offer = (offer + rng.randint(-1, 3)) * (rng.random() > 0.01)
+            named = None if rng.random() < automatic else offer
+            call = {"step": desk.BID, "amount": named, "customer_id": rng.choice([1, 2, 3, ABSENT])}
+            if rng.random() < commands:
+                call = {"step": rng.choices(COMMANDS, [8, 8, 1, 2])[0]} | auction_terms(now, offer)
+            log.append((call, rng.random() < 0.05))
+        stored = [auction_terms(0, rng.randint(0, 70)) for _ in range(rng.choice([0, 1, 1, 12]))]
+        rules = rng.choice([0, 1, 5, 9]), rng.random() < 0.7
+        assert_slicing_changes_nothing(rng.choice([60, 150, 10**6]), stored, log, rules, 64)
+
+
+def test_money_of_any_size_makes_the_round_trip():
+    ticks = [None, 0, -1, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, 10**19 - 1, 1 - 10**19]
+    batch = desk.batch_of([Entry(amount=amount) for amount in ticks])
+    assert [amount and amount * 10_000 for amount in batch["amount"].to_pylist()] == ticks
+    assert [entry.amount for entry in desk.entries_of(batch[3:])] == ticks[3:]

@@ -2,15 +2,18 @@
 
 import re
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from gavelpoint.operators.auctions import desk, sequencing
+from gavelpoint.operators.auctions import chaining, closing, desk, entries, replay, sequencing
 from gavelpoint.operators.auctions.rules import BidRules
-from gavelpoint.operators.ordered import plan_slices
+from gavelpoint.operators.ordered import Slicing, plan_slices
 from gavelpoint.operators.relational import join_summary, small_table
 from gavelpoint.plans import auction_reports, market_reports, quality, site_selection
 from gavelpoint.session import defaults
+from gavelpoint.sources.tables import InputTables
+from tests.support import at
 
 
 def plan_of(rows, capsys) -> str:
@@ -58,33 +61,70 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_only_a_few_rows_of_a_hot_product_are_walked_in_one_task(spark, monkeypatch):
-    size, number = 400_000, F.col("id")
-    offer = F.when(number % 10 != 0, number * 300 + F.pmod(F.xxhash64(number), F.lit(2000)))
-    bids = spark.range(size).select(
-        F.lit(1).alias("product_id"),
-        number.alias("time"),
-        number.alias("request_id"),
-        F.lit(desk.BID).alias("step"),
-        F.lit(1).alias("customer_id"),
-        offer.alias("amount"),
+@pytest.mark.parametrize("ranking", ["settled", "open_auctions", "latest_active_bid"])
+def test_bids_are_pruned_before_they_are_ranked(spark, odd_folder, ranking):
+    auctions, bids = (InputTables(spark, odd_folder)[name] for name in ("auction", "bid"))
+    rows = {
+        "settled": closing.settled(auctions, bids, at()),
+        "open_auctions": replay.open_auctions(auctions, bids),
+        "latest_active_bid": auction_reports.latest_active_bid(spark, odd_folder),
+    }[ranking]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate .*max\(struct.*\n(.*Project.*\n)*.*Join LeftSemi", plan)
+
+
+CALLS = 400_000
+# A hot product's calls by number: the step and the offer of each, the cap, and its active auctions.
+HOT_LOGS = {
+    "leaping offers": (desk.BID, "if(id % 10 = 0, null, id * 0.03 + id * 79 % 20 / 100)", 1e8, 500),
+    "cent by cent": (desk.BID, "id * 0.01", 1e8, 1),
+    "listings and new expiries": (
+        f"case id % 10 when 3 then {desk.LIST} when 7 then {desk.RESCHEDULE} else {desk.BID} end",
+        "id * 0.01",
+        3000,
+        1,
+    ),
+    "stacked auctions that sell": (desk.BID, "if(id % 10 = 0, null, id % 1100 * 0.01)", 10, 500),
+}
+
+
+@pytest.mark.parametrize("name", HOT_LOGS)
+def test_only_a_few_rows_of_a_hot_product_are_walked_in_one_task(spark, monkeypatch, name):
+    step, offer, cap, auctions = HOT_LOGS[name]
+    calls = spark.range(CALLS).selectExpr(
+        "1L as product_id",
+        "id as time",
+        "id as request_id",
+        f"{step} as step",
+        "id % 7 as customer_id",
+        f"cast({offer} as decimal(19, 4)) as amount",
+        f"if(step = {desk.LIST}, 1000 + id, null) as auction_id",
+        f"if(step = {desk.BID}, null, id + id % 13) as expires",
     )
-    stacked = [(desk.CAP, None, 10**12), *((desk.RUNNING, auction, 0) for auction in range(500))]
+    stacked = [(desk.CAP, None, int(cap)), *((desk.RUNNING, n, n % 3) for n in range(auctions))]
     state = small_table(spark, stacked, "step int, auction_id long, amount long").withColumns(
-        {"product_id": F.lit(1)}
-        | dict.fromkeys(["time", "request_id"], F.lit(desk.ABSENT))
-        | dict.fromkeys(["expires", "closes_time", "closes_id"], F.lit(None).cast("long"))
+        {"product_id": F.lit(1)} | dict.fromkeys(["time", "request_id"], F.lit(desk.ABSENT))
     )
+    (slicing,) = plan_slices(calls, ["product_id"], entries.order())
+    in_one_walk = sequencing.decide_in_order([calls, state], Slicing(()), [BidRules()]).toArrow()
 
-    walked, walk = {}, sequencing._walk
+    chain_slices = chaining.chain_slices
+    passes, rows, characters = (spark.sparkContext.accumulator(0) for _ in range(3))
 
-    def counting_walk(entries, function, rules):
-        walked[function] = [row["count"] for row in entries.groupBy("slice").count().collect()]
-        return walk(entries, function, rules)
+    def counting_chain(first_state, summaries, *others):
+        passes.add(1)
+        rows.add(len(first_state) + len(summaries))
+        characters.add(sum(map(len, summaries["summary"].to_pylist())))
+        return chain_slices(first_state, summaries, *others)
 
-    monkeypatch.setattr(sequencing, "_walk", counting_walk)
-    (slicing,) = plan_slices(bids, ["product_id"], [F.col("time"), F.col("request_id")])
-    sequencing.decide_in_order([bids, state], slicing, [BidRules()])
-    assert sum(walked[desk.chain_slices]) < size / 100
-    assert max(walked[desk.decide_slices]) < size / 10
-    assert sum(walked[desk.decide_slices]) < size + 2 * len(stacked)
+    monkeypatch.setattr(chaining, "chain_slices", counting_chain)
+    sliced = sequencing.decide_in_order([calls, state], slicing, [BidRules()]).toArrow()
+    assert passes.value <= 6 and rows.value < CALLS / 100 and characters.value < CALLS
+    assert len(sliced) <= len(in_one_walk) + len(slicing.cuts)
+    assert max(sliced["slice"].value_counts().field("counts").to_pylist()) < CALLS / 10
+
+    def outcomes(decided):
+        calls = decided.filter(pc.field("outcome") != desk.ABSENT).sort_by("request_id")
+        return calls.select(["request_id", "outcome", "auction_id", "amount"])
+
+    assert outcomes(sliced).equals(outcomes(in_one_walk))

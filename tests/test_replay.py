@@ -1,7 +1,9 @@
 """Mixed logs of calls give the same tables as taking the calls one at a time."""
 
+import itertools
 import os
 from collections import Counter
+from contextlib import nullcontext
 from decimal import Decimal
 
 import pytest
@@ -17,6 +19,7 @@ from tests.auction_model import ALL_KINDS, AuctionModel, came_in_time
 from tests.support import (
     assert_same_rows,
     at,
+    finely_sliced,
     pick,
     read_tables,
     stopped_at_commit,
@@ -76,6 +79,74 @@ def test_slicing_busy_products_changes_nothing(
     assert_holds(spark, tmp_path / "out", model.run(tables["auction_request"]))
 
 
+def test_amounts_up_to_the_largest_money(spark, tmp_path):
+    largest = Decimal("999999999999999.9999")
+    levels = [Decimal(40), Decimal("91e13"), Decimal("99e13"), largest - Decimal("0.05"), largest]
+    cases = itertools.product(levels, [-largest, *levels], [None, -largest, *levels])
+    tables = dict.fromkeys(REPLAY_TABLES, []) | {"sales_customer": [{"customer_id": 1}]}
+    rows = [
+        dict.fromkeys(["product_id", "auction_id", "request_id"], number)
+        | {"list_price": list_price, "initial_bid_price": opening, "bid_amount": offer}
+        | dict.fromkeys(["sell_end_date", "discontinued_date", "expire_date"])
+        | {"auction_status": "Active", "kind": "bid", "request_ts": at(), "customer_id": 1}
+        for number, (list_price, opening, offer) in enumerate(cases)
+    ]
+    tables |= dict.fromkeys(["product", "auction", "auction_request"], rows)
+    folder, model = write_tables(tmp_path / "in", **tables), AuctionModel(tables).run(rows)
+    for job in (auction_jobs.place_bids, auction_jobs.replay_commands):
+        job(spark, folder, tmp_path / job.__name__)
+        assert_holds(spark, tmp_path / job.__name__, model)
+    columns = ["request_id", "outcome", "stored_amount"]
+    checked = auction_reports.check_bids(spark, folder).select(columns)
+    assert_same_rows(checked, pick(model.outcomes, columns))
+
+    generous = {"threshold": Threshold(Decimal("0.05"), Decimal(2))}
+    placed = auction_jobs.place_bids(spark, folder, **generous).select(columns)
+    checked = auction_reports.check_bids(spark, folder, **generous).select(columns)
+    assert_same_rows(placed, checked.collect())
+    quotes = auction_reports.quote_auctions(spark, folder).collect()
+    assert {row.current_price for row in quotes if row.min_next_bid is None} == {largest}
+
+
+def answered_lookups(tables, log, columns):
+    outcomes = AuctionModel(tables).run(log, (*ALL_KINDS, "status")).outcomes
+    return pick([outcome for outcome in outcomes if "bid_count" in outcome], columns)
+
+
+def test_lookups_in_the_sample_log(spark, data_dir, empty_folder):
+    tables = read_tables(data_dir / "sf0.01", *REPLAY_TABLES)
+    answers = auction_reports.answer_bid_lookups(spark, data_dir / "sf0.01")
+    assert_same_rows(answers, answered_lookups(tables, tables["auction_request"], answers.columns))
+    assert auction_reports.answer_bid_lookups(spark, empty_folder).isEmpty()
+
+
+def test_lookups_see_all_earlier_calls_and_no_later_one(
+    spark, odd_tables, odd_folder, fine_slices, tmp_path
+):
+    log = [
+        call | {"kind": "status"} if call["request_id"] % 5 == 0 else call
+        for call in odd_tables["auction_request"]
+    ]
+    path = write_table(tmp_path / "log.parquet", "auction_request", log)
+    answers = auction_reports.answer_bid_lookups(spark, odd_folder, requests=path)
+    assert_same_rows(answers, answered_lookups(odd_tables, log, answers.columns))
+
+
+def test_lookups_of_given_products_at_a_given_time(spark, odd_tables, odd_folder, tmp_path):
+    log, asked = odd_tables["auction_request"], {"products": range(20), "as_of": at(hours=4)}
+    early = [call for call in log if call["request_ts"] < at(hours=3)]
+    path = write_table(tmp_path / "early.parquet", "auction_request", early)
+    auction_jobs.replay_commands(spark, odd_folder, tmp_path / "out", requests=path)
+    answers = auction_reports.answer_bid_lookups(spark, tmp_path / "out", **asked)
+    lookups = [
+        {"kind": "status", "request_ts": at(hours=4), "request_id": 10**9 + n, "product_id": n}
+        for n in range(20)
+    ]
+    lookups += [call for call in log if call["kind"] != "status"]
+    assert_same_rows(answers, answered_lookups(odd_tables, lookups, answers.columns))
+    assert auction_reports.answer_bid_lookups(spark, tmp_path / "out", as_of=at()).isEmpty()
+
+
 def test_a_preview_counts_the_outcomes_and_writes_nothing(spark, odd_tables, odd_folder):
     log, before = odd_tables["auction_request"], os.listdir(odd_folder)
     day = {call["request_id"]: call["request_ts"].date() for call in log}
@@ -86,9 +157,13 @@ def test_a_preview_counts_the_outcomes_and_writes_nothing(spark, odd_tables, odd
     assert os.listdir(odd_folder) == before
 
 
-def test_more_settle_calls_than_can_be_shared(spark, odd_tables, odd_folder, tmp_path, monkeypatch):
+@pytest.mark.parametrize("slicing", [nullcontext, finely_sliced])
+def test_more_settle_calls_than_can_be_shared(
+    spark, odd_tables, odd_folder, tmp_path, monkeypatch, slicing
+):
     monkeypatch.setattr(entries, "MAX_SHARED_SETTLEMENTS", 2)
-    auction_jobs.replay_commands(spark, odd_folder, tmp_path)
+    with slicing(spark):
+        auction_jobs.replay_commands(spark, odd_folder, tmp_path)
     assert_holds(spark, tmp_path, AuctionModel(odd_tables).run(odd_tables["auction_request"]))
 
 

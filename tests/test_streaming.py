@@ -2,9 +2,11 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from gavelpoint.sources.output import OutputFolder
+from gavelpoint.sources.tables import SchemaError
 from gavelpoint.streaming import auctions, boards, results_sql, traffic
 from tests.support import assert_same_rows, at, rows_of, run_sql, write_table, write_tables
 
@@ -77,9 +79,9 @@ def test_bids_wait_for_earlier_ones_and_redeliveries_are_ignored(feed):
     ]
     assert feed(auctions.stream_bids, first, overtaken, late) == decided
 
-    misfiled = call(4, made=3)
+    misfiled, quarantined = call(4, made=3), (4, "OUT_OF_ORDER", None, None)
     final = feed(auctions.stream_bids, overtaken, late, misfiled, call(5, 31), end_of_input=True)
-    assert final == [*decided, (4, "LATE", None, None), (5, "ACCEPTED", 1, Decimal("10.15"))]
+    assert final == [*decided, quarantined, (5, "ACCEPTED", 1, Decimal("10.15"))]
     with pytest.raises(Exception, match="after the end of its input"):
         feed(auctions.stream_bids, call(6, made=40))
 
@@ -135,3 +137,36 @@ def test_an_output_folder_refuses_another_checkpoint(feed, tmp_path):
     feed(traffic.stream_bid_activity, call(1, made=0), checkpoint=tmp_path / "one")
     with pytest.raises(ValueError, match="belongs to checkpoint"):
         feed(traffic.stream_bid_activity, checkpoint=tmp_path / "other")
+
+
+def test_bids_of_one_instant_may_arrive_in_any_order(spark, odd_folder, tmp_path):
+    def deliver(*bid_ids, **options):
+        bids = [
+            dict(bid_id=n, auction_id=1, customer_id=n, bid_amount=9 + n, bid_date=at(days=n > 1))
+            for n in bid_ids
+        ]
+        write_table(tmp_path / "source" / f"{bid_ids[0]}.parquet", "bid", bids)
+        folders = odd_folder, tmp_path / "out", tmp_path / "source"
+        return sorted(rows_of(boards.stream_outbid_notices(spark, *folders, **options)))
+
+    assert deliver(1, 3) == []
+    assert deliver(2, end_of_input=True) == [(2, 1, 11, 1, 10), (3, 1, 12, 2, 11)]
+
+
+def test_the_caller_sizes_the_batches(spark, odd_tables, odd_folder, tmp_path):
+    for part in range(4):
+        write_table(tmp_path / "source" / f"{part}.parquet", "bid", odd_tables["bid"][part::4])
+    expected = rows_of(run_sql(odd_folder, results_sql.QUOTE_BOARD))
+    sizings = {"stored": {"batches": 2}, "files": {"source": tmp_path / "source", "max_files": 2}}
+    for name, sizing in sizings.items():
+        board = boards.stream_quotes(spark, odd_folder, tmp_path / name, **sizing)
+        assert_same_rows(board, expected)
+        assert OutputFolder(spark, tmp_path / name).version == 2
+
+
+def test_a_later_file_that_lacks_a_column_stops_the_stream(feed, tmp_path):
+    feed(auctions.stream_bids, call(1, made=0))
+    whole = pq.read_table(tmp_path / "source" / "0.parquet")
+    pq.write_table(whole.drop_columns("bid_amount"), tmp_path / "source" / "1.parquet")
+    with pytest.raises(SchemaError, match="auction_request lacks column bid_amount"):
+        feed(auctions.stream_bids)
