@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions, fitted by cyclic boosting.
 
 See Lou et al., "Accurate intelligible models with pairwise interactions" (2013). Every feature is
-cut into bins. Round after round, each feature in turn gets one shallow tree on its own bins, which
+cut into bins. In every cycle, each feature in turn gets one shallow tree on its own bins, which
 is added into that feature's lookup table. The pairs that best explain what is left are then boosted
 in the same way. A prediction is a sum of table cells, so each term can be read on its own.
 """
@@ -54,7 +54,7 @@ def fit_additive_model(
     labels: np.ndarray,
     weights: np.ndarray,
     *,
-    rounds: int = 80,
+    cycles: int = 80,
     pairs: int = 8,
     learning_rate: float = 0.05,
 ) -> AdditiveModel:
@@ -68,7 +68,7 @@ def fit_additive_model(
 
     def boost(terms: list[Term]) -> None:
         placed = [(term, term.cells(rows)) for term in terms]
-        for _ in range(rounds):
+        for _ in range(cycles):
             for term, cells in placed:
                 step = learning_rate * _tree(_histogram(term, cells, derivatives()), depth=2)
                 term.table[...] += step

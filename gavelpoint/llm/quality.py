@@ -15,7 +15,7 @@ def fit_quality(
 ) -> AdditiveModel:
     """Fit on at most ``max_rows`` documents whose ``doc_id`` has a 0 or 1 in ``labels``.
 
-    The executors measure the texts, and the driver gets only those numbers. Null labels are
+    The executors measure the texts, and only those numbers are collected. Null labels are
     ignored. With one class the model always predicts it, and without rows it scores 0.5.
     """
 

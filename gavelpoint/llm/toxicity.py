@@ -66,7 +66,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents whose ``doc_id`` has a 0 or 1 in ``labels``.
 
-    Their texts stay on the executors; the driver gets at most ``max_windows`` windows of four
+    Their texts stay on the executors; the fit collects at most ``max_windows`` windows of four
     tokens, from whole documents in random order. Null labels are ignored. Without any toxic
     example, or without any rows, the model finds nothing toxic.
     """
