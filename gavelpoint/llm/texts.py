@@ -46,13 +46,17 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    function: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str
+    function: Callable[[list[bytes]], pa.Array],
+    result_type: str,
+    text: Column | str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column made by ``function``, which turns a chunk of texts into one value for each."""
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows].to_pylist()) for rows in chunks(texts)])
+        parts = [function(texts[rows].to_pylist()) for rows in chunks(texts, chunk_bytes)]
+        return pa.concat_arrays(parts)
 
     # Otherwise Catalyst computes the column once more for every filter on it.
     return apply.asNondeterministic()(text_bytes(text))

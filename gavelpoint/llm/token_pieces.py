@@ -2,15 +2,17 @@
 
 import os
 import string
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gavelpoint.llm.arrays import bounds_of
 from gavelpoint.llm.frames import share, spare_names
 from gavelpoint.llm.texts import decoded, map_texts
 
@@ -20,10 +22,12 @@ MAX_CACHED_WORDS, MAX_CACHED_WORD_BYTES = 1_000_000, 32
 WORDS_PER_CALL = 256
 # A tokenizer that gives this text the same ids word by word as in one go is used word by word.
 PROBE = f" It's  THE end,\tisn't it?\n\nCafé No. 42 (x+y) {'a'.join(string.punctuation)} ".encode()
-AS_CLASSES = bytes(
-    1 if chr(byte) in string.ascii_letters else 2 if chr(byte) in string.punctuation else 0
-    for byte in range(256)
-)
+# Large, since only the distinct words of a chunk are looked up in Python.
+CHUNK_BYTES = 1 << 23
+# For each byte, whether it is an ASCII letter, punctuation mark or white space.
+LETTER, MARK, SPACE = 1, 2, 4
+CLASSES = {LETTER: string.ascii_letters, MARK: string.punctuation, SPACE: string.whitespace}
+AS_CLASSES = bytes(sum(c for c in CLASSES if chr(byte) in CLASSES[c]) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     ``text`` gives way to ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
     (unsigned little-endian 32-bit integers). All pieces but a document's last have ``max_length``
     ids. A null or empty text is one piece with just the end id; a repeated row repeats its pieces.
-    Only the driver reads ``tokenizer_path``.
+    Executors need no access to ``tokenizer_path``.
     """
     shared = share(docs.sparkSession, _Encoder(Path(tokenizer_path).read_bytes()))
     end, size = end_id.to_bytes(ID_BYTES, "little"), max_length * ID_BYTES
@@ -55,7 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
         "ids": F.col(ids),
     }
     return (
-        docs.withColumn(pieces, map_texts(cut, "array<binary>", "text"))
+        docs.withColumn(pieces, map_texts(cut, "array<binary>", "text", CHUNK_BYTES))
         .select("*", F.posexplode(pieces).alias(piece, ids))
         .withColumns(columns)
         .drop("text", pieces, piece, ids)
@@ -75,40 +79,60 @@ class _Encoder:
         self._goes_by_word = self._by_word([PROBE]) == [self._whole(PROBE)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
-        return self._by_word(texts) if self._goes_by_word else list(map(self._whole, texts))
+        """The packed ids of each text. One that spells out a special token is encoded whole."""
+        if not self._goes_by_word:
+            return list(map(self._whole, texts))
+        return [
+            self._whole(text) if any(map(text.lower().__contains__, self._special)) else ids
+            for text, ids in zip(texts, self._by_word(texts))
+        ]
 
     def _whole(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(decoded(text), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        cache, split = self._cache, list(map(self._words, texts))
-        if len(cache) > MAX_CACHED_WORDS:
-            cache.clear()
-        missing = list(set(chain.from_iterable(split)).difference(cache))
+        words, bounds = _folded_words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(bounds, ids.take(words.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        if len(self._cache) > MAX_CACHED_WORDS:
+            self._cache.clear()
+        found = list(map(self._cache.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), WORDS_PER_CALL):
-            self._learn(missing[start : start + WORDS_PER_CALL])
-        encoded = [b"".join(map(cache.__getitem__, words)) for words in split]
-        for word in missing:
-            if len(word) > MAX_CACHED_WORD_BYTES:
-                del cache[word]
-        return encoded
-
-    def _words(self, text: bytes) -> list[bytes]:
-        """Lower-cased, and parted from the punctuation after them, so that more words are equal."""
-        lowered = text.lower()
-        if any(token in lowered for token in self._special):
-            return [text]
-        classes = np.frombuffer(text.translate(AS_CLASSES), np.uint8)
-        cuts = np.flatnonzero((classes[:-1] == 1) & (classes[1:] == 2)) + 1
-        bounds = [0, *cuts.tolist(), len(text)]
-        return b" ".join(map(lowered.__getitem__, map(slice, bounds, bounds[1:]))).split()
-
-    def _learn(self, words: list[bytes]) -> None:
+            places = missing[start : start + WORDS_PER_CALL]
+            for place, ids in zip(places, self._each([words[place] for place in places])):
+                found[place] = ids
+                if len(words[place]) <= MAX_CACHED_WORD_BYTES:
+                    self._cache[words[place]] = ids
+        return found
+
+    def _each(self, words: list[bytes]) -> list[bytes]:
         encoding = self._tokenizer.encode(
             list(map(decoded, words)), is_pretokenized=True, add_special_tokens=False
         )
         packed = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, range(len(words) + 1))).tolist()
-        self._cache.update(zip(words, map(packed.__getitem__, map(slice, bounds, bounds[1:]))))
+        bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def _folded_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and each text's bounds among them.
+
+    Words are lower-cased and parted from the punctuation after them, so that more are equal.
+    """
+    joined = b" ".join([b"", *texts]).lower()
+    classes = np.frombuffer(joined.translate(AS_CLASSES), np.uint8)
+    before, own = classes[:-1], classes[1:]
+    in_word = own != SPACE
+    is_first = in_word & (before == SPACE) | (before == LETTER) & (own == MARK)
+    letters = joined.translate(None, string.whitespace.encode())
+    offsets = np.append(np.flatnonzero(is_first[in_word]), len(letters))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return words, np.flatnonzero(is_first).searchsorted(bounds_of([len(t) + 1 for t in texts]))
