@@ -6,7 +6,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
@@ -67,10 +67,13 @@ def commands() -> dict[str, Command]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and print the start of its result, or save all of it."""
-    options = vars(_parser().parse_args(arguments))
-    command = commands()[options.pop("command")]
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Command] | None = None
+) -> int:
+    """Run one of the ``available`` commands and print the start of its result, or save it all."""
+    available = available or commands()
+    options = vars(_parser(available).parse_args(arguments))
+    command = available[options.pop("command")]
     rows, save, save_format = (options.pop(name) for name in ("rows", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gavelpoint").setLevel(logging.INFO)
@@ -86,10 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Command]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gavelpoint", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, command in commands().items():
+    for name, command in available.items():
         purpose = inspect.getdoc(command).replace("``", "")
         options = subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         options.add_argument("folder", help="the input tables, or the output folder of a job")
@@ -116,9 +119,8 @@ def _parsing_of(parameter: inspect.Parameter) -> dict[str, object]:
 
 
 def _reader(kind: type) -> Callable[[str], object]:
-    return {Decimal: _decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}.get(
-        kind, kind
-    )
+    readers = {Decimal: _decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    return readers.get(kind, kind)
 
 
 def _alternatives(annotation: object) -> tuple:
