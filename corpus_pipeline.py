@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelpoint.llm import queries
+from gavelpoint.llm.packing import pack_pieces
 from gavelpoint.llm.pii import with_masked_text
 from gavelpoint.llm.simhash import drop_near_duplicates
 from gavelpoint.llm.source_mixing import document_sizes, mix_documents
@@ -42,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence."""
-    return queries.sequence_layout(docs)
+    """Give each piece of each copy its place in a training sequence, beside its token ``ids``."""
+    packed = pack_pieces(queries.pieces_of(docs), queries.SEQUENCE_LENGTH)
+    return packed.select(*queries.LAYOUT, "ids")
 
 
 STAGES = [

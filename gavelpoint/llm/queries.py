@@ -27,6 +27,7 @@ THRESHOLD = 0.3
 LANGUAGE_FOLD, TOXICITY_FOLD, QUALITY_FOLD = (5, 1), (4, 2), (5, 0)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 TOKENIZER, SEQUENCE_LENGTH, END_ID = "word_bpe_49k.json", 4096, 1
+LAYOUT = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 SHARDS = 16
 SOURCE_WEIGHTS, MAX_REPEATS = (1, 2, 3), 3
 NEIGHBOURS, QUERY_STRIDE = 10, 100
@@ -53,12 +54,11 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
     return plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS), max_repeats=MAX_REPEATS)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each row lies in the packed sequences, with a checksum of its ids."""
+def pieces_of(docs: DataFrame) -> DataFrame:
+    """The token ``ids`` of each row, in pieces that fit a sequence, with their checksum."""
     texts = docs.select("doc_id", "text")
     pieces = token_pieces(texts, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, END_ID)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, SEQUENCE_LENGTH).select(*pieces.columns, "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,21 +92,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(written, ",")
-
+    fields = "kind", "start", "end"
     return with_personal_data(corpus_table(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS),
-        F.sha2(listed(of_kinds(*PLAIN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(of_kinds(*PLAIN_KINDS), *fields), 256).alias("base_sha256"),
+        _listed(F.col("spans"), *fields).alias("spans"),
     )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The layout of all documents in training sequences."""
-    return sequence_layout(corpus_table(spark, folder))
+    """Where each piece of each document lies in the training sequences."""
+    pieces = pieces_of(corpus_table(spark, folder)).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_LENGTH).select(*LAYOUT)
 
 
 def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -126,7 +124,8 @@ def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None)
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, with the spans that offend."""
     scored = with_toxicity(corpus_table(spark, folder), toxicity_model(spark, folder))
-    return _predictions(scored, "toxicity", TOXICITY_FOLD, "toxic_spans")
+    listed = scored.withColumn("toxic_spans", _listed(F.col("toxic_spans"), "start", "end"))
+    return _predictions(listed, "toxicity", TOXICITY_FOLD, "toxic_spans")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +153,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("distance", "score")
 
 
+def _listed(spans: Column, *fields: str) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields)))
+    return F.array_join(written, ",")
+
+
 def _predictions(scored: DataFrame, score: str, fold: tuple[int, int], reason: str) -> DataFrame:
     predicted = (F.col(score) >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(fold), F.col(score).alias("score"), predicted, reason)
+
+
+REPORTS = (
+    language_model_scores,
+    near_duplicates,
+    personal_data,
+    packed_sequences,
+    shuffled_shards,
+    toxicity_scores,
+    quality_scores,
+    source_mix,
+    nearest_embeddings,
+)

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gavelpoint import cli
 from gavelpoint.llm import queries, queries_sql
+from gavelpoint.llm.__main__ import main
 from gavelpoint.operators.relational import small_table
 from tests.llm import corpus
 from tests.llm.corpus import by_id, read_column
@@ -20,18 +22,7 @@ from tests.llm.test_pii import by_regular_expressions
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_simhash import are_near, by_definition, lowest_reachable
 
-REPORTS = [
-    queries.language_model_scores,
-    queries.near_duplicates,
-    queries.personal_data,
-    queries.packed_sequences,
-    queries.shuffled_shards,
-    queries.toxicity_scores,
-    queries.quality_scores,
-    queries.source_mix,
-    queries.nearest_embeddings,
-    corpus_pipeline.run,
-]
+REPORTS = [*queries.REPORTS, corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +128,12 @@ def test_empty_tables(spark, tmp_path, report):
     assert report(spark, corpus.write_corpus(tmp_path, **tables)).collect() == []
 
 
+def test_a_report_runs_from_the_command_line(spark, labelled_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    assert main(["shuffled_shards", labelled_folder, "--output", str(tmp_path / "out")]) == 0
+    assert len(list(tmp_path.glob("out/shard=*"))) == 16
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, labelled_folder):
     rng = random.Random(7)
     clean = [corpus.prose(rng, 900) for _ in range(20)]
@@ -157,6 +154,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, labelled_folder):
     pieces = stages["packing"](spark, docs, labelled_folder).collect()
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == copies
     assert_gapless(pieces, 4096)
+    assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row[4]) for row in pieces)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=lambda value: str(value)[:9])
