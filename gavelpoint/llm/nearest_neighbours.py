@@ -17,6 +17,7 @@ from gavelpoint.llm.small_world import NONE, WAVE, SmallWorld
 from gavelpoint.operators.ordered import highest_id
 from gavelpoint.session import checkpoint, parallelism
 
+SEARCH_BEAM = 160
 INDEX = (
     "shard long, dimension int, degree int, vectors array<double>, layer_sizes array<int>, "
     "neighbours array<int>, member_bounds array<long>, member_ids array<long>"
@@ -71,18 +72,24 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, *, beam: int = 160, block_rows: int = 20_000
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    *,
+    beam: int | None = SEARCH_BEAM,
+    block_rows: int = 20_000,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each usable query, other than the row with its own id.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``distance``. Ties go to
     the lower id, and repeated queries count once. Only vectors of the query's dimension are
-    candidates; if there are fewer than ``k``, it gets fewer. A wider ``beam`` raises the recall.
+    candidates; if there are fewer than ``k``, it gets fewer. A wider ``beam`` raises the recall,
+    and ``None`` compares each query with every row.
     """
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [
-            _search_shard(shard, block.slice(start, WAVE), k, max(beam, k + 1))
+            _search_shard(shard, block.slice(start, WAVE), k, beam)
             for start in range(0, len(block) if len(shard) else 0, WAVE)
         ]
         return pa.concat_tables(found) if found else pa.table({})
@@ -101,6 +108,20 @@ def search_index(
     return ranked.where(F.col("rank") <= k)
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM
+) -> float | None:
+    """The share of the true ``k`` nearest that a search finds, by brute force; ``None`` of none.
+
+    A row that ties with a true neighbour counts as one.
+    """
+    exact = search_index(index, queries, k, beam=None).groupBy("query_id")
+    exact = checkpoint(exact.agg(F.max("distance").alias("reach"), F.count("*").alias("wanted")))
+    found = search_index(index, queries, k, beam=beam).join(exact, "query_id")
+    wanted = exact.agg(F.sum("wanted")).first()[0]
+    return wanted and found.where("distance <= reach").count() / wanted
+
+
 def _part_count(rows: DataFrame, part_rows: int) -> int:
     return max(1, math.ceil(rows.count() / part_rows))
 
@@ -118,7 +139,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int | None) -> pa.Table:
     """Each query's ``k + 1`` nearest nodes and any that tie, each with its ``k + 1`` lowest ids."""
 
     def flat(name: str) -> np.ndarray:
@@ -127,7 +148,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     queries, bounds = _matrix(block), flat("member_bounds")
     vectors, degree = flat("vectors").reshape(-1, queries.shape[1]), shard["degree"][0].as_py()
     graph = SmallWorld(vectors, degree, flat("layer_sizes"), flat("neighbours"))
-    nodes = graph.search(queries, beam)
+    nodes = graph.search(queries, max(beam, k + 1)) if beam else graph.scan(queries, k + 1)
     distances = np.sqrt(graph.distances(queries, nodes))
     query, place = np.nonzero((nodes != NONE) & (distances <= distances[:, k, None]))
     members = np.minimum(np.diff(bounds)[nodes[query, place]], k + 1)

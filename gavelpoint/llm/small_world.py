@@ -58,6 +58,14 @@ class SmallWorld:
             entries, _ = self._search_layer(queries, entries, level, 1 if level else beam)
         return entries
 
+    def scan(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """At least the ``count`` nearest nodes of each query and all that tie, by brute force."""
+        everyone = np.pad(np.arange(len(self.vectors)), (0, count), constant_values=NONE)
+        distances = np.vstack([self.distances(query[None], everyone[None]) for query in queries])
+        order = distances.argsort(axis=1, kind="stable")
+        reach = np.take_along_axis(distances, order[:, count - 1 : count], axis=1)
+        return everyone[order[:, : (distances <= reach).sum(axis=1).max()]]
+
     def distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The squared distance from each query to each node of its row; infinite for ``NONE``."""
         row, column = np.nonzero(nodes != NONE)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gavelpoint.llm.nearest_neighbours import build_index, search_index
+from gavelpoint.llm.nearest_neighbours import build_index, measure_recall, search_index
 from gavelpoint.llm.small_world import NONE, SmallWorld
 from gavelpoint.operators.relational import small_table
 from tests.llm.corpus import EMBEDDINGS
@@ -53,6 +53,16 @@ def test_recall_over_shards_and_blocks(spark, tmp_path, spread):
     assert index.count() == 3 and recall(rows, vectors, range(0, 3000, 100)) >= 0.97
 
 
+def test_measured_recall_is_the_true_one(spark):
+    points = np.random.default_rng(2).normal(size=(2000, 32)).astype(np.float32)
+    vectors = dict(enumerate(points.tolist()))
+    table = small_table(spark, list(vectors.items()), EMBEDDINGS)
+    sparse, queries = build_index(table, degree=4, beam=8), table.where("vec_id % 100 = 0")
+    rows = search_index(sparse, queries, 10, beam=11).collect()
+    true_recall = recall(rows, vectors, range(0, 2000, 100))
+    assert measure_recall(sparse, queries, 10, beam=11) == true_recall < 0.9
+
+
 def test_a_crowd_of_equal_vectors_ties_to_the_lowest_ids(spark):
     vectors = {n: [1.0, 0.0] if n % 3 == 0 else [float(n % 7), 1.0] for n in range(900)}
     table = small_table(spark, list(vectors.items()), EMBEDDINGS)
