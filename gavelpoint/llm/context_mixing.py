@@ -12,6 +12,7 @@ The design follows Mahoney, "Adaptive weighing of context models for lossless da
 
 The model reads the lower-cased words of a text joined by single spaces, and then an end mark.
 Bytes are spelled in Huffman codes, which takes under half as many predictions as plain bits.
+Indices are always in range; the inner loops take with ``mode="wrap"`` only because it is faster.
 """
 
 import heapq
@@ -33,6 +34,7 @@ END, SPACE = b"\n", b" "
 # The bytes that each predictor looks back. One more looks back to the space before the word.
 ORDERS = (2, 3, 5)
 MAX_ORDER = 7
+ORDER_MASKS = np.uint64([2**64 - 256 ** (MAX_ORDER - order) for order in range(MAX_ORDER + 1)])
 # The mixer's first weights, a row per predictor and a column per place in the word: 0, 1, later.
 FIRST_WEIGHTS = np.float32(
     [
@@ -42,10 +44,12 @@ FIRST_WEIGHTS = np.float32(
         [0.70, 0.40, 0.50],
     ]
 )
+GATES = FIRST_WEIGHTS.shape[1]
 # A set of weights learns at the rate LEARNING_RATE / (WARM_UP_BITS + the bits it has seen).
 LEARNING_RATE, WARM_UP_BITS = 3.0, 1000
 # The probability map has a cell per unit of log odds, and starts as sure as this much evidence.
 MAX_LOGIT, MAP_PRIOR = 12, 30
+MAP_LEVELS = 2 * MAX_LOGIT + 1
 # Log odds are stored as bytes, in sixteenths.
 LOGIT_SCALE = 16
 PSEUDO_COUNT = 0.15
@@ -53,7 +57,8 @@ PSEUDO_COUNT = 0.15
 SEGMENT_BYTES = 1 << 16
 # The offsets in a segment at which mixer and map take in what they have read since the last one.
 UPDATES = (0, 128, 256, 512, 1024, 2048, *range(4096, SEGMENT_BYTES + 1, 4096))
-COUNTING_BYTES = 1 << 20
+# Counting gains from many repeats in a block, and scoring from arrays that stay in the cache.
+COUNTING_BYTES, SCORING_BYTES = 1 << 20, 1 << 14
 # Count tables travel in stripes, and are first summed within groups of tasks.
 STRIPES, TASKS_PER_GROUP = 32, 512
 
@@ -84,9 +89,9 @@ class ByteCodes:
         """The bounds of each pair's bits, and for every bit its pair and ``2 * node + value``."""
         bounds = bounds_of(self.lengths.take(pairs))
         pair = owners(bounds)
-        places = (self.starts.take(pairs) - bounds[:-1]).take(pair)
+        places = (self.starts.take(pairs) - bounds[:-1]).take(pair, mode="wrap")
         places += np.arange(len(pair))
-        return bounds, pair, self.steps.take(places)
+        return bounds, pair, self.steps.take(places, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -197,18 +202,20 @@ def _events(pieces: list[bytes]) -> np.ndarray:
     """
     overlapping = [np.ndarray(len(p), "<u8", END * MAX_ORDER + p, strides=(1,)) for p in pieces]
     events = np.concatenate(overlapping)
-    previous, oldest = events.view(np.uint8)[6::8], events.view(np.uint8)[::8]
-    word_starts = np.flatnonzero((previous == ord(SPACE)) | (previous == ord(END)))
-    places = ranges(0, np.diff(word_starts, append=len(events)))
-    oldest[:] = oldest & 0xF8 | np.minimum(places, MAX_ORDER - 1).astype(np.uint8)
+    previous, oldest = events.view(np.uint8)[6::8].copy(), events.view(np.uint8)[::8]
+    in_word = (previous != ord(SPACE)) & (previous != ord(END))
+    places = in_word.astype(np.uint8)
+    for _ in range(MAX_ORDER - 2):
+        places[1:] = (places[:-1] + 1) * in_word[1:]
+    oldest[:] = oldest & 0xF8 | places
     return events
 
 
 def _views(events: np.ndarray) -> Iterator[np.ndarray]:
     """For each predictor, the events without the bytes that lie before its context."""
-    for order in (*ORDERS, (events & 7) + 1):
-        unseen = 8 * (MAX_ORDER - order)
-        yield events >> unseen << unseen
+    for order in ORDERS:
+        yield events & ORDER_MASKS[order]
+    yield events & ORDER_MASKS[1:].take((events & 7).view(np.int64), mode="wrap")
 
 
 def _first_slots(view: np.ndarray, predictor: int, table_bits: int) -> np.ndarray:
@@ -256,12 +263,16 @@ def _count_bits(
 
 def _count_events(table: np.ndarray, events: np.ndarray, codes: ByteCodes, table_bits: int) -> None:
     """One sort brings together what looks alike to any predictor, to be spelled out only once."""
-    for predictor, view in enumerate(_views(np.sort(events))):
-        runs = equal_runs(view)
-        distinct, repeats = view.take(runs[:-1]), np.diff(runs).astype(np.uint32)
-        _, event, steps = codes.spell(_pairs(distinct))
-        cells = (2 * _first_slots(distinct, predictor, table_bits)).take(event) + steps
-        np.add.at(table, cells, repeats.take(event))
+    events = np.sort(events)
+    for start in range(0, len(events), SEGMENT_BYTES):
+        block = events[start : start + SEGMENT_BYTES]
+        bounds = equal_runs(block)
+        for predictor, view in enumerate(_views(block[bounds[:-1]])):
+            runs = equal_runs(view)
+            distinct, repeats = view[runs[:-1]], np.diff(bounds[runs]).astype(np.uint32)
+            _, event, steps = codes.spell(_pairs(distinct))
+            cells = (2 * _first_slots(distinct, predictor, table_bits)).take(event, mode="wrap")
+            np.add.at(table, cells + steps, repeats.take(event, mode="wrap"))
 
 
 def _packed(stripe: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -281,79 +292,86 @@ def _stripe_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.
         yield stripe, sum(map(unpacked, parts))
 
 
-class _Mixers:
-    """A set of weights for each place in the word and each segment, learned by gradient descent."""
-
-    def __init__(self, segments: int):
-        self._weights = np.repeat(FIRST_WEIGHTS, segments, axis=1)
-        self._seen = np.full(self._weights.shape[1], WARM_UP_BITS, np.float32)
-
-    def mix(self, inputs: np.ndarray, sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The mixed log odds of bits that lie in one run for each of ``sets``."""
-        weights = np.repeat(self._weights[:, sets] / LOGIT_SCALE, np.diff(bounds), axis=1)
-        return np.einsum("pb,pb->b", weights, inputs).clip(-MAX_LOGIT, MAX_LOGIT)
-
-    def learn(
-        self, inputs: np.ndarray, sets: np.ndarray, bounds: np.ndarray, errors: np.ndarray
-    ) -> None:
-        """Move the weights towards the predictors that would have made ``errors`` smaller."""
-        self._seen[sets] += np.diff(bounds)
-        gradient = np.array([np.add.reduceat(row * errors, bounds[:-1]) for row in inputs])
-        self._weights[:, sets] += LEARNING_RATE / LOGIT_SCALE / self._seen[sets] * gradient
-
+@dataclass(frozen=True)
+class _Learner:
+    """What the reader of each segment has learned so far, with the segments on the first axis.
 
-class _ProbabilityMaps:
-    """For each segment and level of mixed log odds, the shift that would have predicted best."""
+    The mixer has a set of ``weights`` for each place in the word, learned by gradient descent. The
+    probability map has, for each level of mixed log odds, the shift that would have predicted best.
+    """
 
-    LEVELS = 2 * MAX_LOGIT + 1
+    weights: np.ndarray
+    bits_seen: np.ndarray
+    shifts: np.ndarray
+    evidence: np.ndarray
 
-    def __init__(self, segments: int):
-        self._shifts = np.zeros(segments * self.LEVELS, np.float32)
-        self._evidence = np.full(len(self._shifts), float(MAP_PRIOR))
+    @classmethod
+    def fresh(cls, segments: int) -> Self:
+        """Readers that have read nothing."""
+        weights, levels = np.tile(FIRST_WEIGHTS.T, (segments, 1, 1)), (segments, MAP_LEVELS)
+        seen = np.full(weights.shape[:2], WARM_UP_BITS, np.float32)
+        shifts, evidence = np.zeros(levels, np.float32), np.full(levels, MAP_PRIOR, np.float32)
+        return cls(np.ascontiguousarray(weights), seen, shifts, evidence)
+
+    def __getitem__(self, segments: slice) -> Self:
+        """A view of some segments, with their sets of weights and their map cells in one row."""
+        weights, *others = (state[segments] for state in vars(self).values())
+        return type(self)(weights.reshape(-1, len(FIRST_WEIGHTS)), *map(np.ravel, others))
+
+    def read(
+        self, inputs: np.ndarray, bits: np.ndarray, sets: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """Predict bits that lie in one run for each of ``sets``, then learn. Gives their losses."""
+        starts, sizes = bounds[:-1], bounds[1:] - bounds[:-1]
+        weights = (self.weights[sets].T / LOGIT_SCALE).repeat(sizes, axis=1)
+        mixed = np.einsum("pb,pb->b", weights, inputs).clip(-MAX_LOGIT, MAX_LOGIT)
+        cells = (sets // GATES * MAP_LEVELS).repeat(sizes)
+        cells += (mixed + (MAX_LOGIT + 0.5)).astype(np.int32)
+        refined = mixed + self.shifts.take(cells, mode="wrap")
+        against_zero = 1 + np.exp(refined)
+        losses = np.add.reduceat(np.log(against_zero) - bits * refined, starts)
 
-    def refine(
-        self, logits: np.ndarray, segments: np.ndarray, bounds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The corrected log odds of bits that lie in runs by segment, and the cells used."""
-        cells = np.repeat(segments * self.LEVELS, np.diff(bounds))
-        cells += (logits + (MAX_LOGIT + 0.5)).astype(np.int32)
-        return logits + self._shifts.take(cells), cells
+        inputs *= bits - 1 / (1 + np.exp(-mixed))
+        self.bits_seen[sets] += sizes
+        rates = LEARNING_RATE / LOGIT_SCALE / self.bits_seen[sets]
+        self.weights[sets] += (rates * np.add.reduceat(inputs, starts, axis=1)).T
 
-    def learn(self, cells: np.ndarray, errors: np.ndarray) -> None:
-        """A damped Newton step, with the squared errors standing in for the curvature."""
-        errors = errors.astype(float)
-        self._evidence += np.bincount(cells, errors * errors, len(self._shifts))
-        steps = np.bincount(cells, errors, len(self._shifts)) / self._evidence
-        self._shifts += steps.clip(-1, 1)
+        # A damped Newton step, with the squared errors standing in for the curvature.
+        errors = (bits - 1 + 1 / against_zero).astype(float)
+        self.evidence[:] += np.bincount(cells, errors * errors, len(self.shifts))
+        self.shifts[:] += (np.bincount(cells, errors, len(self.shifts)) / self.evidence).clip(-1, 1)
+        return losses
 
 
 def _surprise(events: np.ndarray, lengths: np.ndarray, model: ContextModel) -> np.ndarray:
     """Minus the natural logarithm of each segment's probability. All are read side by side."""
-    count, starts, last_gate = len(lengths), bounds_of(lengths)[:-1], FIRST_WEIGHTS.shape[1] - 1
-    mixers, maps, nats = _Mixers(count), _ProbabilityMaps(count), np.zeros(count)
+    starts, nats = bounds_of(lengths), np.zeros(len(lengths))
+    learner = _Learner.fresh(len(lengths))
     for start, stop in pairwise(UPDATES):
         sizes = lengths.clip(start, stop) - start
-        if not sizes.any():
-            break
-        read = events.take(ranges(starts + start, sizes))
-        gates = np.minimum(read.astype(np.uint8) & 7, last_gate)
-        by_set = np.argsort(gates, kind="stable")
-        set_of = (gates.astype(int) * count + owners(bounds_of(sizes))).take(by_set)
-        read, runs = read.take(by_set), equal_runs(set_of)
-
-        bit_bounds, event, steps = model.codes.spell(_pairs(read))
-        nodes, bits = (steps >> 1).astype(np.int64), (steps & 1).astype(np.float32)
-        inputs = np.empty((len(FIRST_WEIGHTS), len(bits)), np.float32)
-        for predictor, view in enumerate(_views(read)):
-            slots = _first_slots(view, predictor, model.table_bits).take(event)
-            inputs[predictor] = model.logits.take(np.add(slots, nodes, out=slots))
-
-        sets, bounds = set_of[runs[:-1]], bit_bounds[runs]
-        mixed = mixers.mix(inputs, sets, bounds)
-        refined, cells = maps.refine(mixed, sets % count, bounds)
-        against_zero = 1 + np.exp(refined)
-        losses = np.log(against_zero) - bits * refined
-        nats += np.bincount(sets % count, np.add.reduceat(losses, bounds[:-1]), count)
-        mixers.learn(inputs, sets, bounds, bits - 1 / (1 + np.exp(-mixed)))
-        maps.learn(cells, bits - 1 + 1 / against_zero)
+        for group in portions(sizes, SCORING_BYTES):
+            if sizes[group].any():
+                stretch = events.take(ranges(starts[group] + start, sizes[group]), mode="wrap")
+                nats[group] += _read_stretch(stretch, sizes[group], learner[group], model)
     return nats
+
+
+def _read_stretch(
+    events: np.ndarray, sizes: np.ndarray, learner: _Learner, model: ContextModel
+) -> np.ndarray:
+    """The loss on the next ``sizes`` events of each of the learner's segments."""
+    gates = np.minimum(events.astype(np.uint8) & 7, GATES - 1)
+    by_set = gates.argsort(kind="stable")
+    set_of = (np.arange(0, GATES * len(sizes), GATES).repeat(sizes) + gates)[by_set]
+    events, runs = events[by_set], equal_runs(set_of)
+
+    bit_bounds, event, steps = model.codes.spell(_pairs(events))
+    nodes, bits = (steps >> 1).astype(np.int64), (steps & 1).astype(np.float32)
+    inputs = np.empty((len(FIRST_WEIGHTS), len(bits)), np.float32)
+    for predictor, view in enumerate(_views(events)):
+        slots = _first_slots(view, predictor, model.table_bits).take(event, mode="wrap")
+        slots += nodes
+        inputs[predictor] = model.logits.take(slots, mode="wrap")
+    sets = set_of[runs[:-1]]
+    losses = learner.read(inputs, bits, sets, bit_bounds[runs])
+    return np.bincount(sets // GATES, losses, len(sizes))
