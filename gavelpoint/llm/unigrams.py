@@ -6,6 +6,7 @@ of any join with it, are sent to the tasks; all other words are looked up by a j
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ PSEUDO_COUNT = 0.5
 END = ""
 # Large, since tasks count equal words within a chunk before they shuffle them.
 CHUNK_BYTES = 1 << 24
+TIERS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,7 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, frequent: int = 400_000
     empty text is a lone end token. Rows that share an id are scored as one document. ``frequent``
     is the most words, of up to 32 bytes, that are broadcast; it changes no result.
     """
-    short = model.counts.where(F.octet_length("token") <= 32)
-    top = short.orderBy(F.col("token") != END, F.desc("count")).limit(frequent + 1).toArrow()
-    shared = share(docs.sparkSession, top.combine_chunks())
+    shared = share(docs.sparkSession, _frequent_tokens(model.counts, frequent))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,6 +94,17 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, frequent: int = 400_000
     )
 
 
+def _frequent_tokens(counts: DataFrame, most: int) -> pa.Table:
+    """The end token, then at most ``most`` words: whole tiers of counts, from the top down."""
+    tier = F.floor(TIERS_PER_DOUBLING * F.log2("count"))
+    short = counts.where(F.octet_length("token") <= 32).withColumn("tier", tier)
+    tiers = sorted(short.groupBy("tier").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in tiers)
+    fitting = [row.tier for row, total in zip(tiers, totals) if total <= most]
+    chosen = short.where(F.col("tier").isin(fitting) | (F.col("token") == END)).drop("tier")
+    return chosen.toArrow().sort_by("token").combine_chunks()
+
+
 def _split(texts: pa.Array) -> pa.ListArray:
     """The words of each text, with an empty string wherever it starts or ends without a word."""
     return pc.ascii_split_whitespace(pc.ascii_lower(texts))
