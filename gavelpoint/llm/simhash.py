@@ -24,7 +24,7 @@ from gavelpoint.llm.frames import spare_names
 from gavelpoint.llm.texts import map_texts, words
 from gavelpoint.operators.components import connected_components
 from gavelpoint.operators.relational import broadcast_if_small, join_summary
-from gavelpoint.session import checkpoint
+from gavelpoint.session import checkpoint, parallelism
 
 BITS = 64
 HASH_SEED = 42
@@ -59,7 +59,8 @@ def near_duplicate_groups(
     """
     prints = checkpoint(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     classes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    members = connected_components(near_links(classes, max_distance, bucket_size))
+    # Without this checkpoint, each task would keep two Python workers alive.
+    members = connected_components(checkpoint(near_links(classes, max_distance, bucket_size)))
     members = members.toDF("fingerprint", "component").join(classes, "fingerprint")
     lowest = members.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
     linked = join_summary(members, lowest, "component").select("fingerprint", "lowest_id")
@@ -90,7 +91,9 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int) ->
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
-    entries = _keyed(fingerprints, F.lit(0), _variant_masks(max_distance))
+    # Each row is about to become 64, so partitions that look small must not be merged.
+    spread = fingerprints.repartition(parallelism(fingerprints.sparkSession), "fingerprint")
+    entries = _keyed(spread, F.lit(0), _variant_masks(max_distance))
 
     # Of max_distance + 1 interleaved sets of bits, a near pair agrees on one.
     sized = _with_blocks(entries, bucket_size)

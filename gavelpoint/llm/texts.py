@@ -56,6 +56,8 @@ def map_texts(
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
         parts = [function(texts[rows].to_pylist()) for rows in chunks(texts, chunk_bytes)]
+        # Workers are reused, and would otherwise hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Otherwise Catalyst computes the column once more for every filter on it.

@@ -17,13 +17,14 @@ from gavelpoint.llm.frames import share, spare_names
 from gavelpoint.llm.texts import decoded, map_texts
 
 ID_BYTES = 4
-# About 150 MB in each Python worker.
-MAX_CACHED_WORDS, MAX_CACHED_WORD_BYTES = 1_000_000, 32
+# Each Python worker remembers the ids of about a million words, and then starts over.
+CACHE = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+MAX_CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 256
 # A tokenizer that gives this text the same ids word by word as in one go is used word by word.
 PROBE = f" It's  THE end,\tisn't it?\n\nCafé No. 42 (x+y) {'a'.join(string.punctuation)} ".encode()
-# Large, since only the distinct words of a chunk are looked up in Python.
-CHUNK_BYTES = 1 << 23
+# Large, since only the distinct words of a chunk are looked up.
+CHUNK_BYTES = 1 << 22
 # For each byte, whether it is an ASCII letter, punctuation mark or white space.
 LETTER, MARK, SPACE = 1, 2, 4
 CLASSES = {LETTER: string.ascii_letters, MARK: string.punctuation, SPACE: string.whitespace}
@@ -75,7 +76,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().lower() for token in added]
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = CACHE.empty_table()
         self._goes_by_word = self._by_word([PROBE]) == [self._whole(PROBE)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -94,31 +95,37 @@ class _Encoder:
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
         words, bounds = _folded_words(texts)
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._look_up(distinct), pa.large_binary())
-        by_text = pa.LargeListArray.from_arrays(bounds, ids.take(words.indices))
+        ids = self._look_up(words.dictionary).take(words.indices)
+        by_text = pa.LargeListArray.from_arrays(bounds, ids)
         return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._each([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                    self._cache[words[place]] = ids
-        return found
-
-    def _each(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            list(map(decoded, words)), is_pretokenized=True, add_special_tokens=False
-        )
-        packed = np.array(encoding.ids, "<u4").tobytes()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, from the cache or else added to it."""
+        if self._cache.nbytes > MAX_CACHE_BYTES:
+            self._cache = CACHE.empty_table()
+        places = pc.index_in(self._cache["word"], words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        new_words = words.take(missing)
+        calls = range(0, len(missing), WORDS_PER_CALL)
+        parts = [self._each(new_words.slice(start, WORDS_PER_CALL)) for start in calls]
+        new_ids = pa.chunked_array(parts, words.type).combine_chunks()
+        ids = pa.concat_arrays([*self._cache["ids"].filter(places.is_valid()).chunks, new_ids])
+        if parts:
+            learned = pa.table([new_words, new_ids], schema=CACHE)
+            self._cache = pa.concat_tables([self._cache, learned])
+        return ids.take(np.argsort(np.concatenate([known, missing])))
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        texts = list(map(decoded, words.to_numpy(zero_copy_only=False)))
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return _cut(np.array(encoding.ids, "<u4").tobytes(), bounds)
+
+
+def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _folded_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -132,7 +139,5 @@ def _folded_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     in_word = own != SPACE
     is_first = in_word & (before == SPACE) | (before == LETTER) & (own == MARK)
     letters = joined.translate(None, string.whitespace.encode())
-    offsets = np.append(np.flatnonzero(is_first[in_word]), len(letters))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    words = _cut(letters, np.append(np.flatnonzero(is_first[in_word]), len(letters)))
     return words, np.flatnonzero(is_first).searchsorted(bounds_of([len(t) + 1 for t in texts]))
