@@ -2,7 +2,6 @@
 
 import os
 import string
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
