@@ -10,8 +10,8 @@ from gavelpoint.functions.money import MULTIPLIER, money, or_zero
 from gavelpoint.functions.times import instant
 from gavelpoint.operators.auctions.catalogue import auction_products, limits
 from gavelpoint.operators.auctions.lookups import current_price, running_auctions, with_highest_bid
-from gavelpoint.operators.auctions.replay import open_auctions, stored_under
-from gavelpoint.operators.auctions.requests import calls, of_kind
+from gavelpoint.operators.auctions.replay import Calls, open_auctions, stored_under
+from gavelpoint.operators.auctions.requests import calls
 from gavelpoint.operators.auctions.rules import (
     DEFAULT_THRESHOLD,
     BidRules,
@@ -92,10 +92,11 @@ def compare_rules(tables: Tables, rules: Sequence[BidRules]) -> DataFrame:
     )
     rule_set = F.col("rule_set").cast("int")
     cap = F.array(*(each.threshold.cap(F.col("list_price")) for each in rules))[rule_set]
-    offers, products = of_kind(tables["auction_request"], "bid"), auction_products(tables)
+    products = auction_products(tables)
+    offers = Calls.of(tables["auction_request"], ["bid"], products, tables["sales_customer"])
     running = checkpoint(open_auctions(tables["auction"], tables["bid"]))
     effects = (
-        stored_under(rules, offers, running, products, tables["sales_customer"])
+        stored_under(rules, offers, running, products)
         .groupBy("rule_set", "product_id", "auction_id")
         .agg(F.count("*").alias("bids"), F.max("amount").alias("top_bid"))
         .join(products, "product_id")
@@ -106,7 +107,7 @@ def compare_rules(tables: Tables, rules: Sequence[BidRules]) -> DataFrame:
             F.sum("top_bid").alias("top_bids"),
         )
     )
-    every_rule_set = offers.sparkSession.range(len(rules), numPartitions=1).toDF("rule_set")
+    every_rule_set = products.sparkSession.range(len(rules), numPartitions=1).toDF("rule_set")
     return (
         every_rule_set.withColumn("terms", terms[rule_set])
         .join(effects, "rule_set", "left")

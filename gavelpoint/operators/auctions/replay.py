@@ -61,6 +61,33 @@ class Book:
         return cls(running, *last)
 
 
+@dataclass(frozen=True)
+class Calls:
+    """A log made ready for the walk: each call once, in narrow checkpoints, and how to slice them.
+
+    ``commands`` are the calls other than bids, ``None`` if only bids were asked for.
+    """
+
+    bids: DataFrame
+    commands: DataFrame | None
+    by_product: Slicing
+    by_time: Slicing
+
+    @classmethod
+    def of(
+        cls, requests: DataFrame, kinds: Collection[str], products: DataFrame, customers: DataFrame
+    ) -> "Calls":
+        """Read the log's calls of ``kinds``, once for the bids and once for the rest."""
+        requests = of_kind(requests, *kinds)
+        bids, commands = side_by_side(
+            requests.sparkSession,
+            lambda: checkpoint(entries.of_bids(requests, customers)),
+            lambda: None if set(kinds) == {"bid"} else _commands(requests, products),
+        )
+        everything = bids if commands is None else union_all([bids, entries.of_commands(commands)])
+        return cls(bids, commands, *plan_slices(everything, ["product_id", None], entries.order()))
+
+
 @dataclass(frozen=True)
 class Replay:
     """What a log of calls did.
@@ -91,24 +118,16 @@ def open_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def replay(
-    requests: DataFrame,
-    kinds: Collection[str],
-    book: Book,
-    products: DataFrame,
-    customers: DataFrame,
-    rules: BidRules,
-    expire_until: int | None = None,
+    calls: Calls, book: Book, products: DataFrame, rules: BidRules, expire_until: int | None = None
 ) -> Replay:
-    """Apply the calls of ``kinds``, each once, in the order of their time and id.
+    """Apply the calls in the order of their time and id.
 
     Overdue auctions stay active until a settle call. If ``expire_until`` is given, in microseconds,
     those that expire by then close by themselves at their expiry instead.
 
     Ids rise in the order of the calls. A rejected listing uses one up; a rejected bid does not.
     """
-    decided, commands, by_time = _walk(
-        requests, kinds, book, products, customers, rules, expire_until
-    )
+    decided, commands = _walk(calls, book, products, rules, expire_until)
     auctions, outcomes = book.open_auctions, []
     if commands is not None:
         auctions = union_all([auctions, _proposed_auctions(of_kind(commands, "list"))])
@@ -117,7 +136,7 @@ def replay(
     after = _auctions_after(auctions, decided)
     return Replay(
         outcomes=union_all([_outcomes(decided), *outcomes]),
-        new_bids=_new_bids(decided, book.last_bid_id, by_time),
+        new_bids=_new_bids(decided, book.last_bid_id, calls.by_time),
         changed_auctions=after.where("is_changed").select(_BOOK_COLUMNS),
         open_auctions=after.where(has_status(ACTIVE)).select(_BOOK_COLUMNS),
         last_ids=decided.agg(
@@ -128,30 +147,19 @@ def replay(
 
 
 def stored_under(
-    rules: Sequence[BidRules],
-    requests: DataFrame,
-    running: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
+    rules: Sequence[BidRules], calls: Calls, running: DataFrame, products: DataFrame
 ) -> DataFrame:
     """The bids that each of ``rules`` would store, numbered by ``rule_set``, from one shuffle."""
     state = [entries.of_caps(products, rules), entries.of_auctions(running)]
-    bids = checkpoint(entries.of_bids(requests, customers))
-    (slicing,) = plan_slices(bids, ["product_id"], entries.order())
-    decided = decide_in_order([bids, *state], slicing, rules)
+    decided = decide_in_order([calls.bids, *state], calls.by_product, rules)
     return decided.where(_stores_bid()).select("rule_set", "product_id", "auction_id", "amount")
 
 
 def answer_lookups(
-    requests: DataFrame,
-    book: Book,
-    stored_bids: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    rules: BidRules,
+    calls: Calls, book: Book, stored_bids: DataFrame, products: DataFrame, rules: BidRules
 ) -> DataFrame:
     """For each status call, its product's running auction after all earlier calls, if any."""
-    decided, _, _ = _walk(requests, (*COMMAND_KINDS, "status"), book, products, customers, rules)
+    decided, _ = _walk(calls, book, products, rules)
     is_bid, order = _step(desk.BID), entries.order()
     events = decided.where(_stores_bid() | _step(desk.SEEN))
     (slicing,) = plan_slices(events, ["auction_id"], order)
@@ -171,39 +179,22 @@ def answer_lookups(
 
 
 def _walk(
-    requests: DataFrame,
-    kinds: Collection[str],
-    book: Book,
-    products: DataFrame,
-    customers: DataFrame,
-    rules: BidRules,
-    expire_until: int | None = None,
-) -> tuple[DataFrame, DataFrame | None, Slicing]:
-    """The desk's output, the calls other than bids if ``kinds`` has any, and a slicing by time.
-
-    The log is read once for the bids and once for the rest; all else works on narrow checkpoints.
-    """
-    requests, lifecycle = of_kind(requests, *kinds), entries.of_auctions(book.open_auctions)
-    bids, commands = side_by_side(
-        requests.sparkSession,
-        lambda: checkpoint(entries.of_bids(requests, customers)),
-        lambda: None if set(kinds) == {"bid"} else _commands(requests, products, book),
-    )
-    calls = bids
+    calls: Calls, book: Book, products: DataFrame, rules: BidRules, expire_until: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The desk's output, and the commands with auction ids that follow those of the book."""
+    lifecycle, commands = entries.of_auctions(book.open_auctions), calls.commands
     if commands is not None:
-        others = entries.of_commands(commands)
-        calls, lifecycle = union_all([bids, others]), union_all([lifecycle, others])
-    if "settle" in kinds:
+        commands = commands.withColumn("auction_id", F.col("auction_id") + book.last_auction_id)
+        lifecycle = union_all([lifecycle, entries.of_commands(commands)])
         lifecycle = entries.closing_at_settlement(lifecycle, of_kind(commands, "settle"))
     if expire_until is not None:
         lifecycle = entries.closing_at_expiry(lifecycle, expire_until)
-    by_product, by_time = plan_slices(calls, ["product_id", None], entries.order())
-    parts = [bids, entries.of_caps(products, [rules]), lifecycle]
-    return checkpoint(decide_in_order(parts, by_product, [rules])), commands, by_time
+    parts = [calls.bids, entries.of_caps(products, [rules]), lifecycle]
+    return checkpoint(decide_in_order(parts, calls.by_product, [rules])), commands
 
 
-def _commands(requests: DataFrame, products: DataFrame, book: Book) -> DataFrame:
-    """Each call but the bids once; a listing with its defaults and the id that it would open."""
+def _commands(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Each call but the bids once; a listing with its defaults and an auction id from 1."""
     is_listing = F.col("kind") == "list"
     commands = checkpoint(
         requests.where(F.col("kind") != "bid")
@@ -213,7 +204,7 @@ def _commands(requests: DataFrame, products: DataFrame, book: Book) -> DataFrame
     )
     counted = with_earlier_count(commands, "listed", is_listing, None, request_order())
     final_values = {
-        "auction_id": F.when(is_listing, F.col("listed") + (book.last_auction_id + 1)),
+        "auction_id": F.when(is_listing, F.col("listed") + 1),
         "expire_date": F.when(is_listing, F.col("expire_date")).otherwise(F.col("asked_expiry")),
     }
     completed = with_defaults(counted, products).withColumns(final_values)

@@ -6,12 +6,20 @@ the same commit as its changes. A call that has an outcome is never applied agai
 """
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelpoint.operators.auctions.catalogue import auction_products
-from gavelpoint.operators.auctions.replay import COMMAND_KINDS, Book, Replay, answer_lookups, replay
+from gavelpoint.operators.auctions.replay import (
+    COMMAND_KINDS,
+    Book,
+    Calls,
+    Replay,
+    answer_lookups,
+    replay,
+)
 from gavelpoint.operators.auctions.requests import of_kind, request_order
 from gavelpoint.operators.auctions.rules import (
     BidRules,
@@ -21,7 +29,7 @@ from gavelpoint.operators.auctions.rules import (
     threshold_in_force,
 )
 from gavelpoint.operators.relational import union_all
-from gavelpoint.session import checkpoint
+from gavelpoint.session import checkpoint, side_by_side
 from gavelpoint.sources.output import Append, Change, OutputFolder, Replace, Upsert
 from gavelpoint.sources.schemas import AUCTION_COLUMNS, REQUEST_OUTCOME
 from gavelpoint.sources.tables import read_table
@@ -71,8 +79,8 @@ class Ledger(OutputFolder):
         expire_until: int | None = None,
     ) -> Replay:
         """Work out what the calls do to the data set, without publishing it."""
-        products, customers = auction_products(self), self["sales_customer"]
-        return replay(requests, kinds, self._book(), products, customers, rules, expire_until)
+        products = auction_products(self)
+        return replay(*self._prepared(requests, kinds, products), products, rules, expire_until)
 
     def look_up(self, requests: DataFrame, threshold: Threshold | Stored | None) -> DataFrame:
         """Answer the status calls among ``requests`` that come after all calls applied so far."""
@@ -80,8 +88,9 @@ class Ledger(OutputFolder):
         last = OUTCOMES in self and self.outcomes(*COMMAND_KINDS).agg(F.max(place)).first()[0]
         if last:
             requests = requests.where((F.col("kind") != "status") | (place > F.lit(last)))
-        parents = auction_products(self), self["sales_customer"]
-        return answer_lookups(requests, self._book(), self["bid"], *parents, self.rules(threshold))
+        products = auction_products(self)
+        calls, book = self._prepared(requests, (*COMMAND_KINDS, "status"), products)
+        return answer_lookups(calls, book, self["bid"], products, self.rules(threshold))
 
     def commit_batch(
         self, result: Replay, changes: Mapping[str, Change], progress: Mapping[str, object]
@@ -100,6 +109,12 @@ class Ledger(OutputFolder):
         self.commit(changes, {"book_version": self.version + 1} if self._has_book() else {})
         return list(changes)
 
+    def _prepared(
+        self, requests: DataFrame, kinds: Collection[str], products: DataFrame
+    ) -> list[Calls | Book]:
+        prepare = partial(Calls.of, requests, kinds, products, self["sales_customer"])
+        return side_by_side(self.spark, prepare, self._book)
+
     def _has_book(self) -> bool:
         """Whether a book is saved, and no other job has committed since."""
         return self.progress.get("book_version") == self.version

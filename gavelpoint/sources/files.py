@@ -17,7 +17,7 @@ class Version(NamedTuple):
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
