@@ -16,9 +16,16 @@ from gavelpoint.llm.source_mixing import document_sizes, mix_documents
 from gavelpoint.llm.toxicity import with_toxicity
 from gavelpoint.session import new_folder
 
+# The stages share their executors, which keep the memory that the largest Arrow batch once took.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what the tagger, learned from the folder's labelled documents, finds toxic."""
+    """Remove what the tagger, learned from the folder's labelled documents, finds toxic.
+
+    As the first stage, it also gives the session small Arrow batches, unless that has its own size.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES)
     scored = with_toxicity(_set_aside(docs, "text"), queries.toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity") < queries.THRESHOLD).select("document.*")
 
