@@ -1,13 +1,15 @@
 """Tagging toxic spans with a conditional random field, and scoring documents by its marginals.
 
-The field learns from labelled tokens, but usually only whole documents are labelled. So fitting
-first finds out which tokens are to blame:
+The field learns from labelled tokens. Where annotators have marked a document's toxic spans, these
+label its tokens. Usually only the whole document is labelled, so fitting finds out which tokens are
+to blame:
 
 1. Spark counts how often each token feature occurs in toxic and in clean documents. Those that lean
    clearly to the toxic side are *cues*.
 2. A noisy-or model, in which any one token can make a document toxic, is fitted to the documents'
    labels. It clears cues that only keep bad company. Tokens that it blames are labelled toxic.
-3. The field is fitted to short windows of labelled tokens: all with a cue, and some of the others.
+3. The field is fitted to short windows of labelled tokens: all with a cue or a mark, and some of
+   the others.
 4. A logistic curve is fitted from a document's marginals to its label.
 
 Only texts are scored; ids, labels and other columns never enter a score.
@@ -46,6 +48,7 @@ INNOCENT_LOGIT, MIN_BLAME, BLAME_PENALTY = -6.0, 0.03, 0.1
 # One in this many windows without a cue is learned from, with as much more weight.
 WINDOW_TOKENS, PLAIN_WINDOW_STRIDE = 4, 64
 CURVE_PENALTY = 1.0
+MARKS = "array<struct<start: long, end: long>>"
 SPANS = "array<struct<start: long, end: long, probability: double>>"
 
 
@@ -63,16 +66,21 @@ def fit_toxicity(
     label: str = "toxic",
     max_rows: int = 12_000,
     max_windows: int = 100_000,
+    spans: DataFrame | None = None,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents whose ``doc_id`` has a 0 or 1 in ``labels``.
 
     Their texts stay on the executors; the fit collects at most ``max_windows`` windows of four
     tokens, from whole documents in random order. Null labels are ignored. Without any toxic
     example, or without any rows, the model finds nothing toxic.
+
+    ``spans`` has a ``doc_id``, ``start`` and exclusive ``end`` in code points for each marked span.
+    In a document that has any, exactly the tokens that they touch are toxic. They may overlap or
+    reach past the text; those that are empty or hold a null are ignored.
     """
-    sample = labelled_sample(docs, labels, label, max_rows)
+    sample = _with_marks(labelled_sample(docs, labels, label, max_rows), spans)
     columns = text_bytes("text").alias("text"), "label", "weight", F.xxhash64("doc_id").alias("doc")
-    sample = checkpoint(sample.select(*columns))
+    sample = checkpoint(sample.select(*columns, "marks"))
     is_cue = np.zeros(1 << FEATURE_BITS, bool)
     is_cue[_cues(sample)] = True
     windows = _training_windows(sample, is_cue).orderBy("doc", "start").limit(max_windows).toArrow()
@@ -81,10 +89,14 @@ def fit_toxicity(
     features = lists.flatten().to_numpy().reshape(-1, FEATURES_PER_TOKEN).T.copy()
     bounds = bounds_of(lists.value_lengths().to_numpy() // FEATURES_PER_TOKEN)
     by_doc = equal_runs(windows["doc"].to_numpy())
-    toxic, weights, lengths = (
-        windows[name].to_numpy()[by_doc[:-1]] for name in ("label", "weight", "tokens")
+    toxic, weights, lengths, has_marks = (
+        windows[name].to_numpy()[by_doc[:-1]] for name in ("label", "weight", "tokens", "has_marks")
+    )
+    tags = np.where(
+        has_marks[owners(bounds[by_doc])],
+        np.asarray(windows["is_marked"].combine_chunks().flatten()),
+        _blamed_tokens(features, is_cue, bounds[by_doc], toxic, weights),
     )
-    tags = _blamed_tokens(features, is_cue, bounds[by_doc], toxic, weights)
     chain_weights = windows["weight"].to_numpy() * windows["stride"].to_numpy()
     tagger = fit_chain_crf(features, tags, bounds, chain_weights, len(is_cue))
     evidence = _evidence(tagger.marginals(features, bounds), bounds[by_doc], lengths)
@@ -112,6 +124,29 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, map_texts(score, f"toxicity double, toxic_spans {SPANS}", "text"))
 
 
+def _with_marks(sample: DataFrame, spans: DataFrame | None) -> DataFrame:
+    """Add ``marks``: each document's distinct spans, null if it has none."""
+    if spans is None:
+        return sample.withColumn("marks", F.lit(None).cast(MARKS))
+    marks = (
+        spans.where(F.col("start") < F.col("end"))
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("start", "end")).cast(MARKS).alias("marks"))
+    )
+    return sample.join(marks, "doc_id", "left")
+
+
+def _marked_tokens(tokens: Tokens, marks: pa.ListArray) -> np.ndarray:
+    """Whether one of its document's ``marks`` touches each token."""
+    doc = marks.value_parent_indices().to_numpy()
+    origin, size = tokens.point_bounds[doc], np.diff(tokens.point_bounds)[doc]
+    starts, ends = (origin + edge.to_numpy().clip(0, size) for edge in marks.flatten().flatten())
+    changes = np.zeros(len(tokens.starts) + 1, np.int64)
+    np.add.at(changes, np.searchsorted(tokens.ends, starts, "right"), 1)
+    np.add.at(changes, np.searchsorted(tokens.starts, ends), -1)
+    return changes[:-1].cumsum() > 0
+
+
 def _features(tokens: Tokens) -> np.ndarray:
     """A row per kind of feature and a column per token. A word's prefixes may include its end."""
     features = np.empty((FEATURES_PER_TOKEN, len(tokens.starts)), np.int32)
@@ -156,7 +191,7 @@ def _cues(sample: DataFrame) -> np.ndarray:
 
 
 def _training_windows(sample: DataFrame, is_cue: np.ndarray) -> DataFrame:
-    """Each document's first window, those with a cue, and a share of the rest, with features."""
+    """Each document's first window, those with a cue or a mark, and a share of the rest."""
     shared = share(sample.sparkSession, is_cue)
 
     def cut(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -165,25 +200,31 @@ def _training_windows(sample: DataFrame, is_cue: np.ndarray) -> DataFrame:
         counts = np.maximum(1, -(-lengths // WINDOW_TOKENS))
         doc, start = owners(bounds_of(counts)), WINDOW_TOKENS * ranges(0, counts)
         sizes = np.minimum(WINDOW_TOKENS, lengths[doc] - start)
-        bounds = bounds_of(sizes)
-        is_certain = (start == 0) | (reduce_runs(shared()[features].any(axis=0), bounds) > 0)
+        bounds, is_marked = bounds_of(sizes), _marked_tokens(tokens, docs["marks"])
+        stands_out = is_marked | shared()[features].any(axis=0)
+        is_certain = (start == 0) | (reduce_runs(stands_out, bounds) > 0)
         draws = scramble((docs["doc"].to_numpy()[doc] + start).view(np.uint64))
         kept = np.flatnonzero(is_certain | (draws % PLAIN_WINDOW_STRIDE == 0))
-        values = features[:, ranges(bounds[kept], sizes[kept])].T.ravel()
-        lists = pa.ListArray.from_arrays(FEATURES_PER_TOKEN * bounds_of(sizes[kept]), values)
+        chosen, offsets = ranges(bounds[kept], sizes[kept]), bounds_of(sizes[kept])
+        values = features[:, chosen].T.ravel()
         columns = {name: docs[name].take(doc[kept]) for name in ("doc", "label", "weight")} | {
             "tokens": lengths[doc[kept]],
             "start": start[kept],
             "stride": np.where(is_certain[kept], 1, PLAIN_WINDOW_STRIDE),
-            "features": lists,
+            "features": pa.ListArray.from_arrays(FEATURES_PER_TOKEN * offsets, values),
+            "has_marks": docs["marks"].is_valid().take(doc[kept]),
+            "is_marked": pa.ListArray.from_arrays(offsets, is_marked[chosen]),
         }
         return pa.record_batch(columns)
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (cut(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
 
-    fields = "doc long, label int, weight double, tokens long, start long, stride long"
-    return sample.mapInArrow(cut_all, f"{fields}, features array<int>")
+    fields = (
+        "doc long, label int, weight double, tokens long, start long, stride long, "
+        "features array<int>, has_marks boolean, is_marked array<boolean>"
+    )
+    return sample.mapInArrow(cut_all, fields)
 
 
 def _blamed_tokens(

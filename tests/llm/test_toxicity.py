@@ -21,6 +21,7 @@ from tests.llm.corpus import (
 )
 
 ROWS, LEARNED = labelled_texts(600), 400
+SPANS = "doc_id long, start int, end int"
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,21 @@ def test_unseen_documents_and_their_offsets(docs, model):
         assert (row.toxicity >= 0.3) == ROWS[row.doc_id][2]
 
 
+def test_marked_spans_teach_what_document_labels_cannot(spark):
+    """The harmless word only ever comes before the insult, so labels alone would blame both."""
+    rng, phrase = random.Random(3), "honestly grumbo"
+    texts = [f"😀 {prose(rng, 30)} {phrase * (n % 4 == 0)} {prose(rng, 30)}" for n in range(300)]
+    starts = {n: text.index("grumbo") for n, text in enumerate(texts[:200]) if phrase in text}
+    marks = [(n, start + 1, start + 3) for n, start in starts.items()]
+    odd_marks = [marks[0], (0, 5000, 9000), (4, -9, -1), (1, 7, 7), (2, None, 9), (None, 0, 9)]
+    docs, spans = documents(spark, texts), small_table(spark, marks + odd_marks, SPANS)
+    labels = small_table(spark, [(n, 1, int(n in starts)) for n in range(200)], LABELS)
+    for row in with_toxicity(docs, fit_toxicity(docs, labels, spans=spans)).collect():
+        found = [row.text[span.start : span.end] for span in row.toxic_spans]
+        assert found == ["grumbo"] * (phrase in row.text)
+        assert (row.toxicity >= 0.3) == (phrase in row.text)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = "😀 " + prose(random.Random(0), 60_000) + " “GRUMBO snorfle”"
     (span,) = by_id(with_toxicity(documents(spark, [text]), model), "toxic_spans")[0]
