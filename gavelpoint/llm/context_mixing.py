@@ -16,6 +16,7 @@ Indices are always in range; the inner loops take with ``mode="wrap"`` only beca
 """
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
@@ -36,12 +37,13 @@ ORDERS = (2, 3, 5)
 MAX_ORDER = 7
 ORDER_MASKS = np.uint64([2**64 - 256 ** (MAX_ORDER - order) for order in range(MAX_ORDER + 1)])
 # The mixer's first weights, a row per predictor and a column per place in the word: 0, 1, later.
+# Early in a word they favour the contexts that reach into the word before it.
 FIRST_WEIGHTS = np.float32(
     [
-        [0.15, 0.35, 0.10],
-        [0.10, 0.15, 0.20],
-        [0.05, 0.10, 0.20],
-        [0.70, 0.40, 0.50],
+        [0.00, 0.00, 0.10],
+        [0.40, 0.30, 0.20],
+        [0.60, 0.70, 0.45],
+        [0.05, 0.05, 0.30],
     ]
 )
 GATES = FIRST_WEIGHTS.shape[1]
@@ -53,6 +55,8 @@ MAP_LEVELS = 2 * MAX_LOGIT + 1
 # Log odds are stored as bytes, in sixteenths.
 LOGIT_SCALE = 16
 PSEUDO_COUNT = 0.15
+# Distinct contexts grow about as the square root of a corpus's bytes (Heaps' law), and so do slots.
+SLOTS_PER_ROOT_BYTE, MIN_TABLE_BITS = 1024, 22
 # Texts are read in segments of this many bytes; contexts and learning restart with each.
 SEGMENT_BYTES = 1 << 16
 # The offsets in a segment at which mixer and map take in what they have read since the last one.
@@ -96,22 +100,31 @@ class ByteCodes:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The log odds of a 1 for each hashed context and node. Its size is fixed by ``table_bits``."""
+    """The log odds of a 1 for each hashed context and node, in ``2 ** table_bits`` slots."""
 
     codes: ByteCodes
     table_bits: int
     logits: np.ndarray
 
 
-def fit_context_model(docs: DataFrame, table_bits: int = 23) -> ContextModel:
+def table_bits_for(corpus_bytes: int, most: int = 25) -> int:
+    """A table size that keeps pace with the corpus. ``most`` bounds memory and the broadcast."""
+    slots = SLOTS_PER_ROOT_BYTE * math.sqrt(max(corpus_bytes, 1))
+    return min(max(round(math.log2(slots)), MIN_TABLE_BITS), most)
+
+
+def fit_context_model(docs: DataFrame, table_bits: int | None = None) -> ContextModel:
     """Count the bits of all texts of ``docs`` into a table of ``2 ** table_bits`` slots.
 
-    A task needs eight bytes per slot, and the model one. A repeated row counts each time, and a
-    null or empty text as a lone end mark. Without documents every bit starts as likely as not.
+    By default the table grows with the corpus. A task needs eight bytes per slot, and the model
+    one. A repeated row counts each time, and a null or empty text as a lone end mark. Without
+    documents every bit starts as likely as not.
     """
     texts = docs.select(text_bytes("text"))
-    pair_counts = texts.mapInArrow(_pair_counts, "pair long, count long")
-    codes = ByteCodes.huffman(dict(pair_counts.groupBy("pair").sum("count").collect()))
+    pairs = texts.mapInArrow(_pair_counts, "pair long, count long")
+    pair_counts = dict(pairs.groupBy("pair").sum("count").collect())
+    codes = ByteCodes.huffman(pair_counts)
+    table_bits = table_bits or table_bits_for(sum(pair_counts.values()))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _count_bits(batches, codes, table_bits):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from gavelpoint.llm import context_mixing
-from gavelpoint.llm.context_mixing import fit_context_model, with_text_probability
+from gavelpoint.llm.context_mixing import fit_context_model, table_bits_for, with_text_probability
 from gavelpoint.llm.texts import WORD_PATTERN
 from gavelpoint.llm.unigrams import fit_unigram_model, unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose
@@ -72,6 +72,12 @@ def test_partitioning_changes_neither_model_nor_scores(spark, model):
     assert alone == pytest.approx(together, rel=1e-6)
 
 
+def test_the_table_grows_with_the_corpus_up_to_its_bound(spark):
+    sizes = [0, 10**6, 10**8, 4 * 10**8, 10**10, 10**14]
+    assert [table_bits_for(size, most=30) for size in sizes] == [22, 22, 23, 24, 27, 30]
+    assert fit_context_model(documents(spark, TRAINING)).table_bits == 22
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs, nothing = odd_documents(spark), documents(spark, [])
     for training in (docs, nothing):
