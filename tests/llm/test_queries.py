@@ -61,6 +61,12 @@ def test_columns_that_sql_can_state(spark, folder, report, statement):
         assert found == [pytest.approx(row, rel=1e-9) for row in sorted(expected.fetchall())]
 
 
+def test_context_mixing_beats_word_frequencies_on_held_out_texts(spark, data_dir):
+    rows = queries.language_model_scores(spark, data_dir / "sf0.1").where("held_out").collect()
+    assert sum(row.score > row.base_score for row in rows) >= 0.8 * len(rows) > 0
+    assert sum(row.score for row in rows) > 0.98 * sum(row.base_score for row in rows)
+
+
 def test_near_duplicates(spark, folder, texts):
     ids = sorted(texts)
     prints = [by_definition(texts[doc_id]) for doc_id in ids]

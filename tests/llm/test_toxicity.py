@@ -79,6 +79,7 @@ def test_unseen_documents_and_their_offsets(docs, model):
 
 def test_marked_spans_teach_what_document_labels_cannot(spark):
     """The harmless word only ever comes before the insult, so labels alone would blame both."""
+    # The insult is made up for this test.
     rng, phrase = random.Random(3), "honestly grumbo"
     texts = [f"😀 {prose(rng, 30)} {phrase * (n % 4 == 0)} {prose(rng, 30)}" for n in range(300)]
     starts = {n: text.index("grumbo") for n, text in enumerate(texts[:200]) if phrase in text}
