@@ -107,24 +107,26 @@ class ContextModel:
     logits: np.ndarray
 
 
-def table_bits_for(corpus_bytes: int, most: int = 25) -> int:
+def table_bits_for(corpus_bytes: int, most: int) -> int:
     """A table size that keeps pace with the corpus. ``most`` bounds memory and the broadcast."""
     slots = SLOTS_PER_ROOT_BYTE * math.sqrt(max(corpus_bytes, 1))
     return min(max(round(math.log2(slots)), MIN_TABLE_BITS), most)
 
 
-def fit_context_model(docs: DataFrame, table_bits: int | None = None) -> ContextModel:
+def fit_context_model(
+    docs: DataFrame, table_bits: int | None = None, max_table_bits: int = 23
+) -> ContextModel:
     """Count the bits of all texts of ``docs`` into a table of ``2 ** table_bits`` slots.
 
-    By default the table grows with the corpus. A task needs eight bytes per slot, and the model
-    one. A repeated row counts each time, and a null or empty text as a lone end mark. Without
-    documents every bit starts as likely as not.
+    By default the table grows with the corpus up to ``max_table_bits``. Raise that where memory
+    allows: a task needs eight bytes per slot, and the model one. A repeated row counts each time,
+    and a null or empty text as a lone end mark. Without documents every bit is as likely as not.
     """
     texts = docs.select(text_bytes("text"))
     pairs = texts.mapInArrow(_pair_counts, "pair long, count long")
     pair_counts = dict(pairs.groupBy("pair").sum("count").collect())
     codes = ByteCodes.huffman(pair_counts)
-    table_bits = table_bits or table_bits_for(sum(pair_counts.values()))
+    table_bits = table_bits or table_bits_for(sum(pair_counts.values()), max_table_bits)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _count_bits(batches, codes, table_bits):
