@@ -3,13 +3,17 @@
 The design follows Mahoney, "Adaptive weighing of context models for lossless data compression"
 (2005), and the logistic mixers of its successors:
 
-* Each predictor hashes a context, such as the last three bytes, and looks up how often the next
+* Each predictor takes a context, such as the last three bytes, and looks up how often the next
   bit was 0 and 1 there. These counts are sums, so Spark gathers them from all training texts.
 * A mixer adds up the predictors' log odds with one of several sets of weights, which the place in
   the word selects. An adaptive probability map then corrects the mixed probability.
 * Mixer and map learn while they read a text, always from bits that they have already predicted.
   They start afresh for each text, so a score does not depend on which texts share a task.
 
+A *cell* is a predictor's context with the byte that follows it, and fits one integer. Every cell has
+its own count. Their number has no bound, so they stay a table, in more shards the larger the corpus.
+The most frequent cells are sent to the tasks; a block of texts asks the shards once for each other.
+
 The model reads the lower-cased words of a text joined by single spaces, and then an end mark.
 Bytes are spelled in Huffman codes, which takes under half as many predictions as plain bits.
 Indices are always in range; the inner loops take with ``mode="wrap"`` only because it is faster.
@@ -19,7 +23,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -27,9 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelpoint.llm.arrays import GOLDEN, bounds_of, equal_runs, owners, portions, ranges
-from gavelpoint.llm.frames import share, with_fields
-from gavelpoint.llm.texts import CHUNK_BYTES, chunks, map_texts, text_bytes, words
+from gavelpoint.llm.arrays import GOLDEN, bounds_of, equal_runs, owners, portions, ranges, scramble
+from gavelpoint.llm.frames import share, spare_names, with_fields
+from gavelpoint.llm.texts import CHUNK_BYTES, chunks, text_bytes, words
+from gavelpoint.session import checkpoint, parallelism
 
 END, SPACE = b"\n", b" "
 # The bytes that each predictor looks back. One more looks back to the space before the word.
@@ -55,16 +60,20 @@ MAP_LEVELS = 2 * MAX_LOGIT + 1
 # Log odds are stored as bytes, in sixteenths.
 LOGIT_SCALE = 16
 PSEUDO_COUNT = 0.15
-# Distinct contexts grow about as the square root of a corpus's bytes (Heaps' law), and so do slots.
-SLOTS_PER_ROOT_BYTE, MIN_TABLE_BITS = 1024, 22
 # Texts are read in segments of this many bytes; contexts and learning restart with each.
 SEGMENT_BYTES = 1 << 16
 # The offsets in a segment at which mixer and map take in what they have read since the last one.
 UPDATES = (0, 128, 256, 512, 1024, 2048, *range(4096, SEGMENT_BYTES + 1, 4096))
 # Counting gains from many repeats in a block, and scoring from arrays that stay in the cache.
 COUNTING_BYTES, SCORING_BYTES = 1 << 20, 1 << 14
-# Count tables travel in stripes, and are first summed within groups of tasks.
-STRIPES, TASKS_PER_GROUP = 32, 512
+# Equal cells are merged within a block of texts before they are shuffled.
+BLOCK_BYTES = 1 << 24
+# The table has a shard for every so many bytes of training text.
+SHARD_BYTES = 1 << 20
+# A shard is copied until each copy answers for the cells of at most about so many bytes of text.
+ANSWERED_BYTES = 1 << 21
+TIERS_PER_DOUBLING = 4
+SCORES = "struct<log10_probability: double, bits_per_byte: double>"
 
 
 @dataclass(frozen=True)
@@ -100,83 +109,145 @@ class ByteCodes:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The log odds of a 1 for each hashed context and node, in ``2 ** table_bits`` slots."""
+    """A ``table`` with a row for each ``shard`` in use: its ``cells`` and ``counts``, zipped."""
 
     codes: ByteCodes
-    table_bits: int
-    logits: np.ndarray
-
-
-def table_bits_for(corpus_bytes: int, most: int) -> int:
-    """A table size that keeps pace with the corpus. ``most`` bounds memory and the broadcast."""
-    slots = SLOTS_PER_ROOT_BYTE * math.sqrt(max(corpus_bytes, 1))
-    return min(max(round(math.log2(slots)), MIN_TABLE_BITS), most)
+    shards: int
+    table: DataFrame
 
 
-def fit_context_model(
-    docs: DataFrame, table_bits: int | None = None, max_table_bits: int = 23
-) -> ContextModel:
-    """Count the bits of all texts of ``docs`` into a table of ``2 ** table_bits`` slots.
+def fit_context_model(docs: DataFrame) -> ContextModel:
+    """Count exactly how often each byte follows each context in all texts of ``docs``.
 
-    By default the table grows with the corpus up to ``max_table_bits``. Raise that where memory
-    allows: a task needs eight bytes per slot, and the model one. A repeated row counts each time,
-    and a null or empty text as a lone end mark. Without documents every bit is as likely as not.
+    A repeated row counts each time, and a null or empty text as a lone end mark. In a context that
+    was never seen, and so without documents, every bit is as likely as not.
     """
     texts = docs.select(text_bytes("text"))
     pairs = texts.mapInArrow(_pair_counts, "pair long, count long")
     pair_counts = dict(pairs.groupBy("pair").sum("count").collect())
-    codes = ByteCodes.huffman(pair_counts)
-    table_bits = table_bits or table_bits_for(sum(pair_counts.values()), max_table_bits)
+    shards = max(1, math.ceil(sum(pair_counts.values()) / SHARD_BYTES))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _count_bits(batches, codes, table_bits):
-            for stripe, counts in enumerate(table.reshape(STRIPES, -1)):
-                yield _packed(stripe, counts)
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_packed(stripe, counts) for stripe, counts in _stripe_totals(batches))
-
-    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripe, counts in _stripe_totals(batches):
-            odds = (counts[1::2] + PSEUDO_COUNT) / (counts[::2] + PSEUDO_COUNT)
-            logits = np.rint(LOGIT_SCALE * np.log(odds)).clip(-127, 127).astype(np.int8)
-            yield pa.record_batch({"stripe": [stripe], "logits": [logits.tobytes()]})
-
-    packed = "stripe long, width long, size long, counts binary"
-    stripes = (
-        texts.mapInArrow(count, packed)
-        .withColumn("group", F.floor(F.spark_partition_id() / TASKS_PER_GROUP))
-        .repartition("stripe", "group")
-        .sortWithinPartitions("stripe")
-        .mapInArrow(add_up, packed)
-        .repartition("stripe")
-        .sortWithinPartitions("stripe")
-        .mapInArrow(finish, "stripe long, logits binary")
-    )
-    logits = np.zeros(_slot_count(table_bits), np.int8)
-    for stripe, part in stripes.collect():
-        logits.reshape(STRIPES, -1)[stripe] = np.frombuffer(part, np.int8)
-    return ContextModel(codes, table_bits, logits)
+        for batch in batches:
+            for rows in chunks(batch[0], BLOCK_BYTES):
+                cells, counts = _count_texts(batch[0][rows])
+                yield _by_shard(shards, cells=cells, counts=counts)
 
+    def add_up(parts: pa.Table) -> pa.Table:
+        cells, counts = _totals([(_cells_of(parts), _counts_of(parts))])
+        zipped = {"cells": [_zipped(cells)], "counts": [_zipped(counts)]}
+        return pa.table({"shard": parts["shard"][:1]} | zipped)
 
-def with_text_probability(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Add ``log10_probability`` and ``bits_per_byte`` of each text, end mark included. No shuffle.
+    fields = "shard long, cells binary, counts binary"
+    table = texts.mapInArrow(count, fields).groupBy("shard").applyInArrow(add_up, fields)
+    return ContextModel(ByteCodes.huffman(pair_counts), shards, checkpoint(table))
 
-    Both are finite for every text; a null or empty one is scored as a lone end mark. They depend on
-    the text alone, so repeated rows score alike and other columns may be null.
-    """
-    shared = share(docs.sparkSession, model)
 
-    def score(texts: list[bytes]) -> pa.Array:
-        nats, sizes = np.zeros((2, len(texts)))
-        for text_of, events, lengths in _segments(texts, CHUNK_BYTES):
-            np.add.at(nats, text_of, _surprise(events, lengths, shared()))
-            np.add.at(sizes, text_of, lengths)
-        columns = [-nats / np.log(10), nats / np.log(2) / sizes]
-        return pa.StructArray.from_arrays(columns, ["log10_probability", "bits_per_byte"])
+def with_text_probability(
+    docs: DataFrame, model: ContextModel, frequent: int = 2_500_000
+) -> DataFrame:
+    """Add ``log10_probability`` and ``bits_per_byte`` of each text, end mark included.
 
-    fields = "log10_probability double, bits_per_byte double"
-    return with_fields(docs, map_texts(score, fields, "text"))
+    Both are finite for every text; a null or empty one is scored as a lone end mark. They depend on
+    the text alone, so repeated rows score alike and other columns may be null. The rows are
+    shuffled once, in compressed blocks, to meet the log odds of their rare cells. ``frequent`` is
+    the most cells that are broadcast; it changes no result.
+    """
+    codes, shards, (scores,) = model.codes, model.shards, spare_names(docs, "scores")
+    shared = share(docs.sparkSession, _frequent_cells(model, frequent))
+    text_column = [name.lower() for name in docs.columns].index("text")
+    numbered = docs.toDF(*(f"column_{number}" for number in range(len(docs.columns))))
+
+    def texts_of(rows: pa.RecordBatch) -> pa.Array:
+        return rows[text_column].cast(pa.large_binary()).fill_null(b"")
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(texts_of(batch), BLOCK_BYTES):
+                size = texts_of(batch[rows]).nbytes
+                yield pa.record_batch({"size": [size], "rows": [_packed(batch[rows])]})
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, rows in zip(batch["block"], batch["rows"]):
+                cells, _ = _count_texts(texts_of(_unpacked(rows)))
+                top, _ = shared()
+                is_rare = top.searchsorted(cells) == top.searchsorted(cells, "right")
+                asked = _by_shard(shards, cells=cells[is_rare])
+                yield asked.append_column("block", pa.repeat(block, len(asked)))
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _unpacked(block["rows"][0])
+        rare = _cells_of(answers), _unzipped(answers["logits"], np.int8)
+        odds = _Odds(codes, *map(np.concatenate, zip(rare, shared())))
+        texts = texts_of(rows)
+        parts = [_scores(texts[chunk].to_pylist(), odds) for chunk in chunks(texts)]
+        pa.default_memory_pool().release_unused()
+        return pa.table(rows.append_column(scores, pa.concat_arrays(parts)))
+
+    blocks = numbered.mapInArrow(pack, "size long, rows binary")
+    blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+    requests = blocks.mapInArrow(ask, "shard long, cells binary, block long")
+    answers = _look_up(requests, model, blocks.agg(F.zeroifnull(F.sum("size"))).first()[0])
+    tasks = parallelism(docs.sparkSession)
+    left, right = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    schema = numbered.withColumn(scores, F.lit(None).cast(SCORES)).schema
+    scored = left.cogroup(right).applyInArrow(score, schema).toDF(*docs.columns, scores)
+    return with_fields(scored, F.col(scores)).drop(scores)
+
+
+def _frequent_cells(model: ContextModel, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` cells in order, and their logits: whole tiers of counts, from the top."""
+    codes = model.codes
+
+    def shards_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+    def tiers_of(counts: np.ndarray) -> np.ndarray:
+        return (TIERS_PER_DOUBLING * np.log2(counts)).astype(np.int64)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards_of(batches):
+            sizes = np.bincount(tiers_of(_counts_of(shard)))
+            yield pa.record_batch({"tier": np.arange(len(sizes)), "size": sizes})
+
+    sizes = model.table.mapInArrow(tally, "tier long, size long").groupBy("tier").sum("size")
+    tiers = sorted(sizes.collect(), reverse=True)
+    totals = accumulate(size for _, size in tiers)
+    too_many = next((row.tier for row, total in zip(tiers, totals) if total > most), -1)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards_of(batches):
+            cells, counts = _cells_of(shard), _counts_of(shard)
+            top = cells[tiers_of(counts) > too_many]
+            logits = _logits(top, cells, counts, codes)
+            yield pa.record_batch({"cells": [_zipped(top)], "logits": [_zipped(logits)]})
+
+    chosen = model.table.mapInArrow(choose, "cells binary, logits binary").toArrow()
+    cells, logits = _cells_of(chosen), _unzipped(chosen["logits"], np.int8)
+    order, lengths = cells.argsort(), codes.lengths.take(_pairs(cells))
+    starts, parts = bounds_of(lengths), np.array_split(order, 1 + len(order) // SEGMENT_BYTES)
+    return cells[order], np.concatenate([logits[ranges(starts[at], lengths[at])] for at in parts])
+
+
+def _look_up(requests: DataFrame, model: ContextModel, scored_bytes: int) -> DataFrame:
+    """Each request's ``block`` and ``cells``, with the ``logits`` of the cells' bits."""
+    codes, copies = model.codes, max(1, math.ceil(scored_bytes / model.shards / ANSWERED_BYTES))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        cells = _cells_of(asked)
+        logits = _logits(cells, _cells_of(shard), _counts_of(shard), codes)
+        rows = bounds_of([_zipped_size(row) for row in asked["cells"].to_pylist()])
+        bounds = bounds_of(codes.lengths.take(_pairs(cells)))[rows]
+        return asked.select(["block", "cells"]).append_column("logits", _zip_runs(logits, bounds))
+
+    table = model.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return (
+        requests.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
+        .groupBy("shard", "copy")
+        .cogroup(table.groupBy("shard", "copy"))
+        .applyInArrow(answer, "block long, cells binary, logits binary")
+    )
 
 
 def _huffman_paths(counts: list[int]) -> list[list[int]]:
@@ -226,27 +297,20 @@ def _events(pieces: list[bytes]) -> np.ndarray:
     return events
 
 
-def _views(events: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor, the events without the bytes that lie before its context."""
-    for order in ORDERS:
-        yield events & ORDER_MASKS[order]
-    yield events & ORDER_MASKS[1:].take((events & 7).view(np.int64), mode="wrap")
+def _cells(events: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the events without the bytes that lie before its context.
 
-
-def _first_slots(view: np.ndarray, predictor: int, table_bits: int) -> np.ndarray:
-    """Where in the table the nodes of each context begin."""
-    hashed = (view << 8).byteswap() * pow(GOLDEN, predictor + 1, 1 << 64)
-    return (hashed >> 64 - table_bits).view(np.int64)
+    The lowest three bits tell the predictors apart: 1 to 3, and for the word 4, or 6 deep in one.
+    """
+    for predictor, order in enumerate(ORDERS, 1):
+        yield events & ORDER_MASKS[order] | predictor
+    yield events & ORDER_MASKS[1:].take((events & 7).view(np.int64), mode="wrap") | 4
 
 
 def _pairs(events: np.ndarray) -> np.ndarray:
     return (events >> 48).view(np.int64)
 
 
-def _slot_count(table_bits: int) -> int:
-    return (1 << table_bits) + 256
-
-
 def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     as_spaces = bytes.maketrans(b"\t\n\v\f\r", SPACE * 5)
     counts = np.zeros(1 << 16, np.int64)
@@ -259,52 +323,137 @@ def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _count_bits(
-    batches: Iterable[pa.RecordBatch], codes: ByteCodes, table_bits: int
-) -> Iterator[np.ndarray]:
-    """Tables with the zeros and ones seen in each slot; a new one starts before it can overflow."""
-    table, counted = np.zeros(2 * _slot_count(table_bits), np.uint32), 0
-    for batch in batches:
-        for rows in chunks(batch[0], COUNTING_BYTES):
-            for _, events, _ in _segments(batch[0][rows].to_pylist(), COUNTING_BYTES):
-                if counted > 1 << 29:
-                    yield table
-                    table, counted = np.zeros_like(table), 0
-                _count_events(table, events, codes, table_bits)
-                counted += len(events)
-    if counted:
-        yield table
-
-
-def _count_events(table: np.ndarray, events: np.ndarray, codes: ByteCodes, table_bits: int) -> None:
-    """One sort brings together what looks alike to any predictor, to be spelled out only once."""
+def _count_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of at least one text, and their counts."""
+    return _totals(
+        counted
+        for rows in chunks(texts, COUNTING_BYTES)
+        for _, events, _ in _segments(texts[rows].to_pylist(), COUNTING_BYTES)
+        for counted in _count_events(events)
+    )
+
+
+def _count_events(events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each predictor's cells and counts. One sort brings together what looks alike to any."""
     events = np.sort(events)
-    for start in range(0, len(events), SEGMENT_BYTES):
-        block = events[start : start + SEGMENT_BYTES]
-        bounds = equal_runs(block)
-        for predictor, view in enumerate(_views(block[bounds[:-1]])):
-            runs = equal_runs(view)
-            distinct, repeats = view[runs[:-1]], np.diff(bounds[runs]).astype(np.uint32)
-            _, event, steps = codes.spell(_pairs(distinct))
-            cells = (2 * _first_slots(distinct, predictor, table_bits)).take(event, mode="wrap")
-            np.add.at(table, cells + steps, repeats.take(event, mode="wrap"))
+    bounds = equal_runs(events)
+    for cells in _cells(events[bounds[:-1]]):
+        runs = equal_runs(cells)
+        yield cells[runs[:-1]], np.diff(bounds[runs])
+
 
+def _totals(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all parts in order, each with the sum of its counts."""
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = cells.argsort(kind="stable")
+    cells = cells.take(order, mode="wrap")
+    starts = equal_runs(cells)[:-1]
+    return cells[starts], np.add.reduceat(counts.take(order, mode="wrap"), starts)
 
-def _packed(stripe: int, counts: np.ndarray) -> pa.RecordBatch:
-    row = {"stripe": stripe, "width": counts.itemsize, "size": counts.nbytes}
-    return pa.RecordBatch.from_pylist([row | {"counts": pa.compress(counts, "zstd", asbytes=True)}])
 
+def _by_shard(shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each shard that gets any ``cells``. All cells of one context go to the same."""
+    shard = (scramble(columns["cells"] << 8) % shards).astype(np.min_scalar_type(shards))
+    order = shard.argsort(kind="stable")
+    bounds = equal_runs(shard[order])
+    zipped = {name: _zip_runs(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int64)} | zipped)
 
-def _stripe_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """The sum of each stripe's packed counts, which arrive together and are read one by one."""
 
-    def unpacked(row: dict) -> np.ndarray:
-        counts = pa.decompress(row["counts"], row["size"], "zstd")
-        return np.frombuffer(counts, f"u{row['width']}").astype(np.uint64)
+def _zipped(values: np.ndarray) -> bytes:
+    """The number of values, then compressed: all their first bytes, all their second, and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for stripe, parts in groupby(rows, lambda row: row["stripe"]):
-        yield stripe, sum(map(unpacked, parts))
+
+def _zipped_size(zipped: bytes) -> int:
+    return int.from_bytes(zipped[:4])
+
+
+def _zip_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([_zipped(values[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+
+
+def _unzipped(rows: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all rows, end to end."""
+    width = np.dtype(kind).itemsize
+    planes = [np.empty((width, 0), np.uint8)]
+    for zipped in rows.to_pylist():
+        plain = pa.decompress(zipped[4:], width * _zipped_size(zipped), "zstd", asbytes=True)
+        planes.append(np.frombuffer(plain, np.uint8).reshape(width, -1))
+    return np.hstack(planes).T.ravel().view(kind)
+
+
+def _cells_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return _unzipped(rows["cells"], np.uint64)
+
+
+def _counts_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return _unzipped(rows["counts"], np.int64)
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed.as_buffer(), options=options).read_next_batch()
+
+
+def _logits(
+    asked: np.ndarray, cells: np.ndarray, counts: np.ndarray, codes: ByteCodes
+) -> np.ndarray:
+    """The log odds of a 1 at each bit of the ``asked`` cells, by the ``counts`` of ``cells``."""
+    _, cell, steps = codes.spell(_pairs(cells))
+    nodes, node = np.unique((cells << 8)[cell] | steps >> 1, return_inverse=True)
+    # One more node, which no cell has and which so has even odds, stands for all unseen ones.
+    nodes = np.append(nodes, ~np.uint64(0))
+    seen = np.bincount(2 * node + (steps & 1), counts[cell], 2 * len(nodes)) + PSEUDO_COUNT
+    logits = np.rint(LOGIT_SCALE * np.log(seen[1::2] / seen[::2])).clip(-127, 127).astype(np.int8)
+
+    distinct, which = np.unique(asked, return_inverse=True)
+    bounds, cell, steps = codes.spell(_pairs(distinct))
+    wanted = (distinct << 8)[cell] | steps >> 1
+    found = np.searchsorted(nodes, wanted)
+    found[nodes[found] != wanted] = -1
+    return logits[found].take(ranges(bounds[which], np.diff(bounds)[which]), mode="wrap")
+
+
+class _Odds:
+    """The ``logits`` of the bits of distinct ``cells``, found by hashing with linear probing."""
+
+    def __init__(self, codes: ByteCodes, cells: np.ndarray, logits: np.ndarray):
+        self.codes, self.logits, self._cells = codes, logits, cells
+        self._starts = bounds_of(codes.lengths.take(_pairs(cells)))
+        self._bits = (3 * len(cells)).bit_length()
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        waiting, slots = np.arange(len(cells), dtype=np.int32), self._first_slots(cells)
+        while len(waiting):
+            is_free = self._slots[slots] < 0
+            self._slots[slots[is_free]] = waiting[is_free]
+            is_left = self._slots[slots] != waiting
+            waiting, slots = waiting[is_left], (slots[is_left] + 1) % len(self._slots)
+
+    def starts(self, cells: np.ndarray) -> np.ndarray:
+        """Where in ``logits`` the bits of each cell begin."""
+        slots = self._first_slots(cells)
+        found = self._slots.take(slots, mode="wrap").astype(np.int64)
+        left = np.flatnonzero(self._cells.take(found, mode="wrap") != cells)
+        while len(left):
+            if found[left].min() < 0:
+                raise KeyError("a cell has no log odds")
+            slots[left] += 1
+            found[left] = tried = self._slots.take(slots[left], mode="wrap")
+            left = left[self._cells.take(tried) != cells[left]]
+        return self._starts.take(found, mode="wrap")
+
+    def _first_slots(self, cells: np.ndarray) -> np.ndarray:
+        return ((cells ^ cells >> 29) * GOLDEN >> 64 - self._bits).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -358,7 +507,16 @@ class _Learner:
         return losses
 
 
-def _surprise(events: np.ndarray, lengths: np.ndarray, model: ContextModel) -> np.ndarray:
+def _scores(texts: list[bytes], odds: _Odds) -> pa.StructArray:
+    nats, sizes = np.zeros((2, len(texts)))
+    for text_of, events, lengths in _segments(texts, CHUNK_BYTES):
+        np.add.at(nats, text_of, _surprise(events, lengths, odds))
+        np.add.at(sizes, text_of, lengths)
+    columns = [-nats / np.log(10), nats / np.log(2) / sizes]
+    return pa.StructArray.from_arrays(columns, ["log10_probability", "bits_per_byte"])
+
+
+def _surprise(events: np.ndarray, lengths: np.ndarray, odds: _Odds) -> np.ndarray:
     """Minus the natural logarithm of each segment's probability. All are read side by side."""
     starts, nats = bounds_of(lengths), np.zeros(len(lengths))
     learner = _Learner.fresh(len(lengths))
@@ -367,12 +525,12 @@ def _surprise(events: np.ndarray, lengths: np.ndarray, model: ContextModel) -> n
         for group in portions(sizes, SCORING_BYTES):
             if sizes[group].any():
                 stretch = events.take(ranges(starts[group] + start, sizes[group]), mode="wrap")
-                nats[group] += _read_stretch(stretch, sizes[group], learner[group], model)
+                nats[group] += _read_stretch(stretch, sizes[group], learner[group], odds)
     return nats
 
 
 def _read_stretch(
-    events: np.ndarray, sizes: np.ndarray, learner: _Learner, model: ContextModel
+    events: np.ndarray, sizes: np.ndarray, learner: _Learner, odds: _Odds
 ) -> np.ndarray:
     """The loss on the next ``sizes`` events of each of the learner's segments."""
     gates = np.minimum(events.astype(np.uint8) & 7, GATES - 1)
@@ -380,13 +538,14 @@ def _read_stretch(
     set_of = (np.arange(0, GATES * len(sizes), GATES).repeat(sizes) + gates)[by_set]
     events, runs = events[by_set], equal_runs(set_of)
 
-    bit_bounds, event, steps = model.codes.spell(_pairs(events))
-    nodes, bits = (steps >> 1).astype(np.int64), (steps & 1).astype(np.float32)
+    bit_bounds, event, steps = odds.codes.spell(_pairs(events))
+    places, bits = np.arange(len(steps)), (steps & 1).astype(np.float32)
     inputs = np.empty((len(FIRST_WEIGHTS), len(bits)), np.float32)
-    for predictor, view in enumerate(_views(events)):
-        slots = _first_slots(view, predictor, model.table_bits).take(event, mode="wrap")
-        slots += nodes
-        inputs[predictor] = model.logits.take(slots, mode="wrap")
+    starts = odds.starts(np.concatenate(list(_cells(events)))).reshape(len(inputs), -1)
+    for predictor, shifts in enumerate(starts - bit_bounds[:-1]):
+        slots = shifts.take(event, mode="wrap")
+        slots += places
+        inputs[predictor] = odds.logits.take(slots, mode="wrap")
     sets = set_of[runs[:-1]]
     losses = learner.read(inputs, bits, sets, bit_bounds[runs])
     return np.bincount(sets // GATES, losses, len(sizes))

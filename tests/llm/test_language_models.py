@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from gavelpoint.llm import context_mixing
-from gavelpoint.llm.context_mixing import fit_context_model, table_bits_for, with_text_probability
+from gavelpoint.llm.context_mixing import fit_context_model, with_text_probability
 from gavelpoint.llm.texts import WORD_PATTERN
 from gavelpoint.llm.unigrams import fit_unigram_model, unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose
@@ -18,13 +18,33 @@ TRAINING = [prose(random.Random(seed), 200) + " " + SENTENCE for seed in range(6
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(documents(spark, TRAINING).repartition(3), table_bits=20)
+    return fit_context_model(documents(spark, TRAINING).repartition(3))
 
 
 def bits_per_byte(spark, model, texts) -> dict:
     return by_id(with_text_probability(documents(spark, texts), model), "bits_per_byte")
 
 
+def counts_of(model) -> dict:
+    rows = model.table.toArrow()
+    cells, counts = context_mixing._cells_of(rows), context_mixing._counts_of(rows)
+    return dict(zip(cells.tolist(), counts.tolist()))
+
+
+def surprise(events, lengths, model) -> np.ndarray:
+    asked = np.unique(np.concatenate(list(context_mixing._cells(events))))
+    rows = model.table.toArrow()
+    cells, counts = context_mixing._cells_of(rows), context_mixing._counts_of(rows)
+    logits = context_mixing._logits(asked, cells, counts, model.codes)
+    odds = context_mixing._Odds(model.codes, asked, logits)
+    return context_mixing._surprise(events, lengths, odds)
+
+
+def noise(seed: int, size: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
+    """Random letters, made up for the tests, in which most long contexts come only once."""
+    return "".join(random.Random(seed).choices(letters, k=size))
+
+
 def tokens(text: str | None) -> list:
     return [word.encode().lower() for word in re.findall(WORD_PATTERN, text or "")] + [None]
 
@@ -43,7 +63,7 @@ def test_the_next_byte_has_a_distribution_even_after_learning(model):
     prefix = prose(random.Random(5), 200).encode()[:600]
     pieces = [prefix, *(prefix + bytes([byte]) for byte in range(256))]
     lengths = np.array(list(map(len, pieces)))
-    nats = context_mixing._surprise(context_mixing._events(pieces), lengths, model)
+    nats = surprise(context_mixing._events(pieces), lengths, model)
     assert np.exp(nats[0] - nats[1:]).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -51,37 +71,73 @@ def test_the_next_byte_has_a_distribution_even_after_learning(model):
 def test_learning_while_reading_pays(model, monkeypatch, setting, frozen):
     text = b"mopa zzq chenba " * 500
     events, lengths = context_mixing._events([text]), np.array([len(text)])
-    learning = context_mixing._surprise(events, lengths, model)
+    learning = surprise(events, lengths, model)
     monkeypatch.setattr(context_mixing, setting, frozen)
-    assert learning < context_mixing._surprise(events, lengths, model)
+    assert learning < surprise(events, lengths, model)
 
 
 def test_counts_equal_counting_one_byte_at_a_time(model):
-    events = context_mixing._events([TRAINING[0].encode()])
-    at_once, one_by_one = np.zeros((2, 2 * (2**12 + 256)), np.uint32)
-    context_mixing._count_events(at_once, events, model.codes, 12)
-    for event in events.reshape(-1, 1):
-        context_mixing._count_events(one_by_one, event, model.codes, 12)
-    assert at_once.any() and (at_once == one_by_one).all()
+    events = context_mixing._events([context_mixing._spelled(text.encode()) for text in TRAINING])
+    cells = np.concatenate(list(context_mixing._cells(events)))
+    assert counts_of(model) == Counter(cells.tolist())
+
+
+def test_log_odds_come_from_the_counts_of_their_own_context(model):
+    def bits_of(cell: int) -> list[tuple]:
+        steps = model.codes.spell(np.array([cell >> 48]))[2].tolist()
+        return [(cell % 2**56, *divmod(step, 2)) for step in steps]
+
+    counts, seen = counts_of(model), Counter()
+    for cell, count in counts.items():
+        seen.update(dict.fromkeys(bits_of(cell), count))
+    events = context_mixing._events([(prose(random.Random(99), 300) + noise(0, 300)).encode()])
+    asked = np.concatenate(list(context_mixing._cells(events)))
+    odds = [
+        (seen[context, node, 1] + 0.15) / (seen[context, node, 0] + 0.15)
+        for cell in asked.tolist()
+        for context, node, _ in bits_of(cell)
+    ]
+    table = np.array(list(counts), np.uint64), np.array(list(counts.values()))
+    found = context_mixing._logits(asked, *table, model.codes)
+    assert (found == np.rint(16 * np.log(odds)).clip(-127, 127)).all()
 
 
 def test_partitioning_changes_neither_model_nor_scores(spark, model):
-    again = fit_context_model(documents(spark, TRAINING).coalesce(1), table_bits=20)
-    assert (again.logits == model.logits).all()
+    again = fit_context_model(documents(spark, TRAINING).coalesce(1))
+    assert counts_of(again) == counts_of(model)
     alone, together = (bits_per_byte(spark, model, TRAINING[:size])[0] for size in (1, 40))
     assert alone == pytest.approx(together, rel=1e-6)
 
 
-def test_the_table_grows_with_the_corpus_up_to_its_bound(spark):
-    sizes = [0, 10**6, 10**8, 4 * 10**8, 10**10, 10**14]
-    assert [table_bits_for(size, most=30) for size in sizes] == [22, 22, 23, 24, 27, 30]
-    assert fit_context_model(documents(spark, TRAINING)).table_bits == 22
+def test_the_table_grows_with_the_corpus_and_keeps_contexts_apart(spark):
+    """Letters share no context with digits, so more of them must not change the digits' scores."""
+    digits = ["#0" + noise(seed, 500, "0123456789") for seed in range(4)]
+    small, large = (
+        fit_context_model(documents(spark, digits[:2] + ["#a" + noise(n, size) for n in range(40)]))
+        for size in (100, 60_000)
+    )
+    assert bits_per_byte(spark, large, digits) == pytest.approx(bits_per_byte(spark, small, digits))
+    few, many = (len(context_mixing._cells_of(fit.table.toArrow())) for fit in (small, large))
+    assert few < 20_000 and many > 4_000_000
+    assert (small.table.count(), large.table.count()) == (1, 3)
+
+
+@pytest.mark.parametrize("frequent", [0, 2000])
+def test_blocks_shards_and_the_broadcast_change_no_score(spark, model, monkeypatch, frequent):
+    texts = [*TRAINING[:20], noise(0, 3000), None]
+    counts, expected = counts_of(model), bits_per_byte(spark, model, texts)
+    for setting, size in dict(BLOCK_BYTES=2000, SHARD_BYTES=9000, ANSWERED_BYTES=500).items():
+        monkeypatch.setattr(context_mixing, setting, size)
+    sharded = fit_context_model(documents(spark, TRAINING))
+    assert sharded.shards > 5 and counts_of(sharded) == counts
+    scored = with_text_probability(documents(spark, texts), sharded, frequent)
+    assert by_id(scored, "bits_per_byte") == pytest.approx(expected, rel=1e-6)
 
 
 def test_odd_rows_and_empty_tables(spark):
     docs, nothing = odd_documents(spark), documents(spark, [])
     for training in (docs, nothing):
-        fitted = fit_context_model(training, table_bits=16)
+        fitted = fit_context_model(training)
         scored = with_text_probability(docs, fitted)
         scores = by_id(scored, "log10_probability")
         assert scored.count() == docs.count()
