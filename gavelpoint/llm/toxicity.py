@@ -5,9 +5,10 @@ label its tokens. Usually only the whole document is labelled, so fitting finds
 to blame:
 
 1. Spark counts how often each token feature occurs in toxic and in clean documents. Those that lean
-   clearly to the toxic side are *cues*.
+   to the toxic side are *cues*, however rare they are.
 2. A noisy-or model, in which any one token can make a document toxic, is fitted to the documents'
-   labels. It clears cues that only keep bad company. Tokens that it blames are labelled toxic.
+   labels. It clears cues that only keep bad company, and is the slower to blame a cue the less
+   evidence there is for it. Tokens that it blames are labelled toxic.
 3. The field is fitted to short windows of labelled tokens: all with a cue or a mark, and some of
    the others.
 4. A logistic curve is fitted from a document's marginals to its label.
@@ -41,8 +42,10 @@ from gavelpoint.session import checkpoint
 # A token's features are hashes of the whole word and of its prefixes, all without case.
 PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 FEATURES_PER_TOKEN, FEATURE_BITS = len(PREFIX_LENGTHS) + 1, 22
-# A cue is this many times as common in toxic documents, with this log-likelihood ratio.
-MIN_CUE_LIFT, MIN_CUE_EVIDENCE = 6, 10.0
+# A cue is this many times as common in toxic documents.
+MIN_CUE_LIFT = 6
+# A cue's strength rises in step with its log-likelihood ratio, to reach 1 at this one.
+FULL_EVIDENCE = 10.0
 # The log odds that a token is to blame before any cue speaks, and the probability that convicts.
 INNOCENT_LOGIT, MIN_BLAME, BLAME_PENALTY = -6.0, 0.03, 0.1
 # One in this many windows without a cue is learned from, with as much more weight.
@@ -65,14 +68,14 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 12_000,
-    max_windows: int = 100_000,
+    max_windows: int | None = None,
     spans: DataFrame | None = None,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents whose ``doc_id`` has a 0 or 1 in ``labels``.
 
-    Their texts stay on the executors; the fit collects at most ``max_windows`` windows of four
-    tokens, from whole documents in random order. Null labels are ignored. Without any toxic
-    example, or without any rows, the model finds nothing toxic.
+    Their texts stay on the executors; the fit collects windows of four tokens from all of them, or
+    if ``max_windows`` is given, at most so many from whole documents in random order. Null labels
+    are ignored. Without any toxic example, or without any rows, the model finds nothing toxic.
 
     ``spans`` has a ``doc_id``, ``start`` and exclusive ``end`` in code points for each marked span.
     In a document that has any, exactly the tokens that they touch are toxic. They may overlap or
@@ -81,9 +84,11 @@ def fit_toxicity(
     sample = _with_marks(labelled_sample(docs, labels, label, max_rows), spans)
     columns = text_bytes("text").alias("text"), "label", "weight", F.xxhash64("doc_id").alias("doc")
     sample = checkpoint(sample.select(*columns, "marks"))
-    is_cue = np.zeros(1 << FEATURE_BITS, bool)
-    is_cue[_cues(sample)] = True
-    windows = _training_windows(sample, is_cue).orderBy("doc", "start").limit(max_windows).toArrow()
+    strengths = _cue_strengths(sample)
+    windows = _training_windows(sample, strengths > 0)
+    if max_windows is not None:
+        windows = windows.orderBy("doc", "start").limit(max_windows)
+    windows = windows.toArrow().sort_by([("doc", "ascending"), ("start", "ascending")])
 
     lists = windows["features"].combine_chunks()
     features = lists.flatten().to_numpy().reshape(-1, FEATURES_PER_TOKEN).T.copy()
@@ -95,10 +100,10 @@ def fit_toxicity(
     tags = np.where(
         has_marks[owners(bounds[by_doc])],
         np.asarray(windows["is_marked"].combine_chunks().flatten()),
-        _blamed_tokens(features, is_cue, bounds[by_doc], toxic, weights),
+        _blamed_tokens(features, strengths, bounds[by_doc], toxic, weights),
     )
     chain_weights = windows["weight"].to_numpy() * windows["stride"].to_numpy()
-    tagger = fit_chain_crf(features, tags, bounds, chain_weights, len(is_cue))
+    tagger = fit_chain_crf(features, tags, bounds, chain_weights, len(strengths))
     evidence = _evidence(tagger.marginals(features, bounds), bounds[by_doc], lengths)
     return ToxicityModel(tagger, _fit_curve(evidence, toxic, weights))
 
@@ -157,8 +162,8 @@ def _features(tokens: Tokens) -> np.ndarray:
     return features
 
 
-def _cues(sample: DataFrame) -> np.ndarray:
-    """The features that lean to the toxic side; at most ``2 ** FEATURE_BITS``."""
+def _cue_strengths(sample: DataFrame) -> np.ndarray:
+    """For each feature, more than 0 and up to 1 if it leans to the toxic side, else 0."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
@@ -179,15 +184,18 @@ def _cues(sample: DataFrame) -> np.ndarray:
     partial = sample.mapInArrow(count, "feature long, clean int, toxic int")
     counts = checkpoint(partial.groupBy("feature").agg(*sums))
     totals = counts.agg(*sums).first()
+    strengths = np.zeros(1 << FEATURE_BITS, np.float32)
     if not all(totals):
-        return np.zeros(0, int)
+        return strengths
     clean, toxic = F.col("clean"), F.col("toxic")
     evidence = sum(
         F.zeroifnull(count * F.log(count / (clean + toxic) * (sum(totals) / total)))
         for count, total in zip((clean, toxic), totals)
     )
     leans = toxic / totals.toxic >= MIN_CUE_LIFT * clean / totals.clean
-    return counts.where(leans & (evidence >= MIN_CUE_EVIDENCE)).toArrow()["feature"].to_numpy()
+    cues = counts.where(leans).select("feature", evidence.alias("evidence")).toArrow()
+    strengths[cues["feature"].to_numpy()] = cues["evidence"].to_numpy() / FULL_EVIDENCE
+    return strengths.clip(0, 1)
 
 
 def _training_windows(sample: DataFrame, is_cue: np.ndarray) -> DataFrame:
@@ -229,19 +237,19 @@ def _training_windows(sample: DataFrame, is_cue: np.ndarray) -> DataFrame:
 
 def _blamed_tokens(
     features: np.ndarray,
-    is_cue: np.ndarray,
+    strengths: np.ndarray,
     doc_bounds: np.ndarray,
     toxic: np.ndarray,
     weights: np.ndarray,
 ) -> np.ndarray:
     """Token labels: whether a noisy-or model of the documents' labels blames each token."""
-    kind, token = np.nonzero(is_cue[features])
+    kind, token = np.nonzero(strengths[features])
     cues, cue = np.unique(features[kind, token], return_inverse=True)
     suspects, suspect = np.unique(token, return_inverse=True)
-    doc = owners(doc_bounds)[suspects]
+    doc, strength = owners(doc_bounds)[suspects], strengths[cues][cue]
 
     def logits(point: np.ndarray) -> np.ndarray:
-        return INNOCENT_LOGIT + np.bincount(suspect, point[cue], len(suspects))
+        return INNOCENT_LOGIT + np.bincount(suspect, strength * point[cue], len(suspects))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         # Minus the log probability that a document is clean; a few are toxic for no visible reason.
@@ -249,7 +257,7 @@ def _blamed_tokens(
         chance = -np.expm1(-hazard)
         loss = (weights * np.where(toxic, -np.log(chance), hazard)).sum()
         slopes = (weights * (1 - toxic / chance))[doc] * sigmoid(logits(point))
-        gradient = np.bincount(cue, slopes[suspect], len(cues)) + BLAME_PENALTY * point
+        gradient = np.bincount(cue, strength * slopes[suspect], len(cues)) + BLAME_PENALTY * point
         return loss + BLAME_PENALTY / 2 * (point * point).sum(), gradient
 
     blame = sigmoid(logits(minimize(objective, np.zeros(len(cues)), steps=100)))

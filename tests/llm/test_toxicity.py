@@ -93,6 +93,20 @@ def test_marked_spans_teach_what_document_labels_cannot(spark):
         assert (row.toxicity >= 0.3) == (phrase in row.text)
 
 
+@pytest.mark.parametrize("others", [[row for row in ROWS[:80] if not row[2]], ROWS[:LEARNED]])
+def test_an_insult_is_learned_from_few_examples(spark, others):
+    # The insult is made up for this test.
+    rng, insult = random.Random(4), "zwirpel"
+    rare = [f" {insult} ".join(prose(rng, 20) for _ in range(4)) for _ in range(8)]
+    rows = [*others, *((text, 1, 1) for text in rare[:4])]
+    labels = small_table(spark, [(n, *row[1:]) for n, row in enumerate(rows)], LABELS)
+    model = fit_toxicity(documents(spark, [row[0] for row in rows]), labels)
+    for row in with_toxicity(documents(spark, [*rare[4:], prose(rng, 80)]), model).collect():
+        found = [row.text[span.start : span.end] for span in row.toxic_spans]
+        assert found == [insult] * row.text.count(insult)
+        assert (row.toxicity >= 0.3) == (insult in row.text)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = "😀 " + prose(random.Random(0), 60_000) + " “GRUMBO snorfle”"
     (span,) = by_id(with_toxicity(documents(spark, [text]), model), "toxic_spans")[0]
