@@ -41,17 +41,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def oldest_and_newest(spark: SparkSession, pattern: str) -> set[Version]:
-    """The first and the last written data file that a path or pattern covers, if there are any."""
+def data_files(spark: SparkSession, pattern: str) -> set[Version]:
+    """All data files that a path or pattern covers."""
     system, location = _locate(spark, pattern)
     matches = system.globStatus(location)
     if not matches:
         return set()
     if len(matches) == 1 and (only := matches[0]).isFile():
         return {Version(only.getModificationTime(), only.getLen(), only.getPath().toString())}
-    version = F.struct(F.unix_millis("modificationTime"), "length", "path")
     listing = spark.read.format("binaryFile").load(pattern)
-    return {Version(*end) for end in listing.agg(F.min(version), F.max(version)).first() if end}
+    versions = listing.select(F.unix_millis("modificationTime"), "length", "path")
+    return {Version(*row) for row in versions.collect()}
+
+
+def parquet_layout(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """What a Parquet file's footer says of its columns, in Parquet's terms and in Spark's."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    converter = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    settings, location = spark._jsc.hadoopConfiguration(), _locate(spark, path)[1]
+    footer = reader.readFooter(settings, location, converter.SKIP_ROW_GROUPS).getFileMetaData()
+    spark_schema = footer.getKeyValueMetaData().get("org.apache.spark.sql.parquet.row.metadata")
+    return footer.getSchema().toString(), spark_schema
 
 
 def read_text(spark: SparkSession, path: str) -> str:

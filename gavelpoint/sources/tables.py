@@ -1,6 +1,6 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` each."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from typing import Protocol
 
@@ -11,6 +11,9 @@ from gavelpoint.session import side_by_side
 from gavelpoint.sources import files
 from gavelpoint.sources.schemas import SCHEMAS
 
+# So many footers are read side by side before they are looked at.
+FOOTERS_AT_ONCE = 256
+
 
 class SchemaError(ValueError):
     """A stored table is missing, or does not have its declared columns and types."""
@@ -32,24 +35,31 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def verify_schema(
-    spark: SparkSession, name: str, path: str, columns: Iterable[str] | None = None
-) -> bool:
-    """Raise ``SchemaError`` unless the oldest and the newest file at ``path`` fit table ``name``.
+    spark: SparkSession,
+    name: str,
+    path: str,
+    columns: Iterable[str] | None = None,
+    verified: Iterable[files.Version] = (),
+) -> set[files.Version]:
+    """Raise ``SchemaError`` at the first file at ``path`` that does not fit table ``name``.
 
     Reading alone would not tell: Spark fills a column that a file lacks with nulls. Only
-    ``columns`` are looked at, if given. Returns whether there is any file.
+    ``columns`` are looked at, if given. Returns all files; a later call that gets them as
+    ``verified`` reads only the footers of new and changed ones.
     """
-    versions = files.oldest_and_newest(spark, path)
-    for stored in (_stored_types(spark, version) for version in versions):
-        for column in columns or SCHEMAS[name].fieldNames():
+    versions, needed = files.data_files(spark, path), list(columns or SCHEMAS[name].fieldNames())
+    for version in _one_per_layout(spark, sorted(versions.difference(verified))):
+        stored = _stored_types(spark, version)
+        for column in needed:
             declared = SCHEMAS[name][column].dataType.simpleString()
             if column not in stored:
-                raise SchemaError(f"table {name} lacks column {column} at {path}")
+                raise SchemaError(f"table {name} lacks column {column} at {version.path}")
             if stored[column] != declared:
                 raise SchemaError(
-                    f"table {name} has column {column} as {stored[column]}, not {declared}"
+                    f"table {name} has column {column} as {stored[column]}, not {declared}, "
+                    f"at {version.path}"
                 )
-    return bool(versions)
+    return versions
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -91,6 +101,18 @@ def _scan(spark: SparkSession, name: str, path: str) -> DataFrame:
     return rows if rows.columns == declared else rows.select(declared)
 
 
+def _one_per_layout(spark: SparkSession, versions: list[files.Version]) -> Iterator[files.Version]:
+    """Read every file's footer, and give those that describe their columns as no earlier one."""
+    seen = set()
+    for start in range(0, len(versions), FOOTERS_AT_ONCE):
+        group = versions[start : start + FOOTERS_AT_ONCE]
+        readers = (partial(files.parquet_layout, spark, version.path) for version in group)
+        for version, layout in zip(group, side_by_side(spark, *readers)):
+            if layout not in seen:
+                seen.add(layout)
+                yield version
+
+
 @lru_cache(maxsize=256)
 def _stored_types(spark: SparkSession, version: files.Version) -> dict[str, str]:
     return dict(spark.read.parquet(version.path).dtypes)

@@ -43,6 +43,7 @@ class StreamJob(ABC):
         self.spark: SparkSession = tables.spark
         self.name = type(self).__name__
         self._workspace = f"{tables.workspace}/{self.name}"
+        self._verified: set[files.Version] = set()
         self.checkpoint = files.absolute(self.spark, str(checkpoint or f"{self._workspace}/state"))
         if self.saved.get("checkpoint", self.checkpoint) != self.checkpoint:
             raise ValueError(f"{tables.folder} belongs to checkpoint {self.saved['checkpoint']}")
@@ -122,7 +123,9 @@ class StreamJob(ABC):
 
     def _verify(self, source: str) -> None:
         if not str(source).startswith(self._workspace):
-            verify_schema(self.spark, self.table, str(source), self.columns)
+            self._verified = verify_schema(
+                self.spark, self.table, str(source), self.columns, self._verified
+            )
 
     def _publish_once(self, source: str, batch: DataFrame, number: int) -> None:
         if number <= self.saved.get("batch", -1):

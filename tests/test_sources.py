@@ -1,5 +1,6 @@
 """Reading typed tables, committing output, and taking tables in batches."""
 
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,10 +10,11 @@ import pytest
 from gavelpoint import session
 from gavelpoint.operators.relational import small_table
 from gavelpoint.plans import auction_jobs, market_jobs, quality
-from gavelpoint.sources import output
+from gavelpoint.sources import files, output
 from gavelpoint.sources.batches import consecutive_batches, deliver
 from gavelpoint.sources.output import Append, OutputFolder, Replace, Upsert
-from gavelpoint.sources.tables import InputTables, SchemaError
+from gavelpoint.sources.tables import InputTables, SchemaError, verify_schema
+from gavelpoint.streaming.auctions import stream_bids
 from tests.support import assert_same_rows, at, rows_of, write_table, write_tables
 
 
@@ -159,3 +161,30 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("fault", ["lacks column bid_amount", "has column bid_amount as string"])
+def test_a_faulty_file_amid_sound_ones_stops_the_job(spark, odd_folder, tmp_path, fault):
+    sound, log = pq.read_table(f"{odd_folder}/auction_request.parquet"), tmp_path / "call log"
+    # The damaged file is made up for this test.
+    faulty = sound.drop_columns("bid_amount")
+    if "string" in fault:
+        faulty = faulty.append_column("bid_amount", sound["bid_amount"].cast("string"))
+    log.mkdir()
+    for number, rows in enumerate([sound, sound, faulty, sound]):
+        pq.write_table(rows, log / f"{number}.parquet")
+        os.utime(log / f"{number}.parquet", (1000 + number,) * 2)
+    with pytest.raises(SchemaError, match=f"{fault}.*/2.parquet"):
+        auction_jobs.place_bids(spark, odd_folder, requests=log)
+    with pytest.raises(SchemaError, match=f"{fault}.*/2.parquet"):
+        stream_bids(spark, odd_folder, tmp_path / "out", source=log)
+
+
+def test_verified_files_are_not_read_again(spark, odd_tables, tmp_path, monkeypatch):
+    read, layout, verified = [], files.parquet_layout, ()
+    monkeypatch.setattr(files, "parquet_layout", lambda *at: read.append(at[1]) or layout(*at))
+    for names in ("abc", "def"):
+        for name in names:
+            write_table(tmp_path / f"{name}.parquet", "bid", odd_tables["bid"])
+        verified = verify_schema(spark, "bid", str(tmp_path), verified=verified)
+    assert len(read) == len(set(read)) == len(verified) == 6
