@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gavelpoint.llm.arrays import bounds_of, owners
 from gavelpoint.llm.frames import spare_names
-from gavelpoint.llm.texts import map_texts, words
+from gavelpoint.llm.texts import map_texts, text_bytes, words
 from gavelpoint.operators.components import connected_components
 from gavelpoint.operators.relational import broadcast_if_small, join_summary
 from gavelpoint.session import checkpoint, parallelism
@@ -71,17 +71,42 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_size: int = 512
 ) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates, with all its columns.
+    """Keep exactly one row of each group of near duplicates, with all its columns.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    That is the row with the lowest id, where a null comes last. Rows that share an id are each
+    judged by their own text, and ties are settled by the rows' content, not by their order.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    (copy_id,) = spare_names(docs, "copy_id")
-    copies = checkpoint(groups.where("doc_id != component_id").select("doc_id").toDF(copy_id))
-    copies = broadcast_if_small(copies, copies.count())
-    return docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
+    key, other_key, is_kept = spare_names(docs, "key", "other_key", "is_kept")
+    digest = F.unhex(F.sha2(text_bytes("text"), 256)).alias("digest")
+    keyed = docs.withColumn(key, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", digest))
+    prints = checkpoint(keyed.select(key, simhash("text", shingle_words).alias("fingerprint")))
+    classes = checkpoint(prints.groupBy("fingerprint").agg(F.min(key).alias(key)))
+    members = connected_components(checkpoint(near_links(classes, max_distance, bucket_size)))
+    firsts = (
+        classes.join(members.toDF("fingerprint", "component"), "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint"))
+        .agg(F.min(key).alias(key))
+        .select(key, F.lit(True).alias(is_kept))
+    )
+    # The ids and texts of which all rows go, or all but one.
+    surplus = checkpoint(
+        prints.groupBy(key)
+        .count()
+        .join(firsts, key, "left")
+        .where(F.isnull(is_kept) | (F.col("count") > 1))
+        .select(F.col(key).alias(other_key), is_kept)
+    )
+    keys, repeated = surplus.agg(F.count("*"), F.count(is_kept)).first()
+    matches = F.col(key) == F.col(other_key)
+    kept = keyed.join(broadcast_if_small(surplus, keys), matches, "left_anti")
+    if repeated:
+        tied = keyed.join(broadcast_if_small(surplus.where(is_kept), repeated), matches, "semi")
+        content = F.sha2(F.to_json(F.struct("*")), 256)
+        chosen = tied.groupBy(key).agg(F.min_by(F.struct("*"), content).alias("row"))
+        kept = kept.union(chosen.select("row.*"))
+    return kept.drop(key)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:

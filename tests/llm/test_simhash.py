@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,5 +73,22 @@ def test_odd_rows_and_empty_tables(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [row.doc_id for row in kept.orderBy("doc_id").select("doc_id").collect()]
-    assert ids == [None, 0, 3, 4, 4, 5, 6, 8, 9]
+    assert ids == [0, 3, 4, 5, 6, 8, 9]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three, four = (prose(random.Random(seed), 3000) for seed in range(4))
+    rows = [(1, one, "a"), (1, one, "a"), (1, one, "b"), (1, one + " ba", "c"), (None, one, "d")]
+    rows += [(None, two, "e"), (None, two, "f"), (None, two + " ba", "g")]
+    rows += [(2, one, "h"), (2, three, "i"), (2, four, "j"), (2, four, "k")]
+    texts = [text for _, text, _ in rows]
+    group = dict(zip(texts, lowest_reachable(are_near(list(map(by_definition, texts)), 4))))
+    schema = "doc_id long, text string, source string"
+    kept, again = (
+        drop_near_duplicates(small_table(spark, ordered, schema)).collect()
+        for ordered in (rows, rows[::-1])
+    )
+    expected = [(group[one], 1), (group[two], None), (group[three], 2), (group[four], 2)]
+    assert Counter((group[row.text], row.doc_id) for row in kept) == Counter(expected)
+    assert set(kept) == set(again) <= set(rows)
