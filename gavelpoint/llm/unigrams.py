@@ -24,15 +24,18 @@ END = ""
 # Large, since tasks count equal words within a chunk before they shuffle them.
 CHUNK_BYTES = 1 << 24
 TIERS_PER_DOUBLING = 4
+# A hash join saves sorting the words but cannot spill, so it is used up to this much a partition.
+HASHED_BYTES, ROW_BYTES = 1 << 24, 64
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The ``count`` of each ``token``, and the numbers of all and of distinct tokens."""
+    """The ``count`` of each ``token``, the numbers of all and of distinct tokens, and the size."""
 
     counts: DataFrame
     tokens: int
     distinct: int
+    table_bytes: int
 
 
 def fit_unigram_model(docs: DataFrame) -> UnigramModel:
@@ -45,11 +48,13 @@ def fit_unigram_model(docs: DataFrame) -> UnigramModel:
                 tokens, counts = _split(batch["text"][rows]).flatten().value_counts().flatten()
                 counted = pa.record_batch({"token": tokens, "count": counts})
                 yield counted.filter(pc.not_equal(tokens, ""))
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     partial = texts.mapInArrow(count, "token string, count long")
     counts = checkpoint(partial.groupBy("token").agg(F.sum("count").alias("count")))
-    return UnigramModel(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
+    totals = F.sum("count"), F.count("*"), F.sum(F.octet_length("token") + ROW_BYTES)
+    return UnigramModel(counts, *counts.agg(*map(F.zeroifnull, totals)).first())
 
 
 def unigram_scores(docs: DataFrame, model: UnigramModel, frequent: int = 400_000) -> DataFrame:
@@ -65,15 +70,18 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, frequent: int = 400_000
         for batch in batches:
             for rows in chunks(batch["text"], CHUNK_BYTES):
                 yield _frequent_part(batch[rows], shared())
+                pa.default_memory_pool().release_unused()
 
     parts = checkpoint(
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         .mapInArrow(look_up, "doc_id long, n_tokens long, n_known long, gain double, rare string")
     )
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_small = model.table_bytes <= HASHED_BYTES * partitions
     rare = (
         parts.where(F.col("rare") != "")
         .select("doc_id", F.explode(F.split("rare", " ")).alias("token"))
-        .join(model.counts, "token")
+        .join(model.counts.hint("shuffle_hash") if is_small else model.counts, "token")
         .select(
             "doc_id",
             F.lit(0).alias("n_tokens"),

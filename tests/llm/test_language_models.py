@@ -1,14 +1,17 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import PandasCogroupedOps
 
-from gavelpoint.llm import context_mixing
+from gavelpoint.llm import context_mixing, unigrams
 from gavelpoint.llm.context_mixing import fit_context_model, with_text_probability
-from gavelpoint.llm.texts import WORD_PATTERN
+from gavelpoint.llm.texts import WORD_PATTERN, words
 from gavelpoint.llm.unigrams import fit_unigram_model, unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose
 
@@ -134,6 +137,65 @@ def test_blocks_shards_and_the_broadcast_change_no_score(spark, model, monkeypat
     assert by_id(scored, "bits_per_byte") == pytest.approx(expected, rel=1e-6)
 
 
+def test_task_memory_stays_bounded_on_text_that_hardly_repeats(spark, monkeypatch):
+    docs = documents(spark, [noise(seed, 60_000) for seed in range(80)]).coalesce(1)
+    peaks = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    map_batches, map_groups = type(docs).mapInArrow, PandasCogroupedOps.applyInArrow
+
+    def traced(function, *arguments):
+        tracemalloc.start()
+        result = function(*arguments)
+        peaks.add([tracemalloc.get_traced_memory()[1] >> 20])
+        tracemalloc.stop()
+        return result
+
+    def trace_batches(rows, function, schema):
+        return map_batches(rows, lambda batches: iter(traced(list, function(batches))), schema)
+
+    def trace_groups(groups, function, schema):
+        return map_groups(groups, lambda left, right: traced(function, left, right), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", trace_batches)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", trace_groups)
+    scores = by_id(with_text_probability(docs, fit_context_model(docs)), "log10_probability")
+    assert len(scores) == 80 and all(-math.inf < score < 0 for score in scores.values())
+    assert 0 < max(peaks.value) < 350
+
+
+def test_full_blocks_and_caches_change_no_count_or_score(spark, model, monkeypatch):
+    texts = [*TRAINING[:20], noise(0, 3000), *ODD_TEXTS, *TRAINING[:3]]
+    counts, expected = counts_of(model), bits_per_byte(spark, model, texts)
+    chunk_sizes = dict(CHUNK_BYTES=2000, COUNTING_BYTES=2000, SPELLED_CELLS=700)
+    room = dict(BLOCK_EVENTS=3000, CACHE_SLOTS=64, CACHE_BITS=100)
+    for setting, size in (chunk_sizes | room).items():
+        monkeypatch.setattr(context_mixing, setting, size)
+    cramped = fit_context_model(documents(spark, TRAINING).coalesce(1))
+    assert counts_of(cramped) == counts
+    scored = with_text_probability(documents(spark, texts).coalesce(1), cramped, 2000)
+    assert by_id(scored, "bits_per_byte") == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("slots, bits", [(2, 1 << 20), (1 << 16, 1), (1 << 16, 1 << 20)])
+def test_cached_log_odds_equal_those_of_each_cell(model, monkeypatch, slots, bits):
+    monkeypatch.setattr(context_mixing, "CACHE_SLOTS", slots)
+    monkeypatch.setattr(context_mixing, "CACHE_BITS", bits)
+    counts = counts_of(model)
+    table = np.array(list(counts), np.uint64), np.array(list(counts.values())), model.codes
+    events = context_mixing._events([(" ".join(TRAINING[:3]) + noise(0, 2000)).encode()] * 2)
+    asked = np.unique(np.concatenate(list(context_mixing._cells(events))))
+    odds = context_mixing._Odds(model.codes, asked, context_mixing._logits(asked, *table))
+    for part in np.array_split(events, 25):
+        _, found_bits, inputs = odds.spell(odds.entries(part))
+        expected = [context_mixing._logits(cells, *table) for cells in context_mixing._cells(part)]
+        assert np.array_equal(inputs, expected)
+        assert np.array_equal(found_bits, model.codes.spell(context_mixing._pairs(part))[2] & 1)
+
+
+def test_texts_are_spelled_as_their_words_with_single_spaces():
+    for text in (b"", b" \t ", bytes(range(256)), b"\r\n A\t\v b\x1c\xa0  C\f"):
+        assert context_mixing._spelled(text) == b" ".join(words(text)) + b"\n"
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs, nothing = odd_documents(spark), documents(spark, [])
     for training in (docs, nothing):
@@ -161,3 +223,11 @@ def test_unigram_scores_equal_the_formula(spark, frequent, trained):
         whole = counts.total() + 0.5 * (len(counts) + 1)
         assert (n_tokens, n_known) == (len(seen), sum(map(bool, seen)))
         assert score == pytest.approx(sum(math.log10((n + 0.5) / whole) for n in seen), rel=1e-9)
+
+
+def test_a_vocabulary_too_large_to_hash_gives_the_same_scores(spark, monkeypatch):
+    docs = documents(spark, TRAINING[:5])
+    fitted = fit_unigram_model(docs)
+    hashed = by_id(unigram_scores(docs, fitted, 5), "log10_probability")
+    monkeypatch.setattr(unigrams, "HASHED_BYTES", 0)
+    assert by_id(unigram_scores(docs, fitted, 5), "log10_probability") == pytest.approx(hashed)
